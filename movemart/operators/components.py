@@ -12,7 +12,9 @@ from movemart.sinks.folders import stage
 MAX_EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Give every ``node`` with an edge to another the same ``component`` as all it connects to.
 
     ``edges`` has the columns ``a`` and ``b``; a component is named by an arbitrary member. In each
@@ -43,7 +45,8 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    own, neighbours = (f"struct(xxhash64({seed}, {n}) AS draw, {n} AS id)" for n in ("node", "other"))
+    drawn = "struct(xxhash64({0}, {1}) AS draw, {1} AS id)"
+    own, neighbours = drawn.format(seed, "node"), drawn.format(seed, "other")
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .groupBy("node")

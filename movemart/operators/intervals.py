@@ -15,8 +15,9 @@ def load_profile(intervals: DataFrame, by: str, start: str, end: str, weight: st
     Each interval adds its weight at its start and takes it off at its end. Idle stretches are left
     out.
     """
-    steps = stage_unless_small(
-        intervals.selectExpr(by, f"stack(2, {start}, {weight}, {end}, -{weight}) AS (from_ts, step)")
+    steps = (
+        intervals.selectExpr(by, f"stack(2, {start}, {weight}, {end}, -{weight})")
+        .toDF(by, "from_ts", "step")
         .groupBy(by, "from_ts")
         .agg(*named(step="sum(step)"))
     )
@@ -53,7 +54,7 @@ def overlapping_pairs(intervals: DataFrame, by: str, key: str, start: str, end:
         f"struct({key}, {start}, {end}) AS _interval",
         f"stack(2, {start}, 1, {end}, 0) AS (_at, _opens)",
     )
-    swept = scan(stage_unless_small(edges), [by], ["_at", "_opens", "_key"], _n=running_sum("_opens"))
+    swept = scan(edges, [by], ["_at", "_opens", "_key"], _n=running_sum("_opens"))
     numbered = stage_unless_small(
         swept.groupBy(by, "_interval").agg(*named(_number="min(_n)", _partners="max(_n) - min(_n)"))
     )

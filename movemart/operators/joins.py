@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from movemart.operators import skew
 
@@ -24,7 +25,7 @@ def spread_join(
     only that key's lookup rows are copied to each. The hash is deterministic, so a task that is
     run again sends every row to the same place. Rows that are also equal in ``spread_by`` are left
     to adaptive execution, which can split this join because both sides come straight from a
-    shuffle. Nothing is sampled or salted if ``rows`` is small or ``lookup`` will be broadcast.
+    shuffle. Nothing is sampled or salted if ``rows`` is small or ``lookup`` can be broadcast.
 
     Hot keys are found in a sample of ``sample_from``, by default ``rows``. Pass the underlying
     table when ``rows`` is a stream or expensive to compute.
@@ -33,10 +34,13 @@ def spread_join(
         raise ValueError(f"Copying lookup rows would change a {how!r} join; use {JOIN_TYPES}.")
     keys = _as_list(on)
     source = rows if sample_from is None else sample_from
-    if skew.is_small(source) or skew.will_be_broadcast(lookup):
+    if skew.is_small(source):
         return rows.join(lookup, keys, how)
-
-    hot = skew.hot_groups(source.select(*keys).sample(skew.sample_fraction(source), seed=0), keys)
+    if skew.fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    # Unless unmatched rows are kept, Spark drops null keys before the shuffle.
+    shuffled = source if how in ("left", "left_anti") else source.dropna(subset=keys)
+    hot = skew.hot_groups(shuffled, keys)
     if not hot:
         return rows.join(lookup, keys, how)
 

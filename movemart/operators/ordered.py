@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movemart.functions.columns import named
@@ -83,8 +83,9 @@ class OrderedGroups:
     """The groups ``by`` of a frame, each sorted by ``order`` (ascending, nulls first).
 
     ``order`` should tell a group's rows apart: rows that tie cannot be put in different blocks.
-    Creating the object samples a large frame once. The cuts are then constants of the plan, so a
-    task that is run again after a failure puts every row into the same block.
+    A large frame is read more than once, so it should be a stored or staged one. It is sampled when
+    the object is created. The cuts are then constants of the plan, so a task that is run again
+    after a failure puts every row into the same block.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
@@ -92,33 +93,32 @@ class OrderedGroups:
         self._order = ", ".join(order)
         parts = [skew.digest_of(by), *order]
         self._position = f"struct({', '.join(f'{part} AS p{n}' for n, part in enumerate(parts))})"
-        self._hot = [] if skew.is_small(rows) else self._find_hot_groups(rows)
+        self._hot = [] if skew.is_small(rows) else skew.hot_groups(rows, by, self._position)
 
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running columns to the frame, or to one that was made from it by adding columns."""
+    def scan(
+        self, rows: DataFrame, values_from: DataFrame | None = None, **columns: Running
+    ) -> DataFrame:
+        """Add running columns to the frame, or to one that was made from it by adding columns.
+
+        If the values need none of the added columns, pass the original frame as ``values_from``, so
+        that the block summaries do not compute those columns again.
+        """
         if not self._hot:
             return rows.select("*", *named(**self._within(self._by, columns)))
 
-        is_hot = skew.belongs_to(self._hot, self._by)
-        positioned = rows.selectExpr("*", f"{self._position} AS _position")
-        blocks = positioned.withColumn("_block", F.when(F.expr(is_hot), self._block(positioned)))
+        blocks = self._with_block(rows)
         own = blocks.select("*", *named(**self._within([*self._by, "_block"], columns)))
-
+        values = blocks if values_from is None else self._with_block(values_from)
         # One row per block of a hot group: bounded by the sample size, whatever the data.
-        carried = F.broadcast(self._carried(blocks.where(is_hot), columns))
+        carried = F.broadcast(self._carried(values.where("_is_hot"), columns))
         same_block = [F.expr(f"{key} <=> _of_{key}") for key in (*self._by, "_block")]
-        combined = {
-            name: column.combine.format(own=name, carried=f"_carried_{name}")
-            for name, column in columns.items()
-        }
-        return own.join(carried, same_block, "left").select(*rows.columns, *named(**combined))
-
-    def _find_hot_groups(self, rows: DataFrame) -> list[skew.HotGroup]:
-        # Unlike DataFrame.sample, a filter on the order columns is pushed below joins and
-        # aggregations, so the sample does not pay for computing the whole frame.
-        hash_limit = int(skew.sample_fraction(rows) * 2**64) - 2**63 - 1
-        sample = rows.where(f"xxhash64('sample', {self._order}) <= {hash_limit}L")
-        return skew.hot_groups(sample, self._by, self._position)
+        return own.join(carried, same_block, "left").selectExpr(
+            *rows.columns,
+            *(
+                f"{column.combine.format(own=name, carried=f'_carried_{name}')} AS {name}"
+                for name, column in columns.items()
+            ),
+        )
 
     def _within(self, partition: list[str], columns: dict[str, Running]) -> dict[str, str]:
         window = _window(partition, self._order)
@@ -127,22 +127,29 @@ class OrderedGroups:
             for name, column in columns.items()
         }
 
-    def _block(self, positioned: DataFrame) -> Column:
-        """The number of cuts at or before the row's position, found by binary search."""
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``: for rows of hot groups, the number of cuts at or before their position.
+
+        This is a binary search with one projection per bit, which Spark can compile. A loop in a
+        higher-order function would be interpreted, at many times the cost.
+        """
         cuts = [
             position
-            for group in self._hot
+            for group in sorted(self._hot, key=lambda group: group.digest)
             for position in group.positions[:: math.ceil(len(group.positions) / group.pieces)]
         ]
-        position_type = positioned.schema["_position"].dataType.simpleString()
-        in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{position_type}>"))
-        halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(in_order, passed + step - 1) <= F.col("_position")
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(halving_steps, F.lit(0), advance)
+        is_hot = skew.belongs_to(self._hot, self._by)
+        rows = rows.selectExpr("*", f"{is_hot} AS _is_hot", f"{self._position} AS _position")
+        as_array = f"array<{rows.schema['_position'].dataType.simpleString()}>"
+        rows = rows.selectExpr("*", "if(_is_hot, 0, NULL) AS _block")
+        for bit in reversed(range(len(cuts).bit_length())):
+            as_json = f"[{','.join(cuts[2**bit - 1 :: 2 * 2**bit])}]"
+            midpoints = F.from_json(F.lit(as_json), as_array)
+            in_upper_half = F.get(midpoints, "_block") <= F.expr("_position")
+            rows = rows.withColumn("_upper", in_upper_half).selectExpr(
+                "* EXCEPT (_block, _upper)", "2 * _block + if(_upper, 1, 0) AS _block"
+            )
+        return rows
 
     def _carried(self, hot_rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         window = _window(self._by, "_block")
@@ -168,5 +175,6 @@ def _window(partition: Sequence[str], order: str) -> str:
 def scan(
     rows: DataFrame, /, by: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running columns over the groups ``by``, or over all rows if that is empty."""
+    """Add running columns over the groups ``by`` of any frame; ``[]`` makes it one group."""
+    rows = skew.stage_unless_small(rows)
     return OrderedGroups(rows, by, order).scan(rows, **columns)

@@ -30,7 +30,9 @@ def pagerank(
     nodes = (
         edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)", "weight")
         .groupBy("node")
-        .agg(*named(weight_out="sum(if(leaves, weight, 0))", weight_in="sum(if(leaves, 0, weight))"))
+        .agg(
+            *named(weight_out="sum(if(leaves, weight, 0))", weight_in="sum(if(leaves, 0, weight))")
+        )
     )
     # Each step shrinks the total error by at least the damping factor.
     steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
@@ -63,7 +65,8 @@ def _iterate_by_joins(
     size = nodes.count()
     ranks = nodes.selectExpr("*", f"1D / {size} AS share", "1D AS change")
     for _ in range(steps):
-        movable, change = ranks.selectExpr("sum(if(weight_out > 0, share, 0))", "sum(change)").first()
+        totals = ranks.selectExpr("sum(if(weight_out > 0, share, 0))", "sum(change)")
+        movable, change = totals.first()
         if change * damping / (1 - damping) <= tolerance:
             break
         sources = ranks.selectExpr("node AS source", "share", "weight_out")

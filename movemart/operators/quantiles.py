@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from movemart.functions.columns import named
 from movemart.operators.ordered import group_total, running_sum, scan
-from movemart.operators.skew import stage_unless_small
 
 
 def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -14,9 +13,8 @@ def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFra
 
     It has the value's ``frequency``, the number of rows ``at_or_below`` it and the ``group_size``.
     """
-    histogram = stage_unless_small(rows.groupBy(*by, value).agg(*named(frequency="count(*)")))
     return scan(
-        histogram,
+        rows.groupBy(*by, value).agg(*named(frequency="count(*)")),
         by,
         [value],
         at_or_below=running_sum("frequency"),

@@ -4,21 +4,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-COPIES_PER_RUN = 1024
+from movemart.operators.skew import is_small
 
+SHORTEST_RUN = 1024
 
-def repeat_rows(rows: DataFrame, times: str, number: str, spread_by: Sequence[str]) -> DataFrame:
+
+def repeat_rows(
+    rows: DataFrame,
+    times: str,
+    number: str,
+    spread_by: Sequence[str],
+    counts_from: DataFrame | None = None,
+) -> DataFrame:
     """Give each row as many copies as its column ``times`` says, numbered from 1 in ``number``.
 
-    Large counts are cut into short runs that are shuffled by ``spread_by`` and run before they are
-    expanded, so no task has to produce all the copies of one row.
+    Counts are cut into short runs that are shuffled by ``spread_by`` and run before they are
+    expanded, so no task has to produce all the copies of one row. If a stored frame has the same
+    counts, pass it as ``counts_from``: the shuffle is then left out unless some count is large.
     """
-    return (
-        rows.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(1L, {times}, {COPIES_PER_RUN}L)) AS _run")
-        .repartition(*spread_by, "_run")
-        .selectExpr(
-            *rows.columns,
-            f"explode(sequence(_run, least(_run + {COPIES_PER_RUN - 1}, {times}))) AS {number}",
-        )
+    # The square root keeps both the runs of one row and the copies of one run few.
+    run_length = f"greatest({SHORTEST_RUN}L, ceil(sqrt({times})))"
+    runs = rows.where(f"{times} > 0").selectExpr(
+        "*", f"explode(sequence(1L, {times}, {run_length})) AS _run"
     )
+    if counts_from is None or _has_large_count(counts_from, times):
+        runs = runs.repartition(*spread_by, "_run")
+    copies = f"explode(sequence(_run, least(_run + {run_length} - 1, {times})))"
+    return runs.selectExpr("* EXCEPT (_run)", f"{copies} AS {number}")
+
+
+def _has_large_count(rows: DataFrame, times: str) -> bool:
+    return not is_small(rows) and rows.where(f"{times} > {SHORTEST_RUN}").count() > 0

@@ -53,8 +53,8 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_threshold(rows)
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast the frame in a join."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) <= _broadcast_threshold(rows)
 
@@ -64,17 +64,8 @@ def stage_unless_small(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
-def sample_fraction(rows: DataFrame) -> float:
-    """The fraction that gives a sample of about the same size however large the input is."""
-    size = input_bytes(rows)
-    if size >= UNKNOWN_SIZE:
-        return SAMPLE_FRACTION_OF_UNKNOWN_SIZE
-    wanted = max(MIN_SAMPLE_BYTES, SAMPLE_BYTES_PER_PARTITION * _shuffle_partitions(rows))
-    return min(1.0, min(wanted, MAX_SAMPLE_BYTES) / max(size, 1))
-
-
-def hot_groups(sample: DataFrame, by: Sequence[str], position: str | None = None) -> list[HotGroup]:
-    """The groups that are hot according to a uniform sample, largest first.
+def hot_groups(rows: DataFrame, by: Sequence[str], position: str | None = None) -> list[HotGroup]:
+    """The groups that a sample of bounded size shows to be hot, largest first.
 
     There are at most twice as many as there are shuffle partitions. ``position`` is a struct
     expression to report for each of their sampled rows.
@@ -84,7 +75,8 @@ def hot_groups(sample: DataFrame, by: Sequence[str], position: str | None = None
         as_json = "to_json(at, map('timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\"))"
         positions = f"transform(sort_array(collect_list({position})), at -> {as_json})"
     summary = (
-        sample.limit(MAX_SAMPLE_ROWS)
+        rows.sample(_sample_fraction(rows), seed=0)
+        .limit(MAX_SAMPLE_ROWS)
         .groupBy(*named(digest=digest_of(by)))
         .agg(*named(hits="count(*)", positions=positions))
         .selectExpr(
@@ -94,7 +86,7 @@ def hot_groups(sample: DataFrame, by: Sequence[str], position: str | None = None
         )
         .collect()[0]
     )
-    partitions = _shuffle_partitions(sample)
+    partitions = shuffle_partitions(rows)
     groups = []
     for hits, digest, sampled_positions in sorted(summary.frequent, reverse=True):
         partitions_filled = partitions * hits / summary.sampled
@@ -109,9 +101,19 @@ def belongs_to(groups: Sequence[HotGroup], by: Sequence[str]) -> str:
     return f"{digest_of(by)} IN ({', '.join(f'{group.digest}L' for group in groups)})"
 
 
+def _sample_fraction(rows: DataFrame) -> float:
+    """The fraction that gives a sample of about the same size however large the input is."""
+    size = input_bytes(rows)
+    if size >= UNKNOWN_SIZE:
+        return SAMPLE_FRACTION_OF_UNKNOWN_SIZE
+    wanted = max(MIN_SAMPLE_BYTES, SAMPLE_BYTES_PER_PARTITION * shuffle_partitions(rows))
+    return min(1.0, min(wanted, MAX_SAMPLE_BYTES) / max(size, 1))
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
     return rows.sparkSession._jconf.numShufflePartitions()

@@ -14,6 +14,11 @@ def _files() -> dict[str, Path]:
     return {file.stem: file for file in Path(__file__).parent.glob("**/sql/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _files()
+
+
 def plain_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with every ``$other`` replaced by that statement."""
     template = Template(_files()[name].read_text(encoding="utf-8"))

@@ -28,7 +28,8 @@ def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         all_orders = items.select("order_sfid").distinct().count()
         min_orders = max(MIN_ORDERS, -(-all_orders * MIN_SUPPORT_PERCENT // 100))
-        common = stage_briefly(items.groupBy("product_code").count().where(f"count >= {min_orders}"))
+        orders_per_code = items.groupBy("product_code").count()
+        common = stage_briefly(orders_per_code.where(f"count >= {min_orders}"))
         baskets = stage_briefly(
             spread_join(items, common, "product_code", "left_semi", spread_by="order_sfid")
             .groupBy("order_sfid")

@@ -8,6 +8,7 @@ from movemart.functions.clock import first_day
 from movemart.functions.columns import named, union_all
 from movemart.operators.joins import spread_join
 from movemart.operators.sampling import stratified_sample
+from movemart.operators.skew import shuffle_partitions
 from movemart.plans.facts.lines import LINE_ID
 from movemart.plans.reports.crews import worked_shifts
 from movemart.sinks.table import publish
@@ -73,7 +74,9 @@ def heavy_values(rows: DataFrame, column: str, percent: int) -> DataFrame:
     counts only those, so the column's other values are never shuffled.
     """
     values = rows.selectExpr(f"{column} AS value").dropna()
-    summary = values.stat.freqItems(["value"], support=percent / 200)
+    # Each task's summary is merged in one place, so their number should not grow with the input.
+    in_fewer_tasks = values.coalesce(shuffle_partitions(rows))
+    summary = in_fewer_tasks.stat.freqItems(["value"], support=percent / 200)
     candidates = summary.selectExpr("explode(value_freqItems) AS key_value")
     return (
         values.join(F.broadcast(candidates), F.expr("value = key_value"), "left")

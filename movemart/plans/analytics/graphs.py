@@ -50,5 +50,8 @@ def market_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         "start_market_code AS source", "end_market_code AS target", "trips AS weight"
     )
     return pagerank(trips).selectExpr(
-        "node AS market_code", "weight_out AS trips_out", "weight_in AS trips_in", "share AS flow_share"
+        "node AS market_code",
+        "weight_out AS trips_out",
+        "weight_in AS trips_in",
+        "share AS flow_share",
     )

@@ -58,16 +58,10 @@ def booking_versions(lines: DataFrame) -> DataFrame:
     )
 
 
-def complete_bookings(bronze: Bronze) -> DataFrame:
-    """First and last revenue and times of the numbers that have both booked and timed lines."""
-    is_complete = "bool_or(is_booked) AND bool_or(is_timed)"
-    return (
-        booking_versions(matched_lines(bronze))
-        .groupBy(NUMBER)
-        .agg(*named(**BOOKED_REVENUES, **BOOKED_TIMES, is_complete=is_complete))
-        .where("is_complete")
-        .drop("is_complete")
-    )
+def first_and_last_bookings(bronze: Bronze) -> DataFrame:
+    """Per number: the columns of ``BOOKED_REVENUES`` and ``BOOKED_TIMES``, from one pass."""
+    versions = booking_versions(matched_lines(bronze))
+    return versions.groupBy(NUMBER).agg(*named(**BOOKED_REVENUES, **BOOKED_TIMES))
 
 
 def booked_revenue_info(spark: SparkSession, data_dir: str) -> DataFrame:

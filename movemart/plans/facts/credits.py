@@ -1,6 +1,6 @@
 """Money given back on an order: promotions, goodwill credits and damage settlements."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from movemart.functions import rules
 from movemart.functions.columns import amounts_as_double, named
@@ -14,6 +14,11 @@ PROMOTIONS = {
     "promo_amount": Measure("sum", "unitprice", _APPLIED_PROMOTION),
     "number_of_promos": Measure("sum", "1", _APPLIED_PROMOTION),
 }
+# Credits have negative prices; these totals show them as positive amounts.
+APPEASEMENTS = {
+    "appeasement_count": f"sum(1) FILTER (WHERE {rules.APPEASEMENT})",
+    "appeasement_amount": f"-sum(unitprice) FILTER (WHERE {rules.APPEASEMENT})",
+}
 
 
 def promotion_branch(bronze: Bronze) -> Branch:
@@ -27,41 +32,32 @@ def damage_claims(bronze: Bronze) -> DataFrame:
     return claims.select("case_sfid", "order_sfid")
 
 
-def claims_and_settlements(bronze: Bronze, distinct: bool = False) -> DataFrame:
-    """Per order with claims: its ``claims``, its ``settlements`` and the amount ``settled``."""
-    claims = damage_claims(bronze)
-    settlements = bronze.lines.where(rules.SETTLEMENT).select(LINE_ID, "order_sfid", "unitprice")
-    if distinct:
-        claims, settlements = claims.distinct(), settlements.distinct()
-    settled = settlements.groupBy("order_sfid").agg(
-        *named(settlements="count(*)", settled="-sum(unitprice)")
-    )
-    claimed = claims.groupBy("order_sfid").agg(*named(claims="count(*)"))
-    return claimed.join(settled, "order_sfid", "left")
-
-
-def damages(bronze: Bronze, counted_once: bool) -> DataFrame:
-    """``damage_claims`` and ``damage_amount`` per order id.
+def incidents(bronze: Bronze, credit: str, distinct: bool = False) -> DataFrame:
+    """Per order id: its damage ``claims``, and totals of its lines that meet ``credit``.
 
-    Unless ``counted_once``, every claim counts once per settlement and every settlement once per
-    claim. That is worked out from the two counts; the pairs are never formed.
+    Claims and lines are stacked and counted side by side, so their pairs are never formed.
     """
-    totals = claims_and_settlements(bronze, distinct=counted_once)
-    if counted_once:
-        return totals.selectExpr("order_sfid", "claims AS damage_claims", "settled AS damage_amount")
-    return totals.selectExpr(
-        "order_sfid",
-        "claims * coalesce(settlements, 1) AS damage_claims",
-        "claims * settled AS damage_amount",
+    lines = bronze.lines.where(credit).select(LINE_ID, "order_sfid", "product_code", "unitprice")
+    stacked = damage_claims(bronze).unionByName(lines, allowMissingColumns=True)
+    totals = named(
+        claims="count(case_sfid)",
+        settlements=f"count_if({rules.SETTLEMENT})",
+        settled=f"-sum(unitprice) FILTER (WHERE {rules.SETTLEMENT})",
+        **APPEASEMENTS,
     )
+    return (stacked.distinct() if distinct else stacked).groupBy("order_sfid").agg(*totals)
 
 
-def appeasements(bronze: Bronze) -> DataFrame:
-    """Number and amount of goodwill credits per order id; a credit is a positive amount."""
-    return (
-        bronze.lines.where(rules.APPEASEMENT)
-        .groupBy("order_sfid")
-        .agg(*named(appeasement_count="count(*)", appeasement_amount="-sum(unitprice)"))
+def damage_columns(counted_once: bool) -> list[Column]:
+    """``damage_claims`` and ``damage_amount`` of a row of ``incidents``; null without claims.
+
+    Unless ``counted_once``, a claim counts once per settlement and a settlement once per claim.
+    """
+    claims = "claims" if counted_once else "claims * greatest(settlements, 1)"
+    amount = "settled" if counted_once else "settled * claims"
+    return named(
+        damage_claims=f"if(claims > 0, {claims}, NULL)",
+        damage_amount=f"if(claims > 0, {amount}, NULL)",
     )
 
 
@@ -73,14 +69,20 @@ def promo_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appeasement_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and total of the goodwill credits on each order, whatever their status."""
-    return amounts_as_double(appeasements(Bronze.from_folder(spark, data_dir)))
+    lines = Bronze.from_folder(spark, data_dir).lines.where(rules.APPEASEMENT)
+    return amounts_as_double(lines.groupBy("order_sfid").agg(*named(**APPEASEMENTS)))
 
 
 def damage_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage claims and settlements as the mart shows them, each multiplied by the other."""
-    return amounts_as_double(damages(Bronze.from_folder(spark, data_dir), counted_once=False))
+    return _damages(Bronze.from_folder(spark, data_dir), counted_once=False)
 
 
 def damage_info_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage claims and settlements per order, each counted once."""
-    return amounts_as_double(damages(Bronze.from_folder(spark, data_dir), counted_once=True))
+    return _damages(Bronze.from_folder(spark, data_dir), counted_once=True)
+
+
+def _damages(bronze: Bronze, counted_once: bool) -> DataFrame:
+    claimed = incidents(bronze, rules.SETTLEMENT, distinct=counted_once).where("claims > 0")
+    return amounts_as_double(claimed.select("order_sfid", *damage_columns(counted_once)))

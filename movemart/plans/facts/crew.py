@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from movemart.functions import rules
 from movemart.functions.columns import named
 from movemart.operators.joins import spread_join
-from movemart.operators.ordered import running_sum, scan
+from movemart.operators.ordered import OrderedGroups, running_sum
 from movemart.operators.repeat import repeat_rows
 from movemart.operators.rollup import Branch, Measure
 from movemart.operators.skew import stage_unless_small
@@ -99,8 +99,9 @@ def job_slot_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(NUMBER, LINE_ID, "job_slot_sfid", "minimum_qualification_level", *shown)
         .agg(*named(copies="count(*)"))
     )
-    ranked = scan(matches, by=[LINE_ID], order=_SENIORITY, last_rn=running_sum("copies"))
-    return repeat_rows(ranked, "copies", "copy", spread_by=[LINE_ID, "job_slot_sfid"]).selectExpr(
+    by_seniority = OrderedGroups(matches, [LINE_ID], _SENIORITY)
+    ranked = by_seniority.scan(matches, last_rn=running_sum("copies"))
+    return repeat_rows(ranked, "copies", "copy", ["job_slot_sfid"], counts_from=matches).selectExpr(
         NUMBER,
         LINE_ID,
         "job_slot_sfid",

@@ -43,15 +43,15 @@ _MEASURES = {
 }
 
 
-def revenue_branch(bronze: Bronze) -> Branch:
-    """The line totals from which ``with_revenues`` works out both rules."""
-    lines = with_product(bronze, bronze.lines.where(rules.NOT_REMOVED)).selectExpr(
+def revenue_branch(bronze: Bronze, lines: DataFrame, **others: Measure) -> Branch:
+    """The totals of ``lines`` from which ``with_revenues`` works out both rules, and any others."""
+    lines = with_product(bronze, lines).selectExpr(
         "*",
         f"coalesce({rules.FIXED_PRICE}, false) AS is_fixed",
         f"{rules.LIVE} AND {rules.BOOKED_LINE} AS is_priced",
         f"{_LEGACY_LINE} AS is_legacy_line",
     )
-    return Branch(lines, _MEASURES)
+    return Branch(lines, _MEASURES | others)
 
 
 def with_revenues(totals: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def with_revenues(totals: DataFrame) -> DataFrame:
 
 def revenues(bronze: Bronze, *alongside: Branch) -> DataFrame:
     """The columns of ``with_revenues`` per number, and any further measures of the same orders."""
-    return with_revenues(per_number(bronze, revenue_branch(bronze), *alongside))
+    branch = revenue_branch(bronze, bronze.lines.where(rules.NOT_REMOVED))
+    return with_revenues(per_number(bronze, branch, *alongside))
 
 
 def billable_package_duration(spark: SparkSession, data_dir: str) -> DataFrame:

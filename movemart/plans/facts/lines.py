@@ -93,8 +93,8 @@ def product_info(spark: SparkSession, data_dir: str) -> DataFrame:
     by_start = OrderedGroups(lines, [NUMBER], [*nulls_last("start_ts"), LINE_ID])
     by_end = OrderedGroups(lines, [NUMBER], [backwards("end_ts"), LINE_ID])
     ranked = by_start.scan(lines, last_start_rn=running_sum("copies"))
-    ranked = by_end.scan(ranked, last_end_rn=running_sum("copies"))
-    return repeat_rows(ranked, "copies", "copy", spread_by=[LINE_ID]).selectExpr(
+    ranked = by_end.scan(ranked, values_from=lines, last_end_rn=running_sum("copies"))
+    return repeat_rows(ranked, "copies", "copy", spread_by=[LINE_ID], counts_from=lines).selectExpr(
         NUMBER,
         *shown,
         "last_start_rn - copies + copy AS start_rn",

@@ -76,11 +76,13 @@ class CurrentOrders:
         unusable = batch.changes.where(f"{USABLE_CHANGE} IS NOT TRUE").distinct()
         self._quarantine.upsert(unusable, ["change_id"])
 
+        winners = stage_unless_small(
+            top_one(_change_versions(batch.changes), ["order_sfid"], NEWEST_FIRST)
+        )
         precedence = "struct(system_updated_ts, change_id)"
-        stored = self._table.read().selectExpr(
+        stored = self._table.read(matching=winners.select("order_sfid")).selectExpr(
             "order_sfid", f"{precedence} AS stored", "confirmation_number AS previous_number"
         )
-        winners = top_one(_change_versions(batch.changes), ["order_sfid"], NEWEST_FIRST)
         newer = (
             winners.join(stored, "order_sfid", "left")
             .where(f"stored IS NULL OR {precedence} > stored")
@@ -93,7 +95,7 @@ class CurrentOrders:
         return self._table.read().where("NOT is_deleted").selectExpr(*ORDER_COLUMNS)
 
     def numbers_changed_since(self, revision: int) -> DataFrame:
-        """The confirmation numbers that orders merged after ``revision`` have, or had just before."""
+        """The numbers that the orders merged after ``revision`` have, or had just before."""
         return (
             self._table.read()
             .where(f"merged_in > {revision}")
@@ -130,7 +132,10 @@ def order_upsert(
     current = CurrentOrders(spark, f"{output_folder(spark, output_dir)}/current_orders")
     _, pending = concurrently(
         spark,
-        [lambda: current.start_from(bronze.orders), lambda: current.pending(bronze.changes, batches)],
+        [
+            lambda: current.start_from(bronze.orders),
+            lambda: current.pending(bronze.changes, batches),
+        ],
     )
     for batch in pending:
         current.merge(batch)
@@ -162,7 +167,7 @@ def order_status_history(
     starts = scan(versions, **in_time, before=previous("struct(order_status)")).where(
         "before IS NULL OR NOT before.order_status <=> order_status"
     )
-    starts = stage_unless_small(starts.drop("before", "change_id"))
+    starts = starts.drop("before", "change_id")
     periods = scan(starts, **in_time, valid_to=following("system_updated_ts")).selectExpr(
         "order_sfid",
         "system_updated_ts AS valid_from",

@@ -15,7 +15,9 @@ class IncompleteExtract(ValueError):
     """An extract holds another number of records than its source."""
 
 
-def load_order_extract(spark: SparkSession, extract: str, expected_rows: int, path: str) -> DataFrame:
+def load_order_extract(
+    spark: SparkSession, extract: str, expected_rows: int, path: str
+) -> DataFrame:
     """Publish an extract as the table at ``path``, provided all records parse and none is lost."""
 
     def check_count(loaded: DataFrame) -> None:

@@ -21,10 +21,11 @@ def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     bronze = Bronze.from_folder(spark, data_dir).check(RECORD_TABLES)
     output_dir = output_folder(spark, output_dir)
     tallies = concurrently(spark, [partial(_load, bronze, t, output_dir) for t in RECORD_TABLES])
+    counts = {fate: f"count_if(fate = '{fate}')" for fate in ("read", "rejected", "kept")}
     return (
         union_all(tallies)
         .groupBy("table_name")
-        .agg(*named(**{fate: f"count_if(fate = '{fate}')" for fate in ("read", "rejected", "kept")}))
+        .agg(*named(**counts))
         .selectExpr(
             "table_name",
             "read AS rows_read",

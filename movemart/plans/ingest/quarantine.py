@@ -21,7 +21,7 @@ LINE_FAULTS = {
 
 
 def validated_lines(bronze: Bronze) -> DataFrame:
-    """Each distinct line with its comma-separated ``reasons`` for rejection, null if it has none."""
+    """Each distinct line with its comma-separated ``reasons`` for rejection, or null for none."""
     lines = bronze.lines
     by_line = {"spread_by": LINE_ID, "sample_from": lines}
     checked = flag_matches(lines, bronze.products, "product_code", "has_product", **by_line)

@@ -9,9 +9,9 @@ from movemart.functions.columns import amounts_as_double, named
 from movemart.operators.joins import spread_join
 from movemart.operators.ranking import top_one
 from movemart.operators.repeat import repeat_rows
-from movemart.operators.rollup import Branch
-from movemart.plans.facts.booking import complete_bookings
-from movemart.plans.facts.credits import PROMOTIONS, appeasements, damages
+from movemart.operators.rollup import Branch, Measure
+from movemart.plans.facts.booking import BOOKED_REVENUES, first_and_last_bookings
+from movemart.plans.facts.credits import APPEASEMENTS, PROMOTIONS, damage_columns, incidents
 from movemart.plans.facts.crew import ACTUAL_PROS, ACTUAL_TIMES, BOOKED_PROS, crewed_lines
 from movemart.plans.facts.executed import revenue_branch, with_revenues
 from movemart.plans.facts.lines import HAS_NUMBER, NUMBER, per_number
@@ -41,6 +41,12 @@ class Corrections:
 NO_CORRECTIONS = Corrections()
 ALL_CORRECTIONS = Corrections(True, True, True, True, True)
 
+# A number is in the mart if its orders have lines of both these kinds.
+REQUIRED_LINES = {
+    "has_booked_line": Measure("max", "true", rules.BOOKED_LINE),
+    "has_timed_line": Measure("max", "true", rules.TIMED_LINE),
+}
+
 # The published columns in their order. Readers depend on the spelling of "ammount".
 MART_COLUMNS = (
     "confirmation_number",
@@ -113,22 +119,26 @@ COLUMN_SOURCES = {
     "etl_updated_ts": "localtimestamp()",
 }
 
+# Tells apart the rows of one number, so that a sort can divide them among tasks.
+ROW_ORDER = ("order_sfid", "copy")
+
 
 def build_mart(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """The mart's rows, sorted by confirmation number."""
     return mart_rows(bronze, corrections).orderBy(NUMBER, *ROW_ORDER).drop("copy")
 
 
-# Tells apart the rows of one number, so that a sort can divide them among tasks.
-ROW_ORDER = ("order_sfid", "copy")
+def mart_rows(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
+    """The mart's rows, unsorted, with ``copy``, which numbers the rows of equal package lines."""
+    counted = amounts_as_double(counted_mart_rows(bronze, corrections))
+    return repeat_rows(counted, "copies", "copy", spread_by=["order_sfid"]).drop("copies")
 
 
-def mart_rows(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
-    """The mart's columns, unsorted, and ``copy``, which numbers otherwise equal package rows.
+def counted_mart_rows(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
+    """The mart with exact amounts, and with equal package lines as one row that has ``copies``.
 
-    Every fact is reduced to one row per number before it is joined, and equal package lines to one
-    row with a count. The joins thus share one partitioning, and an order with very many lines
-    weighs no more in them than any other.
+    Every fact is reduced to one row per number before it is joined. The joins thus share one
+    partitioning, and an order with very many lines weighs no more in them than any other.
     """
     work = Branch(crewed_lines(bronze), ACTUAL_TIMES | ACTUAL_PROS)
     numbers = (
@@ -138,8 +148,7 @@ def mart_rows(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> Data
     )
     rows = with_listings(bronze, _orders_with_credits(bronze, corrections), numbers, corrections)
     columns = [f"{COLUMN_SOURCES.get(name, name)} AS {name}" for name in MART_COLUMNS]
-    rows = amounts_as_double(rows.selectExpr(*columns, "coalesce(package_rows, 1) AS copies"))
-    return repeat_rows(rows, "copies", "copy", spread_by=["order_sfid"]).drop("copies")
+    return rows.selectExpr(*columns, "coalesce(package_rows, 1) AS copies")
 
 
 def mart_numbers(
@@ -147,18 +156,22 @@ def mart_numbers(
 ) -> DataFrame:
     """One row per number in the mart, with the facts that come from its lines.
 
-    A number is in the mart if it has both a booked and a timed line.
+    Facts are attached by left joins on unique keys, so Spark skips those that a caller never reads.
     """
     markets = FIRST_AND_LAST_MARKETS if corrections.first_and_last_market else GREATEST_MARKETS
     all_lines = Branch(bronze.lines, markets | BOOKED_PROS | PROMOTIONS)
-    totals = with_revenues(per_number(bronze, all_lines, revenue_branch(bronze), *alongside))
+    priced_lines = revenue_branch(bronze, bronze.lines, **REQUIRED_LINES)
     earned = "is_standard OR is_legacy" if corrections.legacy_only_revenue else "is_standard"
-    shown = {"executed_revenue": f"if({earned}, combined_revenue, NULL)"} | {
-        name: f"if({rules.BOOKED_REVENUE_WITHHELD}, NULL, {name})"
-        for name in ("booked_revenue_at_booking", "booked_revenue_at_move_start")
-    }
-    numbers = totals.join(complete_bookings(bronze), NUMBER)
-    return numbers.withColumns(dict(zip(shown, named(**shown), strict=True)))
+    return (
+        with_revenues(per_number(bronze, all_lines, priced_lines, *alongside))
+        .where(" AND ".join([HAS_NUMBER, *REQUIRED_LINES]))
+        .join(first_and_last_bookings(bronze), NUMBER, "left")
+        .selectExpr(
+            f"* EXCEPT ({', '.join(BOOKED_REVENUES)})",
+            f"if({earned}, combined_revenue, NULL) AS executed_revenue",
+            *(f"if({rules.BOOKED_REVENUE_WITHHELD}, NULL, {n}) AS {n}" for n in BOOKED_REVENUES),
+        )
+    )
 
 
 def with_listings(
@@ -179,7 +192,9 @@ def with_listings(
     for end in ("start", "end"):
         code = f"{end}_market_code"
         names = bronze.markets.selectExpr(f"market_code AS {code}", f"name AS {end}_market_name")
-        numbers = spread_join(numbers, names, code, "left", spread_by=NUMBER, sample_from=bronze.lines)
+        numbers = spread_join(
+            numbers, names, code, "left", spread_by=NUMBER, sample_from=bronze.lines
+        )
     by_order = {"spread_by": "order_sfid", "sample_from": bronze.orders.where(HAS_NUMBER)}
     orders = spread_join(orders, partners, "affiliated_partner_sfid", "left", **by_order)
     return spread_join(orders, numbers, NUMBER, **by_order)
@@ -190,8 +205,8 @@ def _orders_with_credits(bronze: Bronze, corrections: Corrections) -> DataFrame:
     orders = bronze.orders.where(HAS_NUMBER)
     if corrections.one_order_per_number:
         orders = top_one(orders, [NUMBER], "system_updated_ts DESC NULLS LAST, order_sfid")
-    given_back = damages(bronze, corrections.damages_counted_once).join(
-        appeasements(bronze), "order_sfid", "full"
+    given_back = incidents(bronze, f"{rules.SETTLEMENT} OR {rules.APPEASEMENT}").select(
+        "order_sfid", *APPEASEMENTS, *damage_columns(corrections.damages_counted_once)
     )
     return spread_join(
         orders, given_back, "order_sfid", "left", spread_by=NUMBER, sample_from=bronze.orders

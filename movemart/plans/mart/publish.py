@@ -76,6 +76,7 @@ def without_repeats(bronze: Bronze, stage: Stage) -> Bronze:
         bronze_order_product=lines,
         bronze_job_slot=bronze.slots.dropDuplicates(["job_slot_sfid"]),
         bronze_transaction=bronze.transactions.dropDuplicates(["transaction_sfid"]),
+        bronze_case=bronze.cases.distinct(),
         bronze_order_review=bronze.reviews.distinct(),
         bronze_product=stage(
             top_one(bronze.products, ["product_code"], f"{by_name}, family NULLS LAST")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from movemart.plans.facts.lines import NUMBER
 from movemart.plans.ingest.changes import CurrentOrders
-from movemart.plans.mart.build import build_mart
+from movemart.plans.mart.build import build_mart, mart_rows
 from movemart.plans.mart.scope import inputs_for_numbers
 from movemart.sinks.folders import output_folder, staging_area
 from movemart.sinks.table import Table
@@ -52,5 +52,5 @@ def _catch_up(mart: Table, current: CurrentOrders, bronze: Bronze) -> None:
         return
     with staging_area(bronze.spark) as stage:
         numbers = stage(current.numbers_changed_since(reflected))
-        rows = build_mart(inputs_for_numbers(bronze, numbers, stage))
+        rows = mart_rows(inputs_for_numbers(bronze, numbers, stage)).drop("copy")
         mart.upsert(rows, [NUMBER], retire=numbers, progress=progress)

@@ -73,7 +73,7 @@ def _surprises(orders: DataFrame) -> DataFrame:
 def _money_per_order(bronze: Bronze) -> DataFrame:
     customer_money = (
         bronze.transactions.where(rules.CUSTOMER_PAYMENT)
-        .selectExpr("transaction_sfid", "order_uuid AS order_code", "amount", f"{rules.REFUND} AS back")
+        .select("transaction_sfid", "amount", *named(order_code="order_uuid", back=rules.REFUND))
         .distinct()
         .groupBy("order_code")
         .agg(*named(charged="sum(if(back, 0, amount))", refunded="-sum(if(back, amount, 0))"))

@@ -34,7 +34,10 @@ def market_demand_forecast(
         Bronze.from_folder(spark, data_dir)
         .lines.where(f"{rules.CREW_LINE} AND {MARKET} IS NOT NULL")
         .selectExpr(
-            LINE_ID, MARKET, "workers", f"datediff({date_of('start_ts')}, DATE '{first_day}') AS day"
+            LINE_ID,
+            MARKET,
+            "workers",
+            f"datediff({date_of('start_ts')}, DATE '{first_day}') AS day",
         )
         .where(f"day < {HORIZON_DAYS}")
         .distinct()
@@ -54,7 +57,8 @@ def market_demand_forecast(
     ).first()
 
     change = overall.coming_a_year_ago - overall.recent_a_year_ago
-    season = 1 + change / (overall.recent_a_year_ago + CREDIBLE_WORKERS) if overall.recent_a_year_ago else 1
+    base = overall.recent_a_year_ago
+    season = 1 + change / (base + CREDIBLE_WORKERS) if base else 1
     daily_factors = ", ".join(
         f"{season * (workers + 1) / (overall.year + 7) * 7 / HORIZON_DAYS}D"
         for workers in overall.weekdays

@@ -50,7 +50,7 @@ def billable_hours_model(
     output_dir: str | None = None,
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn by what factor earlier estimates were off, save the model, and correct the later ones."""
+    """Learn by what factor earlier estimates were off, save the model, and correct later ones."""
     lines = Bronze.from_folder(spark, data_dir).lines
     is_earlier = before("created_ts", holdout_start)
     examples = line_features(lines.where(f"{is_earlier} AND billable_duration > 0")).selectExpr(

@@ -109,7 +109,7 @@ def damage_claim_risk(
     output_dir: str | None = None,
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn which earlier moves ended in a damage claim, save the model, and score the later ones."""
+    """Learn which earlier moves ended in a damage claim, save the model, and score later ones."""
     bronze = Bronze.from_folder(spark, data_dir)
     moves = flag_matches(
         booking_features(bronze, bronze.orders.where(rules.COMPLETED)),
@@ -142,4 +142,5 @@ def _train_and_score(
         ]
     )
     model = fit_and_save(pipeline, examples.unionByName(prior), output_dir, name)
-    return score_risk(model, orders.where(f"NOT {is_earlier}")).select("order_sfid", outcome, "risk")
+    scored = score_risk(model, orders.where(f"NOT {is_earlier}"))
+    return scored.select("order_sfid", outcome, "risk")

@@ -13,9 +13,9 @@ RECORD_KEYS = {
     "bronze_job_slot": ("job_slot_sfid",),
 }
 LISTING_KEYS = {
-    "bronze_product": ("product_code",),
-    "bronze_market": ("market_code",),
-    "bronze_account": ("account_sfid",),
+    "bronze_product": "product_code",
+    "bronze_market": "market_code",
+    "bronze_account": "account_sfid",
 }
 
 # The keys whose repeats are reported with every build of the mart.
@@ -62,20 +62,29 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distinct_rows`` is 1 where they are mere copies, and more where records really conflict.
     """
     bronze = Bronze.from_folder(spark, data_dir).check(RECORD_KEYS | LISTING_KEYS)
-    values = []
-    for table, keys in (RECORD_KEYS | LISTING_KEYS).items():
+    found = []
+    for table, (record_id, *keys) in RECORD_KEYS.items():
         rows = bronze.table(table)
-        distinguishing = keys if table in RECORD_KEYS else rows.columns
-        values.append(
-            rows.groupBy(*distinguishing)
-            .count()
-            .unpivot(["count"], list(keys), "column_name", "key_value")
-            .selectExpr(f"'{table}' AS table_name", "*")
-        )
-    return (
-        union_all(values)
-        .where("key_value IS NOT NULL")
-        .groupBy("table_name", "column_name", "key_value")
-        .agg(*named(row_count="sum(count)", distinct_rows="count(*)"))
-        .where("row_count > 1")
+        copies = rows.groupBy(record_id).agg(*named(row_count="count(*)", distinct_rows="1L"))
+        found.append(_repeats(table, record_id, copies))
+        for key in keys:
+            records = rows.groupBy(key, record_id).count()
+            found.append(_repeats(table, key, _rows_per_value(records, key)))
+    for table, key in LISTING_KEYS.items():
+        listings = bronze.table(table).groupBy(*bronze.table(table).columns).count()
+        found.append(_repeats(table, key, _rows_per_value(listings, key)))
+    return union_all(found)
+
+
+def _rows_per_value(distinct_rows: DataFrame, key: str) -> DataFrame:
+    return distinct_rows.groupBy(key).agg(*named(row_count="sum(count)", distinct_rows="count(*)"))
+
+
+def _repeats(table: str, key: str, counts: DataFrame) -> DataFrame:
+    return counts.where(f"{key} IS NOT NULL AND row_count > 1").selectExpr(
+        f"'{table}' AS table_name",
+        f"'{key}' AS column_name",
+        f"{key} AS key_value",
+        "row_count",
+        "distinct_rows",
     )

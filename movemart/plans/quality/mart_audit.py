@@ -17,18 +17,14 @@ from movemart.plans.facts.lines import (
     with_product,
 )
 from movemart.plans.facts.payments import numbers_by_order_uuid
-from movemart.plans.mart.build import mart_numbers, with_listings
+from movemart.plans.mart.build import REQUIRED_LINES, mart_numbers, with_listings
 from movemart.sources.bronze import Bronze
 
 
 def dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that are missing from the mart, each with the first reason that applies."""
     bronze = Bronze.from_folder(spark, data_dir)
-    kinds = {
-        "has_line": Measure("max", "true"),
-        "has_booked_line": Measure("max", "true", rules.BOOKED_LINE),
-        "has_timed_line": Measure("max", "true", rules.TIMED_LINE),
-    }
+    kinds = {"has_line": Measure("max", "true")} | REQUIRED_LINES
     lines = per_number(bronze, Branch(with_product(bronze, bronze.lines), kinds))
     reason = f"""CASE
         WHEN {NUMBER} IS NULL THEN 'no_confirmation_number'

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from movemart.functions import rules
 from movemart.operators.joins import spread_join
-from movemart.plans.facts.credits import claims_and_settlements
+from movemart.plans.facts.credits import incidents
 from movemart.plans.facts.lines import LINE_ID
 from movemart.plans.quality.keys import count_offenders, repeated_key_checks, repeated_values
 from movemart.sinks.table import publish
@@ -26,7 +26,7 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
         "left_semi",
         spread_by=LINE_ID,
     )
-    multiplied = claims_and_settlements(bronze).where("claims * settlements > 1")
+    multiplied = incidents(bronze, rules.SETTLEMENT).where("claims * settlements > 1")
     orphan_lines = (
         bronze.lines.groupBy("order_sfid")
         .count()

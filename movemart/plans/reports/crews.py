@@ -22,7 +22,7 @@ def worked_shifts(slots: DataFrame, *columns: str) -> DataFrame:
 
 
 def start_delay_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many minutes after the planned start a line's first worker clocks in, by market and month."""
+    """Minutes from a line's planned start to its first clock-in, by market and month."""
     bronze = Bronze.from_folder(spark, data_dir)
     arrivals = (
         bronze.slots.where(f"{rules.ASSIGNED_SLOT} AND clock_in_ts IS NOT NULL")
@@ -102,7 +102,7 @@ def worker_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_weekly_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes, pay and hourly rate per worker and week. A shift belongs to the week it starts in."""
+    """Minutes, pay and hourly rate per worker and week. A shift counts in the week it starts."""
     bronze = Bronze.from_folder(spark, data_dir)
     shifts = worked_shifts(
         bronze.slots.where("worker_sfid IS NOT NULL"),

@@ -136,7 +136,7 @@ def cancellation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_scores_by_incident(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How ratings are spread by booking month, with and without damage claims or goodwill credits."""
+    """The spread of ratings by booking month, with and without damage claims or goodwill."""
     bronze = Bronze.from_folder(spark, data_dir)
     orders = bronze.orders.where(HAS_NUMBER)
     by_order = {"spread_by": NUMBER, "sample_from": bronze.orders}

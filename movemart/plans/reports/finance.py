@@ -16,6 +16,7 @@ from movemart.operators.ordered import (
     scan,
 )
 from movemart.operators.rollup import Branch, Measure
+from movemart.operators.skew import stage_unless_small
 from movemart.plans.facts.booking import booking_versions
 from movemart.plans.facts.credits import promotion_branch
 from movemart.plans.facts.executed import revenues
@@ -34,11 +35,17 @@ def market_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Each confirmation number counts once, however many rows it has in the mart.
     """
     bronze = Bronze.from_folder(spark, data_dir)
-    amounts = ("booked_revenue_at_booking", "executed_revenue", "payment_amount", "pro_payment_total")
+    amounts = (
+        "booked_revenue_at_booking",
+        "executed_revenue",
+        "payment_amount",
+        "pro_payment_total",
+    )
+    payments = customer_totals(bronze).selectExpr(NUMBER, "total_amount AS payment_amount")
     sums = {name: f"coalesce(sum({name}), 0)" for name in amounts}
     monthly = (
         mart_numbers(bronze, worker_pay_branch(bronze))
-        .join(customer_totals(bronze).selectExpr(NUMBER, "total_amount AS payment_amount"), NUMBER, "left")
+        .join(payments, NUMBER, "left")
         .groupBy(
             "start_market_code",
             *named(move_month=first_day("month", "booked_start_time_at_move_start")),
@@ -56,7 +63,8 @@ def market_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each completed order earned after promotions, goodwill, settlements and worker pay."""
     bronze = Bronze.from_folder(spark, data_dir)
-    credits = Branch(bronze.lines.where(rules.CREDIT_LINE), {"credited": Measure("sum", "unitprice")})
+    credit_lines = bronze.lines.where(rules.CREDIT_LINE)
+    credits = Branch(credit_lines, {"credited": Measure("sum", "unitprice")})
     margin = "executed_revenue - credits - worker_pay"
     return amounts_as_double(
         revenues(bronze, credits, worker_pay_branch(bronze))
@@ -72,7 +80,7 @@ def order_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each order's executed revenue, less promotions, with what its customer was charged."""
+    """Compare each order's executed revenue, less promotions, with what was charged for it."""
     bronze = Bronze.from_folder(spark, data_dir)
     due = (
         revenues(bronze, promotion_branch(bronze))
@@ -125,7 +133,7 @@ def booking_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booked_value_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each customer payment the revision of the booking that was in force, and its value."""
+    """Attach to each customer payment the value that the booking had at that moment."""
     bronze = Bronze.from_folder(spark, data_dir)
     payments = (
         spread_join(
@@ -147,7 +155,7 @@ def booked_value_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement of each order's processed transactions, with running and peak balance."""
-    entries = (
+    entries = stage_unless_small(
         Bronze.from_folder(spark, data_dir)
         .transactions.where(f"{rules.PROCESSED} AND order_uuid IS NOT NULL")
         .select("transaction_sfid", "order_uuid", "processed_ts", "amount")

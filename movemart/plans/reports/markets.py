@@ -46,7 +46,7 @@ def market_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_crew_by_market_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most workers booked at once in each market on each day, when, and the day's worker hours."""
+    """The most workers booked at once per market and day, when, and the day's worker hours."""
     bookings = (
         Bronze.from_folder(spark, data_dir)
         .lines.where(f"{rules.CREW_LINE} AND {MARKET} IS NOT NULL AND end_ts > start_ts")

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from movemart.files import locate
+
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -52,47 +54,10 @@ def staging_area(spark: SparkSession) -> Iterator[Stage]:
     try:
         yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        filesystem, path = _locate(spark, folder)
+        filesystem, path = locate(spark, folder)
         filesystem.delete(path, True)
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of a folder; none if it does not exist."""
-    filesystem, path = _locate(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
-
-
-def read_text(spark: SparkSession, file: str) -> str:
-    """The content of a small UTF-8 file."""
-    filesystem, path = _locate(spark, file)
-    stream = filesystem.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a small file so that it appears whole or not at all. It must not exist yet."""
-    filesystem, path = _locate(spark, file)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if filesystem.exists(path) or not filesystem.rename(draft, path):
-        raise FileExistsError(file)
-
-
-def _locate(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, whatever its scheme."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,12 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from movemart import files
 from movemart.functions.columns import named, union_all
 from movemart.operators.joins import spread_join
-from movemart.sinks import folders
+from movemart.sinks.folders import output_folder
 
 MAX_PATCHES = 16
 WHOLE_TABLE = ""
@@ -55,31 +55,40 @@ class Table:
 
     @property
     def current_folders(self) -> list[str]:
-        """The Parquet folders of the current version. All other data folders are history."""
+        """The Parquet folders of the current version."""
         return self._paths([*self.version.partitions.values(), *self.version.patches])
 
+    @property
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer needed, for a retention policy to remove."""
+        in_use = [f"{folder}/" for folder in self.current_folders]
+        return [
+            f"{self.path}/{name}"
+            for name in files.list_names(self.spark, self.path)
+            if "v" < name < _folder_prefix(self.version.number + 1)
+            and not any(folder.startswith(f"{self.path}/{name}/") for folder in in_use)
+        ]
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that have its key values."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        rows = self._scan(list(self.version.partitions.values()), self._schema)
-        columns = rows.columns
-        if not self.version.patches:
-            return _restrict(rows, matching, columns)
-
-        with_flag = self._schema.add("_retired", "boolean")
-        patches = union_all(
-            self._scan([folder], with_flag).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(self.version.patches)
-        )
-        key = f"struct({', '.join(self.version.key)}) AS _key"
-        newest = patches.groupBy(F.expr(key)).agg(*named(_newest="max(_patch)"))
-        rows = _restrict(rows.unionByName(patches, allowMissingColumns=True), matching, columns)
-        return (
-            spread_join(rows.selectExpr("*", key), newest, "_key", "left", spread_by=columns)
-            .where("_patch <=> _newest AND _retired IS NULL")
-            .selectExpr(*columns)
-        )
+        columns = self._schema.names
+        stored = self._scan(list(self.version.partitions.values()), self._schema)
+        if self.version.patches:
+            patches = self._patches()
+            # As a struct, a key that holds nulls still equals itself in a join.
+            [key] = named(_key=f"struct({', '.join(self.version.key)})")
+            stored = stored.unionByName(patches, allowMissingColumns=True).select("*", key)
+
+        rows, spreading = stored, {"spread_by": columns, "sample_from": stored}
+        if matching is not None:
+            rows = spread_join(rows, matching, matching.columns, "left_semi", **spreading)
+        if self.version.patches:
+            newest = patches.groupBy(key).agg(*named(_newest="max(_patch)"))
+            rows = spread_join(rows, newest, "_key", "left", **spreading)
+            rows = rows.where("_patch <=> _newest AND _retired IS NULL")
+        return rows.selectExpr(*columns)
 
     def read_partition(self, label: str) -> DataFrame:
         """The rows of one partition written by ``replace_partitions``."""
@@ -110,7 +119,7 @@ class Table:
         A label without rows leaves its partition empty.
         """
         folder = self._write(rows, column)
-        written = set(folders.list_names(self.spark, f"{self.path}/{folder}"))
+        written = set(files.list_names(self.spark, f"{self.path}/{folder}"))
         partitions = self.version.partitions | {
             label: f"{folder}/{column}={label}" if f"{column}={label}" in written else None
             for label in labels
@@ -157,35 +166,36 @@ class Table:
     def _scan(self, subfolders: Sequence[str | None], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self._paths(subfolders))
 
+    def _patches(self) -> DataFrame:
+        with_flag = self._schema.add("_retired", "boolean")
+        return union_all(
+            self._scan([folder], with_flag).selectExpr("*", f"{number} AS _patch")
+            for number, folder in enumerate(self.version.patches)
+        )
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"v{self.version.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{_folder_prefix(self.version.number + 1)}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
     def _commit(self, version: Version) -> None:
         version = replace(version, number=self.version.number + 1)
         record = f"{self.path}/_versions/{version.number:08d}.json"
-        folders.create_text(self.spark, record, json.dumps(asdict(version)))
+        files.create_text(self.spark, record, json.dumps(asdict(version)))
         self.version = version
 
     def _latest_version(self) -> Version:
-        folder = f"{self.path}/_versions"
-        names = [name for name in folders.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(folders.read_text(self.spark, f"{folder}/{names[-1]}")))
+        record = files.last_match(self.spark, f"{self.path}/_versions/*.json")
+        return Version(**json.loads(files.read_text(self.spark, record))) if record else Version()
 
 
-def _restrict(rows: DataFrame, keys: DataFrame | None, spread_by: list[str]) -> DataFrame:
-    if keys is None:
-        return rows
-    matching = spread_join(rows, keys, keys.columns, "left_semi", spread_by=spread_by)
-    return matching.selectExpr(*rows.columns)
+def _folder_prefix(version: int) -> str:
+    return f"v{version:08d}"
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``<output_dir>/<name>`` and return the rows as they were stored."""
     spark = rows.sparkSession
-    table = Table(spark, f"{folders.output_folder(spark, output_dir)}/{name}")
+    table = Table(spark, f"{output_folder(spark, output_dir)}/{name}")
     table.replace(rows)
     return table.read()

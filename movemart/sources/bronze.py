@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from movemart.files import last_change
 from movemart.session import concurrently
 from movemart.sources.schemas import SCHEMAS, check_schema
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, after checking its columns.
-
-    Without the check, Spark would read a missing column as nulls and say nothing.
-    """
-    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    return _checked(table, rows)
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(_checked_path(spark, data_dir, table))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files of a table as a stream, oldest first."""
-    read_table(spark, data_dir, table)
+    _checked_path(spark, data_dir, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -32,10 +29,17 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def _checked(table: str, rows: DataFrame) -> DataFrame:
-    check_schema(table, rows.schema)
-    declared = SCHEMAS[table].names
-    return rows if rows.columns == declared else rows.select(*declared)
+def _checked_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The table's path, once its columns are checked. Spark would read a missing one as nulls."""
+    path = f"{data_dir}/{table}.parquet"
+    _check_files(spark, table, path, last_change(spark, path))
+    return path
+
+
+@lru_cache(maxsize=256)
+def _check_files(spark: SparkSession, table: str, path: str, as_of: tuple[int, int]) -> None:
+    """Reading a stored schema takes a Spark job, so a path is checked again only if it changed."""
+    check_schema(table, spark.read.parquet(path).schema)
 
 
 def _table_property(table: str) -> property:
@@ -72,7 +76,9 @@ class Bronze:
         """Tables registered as ``<database>.order`` and so on, in any format."""
 
         def open_table(table: str) -> DataFrame:
-            return _checked(table, spark.table(f"{database}.`{table.removeprefix('bronze_')}`"))
+            rows = spark.table(f"{database}.`{table.removeprefix('bronze_')}`")
+            check_schema(table, rows.schema)
+            return rows.select(*SCHEMAS[table].names)
 
         return cls(spark, open_table)
 

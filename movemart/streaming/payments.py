@@ -34,7 +34,7 @@ def stream_customer_transactions(
             numbers_by_order_uuid(bronze).where(HAS_NUMBER),
             "order_uuid",
             spread_by="transaction_sfid",
-            sample_from=bronze.transactions.where("order_uuid IS NOT NULL"),
+            sample_from=bronze.transactions,
         )
         .groupBy(NUMBER)
         .agg(*aggregates(CUSTOMER_TOTALS))

@@ -1,5 +1,6 @@
 """Running a stream into a table exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +10,37 @@ from movemart.sinks.folders import staging_area
 from movemart.sinks.table import Table
 
 LAST_BATCH = "stream_batch"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Applied to a new stream unless the session sets them itself.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_settings_lock = threading.Lock()
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """What a new stream uses unless the session sets it. Every state partition is a database."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a stream that ends once it has processed the files that are there now."""
-    defaults = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    # A stream copies the session's settings as it starts, so they are changed only for that moment.
+    with _settings_lock:
+        unset = {
+            name: value
+            for name, value in state_settings(spark).items()
+            if spark.conf.get(name, None) is None
+        }
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def upsert_stream(
