@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--data-dir", required=True, help="folder of the raw tables")
+        command.add_argument("--data-dir", required=True, help="raw tables: folder or catalog:DB")
         command.add_argument("--output-dir", required=True, help="folder to publish tables in")
         _add_options(command, job)
     return parser

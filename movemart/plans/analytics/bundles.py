@@ -1,5 +1,7 @@
 """Products that are often ordered together."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,19 +23,17 @@ def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     Rare codes cannot be in such a set and are dropped before the baskets are gathered, which
     bounds a basket even for an order with very many lines.
     """
-    lines = Bronze.from_folder(spark, data_dir).lines
+    lines = Bronze.at(spark, data_dir).lines.where(rules.LIVE)
+    items = lines.select("order_sfid", "product_code").dropna()
+    all_orders = items.select("order_sfid").distinct().count()
+    min_orders = max(MIN_ORDERS, math.ceil(all_orders * MIN_SUPPORT_PERCENT / 100))
     with staging_area(spark) as stage_briefly:
-        items = stage_briefly(
-            lines.where(rules.LIVE).select("order_sfid", "product_code").dropna().distinct()
-        )
-        all_orders = items.select("order_sfid").distinct().count()
-        min_orders = max(MIN_ORDERS, -(-all_orders * MIN_SUPPORT_PERCENT // 100))
-        orders_per_code = items.groupBy("product_code").count()
-        common = stage_briefly(orders_per_code.where(f"count >= {min_orders}"))
+        lines_per_code = items.groupBy("product_code").count()
+        common = stage_briefly(lines_per_code.where(f"count >= {min_orders}"))
         baskets = stage_briefly(
             spread_join(items, common, "product_code", "left_semi", spread_by="order_sfid")
             .groupBy("order_sfid")
-            .agg(*named(items="collect_list(product_code)"))
+            .agg(*named(items="collect_set(product_code)"))
             .select("items")
         )
         if not (basket_count := baskets.count()):

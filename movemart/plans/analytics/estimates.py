@@ -30,7 +30,7 @@ def approx_active_accounts(
     One sketch per market and month is published as ``active_account_sketches``. The coarser figures
     are unions of those sketches, and so can be had for any other grouping without the raw tables.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     cell = ["start_market_code", "move_month"]
     moves = bronze.lines.where("start_market_code IS NOT NULL AND start_ts IS NOT NULL")
     customers = bronze.orders.select("order_sfid", "account_sfid").dropna()
@@ -52,7 +52,7 @@ def approx_active_accounts(
 
 def approx_shift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of shift minutes per product and market."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     group = ["product_code", "start_market_code"]
     lines = bronze.lines.select(LINE_ID, *group)
     slots = spread_join(bronze.slots, lines, LINE_ID, spread_by="job_slot_sfid")
@@ -93,7 +93,7 @@ def heavy_values(rows: DataFrame, column: str, percent: int) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the orders, products and markets that hold at least 1% of all order lines."""
-    lines = Bronze.from_folder(spark, data_dir).lines
+    lines = Bronze.at(spark, data_dir).lines
     return union_all(heavy_values(lines, column, HEAVY_PERCENT) for column in WATCHED_LINE_COLUMNS)
 
 
@@ -103,7 +103,7 @@ def order_audit_sample(
     """Draw a repeatable random sample of orders from every status and channel, to check by hand."""
     strata = ["order_status", "has_partner"]
     orders = (
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .orders.selectExpr("order_sfid", "order_status", f"{rules.THROUGH_PARTNER} AS has_partner")
         .distinct()
     )

@@ -17,7 +17,7 @@ def account_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     The accounts of a login are linked to the smallest of them rather than to each other, so a kiosk
     login shared by very many costs one edge per account.
     """
-    orders = Bronze.from_folder(spark, data_dir).orders.where("account_sfid IS NOT NULL")
+    orders = Bronze.at(spark, data_dir).orders.where("account_sfid IS NOT NULL")
     logins = orders.select("account_uuid", "account_sfid").dropna()
     shared = (
         logins.groupBy("account_uuid")
@@ -46,7 +46,7 @@ def account_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the markets by where trucks end up in the long run: PageRank over the trips."""
-    trips = lanes(Bronze.from_folder(spark, data_dir)).selectExpr(
+    trips = lanes(Bronze.at(spark, data_dir)).selectExpr(
         "start_market_code AS source", "end_market_code AS target", "trips AS weight"
     )
     return pagerank(trips).selectExpr(

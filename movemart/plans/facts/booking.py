@@ -87,7 +87,7 @@ def order_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _versions_of(spark: SparkSession, data_dir: str, kind_of_line: str) -> DataFrame:
-    return booking_versions(matched_lines(Bronze.from_folder(spark, data_dir)).where(kind_of_line))
+    return booking_versions(matched_lines(Bronze.at(spark, data_dir)).where(kind_of_line))
 
 
 def _numbered(versions: DataFrame, *shown: str) -> DataFrame:

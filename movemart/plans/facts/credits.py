@@ -63,24 +63,24 @@ def damage_columns(counted_once: bool) -> list[Column]:
 
 def promo_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and number of the promotions on each order. The total keeps its negative sign."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     return amounts_as_double(per_number(bronze, promotion_branch(bronze)))
 
 
 def appeasement_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and total of the goodwill credits on each order, whatever their status."""
-    lines = Bronze.from_folder(spark, data_dir).lines.where(rules.APPEASEMENT)
+    lines = Bronze.at(spark, data_dir).lines.where(rules.APPEASEMENT)
     return amounts_as_double(lines.groupBy("order_sfid").agg(*named(**APPEASEMENTS)))
 
 
 def damage_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage claims and settlements as the mart shows them, each multiplied by the other."""
-    return _damages(Bronze.from_folder(spark, data_dir), counted_once=False)
+    return _damages(Bronze.at(spark, data_dir), counted_once=False)
 
 
 def damage_info_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage claims and settlements per order, each counted once."""
-    return _damages(Bronze.from_folder(spark, data_dir), counted_once=True)
+    return _damages(Bronze.at(spark, data_dir), counted_once=True)
 
 
 def _damages(bronze: Bronze, counted_once: bool) -> DataFrame:

@@ -69,13 +69,13 @@ def crewed_lines(bronze: Bronze) -> DataFrame:
 
 def booked_pros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workers booked on all lines of an order, removed ones too: in all, as labor and on trucks."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     return per_number(bronze, Branch(bronze.lines, BOOKED_PROS))
 
 
 def actual_pros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots of an order that clocked at least a minute, cancelled or not, and their minutes."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     return per_number(bronze, Branch(crewed_lines(bronze).where("shifts > 0"), ACTUAL_PROS))
 
 
@@ -84,21 +84,18 @@ def order_actual_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line whose lead was cancelled gives no times, even if other workers turned up.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     return per_number(bronze, Branch(crewed_lines(bronze).where(_LEAD_WORKED), ACTUAL_TIMES))
 
 
 def job_slot_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot of an order with its minutes worked and its rank ``rn`` in the line's crew."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     shown = ["clock_in_ts", "clock_out_ts", "product_code", "job_slot_status"]
-    lines = bronze.lines.select(LINE_UUID, LINE_ID, "order_sfid", "product_code")
-    slots = bronze.slots.where(rules.CREW_SLOT).drop(LINE_ID)
-    matches = stage_unless_small(
-        with_order(bronze, spread_join(slots, lines, LINE_UUID, spread_by="job_slot_sfid"))
-        .groupBy(NUMBER, LINE_ID, "job_slot_sfid", "minimum_qualification_level", *shown)
-        .agg(*named(copies="count(*)"))
-    )
+    lines = with_order(bronze, bronze.lines).select(LINE_UUID, LINE_ID, NUMBER, "product_code")
+    slots = bronze.slots.where(rules.CREW_SLOT).drop(LINE_ID, "worker_sfid")
+    joined = spread_join(slots, lines, LINE_UUID, spread_by="job_slot_sfid")
+    matches = stage_unless_small(joined.groupBy(*joined.columns).agg(*named(copies="count(*)")))
     by_seniority = OrderedGroups(matches, [LINE_ID], _SENIORITY)
     ranked = by_seniority.scan(matches, last_rn=running_sum("copies"))
     return repeat_rows(ranked, "copies", "copy", ["job_slot_sfid"], counts_from=matches).selectExpr(

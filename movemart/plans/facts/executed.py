@@ -83,7 +83,7 @@ def revenues(bronze: Bronze, *alongside: Branch) -> DataFrame:
 
 def billable_package_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours to bill for a completed package: the most that any live line of it was billed."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     bronze = bronze.replacing(bronze_order=bronze.orders.where(rules.COMPLETED))
     hours = {"billable_duration_calc": Measure("max", "billable_duration")}
     return amounts_as_double(per_number(bronze, Branch(bronze.lines.where(_PACKAGE_WORK), hours)))
@@ -92,7 +92,7 @@ def billable_package_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def non_packages_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billable lines outside packages of completed orders from the old booking system."""
     lines = (
-        matched_lines(Bronze.from_folder(spark, data_dir))
+        matched_lines(Bronze.at(spark, data_dir))
         .where(f"{rules.LEGACY_NUMBER} AND {rules.COMPLETED}")
         .where(f"{_LEGACY_LINE} AND {rules.NEITHER_TIP_NOR_LEGACY_FEE} AND {rules.UNQUOTED}")
         .selectExpr(
@@ -131,7 +131,7 @@ def executed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled in the row without a number, and so never reaches the mart.
     """
     return amounts_as_double(
-        revenues(Bronze.from_folder(spark, data_dir))
+        revenues(Bronze.at(spark, data_dir))
         .where("is_standard OR is_legacy")
         .groupBy(*named(confirmation_number=f"if(is_standard, {NUMBER}, NULL)"))
         .agg(*named(executed_revenue="sum(combined_revenue)"))
@@ -139,5 +139,5 @@ def executed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revenue(spark: SparkSession, data_dir: str, amount: str, applies: str) -> DataFrame:
-    covered = revenues(Bronze.from_folder(spark, data_dir)).where(applies)
+    covered = revenues(Bronze.at(spark, data_dir)).where(applies)
     return covered.selectExpr(NUMBER, f"{amount} AS executed_revenue")

@@ -21,11 +21,12 @@ from movemart.sources.bronze import Bronze
 NUMBER = "confirmation_number"
 HAS_NUMBER = f"{NUMBER} IS NOT NULL"
 LINE_ID = "order_product_sfid"
+PARTNER = "affiliated_partner_sfid"
 
 
 def order_headers(bronze: Bronze) -> DataFrame:
     """The order columns on which line facts depend."""
-    return bronze.orders.selectExpr("order_sfid", NUMBER, "order_status", "affiliated_partner_sfid")
+    return bronze.orders.selectExpr("order_sfid", NUMBER, "order_status", PARTNER)
 
 
 def with_product(bronze: Bronze, lines: DataFrame) -> DataFrame:
@@ -55,12 +56,12 @@ def per_number(bronze: Bronze, required: Branch, *optional: Branch) -> DataFrame
 
 def order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each line with its order, its product and the amount it was booked for."""
-    rows = matched_lines(Bronze.from_folder(spark, data_dir)).selectExpr(
+    rows = matched_lines(Bronze.at(spark, data_dir)).selectExpr(
         LINE_ID,
         "order_sfid",
         NUMBER,
         "order_status",
-        "affiliated_partner_sfid",
+        PARTNER,
         "product_code",
         "product_name",
         "family",
@@ -80,7 +81,7 @@ def product_info(spark: SparkSession, data_dir: str) -> DataFrame:
     is later than any other. Lines are ranked with their number of rows as a weight and only then
     expanded, so the addresses never travel through the sorts.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     shown = ["product_code", "start_market_code", "end_market_code", "start_ts", "end_ts"]
     lines = (
         with_order(bronze, bronze.lines)

@@ -31,7 +31,7 @@ FIRST_AND_LAST_MARKETS = {
 
 def order_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets that the mart shows: the greatest start and end code among the order's lines."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     return per_number(bronze, Branch(bronze.lines, GREATEST_MARKETS)).where(HAS_NUMBER)
 
 
@@ -40,5 +40,5 @@ def order_markets_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line without a time loses to any other, and ties go to the greater code.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     return per_number(bronze, Branch(bronze.lines, FIRST_AND_LAST_MARKETS)).where(HAS_NUMBER)

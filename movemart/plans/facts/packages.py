@@ -35,10 +35,10 @@ def first_packages(bronze: Bronze) -> DataFrame:
 
 def package(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per package line, so an order with several packages has several rows."""
-    lines = package_lines(Bronze.from_folder(spark, data_dir))
+    lines = package_lines(Bronze.at(spark, data_dir))
     return lines.selectExpr(NUMBER, "product_code", "product_name AS name")
 
 
 def package_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One package per order, the earliest, so that attaching it never multiplies order rows."""
-    return first_packages(Bronze.from_folder(spark, data_dir))
+    return first_packages(Bronze.at(spark, data_dir))

@@ -60,10 +60,10 @@ def worker_pay_branch(bronze: Bronze) -> Branch:
 
 def customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's processed customer payments, deposits and refunds, without tips."""
-    return amounts_as_double(customer_totals(Bronze.from_folder(spark, data_dir)))
+    return amounts_as_double(customer_totals(Bronze.at(spark, data_dir)))
 
 
 def pro_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid to the workers of each order, tips included."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     return amounts_as_double(per_number(bronze, worker_pay_branch(bronze)))

@@ -15,4 +15,4 @@ def review_totals(bronze: Bronze) -> DataFrame:
 
 def order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's unrounded mean rating and its number of reviews, rated or not."""
-    return review_totals(Bronze.from_folder(spark, data_dir))
+    return review_totals(Bronze.at(spark, data_dir))

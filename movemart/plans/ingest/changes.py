@@ -6,6 +6,7 @@ wins; at the same instant a log entry beats the table's row, and a later entry a
 
 import math
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +70,7 @@ class CurrentOrders:
         days = changes.groupBy(*named(day=day)).agg(*named(fingerprint=fingerprint)).collect()
         todo = sorted(tuple(d) for d in days if self._table.progress.get(d.day) != d.fingerprint)
         size = max(1, math.ceil(len(todo) / batches))
-        return [_batch(changes, dict(todo[at : at + size])) for at in range(0, len(todo), size)]
+        return [_batch(changes, dict(some_days)) for some_days in batched(todo, size)]
 
     def merge(self, batch: ChangeBatch) -> None:
         """Store the batch's entries that beat the stored versions; quarantine unusable ones."""
@@ -128,7 +129,7 @@ def order_upsert(
 
     A run picks up where the last one in ``output_dir`` ended; a batch applied twice does nothing.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     current = CurrentOrders(spark, f"{output_folder(spark, output_dir)}/current_orders")
     _, pending = concurrently(
         spark,
@@ -150,7 +151,7 @@ def order_status_history(
     A deleted order has the status ``DELETED``. The periods are derived afresh from all versions, so
     a late edit splits or joins the ones published before.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     versions = (
         _as_versions(bronze.orders)
         .unionByName(_change_versions(bronze.changes))

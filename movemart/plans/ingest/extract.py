@@ -33,7 +33,7 @@ def order_extract_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write all orders as a comma-separated extract, load it again and return the loaded rows."""
-    orders = Bronze.from_folder(spark, data_dir).orders
+    orders = Bronze.at(spark, data_dir).orders
     output_dir = output_folder(spark, output_dir)
     extract = f"{output_dir}/order_extracts/{uuid.uuid4().hex}"
     write_extract(orders, extract)

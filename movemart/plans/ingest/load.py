@@ -18,7 +18,7 @@ def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Rows without an id (the first column) go to ``quarantine/<table>``, the others once each to
     ``checked/<table>``. All schemas are checked before anything is written.
     """
-    bronze = Bronze.from_folder(spark, data_dir).check(RECORD_TABLES)
+    bronze = Bronze.at(spark, data_dir).check(RECORD_TABLES)
     output_dir = output_folder(spark, output_dir)
     tallies = concurrently(spark, [partial(_load, bronze, t, output_dir) for t in RECORD_TABLES])
     counts = {fate: f"count_if(fate = '{fate}')" for fate in ("read", "rejected", "kept")}

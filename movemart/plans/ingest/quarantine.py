@@ -39,7 +39,7 @@ def order_line_quarantine(
     They are stored as the partitions ``accepted`` and ``quarantine`` of ``validated_lines``. One
     write publishes both, so no failure can leave a line in both or in neither.
     """
-    lines = validated_lines(Bronze.from_folder(spark, data_dir))
+    lines = validated_lines(Bronze.at(spark, data_dir))
     table = Table(spark, f"{output_folder(spark, output_dir)}/validated_lines")
     table.replace_partitions(
         lines.selectExpr("*", "if(reasons IS NULL, 'accepted', 'quarantine') AS verdict"),

@@ -1,6 +1,7 @@
 """The order mart stored by booking month."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ def order_mart_monthly_backfill(
     set. By default one pass over the inputs builds them all. With ``months_per_step``, each step
     reads the inputs again but is published on its own, so that a stop loses only one step.
     """
-    bronze = Bronze.from_folder(spark, data_dir).check(MART_INPUTS)
+    bronze = Bronze.at(spark, data_dir).check(MART_INPUTS)
     table = Table(spark, f"{output_folder(spark, output_dir)}/order_mart_by_month")
 
     booked = {row[0] for row in bronze.orders.selectExpr(MONTH_LABEL).distinct().collect()}
@@ -45,9 +46,10 @@ def order_mart_monthly_backfill(
         for month in booked | finished | {UNDATED}
         if _in_range(month, first_month, last_month) and (rebuild or month not in finished)
     )
-    step = months_per_step or len(pending) or 1
-    for at in range(0, len(pending) if table.exists else max(len(pending), 1), step):
-        months = pending[at : at + step]
+    steps = [list(step) for step in batched(pending, months_per_step or max(len(pending), 1))]
+    if not steps and not table.exists:
+        steps = [[]]
+    for months in steps:
         _build_months(bronze, table, months, needs_all_orders=booked <= set(months))
     return monthly_totals(table.read())
 

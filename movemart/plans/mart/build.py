@@ -10,15 +10,17 @@ from movemart.operators.joins import spread_join
 from movemart.operators.ranking import top_one
 from movemart.operators.repeat import repeat_rows
 from movemart.operators.rollup import Branch, Measure
+from movemart.operators.skew import fits_broadcast
 from movemart.plans.facts.booking import BOOKED_REVENUES, first_and_last_bookings
 from movemart.plans.facts.credits import APPEASEMENTS, PROMOTIONS, damage_columns, incidents
 from movemart.plans.facts.crew import ACTUAL_PROS, ACTUAL_TIMES, BOOKED_PROS, crewed_lines
 from movemart.plans.facts.executed import revenue_branch, with_revenues
-from movemart.plans.facts.lines import HAS_NUMBER, NUMBER, per_number
+from movemart.plans.facts.lines import HAS_NUMBER, NUMBER, PARTNER, per_number
 from movemart.plans.facts.markets import FIRST_AND_LAST_MARKETS, GREATEST_MARKETS
 from movemart.plans.facts.packages import first_packages, package_lines
 from movemart.plans.facts.payments import customer_totals, worker_pay_branch
 from movemart.plans.facts.reviews import review_totals
+from movemart.sinks.folders import stage
 from movemart.sources.bronze import Bronze
 
 
@@ -185,9 +187,6 @@ def with_listings(
     These are the partner's and the markets' names, which may be listed twice, and the packages,
     whose equal lines are counted in ``package_rows``.
     """
-    partners = bronze.accounts.selectExpr(
-        "account_sfid AS affiliated_partner_sfid", "name AS affiliated_partner_name"
-    )
     numbers = numbers.join(_packages(bronze, corrections), NUMBER, "left")
     for end in ("start", "end"):
         code = f"{end}_market_code"
@@ -196,7 +195,7 @@ def with_listings(
             numbers, names, code, "left", spread_by=NUMBER, sample_from=bronze.lines
         )
     by_order = {"spread_by": "order_sfid", "sample_from": bronze.orders.where(HAS_NUMBER)}
-    orders = spread_join(orders, partners, "affiliated_partner_sfid", "left", **by_order)
+    orders = spread_join(orders, _partner_names(bronze), PARTNER, "left", **by_order)
     return spread_join(orders, numbers, NUMBER, **by_order)
 
 
@@ -213,6 +212,14 @@ def _orders_with_credits(bronze: Bronze, corrections: Corrections) -> DataFrame:
     )
 
 
+def _partner_names(bronze: Bronze) -> DataFrame:
+    """Few accounts are partners, so a table too large to broadcast is cut down to those first."""
+    names = bronze.accounts.toDF(PARTNER, "affiliated_partner_name")
+    if fits_broadcast(names):
+        return names
+    return stage(names.join(bronze.orders.select(PARTNER).distinct(), PARTNER, "left_semi"))
+
+
 def _packages(bronze: Bronze, corrections: Corrections) -> DataFrame:
     if corrections.one_package:
         return first_packages(bronze).selectExpr(

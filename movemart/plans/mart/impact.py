@@ -17,7 +17,7 @@ def mart_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     The totals are plain sums over all rows, as a report would take them. ``orders_changed`` counts
     the orders that are in both marts with different values.
     """
-    bronze = Bronze.from_folder(spark, data_dir).check(MART_INPUTS)
+    bronze = Bronze.at(spark, data_dir).check(MART_INPUTS)
     established = counted_mart_rows(bronze)
     corrected = counted_mart_rows(without_repeats(bronze, stage), ALL_CORRECTIONS)
     figures = [

@@ -24,7 +24,7 @@ def order_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None
     The figures are the established ones, quirks included: an order has a row per package line, and
     repeated input rows count every time. Repeated keys are reported but never dropped.
     """
-    return publish_mart(Bronze.from_folder(spark, data_dir), output_folder(spark, output_dir))
+    return publish_mart(Bronze.at(spark, data_dir), output_folder(spark, output_dir))
 
 
 def publish_mart(bronze: Bronze, output_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def order_mart_corrected(
     Repeated input rows count once and all of ``Corrections`` apply. Should a number still come
     twice, the job fails and the earlier table stays.
     """
-    bronze = Bronze.from_folder(spark, data_dir).check(MART_INPUTS)
+    bronze = Bronze.at(spark, data_dir).check(MART_INPUTS)
     table = Table(spark, f"{output_folder(spark, output_dir)}/order_mart_corrected")
     with staging_area(spark) as stage:
         rows = build_mart(without_repeats(bronze, stage), ALL_CORRECTIONS)

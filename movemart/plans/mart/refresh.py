@@ -15,34 +15,38 @@ ORDERS_REVISION = "orders_revision"
 
 
 def order_mart_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 2,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Merge the log of order edits into the mart, rebuilding only the numbers it touches.
 
     The first run in ``output_dir`` builds the whole table. Every run then applies the days of the
     log that are still pending. Rows of other numbers are not rewritten and keep their
-    ``etl_updated_ts``; new lines or payments of an unedited order wait for the next full build.
+    ``etl_updated_ts``. New lines or payments of an unedited order wait for a ``rebuild``.
     """
-    bronze = Bronze.from_folder(spark, data_dir).check([*MART_INPUTS, "bronze_order_change"])
+    bronze = Bronze.at(spark, data_dir).check([*MART_INPUTS, "bronze_order_change"])
     output_dir = output_folder(spark, output_dir)
     mart = Table(spark, f"{output_dir}/order_mart")
     current = CurrentOrders(spark, f"{output_dir}/order_mart_orders")
 
     current.start_from(bronze.orders)
-    _catch_up(mart, current, bronze)
+    _catch_up(mart, current, bronze, rebuild)
     for batch in current.pending(bronze.changes, batches):
         current.merge(batch)
         _catch_up(mart, current, bronze)
     return mart.read()
 
 
-def _catch_up(mart: Table, current: CurrentOrders, bronze: Bronze) -> None:
+def _catch_up(mart: Table, current: CurrentOrders, bronze: Bronze, rebuild: bool = False) -> None:
     """Bring the mart to the revision of the stored orders.
 
     The mart records the revision it reflects, and no merge starts before it has caught up. After a
     stop it is thus at most one merge behind, and the stored orders say what that merge touched.
     """
-    reflected = mart.progress.get(ORDERS_REVISION)
+    reflected = None if rebuild else mart.progress.get(ORDERS_REVISION)
     if reflected == current.revision:
         return
     progress = {ORDERS_REVISION: current.revision}

@@ -39,7 +39,7 @@ def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     ``main_signal`` names the largest. Rows delivered twice count once, and tips are left out of the
     charges.
     """
-    money = amounts_as_double(_money_per_order(Bronze.from_folder(spark, data_dir)))
+    money = amounts_as_double(_money_per_order(Bronze.at(spark, data_dir)))
     orders = stage(money.select("*", *named(peers=PEERS, **SIGNALS)))
     surprises = stage(_surprises(orders))
     for signal in SIGNALS:

@@ -31,7 +31,7 @@ def market_demand_forecast(
     naive baseline, the same weekday of the last week, are returned beside it.
     """
     demand = stage(
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .lines.where(f"{rules.CREW_LINE} AND {MARKET} IS NOT NULL")
         .selectExpr(
             LINE_ID,

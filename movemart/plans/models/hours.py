@@ -51,7 +51,7 @@ def billable_hours_model(
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Learn by what factor earlier estimates were off, save the model, and correct later ones."""
-    lines = Bronze.from_folder(spark, data_dir).lines
+    lines = Bronze.at(spark, data_dir).lines
     is_earlier = before("created_ts", holdout_start)
     examples = line_features(lines.where(f"{is_earlier} AND billable_duration > 0")).selectExpr(
         *FEATURES, "ln(billable_duration) - log_estimate AS label"
@@ -60,8 +60,9 @@ def billable_hours_model(
     prior = spark.sql("SELECT 0D AS label")
     pipeline = Pipeline(
         stages=[
-            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**13),
-            LinearRegression(solver="l-bfgs", regParam=0.005, maxIter=50, tol=1e-5),
+            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1024),
+            # The normal equations take one pass over the examples, however many there are.
+            LinearRegression(solver="normal", regParam=0.005),
         ]
     )
     examples = examples.unionByName(prior, allowMissingColumns=True)

@@ -97,7 +97,7 @@ def cancellation_risk(
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Learn which earlier orders were cancelled, save the model, and score all later orders."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     outcome = f"CASE WHEN {rules.CANCELLED} THEN true WHEN {rules.COMPLETED} THEN false END"
     orders = booking_features(bronze, bronze.orders).selectExpr("*", f"{outcome} AS cancelled")
     return _train_and_score(orders, "cancelled", "cancellation_risk", output_dir, holdout_start)
@@ -110,7 +110,7 @@ def damage_claim_risk(
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Learn which earlier moves ended in a damage claim, save the model, and score later ones."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     moves = flag_matches(
         booking_features(bronze, bronze.orders.where(rules.COMPLETED)),
         damage_claims(bronze),

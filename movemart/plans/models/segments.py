@@ -21,7 +21,7 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     k-means runs on the standardised logarithms of the three traits. Segments are numbered from the
     one that paid least to the one that paid most.
     """
-    accounts = _account_traits(Bronze.from_folder(spark, data_dir))
+    accounts = _account_traits(Bronze.at(spark, data_dir))
     moments = accounts.selectExpr(
         *(f"struct(avg(log1p({trait})), stddev_pop(log1p({trait})))" for trait in TRAITS)
     ).first()
@@ -34,7 +34,8 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     ]
     point = array_to_vector(F.expr(f"array({', '.join(standardised)})"))
     points = accounts.withColumn("features", point)
-    model = KMeans(k=segments, seed=0, maxIter=30, tol=0.02).fit(points)
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=0, maxIter=30, tol=0.02, solver="row").fit(points)
 
     paid_at_center = [center[TRAITS.index("paid")] for center in model.clusterCenters()]
     by_paid = sorted(range(len(paid_at_center)), key=paid_at_center.__getitem__)

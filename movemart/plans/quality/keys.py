@@ -61,7 +61,7 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``distinct_rows`` is 1 where they are mere copies, and more where records really conflict.
     """
-    bronze = Bronze.from_folder(spark, data_dir).check(RECORD_KEYS | LISTING_KEYS)
+    bronze = Bronze.at(spark, data_dir).check(RECORD_KEYS | LISTING_KEYS)
     found = []
     for table, (record_id, *keys) in RECORD_KEYS.items():
         rows = bronze.table(table)

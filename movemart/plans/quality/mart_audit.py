@@ -23,7 +23,7 @@ from movemart.sources.bronze import Bronze
 
 def dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that are missing from the mart, each with the first reason that applies."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     kinds = {"has_line": Measure("max", "true")} | REQUIRED_LINES
     lines = per_number(bronze, Branch(with_product(bronze, bronze.lines), kinds))
     reason = f"""CASE
@@ -45,7 +45,7 @@ def mart_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows are counted without being built: equal package lines stay one row with a count.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     orders = bronze.orders.where(HAS_NUMBER)
     per_package = (
         with_listings(bronze, orders, mart_numbers(bronze))
@@ -86,7 +86,7 @@ def legacy_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ELSE 'ok'
     END"""
     return amounts_as_double(
-        revenues(Bronze.from_folder(spark, data_dir))
+        revenues(Bronze.at(spark, data_dir))
         .where("is_legacy")
         .selectExpr(
             NUMBER,
@@ -100,7 +100,7 @@ def legacy_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every transaction by month: as customer money, worker pay, both, or neither."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     ordered_lines = with_order(bronze, bronze.lines).select(LINE_ID)
     ordered_slots = bronze.slots.join(ordered_lines, LINE_ID)
     transactions = bronze.transactions.selectExpr(

@@ -44,7 +44,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     References and their targets are stacked and grouped by value instead of joined, so a value
     that very many rows hold is reduced to a count before anything is shuffled.
     """
-    bronze = Bronze.from_folder(spark, data_dir).check(RECORD_TABLES)
+    bronze = Bronze.at(spark, data_dir).check(RECORD_TABLES)
     mentions = union_all(
         bronze.table(table).selectExpr(f"{at} AS link", f"{column} AS value", f"{role} AS is_child")
         for at, link in enumerate(LINKS)
@@ -77,10 +77,8 @@ def slot_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Minutes follow the uuid and pay follows the sfid, so such a slot's minutes and pay can land on
     different orders, or on none.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
-    by_sfid = bronze.lines.selectExpr(
-        LINE_ID, "order_sfid AS order_by_sfid", "true AS found_by_sfid"
-    ).distinct()
+    bronze = Bronze.at(spark, data_dir)
+    by_sfid = bronze.lines.select(LINE_ID, *named(order_by_sfid="order_sfid", found_by_sfid="true"))
     by_uuid = bronze.lines.groupBy(LINE_UUID).agg(
         *named(
             first_line=f"min({LINE_ID})",
@@ -88,18 +86,20 @@ def slot_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             order_by_uuid="min(order_sfid)",
         )
     )
-    issue = f"""CASE
+    issue = """CASE
         WHEN found_by_sfid IS NULL AND first_line IS NULL THEN 'no_line'
         WHEN found_by_sfid IS NULL THEN 'uuid_only'
         WHEN first_line IS NULL THEN 'sfid_only'
         WHEN first_line != last_line THEN 'shared_uuid'
-        WHEN first_line != {LINE_ID} THEN 'different_lines'
+        ELSE 'different_lines'
     END"""
     by_slot = {"spread_by": "job_slot_sfid", "sample_from": bronze.slots}
-    slots = spread_join(bronze.slots, by_sfid, LINE_ID, "left", **by_slot)
+    # If the uuid finds only the line that the sfid names, the sfid finds it too.
+    conflicting = spread_join(bronze.slots, by_uuid, LINE_UUID, "left", **by_slot).where(
+        f"(first_line = last_line AND first_line = {LINE_ID}) IS NOT TRUE"
+    )
     return (
-        spread_join(slots, by_uuid, LINE_UUID, "left", **by_slot)
+        spread_join(conflicting, by_sfid, LINE_ID, "left", **by_slot)
         .selectExpr("job_slot_sfid", f"{issue} AS issue", "order_by_sfid", "order_by_uuid")
-        .where("issue IS NOT NULL")
         .distinct()
     )

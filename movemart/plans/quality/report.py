@@ -17,7 +17,7 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     Besides four repeated keys it counts lines without an order, orders with several packages, and
     orders whose claims and settlements multiply each other.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     package_codes = bronze.products.where(rules.PACKAGE).select("product_code")
     package_lines = spread_join(
         bronze.lines.where(rules.NOT_REMOVED),

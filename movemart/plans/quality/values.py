@@ -38,7 +38,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def order_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the order lines for nulls, variety and skew."""
-    return profile_columns(Bronze.from_folder(spark, data_dir).lines)
+    return profile_columns(Bronze.at(spark, data_dir).lines)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     Hourly and fixed prices of a product are judged apart. The quartiles are exact.
     """
     group = ["product_code", "pricing_strategy_code"]
-    lines = Bronze.from_folder(spark, data_dir).lines.select(LINE_ID, *group, "unitprice").dropna()
+    lines = Bronze.at(spark, data_dir).lines.select(LINE_ID, *group, "unitprice").dropna()
     quartiles = stage_unless_small(
         cumulative_counts(lines.distinct(), group, "unitprice")
         .groupBy(*group)
@@ -73,7 +73,7 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     twice is one charge.
     """
     charges = (
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .transactions.where(f"{rules.PROCESSED} AND amount > 0")
         .where("order_uuid IS NOT NULL AND job_slot_sfid IS NULL")
         .drop("job_slot_sfid")
@@ -103,7 +103,7 @@ def late_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Edits of the same instant are sorted latest arrival first, so they never overtake each other.
     """
     changes = (
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .changes.where("order_sfid IS NOT NULL AND system_updated_ts IS NOT NULL")
         .select("change_id", "order_sfid", "system_updated_ts", "received_ts")
         .distinct()

@@ -23,7 +23,7 @@ def worked_shifts(slots: DataFrame, *columns: str) -> DataFrame:
 
 def start_delay_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes from a line's planned start to its first clock-in, by market and month."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     arrivals = (
         bronze.slots.where(f"{rules.ASSIGNED_SLOT} AND clock_in_ts IS NOT NULL")
         .groupBy(LINE_UUID)
@@ -59,7 +59,7 @@ def start_delay_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines of completed orders where more or fewer workers came than were booked."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     turnout = (
         worked_shifts(bronze.slots.where(rules.CREW_SLOT), LINE_UUID)
         .groupBy(LINE_UUID)
@@ -84,7 +84,7 @@ def staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def worker_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of slots on which one worker was clocked in at the same time."""
     shifts = (
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .slots.where("worker_sfid IS NOT NULL AND clock_out_ts > clock_in_ts")
         .select("worker_sfid", "job_slot_sfid", "clock_in_ts", "clock_out_ts")
         .distinct()
@@ -103,7 +103,7 @@ def worker_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worker_weekly_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes, pay and hourly rate per worker and week. A shift counts in the week it starts."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     shifts = worked_shifts(
         bronze.slots.where("worker_sfid IS NOT NULL"),
         "worker_sfid",

@@ -13,7 +13,7 @@ from movemart.operators.ordered import OrderedGroups, group_total, previous, row
 from movemart.operators.ranking import top_rows
 from movemart.operators.skew import stage_unless_small
 from movemart.plans.facts.credits import damage_claims
-from movemart.plans.facts.lines import HAS_NUMBER, NUMBER
+from movemart.plans.facts.lines import HAS_NUMBER, NUMBER, PARTNER
 from movemart.plans.facts.payments import with_paid
 from movemart.plans.mart.build import mart_numbers
 from movemart.sources.bronze import Bronze
@@ -23,16 +23,15 @@ STARS = range(1, 6)
 
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the referring partners in each quarter by the payments that their orders brought."""
-    bronze = Bronze.from_folder(spark, data_dir)
-    partner = "affiliated_partner_sfid"
+    bronze = Bronze.at(spark, data_dir)
     orders = (
         bronze.orders.where(f"{rules.THROUGH_PARTNER} AND created_ts IS NOT NULL")
-        .select("order_sfid", "order_code", partner, "order_status", "created_ts")
+        .select("order_sfid", "order_code", PARTNER, "order_status", "created_ts")
         .distinct()
     )
     quarters = stage_unless_small(
         with_paid(bronze, orders, rules.CUSTOMER_PAYMENT)
-        .groupBy(partner, *named(order_quarter=first_day("quarter", "created_ts")))
+        .groupBy(PARTNER, *named(order_quarter=first_day("quarter", "created_ts")))
         .agg(
             *named(
                 orders="count(*)",
@@ -41,18 +40,18 @@ def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    best_first = OrderedGroups(quarters, ["order_quarter"], ["-payments", partner])
+    best_first = OrderedGroups(quarters, ["order_quarter"], ["-payments", PARTNER])
     placed = best_first.scan(
         quarters, place=row_number(), ahead=previous("payments"), all_orders=group_total("orders")
     )
     # Partners that tie share the place of the first of them.
     ranked = best_first.scan(placed, payment_rank=running_max("if(ahead <=> payments, 0, place)"))
-    names = bronze.accounts.groupBy(*named(**{partner: "account_sfid"})).agg(
+    names = bronze.accounts.groupBy(*named(affiliated_partner_sfid="account_sfid")).agg(
         *named(partner_name="min(name)")
     )
     return amounts_as_double(
-        ranked.join(names, partner, "left").selectExpr(
-            partner,
+        ranked.join(names, PARTNER, "left").selectExpr(
+            PARTNER,
             "order_quarter",
             "partner_name",
             "orders",
@@ -66,7 +65,7 @@ def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_accounts_by_market(spark: SparkSession, data_dir: str, accounts: int = 10) -> DataFrame:
     """The customers with the most executed revenue in each start market of the mart."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     earned = mart_numbers(bronze).select(NUMBER, "start_market_code", "executed_revenue").dropna()
     owners = bronze.orders.select(NUMBER, "account_sfid").dropna()
     totals = (
@@ -92,7 +91,7 @@ def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     Only completed orders count. Both windows run over monthly totals, so the calendar bounds them.
     """
     active_months = (
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .orders.where(f"{rules.COMPLETED} AND account_sfid IS NOT NULL AND created_ts IS NOT NULL")
         .groupBy("account_sfid", *named(month=first_day("month", "created_ts")))
         .agg(*named(orders="count(DISTINCT order_sfid)"))
@@ -119,7 +118,7 @@ def cancellation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_guaranteed": "coalesce(CAST(is_guaranteed AS STRING), 'unknown')",
     }
     return (
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .orders.select("order_sfid", *named(**labels, is_cancelled=rules.CANCELLED))
         .distinct()
         .groupBy(*labels)
@@ -137,7 +136,7 @@ def cancellation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_scores_by_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of ratings by booking month, with and without damage claims or goodwill."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     orders = bronze.orders.where(HAS_NUMBER)
     by_order = {"spread_by": NUMBER, "sample_from": bronze.orders}
     appeased = bronze.lines.where(rules.APPEASEMENT)

@@ -34,7 +34,7 @@ def market_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each confirmation number counts once, however many rows it has in the mart.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     amounts = (
         "booked_revenue_at_booking",
         "executed_revenue",
@@ -62,7 +62,7 @@ def market_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each completed order earned after promotions, goodwill, settlements and worker pay."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     credit_lines = bronze.lines.where(rules.CREDIT_LINE)
     credits = Branch(credit_lines, {"credited": Measure("sum", "unitprice")})
     margin = "executed_revenue - credits - worker_pay"
@@ -81,7 +81,7 @@ def order_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each order's executed revenue, less promotions, with what was charged for it."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     due = (
         revenues(bronze, promotion_branch(bronze))
         .where(f"is_standard AND {HAS_NUMBER}")
@@ -112,7 +112,7 @@ def booking_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     Changes are measured against the nearest earlier revision that has a value.
     """
     revisions = scan(
-        _dated_revisions(Bronze.from_folder(spark, data_dir)),
+        _dated_revisions(Bronze.at(spark, data_dir)),
         by=[NUMBER],
         order=["created_ts"],
         revision=row_number(),
@@ -134,7 +134,7 @@ def booking_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booked_value_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each customer payment the value that the booking had at that moment."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     payments = (
         spread_join(
             bronze.transactions.where(rules.CUSTOMER_PAYMENT),
@@ -156,7 +156,7 @@ def booked_value_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement of each order's processed transactions, with running and peak balance."""
     entries = stage_unless_small(
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .transactions.where(f"{rules.PROCESSED} AND order_uuid IS NOT NULL")
         .select("transaction_sfid", "order_uuid", "processed_ts", "amount")
         .distinct()

@@ -27,7 +27,7 @@ def lanes(bronze: Bronze) -> DataFrame:
 
 def market_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truck trips between markets, and how unbalanced each direction is against the way back."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     either_way = f"PARTITION BY least({', '.join(LANE)}), greatest({', '.join(LANE)})"
     rows = lanes(bronze).selectExpr("*", f"sum(trips) OVER ({either_way}) - trips AS return_trips")
     names = bronze.markets.groupBy("market_code").agg(*named(name="min(name)"))
@@ -48,7 +48,7 @@ def market_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_crew_by_market_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most workers booked at once per market and day, when, and the day's worker hours."""
     bookings = (
-        Bronze.from_folder(spark, data_dir)
+        Bronze.at(spark, data_dir)
         .lines.where(f"{rules.CREW_LINE} AND {MARKET} IS NOT NULL AND end_ts > start_ts")
         .select(LINE_ID, MARKET, "start_ts", "end_ts", "workers")
         .distinct()
@@ -73,7 +73,7 @@ def daily_bookings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     An order's market is the greatest start market of its lines. The windows run over daily totals,
     so the calendar bounds them however busy a market is.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     markets = (
         bronze.lines.where(f"{MARKET} IS NOT NULL")
         .groupBy("order_sfid")

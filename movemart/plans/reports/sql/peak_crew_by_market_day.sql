@@ -19,6 +19,6 @@ needs AS (
 )
 SELECT start_market_code, midnight::DATE AS work_date, max(need) AS peak_workers,
        first(from_ts ORDER BY need DESC, from_ts) AS peak_ts,
-       sum(workers * date_sub('microsecond', from_ts, to_ts)) / 1e6 / 3600 AS worker_hours
+       sum(workers::HUGEINT * date_sub('microsecond', from_ts, to_ts)) / 1e6 / 3600 AS worker_hours
 FROM needs
 GROUP BY ALL

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The mart has more generated classes than the default cache, and a refresh runs it repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # One generated method for all 55 mart columns takes the JVM seconds to optimise in every stage.
+    "spark.sql.codegen.maxFields": "50",
     "spark.ui.enabled": "false",
 }
 
@@ -28,6 +32,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small ones do not leave the cluster idle.
 

@@ -1,4 +1,9 @@
-"""The raw ("bronze") tables, read with their declared schemas."""
+"""The raw ("bronze") tables, read with their declared schemas.
+
+A ``data_dir`` is a folder that holds ``bronze_order.parquet`` and so on, each a file or a folder of
+files. It can also be ``catalog:<database>``, for tables registered as ``<database>.order`` and so
+on, in any format.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +16,13 @@ from movemart.files import last_change
 from movemart.session import concurrently
 from movemart.sources.schemas import SCHEMAS, check_schema
 
+CATALOG = "catalog:"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
+    """Read one table, after checking its columns."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(_checked_name(spark, data_dir, table)).select(*SCHEMAS[table].names)
     return spark.read.schema(SCHEMAS[table]).parquet(_checked_path(spark, data_dir, table))
 
 
@@ -21,12 +30,20 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files of a table as a stream, oldest first."""
-    _checked_path(spark, data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if data_dir.startswith(CATALOG):
+        return reader.table(_checked_name(spark, data_dir, table)).select(*SCHEMAS[table].names)
+    folder, _, name = _checked_path(spark, data_dir, table).rpartition("/")
     # The file source accepts a single file only when it is named by a glob.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.schema(SCHEMAS[table]).parquet(f"{folder}/{{{name}}}")
+
+
+def _checked_name(spark: SparkSession, data_dir: str, table: str) -> str:
+    name = f"{data_dir.removeprefix(CATALOG)}.`{table.removeprefix('bronze_')}`"
+    check_schema(table, spark.table(name).schema)
+    return name
 
 
 def _checked_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -67,21 +84,10 @@ class Bronze:
         self.table = cache(open_table)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Bronze:
-        """Tables stored as ``<data_dir>/bronze_order.parquet`` and so on."""
+    def at(cls, spark: SparkSession, data_dir: str) -> Bronze:
+        """The tables in a folder or catalog database."""
         return cls(spark, partial(read_table, spark, data_dir))
 
-    @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Bronze:
-        """Tables registered as ``<database>.order`` and so on, in any format."""
-
-        def open_table(table: str) -> DataFrame:
-            rows = spark.table(f"{database}.`{table.removeprefix('bronze_')}`")
-            check_schema(table, rows.schema)
-            return rows.select(*SCHEMAS[table].names)
-
-        return cls(spark, open_table)
-
     def check(self, tables: Iterable[str]) -> Bronze:
         """Open the tables now, so that a schema fault stops a job before it writes anything."""
         concurrently(self.spark, [partial(self.table, table) for table in tables])

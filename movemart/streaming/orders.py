@@ -85,7 +85,7 @@ def stream_booked_revenue(
     A version that lies between two others can never become the first or the last, so the stored
     table, with just those two per order, is all the state there is.
     """
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     arriving = stream_table(spark, data_dir, "bronze_order_product", files_per_batch)
     amounts = (
         with_order(bronze, with_product(bronze, arriving))

@@ -26,7 +26,7 @@ def stream_customer_transactions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each order's payment, deposit and refund totals current. State is one row per order."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.at(spark, data_dir)
     arriving = stream_table(spark, data_dir, "bronze_transaction", files_per_batch)
     totals = (
         spread_join(

@@ -6,21 +6,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from movemart.session import is_local
 from movemart.sinks.folders import staging_area
 from movemart.sinks.table import Table
 
 LAST_BATCH = "stream_batch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A cluster that allocates executors on demand may have hardly any when a stream starts.
+MIN_CLUSTER_STATE_PARTITIONS = 200
 
 _settings_lock = threading.Lock()
 
 
 def state_settings(spark: SparkSession) -> dict[str, str]:
     """What a new stream uses unless the session sets it. Every state partition is a database."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, MIN_CLUSTER_STATE_PARTITIONS)
     return {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions),
     }
 
 

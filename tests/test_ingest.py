@@ -83,7 +83,7 @@ def test_replayed_and_stopped_batches_change_nothing(spark, tables, output_dir,
         order_upsert(spark, data, output_dir, batches=1)
 
     current = CurrentOrders(spark, f"{output_dir}/current_orders")
-    [batch] = current.pending(Bronze.from_folder(spark, data).changes, batches=1)
+    [batch] = current.pending(Bronze.at(spark, data).changes, batches=1)
     current.merge(batch)
     merged = current.revision
     current.merge(batch)

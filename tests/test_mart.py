@@ -13,6 +13,7 @@ from movemart.plans.mart.refresh import order_mart_refresh
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
 from movemart.sources.schemas import MART_INPUTS
+from movemart.streaming.orders import stream_booked_revenue
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import CATALOGUE, Stop, at, change, deliver, line, order
 
@@ -63,8 +64,10 @@ def test_corrections_apply_one_at_a_time_and_to_catalog_tables(spark, shop):
     for table in MART_INPUTS:
         name = f"bronze.`{table.removeprefix('bronze_')}`"
         spark.catalog.createTable(name, f"{shop}/{table}.parquet", "parquet")
-    mart = build_mart(Bronze.from_catalog(spark, "bronze"), Corrections(one_package=True))
+    mart = build_mart(Bronze.at(spark, "catalog:bronze"), Corrections(one_package=True))
     assert rows_of(mart, "order_sfid", "package_code") == [("a", "SMALL"), ("b", None), ("c", None)]
+    streamed = stream_booked_revenue(spark, "catalog:bronze")
+    assert_matches_sql(streamed, "stream_booked_revenue", shop)
 
 
 def test_rerun_replaces_the_table_with_sorted_files(spark, shop, sample_data, output_dir):
@@ -99,6 +102,10 @@ def test_refresh_rewrites_only_the_numbers_that_changed(spark, shop, output_dir)
     ]
     assert rows_of(order_mart_refresh(spark, shop, output_dir)) == rows_of(mart)
 
+    deliver(shop, "lines", [line("6", "new", unitprice=10)])
+    rebuilt = order_mart_refresh(spark, shop, output_dir, rebuild=True)
+    assert ("MV-new", 14.0) in rows_of(rebuilt, "confirmation_number", "executed_revenue")
+
 
 def test_refresh_resumes_after_a_stop_between_orders_and_mart(
     spark, shop, output_dir, stop_at_commit

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from movemart.plain_sql import plain_sql
-from movemart.plans.models.anomalies import transaction_anomalies
+from movemart.plans.models.anomalies import AMOUNTS, transaction_anomalies
 from movemart.plans.models.forecast import market_demand_forecast
 from movemart.plans.models.hours import billable_hours_model, line_features, predict_hours
 from movemart.plans.models.risk import (
@@ -51,7 +51,7 @@ def test_risks_rank_held_out_orders_and_the_saved_model_repeats_them(
     assert area_under_roc(happened, scored.risk) >= least_area
     assert abs(scored.risk.mean() - happened.mean()) <= largest_bias
 
-    bronze = Bronze.from_folder(spark, sample_data("0.1"))
+    bronze = Bronze.at(spark, sample_data("0.1"))
     model = load_model(spark, output_dir, job.__name__)
     rescored = score_risk(model, booking_features(bronze, bronze.orders))
     again = dict(rows_of(rescored, "order_sfid", "risk"))
@@ -83,7 +83,7 @@ def test_predicted_hours_beat_the_estimate(spark, sample_data, output_dir):
     errors = guesses.sub(billed.billable_duration, axis=0)
     assert errors.predicted_duration.abs().mean() <= 0.8 * errors.estimated_duration.abs().mean()
 
-    lines = Bronze.from_folder(spark, sample_data("0.1")).lines.where(HELD_OUT)
+    lines = Bronze.at(spark, sample_data("0.1")).lines.where(HELD_OUT)
     again = predict_hours(load_model(spark, output_dir, "billable_hours"), line_features(lines))
     assert_same_rows(rows_of(again), rows_of(predicted))
 
@@ -125,6 +125,14 @@ def test_equal_accounts_share_a_segment(spark, tables):
     assert rows_of(account_segments(spark, data), "segment") == [(0,)] * 3
 
 
+def test_there_may_be_fewer_kinds_of_account_than_segments(spark, tables):
+    data = tables(
+        orders=[order(sfid, account_sfid=sfid) for sfid in "ab"],
+        transactions=[transaction("t", 50, order_uuid="code-a")],
+    )
+    assert rows_of(account_segments(spark, data), "account_sfid", "segment") == [("a", 1), ("b", 0)]
+
+
 def test_forecast_beats_the_last_week(spark, sample_data):
     days = market_demand_forecast(spark, sample_data("0.1")).toPandas()
     errors = days[["forecast_workers", "baseline_workers"]].sub(days.actual_workers, axis=0) ** 2
@@ -171,6 +179,29 @@ def test_planted_anomalies_rank_first(spark_at_scale, tables):
     assert ranked.refunded["123"] == 1500
 
 
+def test_anomaly_scores_equal_brute_force(spark_at_scale, messy_data):
+    def rounded(value: float) -> float:
+        return math.copysign(math.floor(abs(value) + 0.5), value)
+
+    money = run_sql(messy_data, plain_sql("money_per_order")).fetchall()
+    signals = {}
+    for sfid, status, charged, *others in money:
+        turnover = sum(map(abs, (charged, *others))) or 1
+        size = math.copysign(10 * math.log1p(abs(charged)), charged)
+        peers = signals.setdefault(status if status in ("COMPLETED", "CANCELLED") else None, {})
+        peers[sfid] = [rounded(size), *(rounded(100 * (amount / turnover)) for amount in others)]
+    expected = {}
+    for peers in signals.values():
+        everyone = np.array(list(peers.values()))
+        for sfid, own in peers.items():
+            tails = np.minimum((everyone <= own).mean(axis=0), (everyone >= own).mean(axis=0))
+            expected[sfid] = -np.log(tails).sum()
+
+    ranked = transaction_anomalies(spark_at_scale, messy_data)
+    assert_same_rows(rows_of(ranked, "order_sfid", "order_status", *AMOUNTS), money)
+    assert dict(rows_of(ranked, "order_sfid", "anomaly_score")) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
