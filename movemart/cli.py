@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
@@ -43,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("job")
     job = all_jobs()[name]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("movemart").setLevel(logging.INFO)
     spark = build_session()
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, **options)

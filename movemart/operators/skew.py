@@ -3,6 +3,7 @@
 Nothing here affects a result. Samples only decide how the rows are divided among tasks.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from movemart.functions.columns import named
 from movemart.sinks.folders import stage
 
+log = logging.getLogger(__name__)
+
 # A group is hot from this share of an average shuffle partition on.
 HOT_PARTITION_SHARE = 0.5
 # Hot groups are cut much finer than partitions, so that hashing the pieces evens out.
@@ -42,6 +45,11 @@ def digest_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns) or 0})"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return rows.sparkSession._jconf.numShufflePartitions()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Size of everything that the frame scans."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -93,6 +101,8 @@ def hot_groups(rows: DataFrame, by: Sequence[str], position: str | None = None)
         if partitions_filled >= HOT_PARTITION_SHARE:
             pieces = math.ceil(partitions_filled * PIECES_PER_PARTITION)
             groups.append(HotGroup(digest, pieces, sampled_positions))
+    if groups:
+        log.info("Splitting %d hot groups of (%s)", len(groups), ", ".join(by))
     return groups
 
 
@@ -112,8 +122,3 @@ def _sample_fraction(rows: DataFrame) -> float:
 
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the frame's session shuffles into."""
-    return rows.sparkSession._jconf.numShufflePartitions()

@@ -1,42 +1,23 @@
-"""Applying the log of order edits, in whatever order it arrives.
-
-An order's versions are its row in the order table and its usable log entries. The one edited last
-wins; at the same instant a log entry beats the table's row, and a later entry an earlier one.
-"""
-
-import math
-from dataclasses import dataclass
-from itertools import batched
+"""Merging the log of order edits into the order table, in whatever order it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from movemart.functions.clock import date_of
-from movemart.functions.columns import named
-from movemart.operators.ordered import following, previous, scan
 from movemart.operators.ranking import top_one
 from movemart.operators.skew import stage_unless_small
+from movemart.plans.ingest.change_log import (
+    NEWEST_FIRST,
+    USABLE_CHANGE,
+    ChangeBatch,
+    logged_versions,
+    pending_batches,
+    table_versions,
+)
 from movemart.session import concurrently
 from movemart.sinks.folders import output_folder
-from movemart.sinks.table import Table, publish
+from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
 from movemart.sources.schemas import ORDER_COLUMNS
 
-IS_DELETE = "change_op = 'DELETE'"
-USABLE_CHANGE = (
-    "(change_op IN ('INSERT', 'UPDATE', 'DELETE')"
-    " AND order_sfid IS NOT NULL AND system_updated_ts IS NOT NULL)"
-)
-# Rows of the order table have no change_id.
-NEWEST_FIRST = "system_updated_ts DESC NULLS LAST, change_id DESC NULLS LAST"
-
-
-@dataclass(frozen=True)
-class ChangeBatch:
-    """The log entries received on some days, and a fingerprint of each day's entries."""
-
-    changes: DataFrame
-    fingerprints: dict[str, str]
-
 
 class CurrentOrders:
     """The stored winning version of every order.
@@ -58,19 +39,11 @@ class CurrentOrders:
         """Store the order table as the starting point, unless an earlier run has done so."""
         if not self._table.exists:
             bookkeeping = ["0 AS merged_in", "CAST(NULL AS STRING) AS previous_number"]
-            self._table.replace(_as_versions(orders.distinct()).selectExpr("*", *bookkeeping))
+            self._table.replace(table_versions(orders.distinct()).selectExpr("*", *bookkeeping))
 
     def pending(self, changes: DataFrame, batches: int) -> list[ChangeBatch]:
-        """The days of the log that are not merged yet, oldest first, in up to ``batches`` batches.
-
-        A day that has gained entries since it was merged is pending again.
-        """
-        fingerprint = "concat_ws(':', count(*), sum(CAST(xxhash64(change_id) AS DECIMAL(20))))"
-        day = f"CAST({date_of('received_ts')} AS STRING)"
-        days = changes.groupBy(*named(day=day)).agg(*named(fingerprint=fingerprint)).collect()
-        todo = sorted(tuple(d) for d in days if self._table.progress.get(d.day) != d.fingerprint)
-        size = max(1, math.ceil(len(todo) / batches))
-        return [_batch(changes, dict(some_days)) for some_days in batched(todo, size)]
+        """What is not merged yet of the log, oldest first, in up to ``batches`` batches."""
+        return pending_batches(changes, self._table.progress, batches)
 
     def merge(self, batch: ChangeBatch) -> None:
         """Store the batch's entries that beat the stored versions; quarantine unusable ones."""
@@ -78,7 +51,7 @@ class CurrentOrders:
         self._quarantine.upsert(unusable, ["change_id"])
 
         winners = stage_unless_small(
-            top_one(_change_versions(batch.changes), ["order_sfid"], NEWEST_FIRST)
+            top_one(logged_versions(batch.changes), ["order_sfid"], NEWEST_FIRST)
         )
         precedence = "struct(system_updated_ts, change_id)"
         stored = self._table.read(matching=winners.select("order_sfid")).selectExpr(
@@ -107,21 +80,6 @@ class CurrentOrders:
         )
 
 
-def _batch(changes: DataFrame, fingerprints: dict[str, str]) -> ChangeBatch:
-    first, last = (f"TIMESTAMP_NTZ '{pick(fingerprints)}'" for pick in (min, max))
-    received = f"received_ts >= {first} AND received_ts < {last} + INTERVAL 1 DAY"
-    return ChangeBatch(changes.where(received), fingerprints)
-
-
-def _as_versions(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("*", "CAST(NULL AS BIGINT) AS change_id", "false AS is_deleted")
-
-
-def _change_versions(changes: DataFrame) -> DataFrame:
-    usable = changes.where(USABLE_CHANGE)
-    return usable.selectExpr(*ORDER_COLUMNS, "change_id", f"{IS_DELETE} AS is_deleted")
-
-
 def order_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -141,39 +99,3 @@ def order_upsert(
     for batch in pending:
         current.merge(batch)
     return current.orders()
-
-
-def order_status_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish each order's status as gapless periods, for reports as of any date.
-
-    A deleted order has the status ``DELETED``. The periods are derived afresh from all versions, so
-    a late edit splits or joins the ones published before.
-    """
-    bronze = Bronze.at(spark, data_dir)
-    versions = (
-        _as_versions(bronze.orders)
-        .unionByName(_change_versions(bronze.changes))
-        .where("order_sfid IS NOT NULL AND system_updated_ts IS NOT NULL")
-        .selectExpr(
-            "order_sfid",
-            "system_updated_ts",
-            "change_id",
-            "if(is_deleted, 'DELETED', order_status) AS order_status",
-        )
-    )
-    in_time = {"by": ["order_sfid"], "order": ["system_updated_ts"]}
-    versions = top_one(versions, ["order_sfid", "system_updated_ts"], NEWEST_FIRST)
-    starts = scan(versions, **in_time, before=previous("struct(order_status)")).where(
-        "before IS NULL OR NOT before.order_status <=> order_status"
-    )
-    starts = starts.drop("before", "change_id")
-    periods = scan(starts, **in_time, valid_to=following("system_updated_ts")).selectExpr(
-        "order_sfid",
-        "system_updated_ts AS valid_from",
-        "valid_to",
-        "order_status",
-        "valid_to IS NULL AS is_current",
-    )
-    return publish(periods, output_dir, "order_status_history")

@@ -1,6 +1,7 @@
 """Parquet tables that are published all at once and never written over."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -13,6 +14,8 @@ from movemart.functions.columns import named, union_all
 from movemart.operators.joins import spread_join
 from movemart.sinks.folders import output_folder
 
+log = logging.getLogger(__name__)
+
 MAX_PATCHES = 16
 WHOLE_TABLE = ""
 
@@ -183,6 +186,7 @@ class Table:
         record = f"{self.path}/_versions/{version.number:08d}.json"
         files.create_text(self.spark, record, json.dumps(asdict(version)))
         self.version = version
+        log.info("Published version %d of %s", version.number, self.path)
 
     def _latest_version(self) -> Version:
         record = files.last_match(self.spark, f"{self.path}/_versions/*.json")

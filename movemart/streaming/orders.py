@@ -7,7 +7,7 @@ from movemart.functions.columns import amounts_as_double, named
 from movemart.operators.sessions import merge_sessions
 from movemart.plans.facts.booking import VERSION_ORDER
 from movemart.plans.facts.lines import HAS_NUMBER, LINE_ID, NUMBER, with_order, with_product
-from movemart.plans.ingest.changes import IS_DELETE, USABLE_CHANGE
+from movemart.plans.ingest.change_log import IS_DELETE, USABLE_CHANGE
 from movemart.sinks.folders import output_folder
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze, stream_table

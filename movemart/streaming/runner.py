@@ -15,7 +15,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 # A cluster that allocates executors on demand may have hardly any when a stream starts.
 MIN_CLUSTER_STATE_PARTITIONS = 200
 
-_settings_lock = threading.Lock()
+_starting = threading.Lock()
 
 
 def state_settings(spark: SparkSession) -> dict[str, str]:
@@ -33,7 +33,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
     """Start a stream that ends once it has processed the files that are there now."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so they are changed only for that moment.
-    with _settings_lock:
+    with _starting:
         unset = {
             name: value
             for name, value in state_settings(spark).items()
@@ -72,7 +72,9 @@ def upsert_stream(
             with staging_area(spark) as stage:
                 table.upsert(merge(stage(batch)), key, progress={LAST_BATCH: number})
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(store)
+    # PySpark sets up its callbacks on first use, which is not safe from two threads at once.
+    with _starting:
+        writer = stream.writeStream.outputMode("update").foreachBatch(store)
     start(spark, writer, f"{table.path}/_checkpoint").awaitTermination()
     if not table.exists:
         nothing = spark.createDataFrame([], stream.schema)

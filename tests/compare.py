@@ -1,11 +1,13 @@
 """Comparing results with plain SQL and with each other, regardless of row order."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from movemart.plain_sql import plain_sql
 from movemart.sources.schemas import SCHEMAS
@@ -49,6 +51,13 @@ def _same_value(got: object, wanted: object) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    placed = rows.select("*", F.spark_partition_id().alias("task")).toArrow()
+    sizes = Counter(placed["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Hold a result to the statement of that name. A mart's load time is left out."""
     expected = run_sql(data_dir, plain_sql(name))

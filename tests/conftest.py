@@ -39,6 +39,15 @@ def spark_at_scale(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark) -> SparkSession:
+    """A session that neither broadcasts nor rebalances, so all balance is the operator's own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The folder of the sample tables at a scale, such as ``sample_data("0.01")``."""

@@ -6,8 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from movemart.plans.ingest.changes import CurrentOrders, order_status_history, order_upsert
+from movemart.plans.ingest.changes import CurrentOrders, order_upsert
 from movemart.plans.ingest.extract import IncompleteExtract, load_order_extract
+from movemart.plans.ingest.history import order_status_history
 from movemart.plans.ingest.load import bronze_load
 from movemart.plans.ingest.quarantine import order_line_quarantine
 from movemart.plans.mart.publish import order_mart
@@ -16,6 +17,7 @@ from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze, read_table
 from movemart.sources.schemas import ORDER_COLUMNS, SchemaError
 from tests.compare import assert_matches_sql, rows_of
+from tests.messy_tables import messy_tables
 from tests.tables import CATALOGUE, Stop, at, change, deliver, line, order
 
 
@@ -106,6 +108,18 @@ def test_a_late_edit_corrects_stored_periods(spark, tables, output_dir):
     ]
 
 
+def test_history_built_piece_by_piece_equals_one_built_at_once(spark_at_scale, tables, output_dir):
+    rows = messy_tables(seed=4)
+    data = tables(orders=rows["orders"][5:], changes=rows["changes"][::2])
+    order_status_history(spark_at_scale, data, output_dir)
+    for table, news in (("changes", rows["changes"][1::2]), ("orders", rows["orders"][:5])):
+        deliver(data, table, news)
+        history = order_status_history(spark_at_scale, data, output_dir)
+        assert_matches_sql(history, "order_status_history", data)
+    order_status_history(spark_at_scale, data, output_dir)
+    assert Table(spark_at_scale, f"{output_dir}/order_status_history").version.number == 3
+
+
 def test_every_line_is_accepted_or_quarantined_once_after_a_rerun(spark, tables, output_dir):
     bad = line("2", None, unitprice=None, workers=-1)
     data = tables(orders=[order("a")], products=CATALOGUE, lines=[line("1", "a"), bad, bad])

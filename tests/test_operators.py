@@ -2,14 +2,12 @@
 
 import itertools
 import random
-from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from movemart.operators import ordered
 from movemart.operators.as_of import as_of_join
@@ -19,16 +17,7 @@ from movemart.operators.joins import JOIN_TYPES, spread_join
 from movemart.operators.pagerank import pagerank
 from movemart.operators.repeat import repeat_rows
 from movemart.sinks.folders import stage
-from tests.compare import assert_same_rows, rows_of
-
-
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that neither broadcasts nor rebalances, so all balance is the operator's own."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
+from tests.compare import assert_same_rows, largest_task_share, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +35,6 @@ def skewed(cluster) -> DataFrame:
     )
 
 
-def largest_task_share(rows: DataFrame) -> float:
-    placed = rows.select("*", F.spark_partition_id().alias("task")).toArrow()
-    sizes = Counter(placed["task"].to_pylist())
-    return max(sizes.values()) / sizes.total()
-
-
 def frame(session, **columns) -> DataFrame:
     table = pa.table({name: list(values) for name, values in columns.items()})
     return session.createDataFrame(table)
