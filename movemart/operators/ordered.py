@@ -93,7 +93,8 @@ class OrderedGroups:
         self._order = ", ".join(order)
         parts = [skew.digest_of(by), *order]
         self._position = f"struct({', '.join(f'{part} AS p{n}' for n, part in enumerate(parts))})"
-        self._hot = [] if skew.is_small(rows) else skew.hot_groups(rows, by, self._position)
+        may_be_hot = not by or not skew.is_small(rows)
+        self._hot = skew.hot_groups(rows, by, self._position) if may_be_hot else []
 
     def scan(
         self, rows: DataFrame, values_from: DataFrame | None = None, **columns: Running

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from movemart.functions import rules
 from movemart.functions.columns import named
 from movemart.operators.joins import spread_join
-from movemart.sinks.folders import stage, staging_area
+from movemart.sinks.folders import stage
 from movemart.sources.bronze import Bronze
 
 MIN_SUPPORT_PERCENT = 1
@@ -27,21 +27,18 @@ def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     items = lines.select("order_sfid", "product_code").dropna()
     all_orders = items.select("order_sfid").distinct().count()
     min_orders = max(MIN_ORDERS, math.ceil(all_orders * MIN_SUPPORT_PERCENT / 100))
-    with staging_area(spark) as stage_briefly:
-        lines_per_code = items.groupBy("product_code").count()
-        common = stage_briefly(lines_per_code.where(f"count >= {min_orders}"))
-        baskets = stage_briefly(
-            spread_join(items, common, "product_code", "left_semi", spread_by="order_sfid")
-            .groupBy("order_sfid")
-            .agg(*named(items="collect_set(product_code)"))
-            .select("items")
-        )
-        if not (basket_count := baskets.count()):
-            return spark.createDataFrame([], BUNDLE_SCHEMA)
-        # FP-growth rounds support times baskets up; half an order of slack makes that exact.
-        model = FPGrowth(minSupport=(min_orders - 0.5) / basket_count).fit(baskets)
-        itemsets = stage(model.freqItemsets)
-    return _with_lift(itemsets, all_orders)
+    common = stage(items.groupBy("product_code").count().where(f"count >= {min_orders}"))
+    baskets = stage(
+        spread_join(items, common, "product_code", "left_semi", spread_by="order_sfid")
+        .groupBy("order_sfid")
+        .agg(*named(items="collect_set(product_code)"))
+        .select("items")
+    )
+    if not (basket_count := baskets.count()):
+        return spark.createDataFrame([], BUNDLE_SCHEMA)
+    # FP-growth rounds support times baskets up; half an order of slack makes that exact.
+    model = FPGrowth(minSupport=(min_orders - 0.5) / basket_count).fit(baskets)
+    return _with_lift(stage(model.freqItemsets), all_orders)
 
 
 def _with_lift(itemsets: DataFrame, all_orders: int) -> DataFrame:

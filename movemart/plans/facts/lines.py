@@ -5,6 +5,8 @@ otherwise, a row that was delivered twice counts twice, and so does a line whose
 is listed twice. The corrected mart removes such repeats before it computes the same facts.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart.functions import rules
@@ -44,8 +46,12 @@ def with_order(bronze: Bronze, lines: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
 def matched_lines(bronze: Bronze) -> DataFrame:
-    """Every line that has an order, with that order's header and the line's product."""
+    """Every line that has an order, with that order's header and the line's product.
+
+    The plan is remembered, so the facts of one job sample the lines for hot orders only once.
+    """
     return with_order(bronze, with_product(bronze, bronze.lines))
 
 

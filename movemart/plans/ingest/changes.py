@@ -13,7 +13,7 @@ from movemart.plans.ingest.change_log import (
     table_versions,
 )
 from movemart.session import concurrently
-from movemart.sinks.folders import output_folder
+from movemart.sinks.folders import output_folder, staging_area
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
 from movemart.sources.schemas import ORDER_COLUMNS
@@ -49,20 +49,21 @@ class CurrentOrders:
         """Store the batch's entries that beat the stored versions; quarantine unusable ones."""
         unusable = batch.changes.where(f"{USABLE_CHANGE} IS NOT TRUE").distinct()
         self._quarantine.upsert(unusable, ["change_id"])
+        with staging_area(self._table.spark):
+            newer = self._newer_than_stored(logged_versions(batch.changes))
+            self._table.upsert(newer, ["order_sfid"], progress=batch.fingerprints)
 
-        winners = stage_unless_small(
-            top_one(logged_versions(batch.changes), ["order_sfid"], NEWEST_FIRST)
-        )
+    def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
+        winners = stage_unless_small(top_one(versions, ["order_sfid"], NEWEST_FIRST))
         precedence = "struct(system_updated_ts, change_id)"
         stored = self._table.read(matching=winners.select("order_sfid")).selectExpr(
             "order_sfid", f"{precedence} AS stored", "confirmation_number AS previous_number"
         )
-        newer = (
+        return (
             winners.join(stored, "order_sfid", "left")
             .where(f"stored IS NULL OR {precedence} > stored")
             .selectExpr(*winners.columns, f"{self.revision + 1} AS merged_in", "previous_number")
         )
-        self._table.upsert(newer, ["order_sfid"], progress=batch.fingerprints)
 
     def orders(self) -> DataFrame:
         """The orders that are not deleted, in the columns of the order table."""

@@ -12,7 +12,7 @@ from movemart.plans.ingest.change_log import (
     pending_batches,
     table_versions,
 )
-from movemart.sinks.folders import output_folder, staging_area
+from movemart.sinks.folders import output_folder, stage, staging_area
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
 
@@ -37,10 +37,10 @@ def order_status_history(
     if pending:
         progress |= pending[0].fingerprints
 
-    if table.progress.get(ORDER_TABLE) != progress[ORDER_TABLE]:
-        table.replace(status_periods(versions), {**table.progress, **progress})
-    elif pending:
-        with staging_area(spark) as stage:
+    with staging_area(spark):
+        if table.progress.get(ORDER_TABLE) != progress[ORDER_TABLE]:
+            table.replace(status_periods(versions), {**table.progress, **progress})
+        elif pending:
             edited = stage(logged_versions(pending[0].changes).select("order_sfid").distinct())
             theirs = spread_join(versions, edited, "order_sfid", "left_semi", spread_by="change_id")
             table.upsert(status_periods(theirs), ["order_sfid"], progress=progress)

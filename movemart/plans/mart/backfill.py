@@ -63,10 +63,10 @@ def _in_range(month: str, first: date | None, last: date | None) -> bool:
 def _build_months(bronze: Bronze, table: Table, months: list[str], needs_all_orders: bool) -> None:
     """Replace the months. Their rows draw on orders of other months that share a number."""
     [label] = named(order_month=MONTH_LABEL)
-    with staging_area(bronze.spark) as stage:
+    with staging_area(bronze.spark):
         if not needs_all_orders:
             numbers = bronze.orders.where(label.isin(months)).select(NUMBER).distinct()
-            bronze = inputs_for_numbers(bronze, numbers, stage)
+            bronze = inputs_for_numbers(bronze, numbers)
         rows = (
             mart_rows(bronze)
             .where(label.isin(months))

@@ -6,20 +6,28 @@ from pyspark.sql.types import DecimalType, LongType
 from movemart.functions.columns import named
 from movemart.plans.mart.build import ALL_CORRECTIONS, counted_mart_rows
 from movemart.plans.mart.publish import without_repeats
-from movemart.sinks.folders import stage
+from movemart.sinks.folders import staging_area
+from movemart.sinks.table import publish
 from movemart.sources.bronze import Bronze
 from movemart.sources.schemas import MART_INPUTS
 
 
-def mart_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_correction_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each amount and count in the mart: its total before and after the corrections.
 
     The totals are plain sums over all rows, as a report would take them. ``orders_changed`` counts
     the orders that are in both marts with different values.
     """
     bronze = Bronze.at(spark, data_dir).check(MART_INPUTS)
-    established = counted_mart_rows(bronze)
-    corrected = counted_mart_rows(without_repeats(bronze, stage), ALL_CORRECTIONS)
+    with staging_area(spark):
+        established = counted_mart_rows(bronze)
+        corrected = counted_mart_rows(without_repeats(bronze), ALL_CORRECTIONS)
+        return publish(_compare(established, corrected), output_dir, "mart_correction_impact")
+
+
+def _compare(established: DataFrame, corrected: DataFrame) -> DataFrame:
     figures = [
         field.name
         for field in established.drop("copies").schema

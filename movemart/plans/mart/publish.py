@@ -10,7 +10,7 @@ from movemart.plans.facts.lines import NUMBER
 from movemart.plans.mart.build import ALL_CORRECTIONS, build_mart
 from movemart.plans.quality.keys import assert_unique, repeated_key_checks
 from movemart.session import concurrently
-from movemart.sinks.folders import Stage, output_folder, staging_area
+from movemart.sinks.folders import output_folder, stage, staging_area
 from movemart.sinks.table import Table, publish
 from movemart.sources.bronze import Bronze
 from movemart.sources.schemas import MART_INPUTS, RECORD_TABLES
@@ -22,21 +22,19 @@ def order_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Build the 55-column order table from the eleven raw tables and publish it.
 
     The figures are the established ones, quirks included: an order has a row per package line, and
-    repeated input rows count every time. Repeated keys are reported but never dropped.
+    repeated input rows count every time. Repeated keys are never dropped; they are logged and
+    counted in the table ``order_mart_key_checks``.
     """
-    return publish_mart(Bronze.at(spark, data_dir), output_folder(spark, output_dir))
-
-
-def publish_mart(bronze: Bronze, output_dir: str) -> DataFrame:
-    """Replace ``order_mart`` and ``order_mart_key_checks`` in ``output_dir``."""
-    bronze.check(RECORD_TABLES)
-    mart, _ = concurrently(
-        bronze.spark,
-        [
-            lambda: publish(build_mart(bronze), output_dir, "order_mart"),
-            lambda: _report_repeated_keys(bronze, output_dir),
-        ],
-    )
+    bronze = Bronze.at(spark, data_dir).check(RECORD_TABLES)
+    output_dir = output_folder(spark, output_dir)
+    with staging_area(spark):
+        mart, _ = concurrently(
+            spark,
+            [
+                lambda: publish(build_mart(bronze), output_dir, "order_mart"),
+                lambda: _report_repeated_keys(bronze, output_dir),
+            ],
+        )
     return mart
 
 
@@ -56,13 +54,13 @@ def order_mart_corrected(
     """
     bronze = Bronze.at(spark, data_dir).check(MART_INPUTS)
     table = Table(spark, f"{output_folder(spark, output_dir)}/order_mart_corrected")
-    with staging_area(spark) as stage:
-        rows = build_mart(without_repeats(bronze, stage), ALL_CORRECTIONS)
+    with staging_area(spark):
+        rows = build_mart(without_repeats(bronze), ALL_CORRECTIONS)
         table.replace(rows, check=partial(assert_unique, key=NUMBER))
     return table.read()
 
 
-def without_repeats(bronze: Bronze, stage: Stage) -> Bronze:
+def without_repeats(bronze: Bronze) -> Bronze:
     """The mart's inputs with each record once and one listing per product, market and account.
 
     Orders and lines feed many facts, so they are cleaned once and staged.

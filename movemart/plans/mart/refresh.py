@@ -6,7 +6,7 @@ from movemart.plans.facts.lines import NUMBER
 from movemart.plans.ingest.changes import CurrentOrders
 from movemart.plans.mart.build import build_mart, mart_rows
 from movemart.plans.mart.scope import inputs_for_numbers
-from movemart.sinks.folders import output_folder, staging_area
+from movemart.sinks.folders import output_folder, stage, staging_area
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
 from movemart.sources.schemas import MART_INPUTS
@@ -51,10 +51,10 @@ def _catch_up(mart: Table, current: CurrentOrders, bronze: Bronze, rebuild: bool
         return
     progress = {ORDERS_REVISION: current.revision}
     bronze = bronze.replacing(bronze_order=current.orders())
-    if reflected is None:
-        mart.replace(build_mart(bronze), progress)
-        return
-    with staging_area(bronze.spark) as stage:
-        numbers = stage(current.numbers_changed_since(reflected))
-        rows = mart_rows(inputs_for_numbers(bronze, numbers, stage)).drop("copy")
-        mart.upsert(rows, [NUMBER], retire=numbers, progress=progress)
+    with staging_area(bronze.spark):
+        if reflected is None:
+            mart.replace(build_mart(bronze), progress)
+        else:
+            numbers = stage(current.numbers_changed_since(reflected))
+            rows = mart_rows(inputs_for_numbers(bronze, numbers)).drop("copy")
+            mart.upsert(rows, [NUMBER], retire=numbers, progress=progress)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from movemart.operators.joins import flag_matches, spread_join
 from movemart.operators.skew import is_small
 from movemart.plans.facts.lines import LINE_ID, NUMBER
-from movemart.sinks.folders import Stage
+from movemart.sinks.folders import stage
 from movemart.sources.bronze import Bronze
 
 
-def inputs_for_numbers(bronze: Bronze, numbers: DataFrame, stage: Stage) -> Bronze:
+def inputs_for_numbers(bronze: Bronze, numbers: DataFrame) -> Bronze:
     """Inputs from which the mart has exactly the rows of ``numbers``, with their usual values.
 
     All orders that share one of the numbers are kept. Each large table is then read once, reduced
@@ -17,11 +17,10 @@ def inputs_for_numbers(bronze: Bronze, numbers: DataFrame, stage: Stage) -> Bron
     keys, so a small set is broadcast and the large tables are not shuffled.
     """
     orders = stage(spread_join(bronze.orders, numbers, NUMBER, "left_semi", spread_by="order_sfid"))
-    lines = _related(bronze.lines, stage, orders.select("order_sfid"))
-    slots = _related(bronze.slots, stage, lines.select(LINE_ID), lines.select("order_product_uuid"))
+    lines = _related(bronze.lines, orders.select("order_sfid"))
+    slots = _related(bronze.slots, lines.select(LINE_ID), lines.select("order_product_uuid"))
     transactions = _related(
         bronze.transactions,
-        stage,
         orders.selectExpr("order_code AS order_uuid"),
         slots.select("job_slot_sfid"),
     )
@@ -30,14 +29,12 @@ def inputs_for_numbers(bronze: Bronze, numbers: DataFrame, stage: Stage) -> Bron
         bronze_order_product=lines,
         bronze_job_slot=slots,
         bronze_transaction=transactions,
-        bronze_case=_related(bronze.cases, stage, orders.select("order_sfid")),
-        bronze_order_review=_related(
-            bronze.reviews, stage, orders.selectExpr(f"{NUMBER} AS order_code")
-        ),
+        bronze_case=_related(bronze.cases, orders.select("order_sfid")),
+        bronze_order_review=_related(bronze.reviews, orders.selectExpr(f"{NUMBER} AS order_code")),
     )
 
 
-def _related(table: DataFrame, stage: Stage, *key_sets: DataFrame) -> DataFrame:
+def _related(table: DataFrame, *key_sets: DataFrame) -> DataFrame:
     """The rows that match any of the one-column ``key_sets``. A small table is left whole."""
     if is_small(table):
         return table

@@ -2,15 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart.files import locate
 from movemart.session import is_local
 
-Stage = Callable[[DataFrame], DataFrame]
+_open_area: ContextVar[str | None] = ContextVar("staging_area", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,27 +39,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_folder(spark, "output")
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, by default in their own session.
 
     That cuts their lineage in a way that survives the loss of executors, and tells Spark their
-    real size. The files stay, since the caller's lazy result reads them.
+    real size. Outside a ``staging_area`` the files stay, since a lazy result may still read them.
     """
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, fresh_folder(spark, "stage"))
+    spark = read_with or rows.sparkSession
+    area = _open_area.get()
+    folder = f"{area}/{uuid.uuid4().hex}" if area else fresh_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Stage]:
-    """Like ``stage``, for jobs that are done with the staged rows when the block ends."""
+def staging_area(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is staged within the block when it ends. Publish results before then."""
     folder = fresh_folder(spark, "stage")
+    opened = _open_area.set(folder)
     try:
-        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+        yield
     finally:
+        _open_area.reset(opened)
         filesystem, path = locate(spark, folder)
         filesystem.delete(path, True)
-
-
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

@@ -17,6 +17,8 @@ from movemart.session import concurrently
 from movemart.sources.schemas import SCHEMAS, check_schema
 
 CATALOG = "catalog:"
+# A stream takes a backlog in pieces, so that a stop does not undo all of it.
+MAX_BATCH_BYTES = 2**40
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,6 +35,8 @@ def stream_table(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if data_dir.startswith(CATALOG):
         return reader.table(_checked_name(spark, data_dir, table)).select(*SCHEMAS[table].names)
     folder, _, name = _checked_path(spark, data_dir, table).rpartition("/")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from movemart.session import is_local
-from movemart.sinks.folders import staging_area
+from movemart.sinks.folders import stage, staging_area
 from movemart.sinks.table import Table
 
 LAST_BATCH = "stream_batch"
@@ -66,11 +66,10 @@ def upsert_stream(
         if number <= table.progress.get(LAST_BATCH, -1):
             # The stream's own state only advances if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        elif merge is None:
-            table.upsert(batch, key, progress={LAST_BATCH: number})
-        else:
-            with staging_area(spark) as stage:
-                table.upsert(merge(stage(batch)), key, progress={LAST_BATCH: number})
+            return
+        with staging_area(spark):
+            rows = merge(stage(batch, read_with=spark)) if merge else batch
+            table.upsert(rows, key, progress={LAST_BATCH: number})
 
     # PySpark sets up its callbacks on first use, which is not safe from two threads at once.
     with _starting:

@@ -8,8 +8,9 @@ from urllib.parse import urlparse
 import pytest
 
 from movemart.plans.quality.keys import KeyViolation, assert_unique
+from movemart.session import concurrently
 from movemart.sinks import table as table_module
-from movemart.sinks.folders import shared_folder, staging_area
+from movemart.sinks.folders import shared_folder, stage, staging_area
 from movemart.sinks.table import Table
 from tests.compare import rows_of
 from tests.tables import Stop
@@ -76,11 +77,16 @@ def test_a_partition_that_is_replaced_by_nothing_is_emptied(spark, pairs, output
     assert table.superseded_folders == []
 
 
-def test_a_staging_area_lies_in_the_shared_folder_and_is_cleared(spark, pairs):
-    with staging_area(spark) as stage:
-        file = Path(urlparse(stage(pairs("('a', 1)")).inputFiles()[0]).path)
-        assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
-    assert not file.exists()
+def test_a_staging_area_clears_only_what_was_staged_within_it(spark, pairs):
+    def staged_file() -> Path:
+        return Path(urlparse(stage(pairs("('a', 1)")).inputFiles()[0]).path)
+
+    before = staged_file()
+    with staging_area(spark):
+        within = [staged_file(), *concurrently(spark, [staged_file])]
+        assert all(file.exists() for file in within)
+    assert not any(file.exists() for file in within)
+    assert before.exists() and before.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
