@@ -32,13 +32,15 @@ def approx_active_accounts(
     """
     bronze = Bronze.at(spark, data_dir)
     cell = ["start_market_code", "move_month"]
-    moves = bronze.lines.where("start_market_code IS NOT NULL AND start_ts IS NOT NULL")
+    [move_month] = named(move_month=first_day("month", "start_ts"))
+    # However many lines an order has, it is left with at most one row per market and month.
+    moves = bronze.lines.select("order_sfid", "start_market_code", move_month).dropna().distinct()
     customers = bronze.orders.select("order_sfid", "account_sfid").dropna()
     # Sketches ignore empty strings, so they are fed a hash of the id.
     sketch = f"hll_sketch_agg(xxhash64(account_sfid), {SKETCH_LOG_REGISTERS})"
     sketches = (
-        spread_join(moves, customers, "order_sfid", spread_by=LINE_ID)
-        .groupBy("start_market_code", *named(move_month=first_day("month", "start_ts")))
+        moves.join(customers.dropDuplicates(["order_sfid"]), "order_sfid")
+        .groupBy(*cell)
         .agg(*named(sketch=sketch))
     )
     level = "array('market_month', 'market', 'month', 'total')[CAST(grouping_id() AS INT)]"
@@ -54,7 +56,7 @@ def approx_shift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of shift minutes per product and market."""
     bronze = Bronze.at(spark, data_dir)
     group = ["product_code", "start_market_code"]
-    lines = bronze.lines.select(LINE_ID, *group)
+    lines = bronze.lines.select(LINE_ID, *group).dropDuplicates([LINE_ID])
     slots = spread_join(bronze.slots, lines, LINE_ID, spread_by="job_slot_sfid")
     estimates = f"percentile_approx(minutes, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (

@@ -1,6 +1,6 @@
 """The order mart: one wide row of everything known about an order."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
@@ -41,7 +41,7 @@ class Corrections:
 
 
 NO_CORRECTIONS = Corrections()
-ALL_CORRECTIONS = Corrections(True, True, True, True, True)
+ALL_CORRECTIONS = Corrections(**{correction.name: True for correction in fields(Corrections)})
 
 # A number is in the mart if its orders have lines of both these kinds.
 REQUIRED_LINES = {

@@ -55,7 +55,7 @@ def booking_features(bronze: Bronze, orders: DataFrame) -> DataFrame:
         "long_distance",
         "affiliated_partner_sfid",
     )
-    booked_at = orders.selectExpr("order_sfid", "created_ts AS booked_ts")
+    booked_at = orders.selectExpr("order_sfid", "created_ts AS booked_ts").distinct()
     token = f"CAST(pmod(xxhash64(product_code), {PRODUCT_TOKENS}) AS STRING)"
     first_lines = (
         spread_join(bronze.lines, booked_at, "order_sfid", spread_by=LINE_ID)

@@ -8,14 +8,7 @@ from movemart.functions.columns import amounts_as_double, named
 from movemart.operators.joins import flag_matches, spread_join
 from movemart.operators.rollup import Branch, Measure
 from movemart.plans.facts.executed import revenues
-from movemart.plans.facts.lines import (
-    HAS_NUMBER,
-    LINE_ID,
-    NUMBER,
-    per_number,
-    with_order,
-    with_product,
-)
+from movemart.plans.facts.lines import HAS_NUMBER, LINE_ID, NUMBER, per_number, with_product
 from movemart.plans.facts.payments import numbers_by_order_uuid
 from movemart.plans.mart.build import REQUIRED_LINES, mart_numbers, with_listings
 from movemart.sources.bronze import Bronze
@@ -101,8 +94,9 @@ def legacy_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every transaction by month: as customer money, worker pay, both, or neither."""
     bronze = Bronze.at(spark, data_dir)
-    ordered_lines = with_order(bronze, bronze.lines).select(LINE_ID)
-    ordered_slots = bronze.slots.join(ordered_lines, LINE_ID)
+    order_ids = bronze.orders.select("order_sfid")
+    lines = spread_join(bronze.lines, order_ids, "order_sfid", "left_semi", spread_by=LINE_ID)
+    ordered_slots = bronze.slots.join(lines.select(LINE_ID), LINE_ID, "left_semi")
     transactions = bronze.transactions.selectExpr(
         "transaction_sfid",
         "order_uuid",

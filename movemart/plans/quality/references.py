@@ -95,8 +95,11 @@ def slot_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     END"""
     by_slot = {"spread_by": "job_slot_sfid", "sample_from": bronze.slots}
     # If the uuid finds only the line that the sfid names, the sfid finds it too.
-    conflicting = spread_join(bronze.slots, by_uuid, LINE_UUID, "left", **by_slot).where(
-        f"(first_line = last_line AND first_line = {LINE_ID}) IS NOT TRUE"
+    conflicting = (
+        spread_join(bronze.slots, by_uuid, LINE_UUID, "left", **by_slot)
+        .where(f"(first_line = last_line AND first_line = {LINE_ID}) IS NOT TRUE")
+        .select("job_slot_sfid", LINE_ID, "first_line", "last_line", "order_by_uuid")
+        .distinct()
     )
     return (
         spread_join(conflicting, by_sfid, LINE_ID, "left", **by_slot)

@@ -9,7 +9,7 @@ from movemart.operators.intervals import overlapping_pairs
 from movemart.operators.joins import spread_join
 from movemart.operators.quantiles import cumulative_counts, quantile
 from movemart.plans.facts.crew import LINE_UUID
-from movemart.plans.facts.lines import LINE_ID, NUMBER, with_order
+from movemart.plans.facts.lines import LINE_ID, NUMBER
 from movemart.sources.bronze import Bronze
 
 LATE_AFTER_MINUTES = 15
@@ -65,9 +65,11 @@ def staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(LINE_UUID)
         .agg(*named(shifts="count(*)", minutes="sum(minutes)"))
     )
-    lines = with_order(bronze, bronze.lines.where(rules.CREW_LINE)).where(rules.COMPLETED)
+    completed = bronze.orders.where(rules.COMPLETED).select("order_sfid", NUMBER).distinct()
+    booked = bronze.lines.where(rules.CREW_LINE)
+    lines = spread_join(booked, completed, "order_sfid", spread_by=LINE_ID)
     return amounts_as_double(
-        spread_join(lines, turnout, LINE_UUID, "left", spread_by=LINE_ID, sample_from=bronze.lines)
+        spread_join(lines, turnout, LINE_UUID, "left", spread_by=LINE_ID, sample_from=booked)
         .selectExpr(
             LINE_ID,
             NUMBER,

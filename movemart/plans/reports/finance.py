@@ -138,7 +138,7 @@ def booked_value_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = (
         spread_join(
             bronze.transactions.where(rules.CUSTOMER_PAYMENT),
-            numbers_by_order_uuid(bronze).where(HAS_NUMBER),
+            numbers_by_order_uuid(bronze).where(HAS_NUMBER).distinct(),
             "order_uuid",
             spread_by="transaction_sfid",
         )

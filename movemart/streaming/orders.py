@@ -11,6 +11,7 @@ from movemart.plans.ingest.change_log import IS_DELETE, USABLE_CHANGE
 from movemart.sinks.folders import output_folder
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze, stream_table
+from movemart.streaming.deduplicate import first_deliveries
 from movemart.streaming.runner import upsert_stream
 
 SESSION_GAP_MINUTES = 30
@@ -27,11 +28,13 @@ def stream_order_state(
         "max(struct(system_updated_ts, change_id, confirmation_number, order_status,"
         f" {IS_DELETE} AS is_deleted))"
     )
-    state = (
+    changes = (
         stream_table(spark, data_dir, "bronze_order_change", files_per_batch)
         .where(USABLE_CHANGE)
         .select("change_id", "change_op", "order_sfid", "system_updated_ts", NUMBER, "order_status")
-        .dropDuplicates(["change_id"])
+    )
+    state = (
+        first_deliveries(changes, ["change_id"], Bronze.at(spark, data_dir).changes)
         .groupBy("order_sfid")
         .agg(*named(latest=latest, changes="count(*)"))
         .selectExpr(
@@ -55,11 +58,13 @@ def stream_market_booking_windows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count the lines and workers booked per market in 24-hour windows that start every 6 hours."""
-    windows = (
+    lines = (
         stream_table(spark, data_dir, "bronze_order_product", files_per_batch)
         .where("created_ts IS NOT NULL AND start_market_code IS NOT NULL")
         .select(LINE_ID, "start_market_code", "created_ts", "workers")
-        .dropDuplicates([LINE_ID])
+    )
+    windows = (
+        first_deliveries(lines, [LINE_ID], Bronze.at(spark, data_dir).lines)
         .groupBy("start_market_code", *named(span="window(created_ts, '24 hours', '6 hours')"))
         .agg(*named(line_count="count(*)", workers_booked="coalesce(sum(workers), 0)"))
         .selectExpr(
@@ -139,13 +144,15 @@ def stream_order_edit_sessions(
     """
     lines = stream_table(spark, data_dir, "bronze_order_product", files_per_batch)
     lines = lines.select(LINE_ID, "order_sfid", "created_ts").dropna()
-    instant = ["order_sfid", "created_ts AS session_start", "created_ts AS session_end"]
-    first_sightings = (
-        lines.selectExpr("order_sfid", "created_ts", f"explode(array({LINE_ID}, NULL)) AS line")
-        .dropDuplicates()
-        .selectExpr(
-            *instant, "if(line IS NULL, 0L, 1L) AS line_count", "if(line IS NULL, 1L, 0L) AS edits"
-        )
+    # Each line is seen twice: as itself and, without its id, as the edit it belongs to.
+    sightings = lines.selectExpr(f"* EXCEPT ({LINE_ID})", f"explode(array({LINE_ID}, NULL)) AS id")
+    stored_lines = Bronze.at(spark, data_dir).lines
+    first_sightings = first_deliveries(sightings, sightings.columns, stored_lines).selectExpr(
+        "order_sfid",
+        "created_ts AS session_start",
+        "created_ts AS session_end",
+        "if(id IS NULL, 0L, 1L) AS line_count",
+        "if(id IS NULL, 1L, 0L) AS edits",
     )
     table = Table(spark, f"{output_folder(spark, output_dir)}/order_edit_sessions")
 

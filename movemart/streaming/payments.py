@@ -1,6 +1,7 @@
 """Streams of transactions: landing them, totalling them and matching them to shifts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from movemart.functions import rules
 from movemart.functions.clock import first_day
@@ -12,7 +13,8 @@ from movemart.plans.facts.payments import CUSTOMER_TOTALS, numbers_by_order_uuid
 from movemart.sinks.folders import output_folder
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze, stream_table
-from movemart.streaming.runner import start, upsert_stream
+from movemart.streaming.deduplicate import first_deliveries
+from movemart.streaming.runner import run_available, upsert_stream
 
 USABLE_TRANSACTION = "(amount IS NOT NULL AND coalesce(order_uuid, job_slot_sfid) IS NOT NULL)"
 PAYOUT_DEADLINE = "INTERVAL 168 HOURS"
@@ -60,21 +62,16 @@ def stream_transaction_landing(
     usable = arriving.where(USABLE_TRANSACTION).selectExpr(
         "*", f"{first_day('month', 'processed_ts')} AS processed_month"
     )
-    outputs = {
-        "landed_transactions": (usable, ["processed_month"]),
-        "quarantined_transactions": (arriving.where(f"NOT {USABLE_TRANSACTION}"), []),
-    }
-    queries = []
-    try:
-        for name, (rows, folders) in outputs.items():
-            writer = rows.dropDuplicates(["transaction_sfid"]).writeStream.format("parquet")
-            writer = writer.partitionBy(folders).option("path", f"{output_dir}/{name}")
-            queries.append(start(spark, writer, f"{output_dir}/{name}_checkpoint"))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    delivered = Bronze.at(spark, data_dir).transactions
+
+    def once_each(rows: DataFrame, name: str) -> DataStreamWriter:
+        writer = first_deliveries(rows, ["transaction_sfid"], delivered).writeStream
+        return writer.format("parquet").option("path", f"{output_dir}/{name}")
+
+    landing = once_each(usable, "landed_transactions").partitionBy("processed_month")
+    quarantine = once_each(arriving.where(f"NOT {USABLE_TRANSACTION}"), "quarantined_transactions")
+    checkpoints = f"{output_dir}/transaction_checkpoints"
+    run_available(spark, {f"{checkpoints}/landed": landing, f"{checkpoints}/set_aside": quarantine})
     landed = spark.read.schema(usable.schema).parquet(f"{output_dir}/landed_transactions")
     return amounts_as_double(landed)
 

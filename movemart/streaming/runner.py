@@ -1,11 +1,13 @@
 """Running a stream into a table exactly once."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from movemart.files import list_names
 from movemart.session import is_local
 from movemart.sinks.folders import stage, staging_area
 from movemart.sinks.table import Table
@@ -29,8 +31,18 @@ def state_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a stream that ends once it has processed the files that are there now."""
+def run_available(spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> None:
+    """Run streams, given by checkpoint folder, over the files that have arrived so far."""
+    with ExitStack() as on_exit:
+        queries = []
+        for checkpoint, writer in writers.items():
+            queries.append(_start(spark, writer, checkpoint))
+            on_exit.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so they are changed only for that moment.
     with _starting:
@@ -61,6 +73,10 @@ def upsert_stream(
     committed together with the rows; a batch that Spark replays after a stop is skipped.
     """
     spark = table.spark
+    checkpoint = f"{table.path}/_checkpoint"
+    if LAST_BATCH in table.progress and not list_names(spark, checkpoint):
+        # Batch numbers would start again, and new batches would be skipped as replays.
+        raise FileNotFoundError(f"{checkpoint} is missing; start the stream in a new output folder")
 
     def store(batch: DataFrame, number: int) -> None:
         if number <= table.progress.get(LAST_BATCH, -1):
@@ -74,7 +90,7 @@ def upsert_stream(
     # PySpark sets up its callbacks on first use, which is not safe from two threads at once.
     with _starting:
         writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    start(spark, writer, f"{table.path}/_checkpoint").awaitTermination()
+    run_available(spark, {checkpoint: writer})
     if not table.exists:
         nothing = spark.createDataFrame([], stream.schema)
         table.replace(merge(nothing) if merge else nothing)

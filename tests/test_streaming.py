@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from movemart.jobs import all_jobs
+from movemart.sinks.table import Table
 from movemart.streaming.orders import stream_order_edit_sessions
 from movemart.streaming.payments import stream_slot_payouts, stream_transaction_landing
+from movemart.streaming.runner import LAST_BATCH
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy_tables import messy_tables
 from tests.tables import at, deliver, line, slot, transaction
@@ -43,6 +45,33 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     assert_matches_sql(job(spark_at_scale, data, output_dir, files_per_batch=1), name, data)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_order_state", "changes"),
+        ("stream_market_booking_windows", "lines"),
+        ("stream_order_edit_sessions", "lines"),
+        ("stream_transaction_landing", "transactions"),
+    ],
+)
+def test_a_flood_of_copies_between_two_runs_changes_nothing(
+    spark_at_scale, tables, output_dir, caplog, name, table
+):
+    rows = messy_tables(seed=2)[table]
+    data = tables(**{table: rows[::2]})
+    all_jobs()[name](spark_at_scale, data, output_dir)
+    deliver(data, table, rows[:2] * 2000 + rows)
+    with caplog.at_level("INFO", "movemart.operators.skew"):
+        assert_matches_sql(all_jobs()[name](spark_at_scale, data, output_dir), name, data)
+    assert "Splitting 2 hot groups" in caplog.text
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, messy_data, output_dir):
+    Table(spark, f"{output_dir}/order_edit_sessions").replace(spark.range(1), {LAST_BATCH: 7})
+    with pytest.raises(FileNotFoundError, match="_checkpoint is missing"):
+        stream_order_edit_sessions(spark, messy_data, output_dir)
+
+
 def test_transactions_land_once_however_far_apart_they_are_delivered(spark, tables, output_dir):
     rows = [
         transaction("1", 5, order_uuid="a"),
