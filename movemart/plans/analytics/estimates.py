@@ -56,11 +56,12 @@ def approx_shift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of shift minutes per product and market."""
     bronze = Bronze.at(spark, data_dir)
     group = ["product_code", "start_market_code"]
-    lines = bronze.lines.select(LINE_ID, *group).dropDuplicates([LINE_ID])
-    slots = spread_join(bronze.slots, lines, LINE_ID, spread_by="job_slot_sfid")
+    shifts = worked_shifts(bronze.slots, LINE_ID)
+    lines = bronze.lines.select(LINE_ID, *group)
     estimates = f"percentile_approx(minutes, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
-        worked_shifts(slots, LINE_ID, *group)
+        spread_join(shifts, lines, LINE_ID, spread_by="job_slot_sfid", sample_from=bronze.slots)
+        .distinct()
         .groupBy(*group)
         .agg(*named(shifts="count(*)", at=estimates))
         .selectExpr(

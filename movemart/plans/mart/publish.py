@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from movemart.operators.ranking import top_one
 from movemart.plans.facts.lines import NUMBER
 from movemart.plans.mart.build import ALL_CORRECTIONS, build_mart
+from movemart.plans.quality.checks import run_checks
 from movemart.plans.quality.keys import assert_unique, repeated_key_checks
 from movemart.session import concurrently
 from movemart.sinks.folders import output_folder, stage, staging_area
@@ -39,7 +40,8 @@ def order_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def _report_repeated_keys(bronze: Bronze, output_dir: str) -> None:
-    checks = publish(repeated_key_checks(bronze), output_dir, "order_mart_key_checks")
+    checks = run_checks(bronze.spark, repeated_key_checks(bronze))
+    checks = publish(checks, output_dir, "order_mart_key_checks")
     for check in checks.where("offenders > 0").collect():
         log.warning("%s: %d values can multiply mart rows", check.check_name, check.offenders)
 

@@ -1,22 +1,27 @@
 """Keys that come more than once where a join expects them once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from movemart.functions.columns import named, union_all
+from movemart.plans.quality.checks import KeyCheck, repeats
 from movemart.sources.bronze import Bronze
 
-# The columns on which the mart joins. In the first three tables the first one is a record id:
-# rows that share it are copies of each other.
-RECORD_KEYS = {
-    "bronze_order": ("order_sfid", "order_code", "confirmation_number"),
-    "bronze_order_product": ("order_product_sfid", "order_product_uuid"),
-    "bronze_job_slot": ("job_slot_sfid",),
-}
-LISTING_KEYS = {
-    "bronze_product": "product_code",
-    "bronze_market": "market_code",
-    "bronze_account": "account_sfid",
-}
+# The table and column of each key on which the mart joins, and what tells apart different rows that
+# share a value. Rows that share a record id are copies, so there nothing does.
+_NOTHING = "''"
+_ALL_COLUMNS = "to_json(struct(*))"
+JOIN_KEYS = (
+    ("bronze_order", "order_sfid", _NOTHING),
+    ("bronze_order", "order_code", "order_sfid"),
+    ("bronze_order", "confirmation_number", "order_sfid"),
+    ("bronze_order_product", "order_product_sfid", _NOTHING),
+    ("bronze_order_product", "order_product_uuid", "order_product_sfid"),
+    ("bronze_job_slot", "job_slot_sfid", _NOTHING),
+    ("bronze_product", "product_code", _ALL_COLUMNS),
+    ("bronze_market", "market_code", _ALL_COLUMNS),
+    ("bronze_account", "account_sfid", _ALL_COLUMNS),
+)
 
 # The keys whose repeats are reported with every build of the mart.
 WATCHED_KEYS = {
@@ -38,22 +43,11 @@ def assert_unique(rows: DataFrame, key: str) -> None:
         raise KeyViolation(f"{key} must be unique and not null: {[row[0] for row in examples]}")
 
 
-def count_offenders(check_name: str, offenders: DataFrame) -> DataFrame:
-    """The one report row of a check, also when nothing offends."""
-    return offenders.selectExpr(f"'{check_name}' AS check_name", "count(*) AS offenders")
-
-
-def repeated_values(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` that several rows hold."""
-    return rows.where(f"{key} IS NOT NULL").groupBy(key).count().where("count > 1")
-
-
-def repeated_key_checks(bronze: Bronze) -> DataFrame:
-    """For each of ``WATCHED_KEYS``, how many of its values are repeated."""
-    return union_all(
-        count_offenders(f"repeated_{key}", repeated_values(bronze.table(table), key))
-        for key, table in WATCHED_KEYS.items()
-    )
+def repeated_key_checks(bronze: Bronze) -> dict[str, KeyCheck]:
+    """For each of ``WATCHED_KEYS``, the check of how many of its values are repeated."""
+    return {
+        f"repeated_{key}": repeats(bronze.table(table), key) for key, table in WATCHED_KEYS.items()
+    }
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,30 +55,27 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``distinct_rows`` is 1 where they are mere copies, and more where records really conflict.
     """
-    bronze = Bronze.at(spark, data_dir).check(RECORD_KEYS | LISTING_KEYS)
-    found = []
-    for table, (record_id, *keys) in RECORD_KEYS.items():
-        rows = bronze.table(table)
-        copies = rows.groupBy(record_id).agg(*named(row_count="count(*)", distinct_rows="1L"))
-        found.append(_repeats(table, record_id, copies))
-        for key in keys:
-            records = rows.groupBy(key, record_id).count()
-            found.append(_repeats(table, key, _rows_per_value(records, key)))
-    for table, key in LISTING_KEYS.items():
-        listings = bronze.table(table).groupBy(*bronze.table(table).columns).count()
-        found.append(_repeats(table, key, _rows_per_value(listings, key)))
-    return union_all(found)
-
-
-def _rows_per_value(distinct_rows: DataFrame, key: str) -> DataFrame:
-    return distinct_rows.groupBy(key).agg(*named(row_count="sum(count)", distinct_rows="count(*)"))
-
-
-def _repeats(table: str, key: str, counts: DataFrame) -> DataFrame:
-    return counts.where(f"{key} IS NOT NULL AND row_count > 1").selectExpr(
-        f"'{table}' AS table_name",
-        f"'{key}' AS column_name",
-        f"{key} AS key_value",
-        "row_count",
-        "distinct_rows",
+    bronze = Bronze.at(spark, data_dir).check({table for table, _, _ in JOIN_KEYS})
+    values = union_all(
+        bronze.table(table)
+        .where(f"{key} IS NOT NULL")
+        .selectExpr(f"{at} AS checked", f"{key} AS key_value", f"{identity} AS identity")
+        for at, (table, key, identity) in enumerate(JOIN_KEYS)
+    )
+    can_conflict = [at for at, (_, _, identity) in enumerate(JOIN_KEYS) if identity != _NOTHING]
+    labels = ", ".join(f"array('{table}', '{key}')" for table, key, _ in JOIN_KEYS)
+    return (
+        values.groupBy("checked", "key_value", "identity")
+        .count()
+        .where(F.expr("count > 1") | F.col("checked").isin(can_conflict))
+        .groupBy("checked", "key_value")
+        .agg(*named(row_count="sum(count)", distinct_rows="count(*)"))
+        .where("row_count > 1")
+        .selectExpr(
+            f"array({labels})[checked][0] AS table_name",
+            f"array({labels})[checked][1] AS column_name",
+            "key_value",
+            "row_count",
+            "distinct_rows",
+        )
     )

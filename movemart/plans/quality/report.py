@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from movemart.functions import rules
 from movemart.operators.joins import spread_join
-from movemart.plans.facts.credits import incidents
+from movemart.plans.facts.credits import damage_claims
 from movemart.plans.facts.lines import LINE_ID
-from movemart.plans.quality.keys import count_offenders, repeated_key_checks, repeated_values
+from movemart.plans.quality.checks import KeyCheck, repeats, run_checks
+from movemart.plans.quality.keys import repeated_key_checks
 from movemart.sinks.table import publish
 from movemart.sources.bronze import Bronze
 
@@ -26,17 +27,20 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
         "left_semi",
         spread_by=LINE_ID,
     )
-    multiplied = incidents(bronze, rules.SETTLEMENT).where("claims * settlements > 1")
-    orphan_lines = (
-        bronze.lines.groupBy("order_sfid")
-        .count()
-        .join(bronze.orders.select("order_sfid").distinct(), "order_sfid", "left_anti")
-        .selectExpr("'orphan_lines' AS check_name", "coalesce(sum(count), 0) AS offenders")
-    )
-    checks = (
-        repeated_key_checks(bronze)
-        .union(orphan_lines)
-        .union(count_offenders("several_packages", repeated_values(package_lines, "order_sfid")))
-        .union(count_offenders("damage_fanout", multiplied))
-    )
-    return publish(checks.selectExpr("*", "offenders = 0 AS passed"), output_dir, "quality_report")
+    checks = repeated_key_checks(bronze) | {
+        "orphan_lines": KeyCheck(
+            "order_sfid",
+            "if(value IS NULL OR other_rows = 0, own_rows, 0)",
+            bronze.lines,
+            bronze.orders,
+        ),
+        "several_packages": repeats(package_lines, "order_sfid"),
+        "damage_fanout": KeyCheck(
+            "order_sfid",
+            "if(least(own_rows, other_rows) > 0 AND greatest(own_rows, other_rows) > 1, 1, 0)",
+            damage_claims(bronze),
+            bronze.lines.where(rules.SETTLEMENT),
+        ),
+    }
+    report = run_checks(spark, checks).selectExpr("*", "offenders = 0 AS passed")
+    return publish(report, output_dir, "quality_report")

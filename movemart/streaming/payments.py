@@ -5,9 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from movemart.functions import rules
 from movemart.functions.clock import first_day
-from movemart.functions.columns import amounts_as_double
+from movemart.functions.columns import amounts_as_double, named
 from movemart.operators.joins import spread_join
 from movemart.operators.rollup import aggregates
+from movemart.operators.skew import stage_unless_small
 from movemart.plans.facts.lines import HAS_NUMBER, NUMBER
 from movemart.plans.facts.payments import CUSTOMER_TOTALS, numbers_by_order_uuid
 from movemart.sinks.folders import output_folder
@@ -114,12 +115,17 @@ def stream_slot_payouts(
 
 
 def _match_payouts(events: DataFrame) -> DataFrame:
-    shifts = events.where("transaction_sfid IS NULL").select(SLOT_ID, "clock_out_ts").distinct()
+    shifts = (
+        events.where("transaction_sfid IS NULL")
+        .groupBy(SLOT_ID)
+        .agg(*named(clock_out_ts="max(clock_out_ts)"))
+    )
     payouts = events.where("transaction_sfid IS NOT NULL").drop("clock_out_ts")
-    paid = (
+    paid = stage_unless_small(
         spread_join(payouts, shifts, SLOT_ID, spread_by="transaction_sfid")
         .where(f"processed_ts BETWEEN clock_out_ts AND clock_out_ts + {PAYOUT_DEADLINE}")
         .select(*events.columns)
+        .distinct()
     )
     unpaid = shifts.join(paid.select(SLOT_ID).distinct(), SLOT_ID, "left_anti")
-    return amounts_as_double(paid.distinct().unionByName(unpaid, allowMissingColumns=True))
+    return amounts_as_double(paid.unionByName(unpaid, allowMissingColumns=True))
