@@ -39,17 +39,23 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, file: str, text: str) -> None:
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file so that it appears whole or not at all. It must not exist yet."""
-    filesystem, path = locate(spark, file)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    draft = f"{file}.{uuid.uuid4().hex}.draft"
+    filesystem, path = locate(spark, draft)
+    stream = filesystem.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if filesystem.exists(path) or not filesystem.rename(draft, path):
-        raise FileExistsError(file)
+    rename(spark, draft, file)
+
+
+def rename(spark: SparkSession, file: str, new_name: str) -> None:
+    """Give a file another path on its file system. Nothing may have that path yet."""
+    filesystem, target = locate(spark, new_name)
+    if filesystem.exists(target) or not filesystem.rename(locate(spark, file)[1], target):
+        raise FileExistsError(new_name)
 
 
 def locate(spark: SparkSession, location: str):

@@ -1,41 +1,35 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from movemart.functions.columns import named
 from movemart.operators.joins import spread_join
-from movemart.sinks.folders import stage
+from movemart.sinks.folders import stage, stage_result
 
-# Up to this many edges, a few tens of megabytes, what is left of a graph is finished in one task.
-MAX_EDGES_PER_TASK = 250_000
 
-
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` with an edge to another the same ``component`` as all it connects to.
 
     ``edges`` has the columns ``a`` and ``b``; a component is named by an arbitrary member. In each
-    step every node merges into the member of its neighbourhood with the smallest hash. That
-    shrinks any graph, chains too, by a constant factor, so the steps are logarithmic in number.
-    Each step is staged, which keeps plans short and lets a lost executor cost only that step.
+    step every node merges into the node with the smallest hash within two hops. That collapses a
+    star at once and shrinks any other graph, chains too, by a constant factor, so the steps are
+    logarithmic in number. Each is staged, so a lost executor costs only that step.
     """
+    return stage_result(edges.sparkSession, lambda: _label(edges))
+
+
+def _label(edges: DataFrame) -> DataFrame:
     edges = stage(_undirected(edges, "a", "b"))
     merges = []
-    while edges.count() > max_edges_per_task:
+    while not (merges and edges.isEmpty()):
         merges.append(stage(_representatives(edges, seed=len(merges))))
         edges = stage(_contract(edges, merges[-1]))
 
-    components = _finish(edges)
+    components = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         found = components.toDF("representative", "component")
-        components = stage(
-            spread_join(merge, found, "representative", "left", spread_by="node").selectExpr(
-                "node", "coalesce(component, representative) AS component"
-            )
-        )
+        joined = spread_join(merge, found, "representative", "left", spread_by="node")
+        components = joined.selectExpr("node", "coalesce(component, representative) AS component")
     return components
 
 
@@ -47,10 +41,12 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     drawn = "struct(xxhash64({0}, {1}) AS draw, {1} AS id)"
     own, neighbours = drawn.format(seed, "node"), drawn.format(seed, "other")
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    nearby = arcs.groupBy("node").agg(*named(smallest=f"least({own}, min({neighbours}))"))
     return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        .groupBy("node")
-        .agg(*named(representative=f"least({own}, min({neighbours})).id"))
+        spread_join(arcs, nearby, "node", spread_by="other")
+        .groupBy(*named(node="other"))
+        .agg(*named(representative="min(smallest).id"))
     )
 
 
@@ -58,21 +54,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = spread_join(edges, merge.toDF("a", "new_a"), "a", spread_by="b")
     moved = spread_join(moved, merge.toDF("b", "new_b"), "b", spread_by="a", sample_from=edges)
     return _undirected(moved, "new_a", "new_b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked size by hooking trees together and flattening them."""
-
-    def label(batches):
-        if not (parts := list(batches)):
-            return
-        ends, nodes = pd.factorize(pd.concat(parts).to_numpy().ravel())
-        a, b = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)

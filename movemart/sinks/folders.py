@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,8 +46,22 @@ def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     real size. Outside a ``staging_area`` the files stay, since a lazy result may still read them.
     """
     spark = read_with or rows.sparkSession
+    return _store(spark, rows, _staging_folder(spark))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove all that it staged on the way there."""
+    folder = _staging_folder(spark)
+    with staging_area(spark):
+        return _store(spark, compute(), folder)
+
+
+def _staging_folder(spark: SparkSession) -> str:
     area = _open_area.get()
-    folder = f"{area}/{uuid.uuid4().hex}" if area else fresh_folder(spark, "stage")
+    return f"{area}/{uuid.uuid4().hex}" if area else fresh_folder(spark, "stage")
+
+
+def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

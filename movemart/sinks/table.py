@@ -184,7 +184,7 @@ class Table:
     def _commit(self, version: Version) -> None:
         version = replace(version, number=self.version.number + 1)
         record = f"{self.path}/_versions/{version.number:08d}.json"
-        files.create_text(self.spark, record, json.dumps(asdict(version)))
+        files.create_file(self.spark, record, json.dumps(asdict(version)).encode())
         self.version = version
         log.info("Published version %d of %s", version.number, self.path)
 

@@ -119,15 +119,14 @@ def test_overlapping_pairs_equal_brute_force(cluster):
     assert_same_rows(rows_of(pairs.selectExpr("first.key AS a", "second.key AS b")), expected)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, max_edges_per_task):
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     chain = random.Random(4).sample(range(150), 150)
     groups = [chain, list(range(1000, 1200)), [2000, 2001], [2002, 2003]]
     edges = [*itertools.pairwise(chain), *((1000, leaf) for leaf in groups[1])]
     edges += [(2000, 2001), (2001, 2000), (2002, 2003), (3000, 3000), (3001, None)]
     a, b = zip(*edges, strict=True)
     found = {}
-    components = connected_components(frame(spark, a=a, b=b), max_edges_per_task)
+    components = connected_components(frame(spark, a=a, b=b))
     for node, component in rows_of(components):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == [sorted(group) for group in groups]
