@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from movemart import files
-from movemart.llm.expressions import quoted
+from movemart.functions.columns import named
+from movemart.llm.frames import aside_names
 from movemart.sinks.folders import fresh_folder
 
 SLICE_BYTES = 2 * 1024 * 1024
@@ -33,18 +34,20 @@ def replace_columns(
     """
     added = StructType.fromDDL(returns)
     added_in_arrow = to_arrow_schema(added)
-    kept = rows.drop(*reads, *added.names).schema
-    names = [*kept.names, *added.names]
-    rows = rows.selectExpr(*map(quoted, [*kept.names, *reads]))
+    others = rows.drop(*reads, *added.names)
+    aside = aside_names(others)
+    rows = rows.select(*named(**aside), *reads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, reads[0]):
                 results = _as_arrays(compute(*part.select(reads).columns), added_in_arrow)
-                yield pa.record_batch([*part.select(kept.names).columns, *results], names)
+                passed = part.drop_columns(reads).columns
+                yield pa.record_batch([*passed, *results], [*aside, *added.names])
 
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(run, StructType([*kept, *added]))
+    schema = StructType([*rows.drop(*reads).schema, *added])
+    return rows.mapInArrow(run, schema).toDF(*others.columns, *added.names)
 
 
 def map_stream(
