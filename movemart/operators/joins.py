@@ -17,7 +17,7 @@ def spread_join(
     how: str = "inner",
     *,
     spread_by: str | Sequence[str],
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | skew.HotKeys | None = None,
 ) -> DataFrame:
     """Return ``rows.join(lookup, on, how)``, with the hot keys of ``rows`` salted.
 
@@ -28,19 +28,26 @@ def spread_join(
     shuffle. Nothing is sampled or salted if ``rows`` is small or ``lookup`` can be broadcast.
 
     Hot keys are found in a sample of ``sample_from``, by default ``rows``. Pass the underlying
-    table when ``rows`` is a stream or expensive to compute.
+    table when ``rows`` is a stream or expensive to compute, or ``HotKeys`` to share one sample.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"Copying lookup rows would change a {how!r} join; use {JOIN_TYPES}.")
     keys = _as_list(on)
     source = rows if sample_from is None else sample_from
-    if skew.is_small(source):
+    is_shared = isinstance(source, skew.HotKeys)
+    if skew.is_small(source.rows if is_shared else source):
         return rows.join(lookup, keys, how)
     if skew.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    # Unless unmatched rows are kept, Spark drops null keys before the shuffle.
-    shuffled = source if how in ("left", "left_anti") else source.dropna(subset=keys)
-    hot = skew.hot_groups(shuffled, keys)
+    if how in ("left_semi", "left_anti"):
+        # A repeated key changes nothing here, but each repeat would be copied to every piece.
+        lookup = lookup.select(*keys).distinct()
+    if is_shared:
+        hot = source.of(*keys)
+    else:
+        # Unless unmatched rows are kept, Spark drops null keys before the shuffle.
+        shuffled = source if how in ("left", "left_anti") else source.dropna(subset=keys)
+        hot = skew.hot_groups(shuffled, keys)
     if not hot:
         return rows.join(lookup, keys, how)
 

@@ -2,83 +2,75 @@
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from movemart.functions.columns import named
 from movemart.operators.joins import spread_join
-from movemart.sinks.folders import stage
+from movemart.operators.skew import HotKeys
+from movemart.sinks.folders import stage, stage_result
 
-# A graph of up to this many edges is iterated within one task: a cluster would only add latency.
-MAX_EDGES_PER_TASK = 250_000
+# Steps that run as one plan before the shares are staged and tested for convergence.
+STEPS_PER_STAGE = 8
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_edges_per_task: int = MAX_EDGES_PER_TASK,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The long-run ``share`` of steps that a random walk spends at each ``node``.
 
     ``edges`` has the columns ``source``, ``target`` and a positive ``weight``. With probability
     ``damping`` the walk follows an edge, chosen by weight; otherwise, and always from a node
     without edges, it jumps to any node. Each node also gets its ``weight_out`` and ``weight_in``.
     """
-    edges = stage(edges.select("source", "target", "weight"))
-    nodes = (
-        edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)", "weight")
-        .groupBy("node")
-        .agg(
-            *named(weight_out="sum(if(leaves, weight, 0))", weight_in="sum(if(leaves, 0, weight))")
-        )
-    )
-    # Each step shrinks the total error by at least the damping factor.
-    steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    if edges.count() <= max_edges_per_task:
-        return nodes.join(_iterate_in_one_task(edges, damping, steps), "node")
-    return _iterate_by_joins(edges, stage(nodes), damping, steps, tolerance)
 
+    def rank() -> DataFrame:
+        weighted = stage(edges.select("source", "target", "weight"))
+        ends = "stack(2, source, weight, 0 * weight, target, 0 * weight, weight) AS (node, out, in)"
+        totals = named(weight_out="sum(out)", weight_in="sum(in)")
+        nodes = stage(weighted.selectExpr(ends).groupBy("node").agg(*totals))
+        moves = stage(_moves(weighted, nodes, damping))
+        return nodes.join(_shares(moves, nodes, damping, tolerance), "node")
 
-def _iterate_in_one_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    def iterate(batches):
-        if not (parts := list(batches)):
-            return
-        graph = pd.concat(parts)
-        ends, nodes = pd.factorize(graph[["source", "target"]].to_numpy().ravel())
-        source, target, weight = ends[0::2], ends[1::2], graph["weight"].to_numpy(float)
-        chance = weight / np.bincount(source, weight)[source]
-        share = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(steps):
-            followed = damping * np.bincount(target, share[source] * chance, len(nodes))
-            share = followed + (1 - followed.sum()) / len(nodes)
-        yield pd.DataFrame({"node": nodes, "share": share})
+    return stage_result(edges.sparkSession, rank)
 
-    schema = edges.selectExpr("source AS node", "0D AS share").schema
-    return edges.coalesce(1).mapInPandas(iterate, schema)
 
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Each edge with its ``chance``, and for each node an idle move that keeps it in every step."""
+    sources = nodes.selectExpr("node AS source", "weight_out")
+    followed = spread_join(edges, sources, "source", spread_by="target").selectExpr(
+        "source", "target", f"{damping}D * weight / weight_out AS chance", "NULL AS can_leave"
+    )
+    return followed.union(nodes.selectExpr("node", "node", "0D", "weight_out > 0"))
 
-def _iterate_by_joins(
-    edges: DataFrame, nodes: DataFrame, damping: float, steps: int, tolerance: float
-) -> DataFrame:
-    size = nodes.count()
-    ranks = nodes.selectExpr("*", f"1D / {size} AS share", "1D AS change")
-    for _ in range(steps):
-        totals = ranks.selectExpr("sum(if(weight_out > 0, share, 0))", "sum(change)")
-        movable, change = totals.first()
-        if change * damping / (1 - damping) <= tolerance:
-            break
-        sources = ranks.selectExpr("node AS source", "share", "weight_out")
-        followed = (
-            spread_join(edges, sources, "source", spread_by="target")
-            .groupBy(*named(node="target"))
-            .agg(*named(inflow="sum(share * weight / weight_out)"))
-        )
-        share = f"{damping}D * coalesce(inflow, 0) + {(1 - damping * movable) / size}D"
-        ranks = stage(
-            ranks.join(followed, "node", "left").selectExpr(
-                *nodes.columns, f"{share} AS share", f"abs({share} - share) AS change"
+
+def _shares(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Iterate with the share that jumps held fixed within a stage, so its steps need no action."""
+    size = max(nodes.count(), 1)
+    hot = HotKeys(moves, ["source"])
+    ranks = nodes.selectExpr("node", f"1D / {size} AS share", "weight_out > 0 AS can_leave")
+    ranks = ranks.selectExpr("*", "0D AS previous")
+    # Even a stage that gained only one step's worth would reach the tolerance within these.
+    stages_left = math.ceil(math.log(tolerance / 2) / math.log(damping))
+    while True:
+        total, movable, change = ranks.selectExpr(
+            "coalesce(sum(share), 1)", "sum(if(can_leave, share, 0))", "sum(abs(share - previous))"
+        ).first()
+        greatest_error = 2 * (change or 0) / total * damping / (1 - damping)
+        if greatest_error <= tolerance or not stages_left:
+            return ranks.selectExpr("node", f"share / {total}D AS share")
+        for _ in range(STEPS_PER_STAGE):
+            ranks = _step(moves, hot, ranks, jump=(total - damping * movable) / size)
+        ranks, stages_left = stage(ranks), stages_left - 1
+
+
+def _step(moves: DataFrame, hot: HotKeys, ranks: DataFrame, jump: float) -> DataFrame:
+    sources = ranks.selectExpr("node AS source", "share")
+    return (
+        spread_join(moves, sources, "source", spread_by="target", sample_from=hot)
+        .groupBy(*named(node="target"))
+        .agg(
+            *named(
+                share=f"sum(share * chance) + {jump}D",
+                previous="max(share) FILTER (WHERE can_leave IS NOT NULL)",
+                can_leave="max(can_leave)",
             )
         )
-    return ranks.drop("change")
+    )

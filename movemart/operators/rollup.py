@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from movemart.functions.columns import named
 from movemart.operators.joins import spread_join
+from movemart.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,12 @@ def aggregates(measures: Mapping[str, Measure]) -> list[Column]:
 
 
 def roll_up(
-    parents: DataFrame, link: str, group: str, required: Branch, *optional: Branch
+    parents: DataFrame,
+    link: str,
+    group: str,
+    required: Branch,
+    *optional: Branch,
+    sample_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """One row per ``group`` of the parents that have rows in ``required``, with all measures.
 
@@ -61,4 +67,5 @@ def roll_up(
         for branch in (required, *optional)
         for name, measure in branch.measures.items()
     }
-    return spread_join(parents, totals, link, spread_by=group).groupBy(group).agg(*named(**pooled))
+    joined = spread_join(parents, totals, link, spread_by=group, sample_from=sample_from)
+    return joined.groupBy(group).agg(*named(**pooled))

@@ -5,8 +5,10 @@ Nothing here affects a result. Samples only decide how the rows are divided amon
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -82,28 +84,60 @@ def hot_groups(rows: DataFrame, by: Sequence[str], position: str | None = None)
     if position:
         as_json = "to_json(at, map('timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\"))"
         positions = f"transform(sort_array(collect_list({position})), at -> {as_json})"
-    summary = (
-        rows.sample(_sample_fraction(rows), seed=0)
-        .limit(MAX_SAMPLE_ROWS)
-        .groupBy(*named(digest=digest_of(by)))
+    counts = (
+        _sample(rows)
+        .groupBy(*named(key=repr(", ".join(by)), digest=digest_of(by)))
         .agg(*named(hits="count(*)", positions=positions))
-        .selectExpr(
-            "sum(hits) AS sampled",
-            "collect_list(struct(hits, digest, positions))"
-            f" FILTER (WHERE hits >= {MIN_SAMPLE_HITS}) AS frequent",
+    )
+    return next(iter(_hot_groups_by_key(counts).values()), [])
+
+
+class HotKeys:
+    """The hot values of several columns of a frame, from one sample taken when first needed."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self.rows = rows
+        self._columns = list(columns)
+
+    def of(self, column: str) -> list[HotGroup]:
+        """The hot groups of one of the columns."""
+        return self._groups[column]
+
+    @cached_property
+    def _groups(self) -> dict[str, list[HotGroup]]:
+        digests = ", ".join(f"'{column}', {digest_of([column])}" for column in self._columns)
+        counts = (
+            _sample(self.rows)
+            .selectExpr(f"explode(map({digests})) AS (key, digest)")
+            .groupBy("key", "digest")
+            .agg(*named(hits="count(*)", positions="array()"))
+        )
+        return dict.fromkeys(self._columns, []) | _hot_groups_by_key(counts)
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_sample_fraction(rows), seed=0).limit(MAX_SAMPLE_ROWS)
+
+
+def _hot_groups_by_key(counts: DataFrame) -> dict[str, list[HotGroup]]:
+    summaries = counts.groupBy("key").agg(
+        *named(
+            sampled="sum(hits)",
+            frequent="collect_list(struct(hits, digest, positions))"
+            f" FILTER (WHERE hits >= {MIN_SAMPLE_HITS})",
         )
-        .collect()[0]
     )
-    partitions = shuffle_partitions(rows)
-    groups = []
-    for hits, digest, sampled_positions in sorted(summary.frequent, reverse=True):
-        partitions_filled = partitions * hits / summary.sampled
-        if partitions_filled >= HOT_PARTITION_SHARE:
-            pieces = math.ceil(partitions_filled * PIECES_PER_PARTITION)
-            groups.append(HotGroup(digest, pieces, sampled_positions))
-    if groups:
-        log.info("Splitting %d hot groups of (%s)", len(groups), ", ".join(by))
-    return groups
+    partitions = shuffle_partitions(counts)
+    groups = defaultdict(list)
+    for key, sampled, frequent in summaries.collect():
+        for hits, digest, positions in sorted(frequent, reverse=True):
+            partitions_filled = partitions * hits / sampled
+            if partitions_filled >= HOT_PARTITION_SHARE:
+                pieces = math.ceil(partitions_filled * PIECES_PER_PARTITION)
+                groups[key].append(HotGroup(digest, pieces, positions))
+    for key, hot in groups.items():
+        log.info("Splitting %d hot groups of (%s)", len(hot), key)
+    return dict(groups)
 
 
 def belongs_to(groups: Sequence[HotGroup], by: Sequence[str]) -> str:

@@ -16,6 +16,7 @@ from movemart.operators.intervals import overlapping_pairs
 from movemart.operators.joins import JOIN_TYPES, spread_join
 from movemart.operators.pagerank import pagerank
 from movemart.operators.repeat import repeat_rows
+from movemart.operators.skew import PIECES_PER_PARTITION
 from movemart.sinks.folders import stage
 from tests.compare import assert_same_rows, largest_task_share, rows_of
 
@@ -50,6 +51,15 @@ def test_spread_join_equals_a_plain_join_but_is_balanced(cluster, skewed, how):
     assert largest_task_share(spread) < 0.25 < 0.33 < largest_task_share(plain)
 
 
+def test_a_lookup_that_repeats_a_hot_key_is_copied_once_per_salt(cluster, skewed):
+    matched = spread_join(skewed, skewed.where("key = 'hot'"), "key", "left_semi", spread_by="id")
+    assert len(matched.collect()) == 10_000
+    node = matched._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Generate":
+        node = node.children().last()
+    assert 1 < node.metrics().apply("numOutputRows").value() <= 8 * PIECES_PER_PARTITION
+
+
 def test_spread_join_refuses_joins_that_keep_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         spread_join(skewed, skewed, "key", "full", spread_by="id")
@@ -132,13 +142,12 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     assert sorted(found.values()) == [sorted(group) for group in groups]
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 10_000])
-def test_pagerank_solves_the_balance_equations(spark, max_edges_per_task):
+def test_pagerank_solves_the_balance_equations(spark_at_scale):
     weights = np.random.default_rng(5).integers(0, 9, (12, 12))
     weights[3, :] = weights[:, 5] = 0
     source, target = weights.nonzero()
-    edges = frame(spark, source=source, target=target, weight=weights[source, target])
-    ranks = pagerank(edges, tolerance=1e-7, max_edges_per_task=max_edges_per_task)
+    edges = frame(spark_at_scale, source=source, target=target, weight=weights[source, target])
+    ranks = pagerank(edges, tolerance=1e-7)
 
     chances = np.where(weights.any(axis=1, keepdims=True), weights, 1)
     chances = chances / chances.sum(axis=1, keepdims=True)
