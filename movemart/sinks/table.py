@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from movemart import files
 from movemart.functions.columns import named, union_all
 from movemart.operators.joins import spread_join
+from movemart.operators.skew import input_bytes
+from movemart.sinks import buckets
 from movemart.sinks.folders import output_folder
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,8 @@ class Version:
     partitions: dict[str, str | None] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    # The folders that are divided into buckets, and into how many.
+    buckets: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int | str] = field(default_factory=dict)
 
 
@@ -38,13 +42,16 @@ class Table:
     Every write goes to a new subfolder and counts only once its record exists. A job that stops
     midway therefore leaves the previous table intact, and readers never see half a write. A job
     can store its ``progress`` in the same record, so data and bookkeeping cannot disagree.
-    A table has one writer at a time.
+    A table has one writer at a time. One that is searched by the column ``lookup_by`` is stored in
+    buckets of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lookup_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.lookup_by = lookup_by
         self.version = self._latest_version()
+        self._buckets = dict(self.version.buckets)
 
     @property
     def exists(self) -> bool:
@@ -59,7 +66,7 @@ class Table:
     @property
     def current_folders(self) -> list[str]:
         """The Parquet folders of the current version."""
-        return self._paths([*self.version.partitions.values(), *self.version.patches])
+        return [f"{self.path}/{folder}" for layer in self._layers for folder in layer]
 
     @property
     def superseded_folders(self) -> list[str]:
@@ -76,26 +83,12 @@ class Table:
         """The current rows; with ``matching``, only those that have its key values."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        columns = self._schema.names
-        stored = self._scan(list(self.version.partitions.values()), self._schema)
-        if self.version.patches:
-            patches = self._patches()
-            # As a struct, a key that holds nulls still equals itself in a join.
-            [key] = named(_key=f"struct({', '.join(self.version.key)})")
-            stored = stored.unionByName(patches, allowMissingColumns=True).select("*", key)
-
-        rows, spreading = stored, {"spread_by": columns, "sample_from": stored}
-        if matching is not None:
-            rows = spread_join(rows, matching, matching.columns, "left_semi", **spreading)
-        if self.version.patches:
-            newest = patches.groupBy(key).agg(*named(_newest="max(_patch)"))
-            rows = spread_join(rows, newest, "_key", "left", **spreading)
-            rows = rows.where("_patch <=> _newest AND _retired IS NULL")
-        return rows.selectExpr(*columns)
+        rows = self._newest(self._layers, matching)
+        return rows.where("_retired IS NULL").selectExpr(*self._schema.names)
 
-    def read_partition(self, label: str) -> DataFrame:
-        """The rows of one partition written by ``replace_partitions``."""
-        return self._scan([self.version.partitions[label]], self._schema)
+    def read_partition(self, *labels: str) -> DataFrame:
+        """The rows of one or more partitions written by ``replace_partitions``."""
+        return self._scan([self.version.partitions[label] for label in labels], self._schema)
 
     def replace(
         self,
@@ -115,7 +108,13 @@ class Table:
             )
         )
 
-    def replace_partitions(self, rows: DataFrame, column: str, labels: Sequence[str]) -> None:
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        column: str,
+        labels: Sequence[str],
+        progress: Mapping[str, int | str] | None = None,
+    ) -> None:
         """Replace the partitions named in ``labels``, one folder each, and keep all others.
 
         ``column`` holds each row's label and becomes the folder's name rather than stored data.
@@ -128,7 +127,8 @@ class Table:
             for label in labels
         }
         schema = rows.drop(column).schema.jsonValue()
-        self._commit(replace(self.version, schema=schema, partitions=partitions))
+        progress = {**self.progress, **(progress or {})}
+        self._commit(replace(self.version, schema=schema, partitions=partitions, progress=progress))
 
     def upsert(
         self,
@@ -139,15 +139,15 @@ class Table:
     ) -> None:
         """Let ``rows`` replace the stored rows that have their keys or the keys in ``retire``.
 
-        A key may have several rows. Only the changes are written, as a patch that ``read``
-        applies; every ``MAX_PATCHES`` patches the table is rewritten in one piece.
+        A key may have several rows, and with no key columns the rows are just added. Only the
+        changes are written, as a patch that ``read`` applies.
         """
         progress = {**self.progress, **(progress or {})}
         if not self.exists:
             self.replace(rows, progress)
             return
         if len(self.version.patches) >= MAX_PATCHES:
-            self.compact()
+            self._merge_patches()
         if retire is not None:
             tombstones = retire.selectExpr(*key, "true AS _retired")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
@@ -163,26 +163,77 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self.version.schema)
 
-    def _paths(self, subfolders: Sequence[str | None]) -> list[str]:
-        return [f"{self.path}/{folder}" for folder in subfolders if folder]
+    @property
+    def _layers(self) -> list[list[str]]:
+        """The folders of the last full write, and then of each patch, oldest first."""
+        base = [folder for folder in self.version.partitions.values() if folder]
+        return [base, *([patch] for patch in self.version.patches)]
+
+    def _scan(
+        self, folders: Sequence[str | None], schema: StructType, wanted: list[int] | None = None
+    ) -> DataFrame:
+        paths = []
+        for folder in filter(None, folders):
+            path, count = f"{self.path}/{folder}", self._buckets.get(folder)
+            if count and wanted is not None:
+                paths += buckets.bucket_folders(self.spark, path, count, wanted)
+            else:
+                paths.append(path)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _newest(self, layers: list[list[str]], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last layer that has the key, marks of retirement included."""
+        wanted = None
+        if matching is not None and self.lookup_by in matching.columns and self.version.buckets:
+            most = max(self.version.buckets.values())
+            wanted = buckets.buckets_of(matching, self.lookup_by, most)
+        schema = self._schema.add("_retired", "boolean")
+        stored = union_all(
+            self._scan(folders, schema, wanted).selectExpr("*", f"{number} AS _layer")
+            for number, folders in enumerate(layers)
+        )
+        # As a struct, a key that holds nulls still equals itself in a join.
+        stored = stored.selectExpr("*", f"struct({', '.join(self.version.key)}) AS _key")
 
-    def _scan(self, subfolders: Sequence[str | None], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*self._paths(subfolders))
+        rows, spreading = stored, {"spread_by": self._schema.names, "sample_from": stored}
+        if matching is not None:
+            keys = matching.distinct()
+            rows = spread_join(rows, keys, keys.columns, "left_semi", **spreading)
+        if self.version.key and len(layers) > 1:
+            newest = stored.where("_layer > 0").groupBy("_key").agg(*named(_newest="max(_layer)"))
+            rows = spread_join(rows, newest, "_key", "left", **spreading)
+            rows = rows.where("_layer = coalesce(_newest, 0)")
+        return rows.selectExpr(*schema.names)
 
-    def _patches(self) -> DataFrame:
-        with_flag = self._schema.add("_retired", "boolean")
-        return union_all(
-            self._scan([folder], with_flag).selectExpr("*", f"{number} AS _patch")
-            for number, folder in enumerate(self.version.patches)
-        )
+    def _merge_patches(self) -> None:
+        """Fold the newest layers into one, up to the first that is much larger than they are.
+
+        A layer is thus rewritten only once the changes after it reach half its size.
+        """
+        layers = self._layers
+        sizes = [input_bytes(self._scan(folders, self._schema)) for folders in layers]
+        first = len(layers) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            self.compact()
+        else:
+            merged = self._write(self._newest(layers[first:]))
+            patches = [*self.version.patches[: first - 1], merged]
+            self._commit(replace(self.version, patches=patches))
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{_folder_prefix(self.version.number + 1)}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        if self.lookup_by and not partition_by and (count := buckets.bucket_count(rows)) > 1:
+            rows, partition_by = buckets.with_bucket(rows, self.lookup_by, count), buckets.BUCKET
+            self._buckets[folder] = count
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
     def _commit(self, version: Version) -> None:
-        version = replace(version, number=self.version.number + 1)
+        in_use = [*version.partitions.values(), *version.patches]
+        divided = {folder: count for folder, count in self._buckets.items() if folder in in_use}
+        version = replace(version, number=self.version.number + 1, buckets=divided)
         record = f"{self.path}/_versions/{version.number:08d}.json"
         files.create_file(self.spark, record, json.dumps(asdict(version)).encode())
         self.version = version

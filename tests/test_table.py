@@ -93,3 +93,28 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_few_keys_are_looked_up_in_a_few_buckets(spark_at_scale, output_dir):
+    rows = spark_at_scale.range(5000).selectExpr("string(id) AS k", "0 AS v")
+    table = Table(spark_at_scale, output_dir, lookup_by="k")
+    table.replace(rows)
+    table.upsert(rows.where("k % 2 = 1").selectExpr("k", "1 AS v"), ["k"])
+    reopened = Table(spark_at_scale, output_dir, lookup_by="k")
+    found = reopened.read(matching=rows.where("k IN (6, 7)").select("k"))
+    assert rows_of(found) == [("6", 0), ("7", 1)]
+    assert len(found.inputFiles()) <= len(table.read().inputFiles()) / 8
+    assert rows_of(table.read(rows.select("k").limit(0))) == []
+
+
+def test_small_patches_are_merged_without_rewriting_a_large_table(
+    spark, pairs, output_dir, monkeypatch
+):
+    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
+    table = Table(spark, output_dir)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS k", "-1 AS v"))
+    [base] = table.current_folders
+    for n in range(1, 5):
+        table.upsert(pairs(f"('0', {n})"), ["k"], retire=pairs(f"('{n}', 0)"))
+    assert table.current_folders[0] == base and len(table.current_folders) == 3
+    assert rows_of(table.read().where("k <= 5")) == [("0", 4), ("5", -1)]
