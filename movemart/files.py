@@ -1,10 +1,19 @@
 """Small operations on whatever file system a location's scheme names."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """One state of one file."""
+
+    path: str
+    length: int
+    modified: int
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     filesystem, path = locate(spark, folder)
@@ -13,20 +22,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches, in name order."""
+    filesystem, path = locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that a glob matches, if any."""
     filesystem, path = locate(spark, pattern)
-    matches = filesystem.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = filesystem.globStatus(path)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
-def last_change(spark: SparkSession, location: str) -> tuple[int, int]:
-    """Modification time and length of a file or folder."""
+def data_files(spark: SparkSession, location: str) -> list[DataFile]:
+    """The file at a location, or all files beneath it that Spark would read, in name order."""
     filesystem, path = locate(spark, location)
     if not filesystem.exists(path):
         raise FileNotFoundError(location)
-    status = filesystem.getFileStatus(path)
-    return status.getModificationTime(), status.getLen()
+    found = []
+    for status in filesystem.listStatus(path):
+        entry = status.getPath().toString()
+        name = entry.rpartition("/")[2]
+        if name.startswith(("_", ".")) and "=" not in name or name.endswith("._COPYING_"):
+            continue
+        if status.isDirectory():
+            found += data_files(spark, entry)
+        elif length := status.getLen():
+            found.append(DataFile(entry, length, status.getModificationTime()))
+    return sorted(found)
 
 
 def read_text(spark: SparkSession, file: str) -> str:

@@ -4,15 +4,12 @@ An order's versions are its row in the order table and its usable log entries. T
 wins; at the same instant a log entry beats the table's row, and a later entry an earlier one.
 """
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import batched
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from movemart.functions.clock import date_of
-from movemart.functions.columns import named
+from movemart.sources.arrivals import Arrivals
 from movemart.sources.schemas import ORDER_COLUMNS
 
 IS_DELETE = "change_op = 'DELETE'"
@@ -35,34 +32,25 @@ def logged_versions(changes: DataFrame) -> DataFrame:
     return usable.selectExpr(*ORDER_COLUMNS, "change_id", f"{IS_DELETE} AS is_deleted")
 
 
-def fingerprint(*columns: str) -> str:
-    """An aggregate that changes when rows are added or their ``columns`` change, in any order."""
-    return f"concat_ws(':', count(*), sum(CAST(xxhash64({', '.join(columns)}) AS DECIMAL(20))))"
-
-
 @dataclass(frozen=True)
 class ChangeBatch:
-    """The log entries received on some days, and a fingerprint of each day's entries."""
+    """The entries of some files that were received in one span of time, and a name for them."""
 
     changes: DataFrame
-    fingerprints: dict[str, str]
+    name: str
 
 
-def pending_batches(
-    changes: DataFrame, applied: Mapping[str, int | str], batches: int
-) -> list[ChangeBatch]:
-    """The days whose fingerprints are not in ``applied``, oldest first, in up to ``batches``.
+def pending_batches(log: Arrivals, last_applied: str | None, batches: int) -> list[ChangeBatch]:
+    """The new entries in up to ``batches`` equal spans of ``received_ts``, oldest first.
 
-    A day that has gained entries since it was applied is thus pending again.
+    If a run over the same files stopped, the batches up to ``last_applied`` are left out.
     """
-    day = f"CAST({date_of('received_ts')} AS STRING)"
-    days = changes.groupBy(*named(day=day)).agg(*named(entries=fingerprint("change_id"))).collect()
-    pending = sorted((day, entries) for day, entries in days if applied.get(day) != entries)
-    size = max(1, math.ceil(len(pending) / batches))
-    return [_batch(changes, dict(some_days)) for some_days in batched(pending, size)]
-
-
-def _batch(changes: DataFrame, fingerprints: dict[str, str]) -> ChangeBatch:
-    first, last = (f"TIMESTAMP_NTZ '{pick(fingerprints)}'" for pick in (min, max))
-    received = f"received_ts >= {first} AND received_ts < {last} + INTERVAL 1 DAY"
-    return ChangeBatch(changes.where(received), fingerprints)
+    first, last = log.rows.selectExpr("min(received_ts)", "max(received_ts)").first()
+    if first is None:
+        return []
+    ends = sorted({first + (last - first) * number // batches for number in range(1, batches + 1)})
+    up_to = [f"received_ts <= TIMESTAMP_NTZ '{end}'" for end in ends]
+    spans = [f"NOT {earlier} AND {own}" for earlier, own in pairwise(["false", *up_to])]
+    found = [ChangeBatch(log.rows.where(span), f"{log.digest}: {span}") for span in spans]
+    names = [batch.name for batch in found]
+    return found[names.index(last_applied) + 1 :] if last_applied in names else found

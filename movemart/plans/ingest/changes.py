@@ -1,5 +1,7 @@
 """Merging the log of order edits into the order table, in whatever order it arrives."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart.operators.ranking import top_one
@@ -12,46 +14,74 @@ from movemart.plans.ingest.change_log import (
     pending_batches,
     table_versions,
 )
-from movemart.session import concurrently
 from movemart.sinks.folders import output_folder, staging_area
 from movemart.sinks.table import Table
-from movemart.sources.bronze import Bronze
+from movemart.sources.arrivals import Arrivals
 from movemart.sources.schemas import ORDER_COLUMNS
 
+LAST_BATCH = "last_batch"
+
 
 class CurrentOrders:
-    """The stored winning version of every order.
+    """The stored winning version of every order, and the raw files that are not merged into it.
 
     Deleted orders keep their row, so that an older edit that arrives late cannot revive them. Each
     row also notes the merge that wrote it and the confirmation number it had before.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path)
+    def __init__(self, spark: SparkSession, data_dir: str, path: str):
+        self._table = Table(spark, path, lookup_by="order_sfid")
         self._quarantine = Table(spark, f"{path}_quarantine")
+        self._new_orders = Arrivals(spark, data_dir, "bronze_order", path)
+        self._new_changes = Arrivals(spark, data_dir, "bronze_order_change", path)
 
     @property
     def revision(self) -> int:
         """A number that grows with every merge."""
         return self._table.version.number
 
-    def start_from(self, orders: DataFrame) -> None:
+    def start(self) -> None:
         """Store the order table as the starting point, unless an earlier run has done so."""
         if not self._table.exists:
             bookkeeping = ["0 AS merged_in", "CAST(NULL AS STRING) AS previous_number"]
-            self._table.replace(table_versions(orders.distinct()).selectExpr("*", *bookkeeping))
+            orders = table_versions(self._new_orders.rows.distinct())
+            self._table.replace(orders.selectExpr("*", *bookkeeping))
+            self._new_orders.acknowledge()
+
+    @property
+    def has_news(self) -> bool:
+        """Whether any raw file is still to be merged."""
+        return bool(self._new_orders or self._new_changes)
+
+    def new_versions(self) -> DataFrame:
+        """The versions that are still to be merged."""
+        logged = logged_versions(self._new_changes.rows)
+        return table_versions(self._new_orders.rows).unionByName(logged)
 
-    def pending(self, changes: DataFrame, batches: int) -> list[ChangeBatch]:
+    def pending(self, batches: int) -> list[ChangeBatch]:
         """What is not merged yet of the log, oldest first, in up to ``batches`` batches."""
-        return pending_batches(changes, self._table.progress, batches)
+        return pending_batches(self._new_changes, self._table.progress.get(LAST_BATCH), batches)
+
+    def merge_news(self, batches: int, after_each: Callable[[], None] = lambda: None) -> None:
+        """Merge late rows of the order table, and then the log in up to ``batches`` batches."""
+        if self._new_orders:
+            self._merge_versions(table_versions(self._new_orders.rows))
+            self._new_orders.acknowledge()
+            after_each()
+        for batch in self.pending(batches):
+            self.merge(batch)
+            after_each()
+        self._new_changes.acknowledge()
 
     def merge(self, batch: ChangeBatch) -> None:
         """Store the batch's entries that beat the stored versions; quarantine unusable ones."""
         unusable = batch.changes.where(f"{USABLE_CHANGE} IS NOT TRUE").distinct()
         self._quarantine.upsert(unusable, ["change_id"])
+        self._merge_versions(logged_versions(batch.changes), **{LAST_BATCH: batch.name})
+
+    def _merge_versions(self, versions: DataFrame, **progress: str) -> None:
         with staging_area(self._table.spark):
-            newer = self._newer_than_stored(logged_versions(batch.changes))
-            self._table.upsert(newer, ["order_sfid"], progress=batch.fingerprints)
+            self._table.upsert(self._newer_than_stored(versions), ["order_sfid"], progress=progress)
 
     def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
         winners = stage_unless_small(top_one(versions, ["order_sfid"], NEWEST_FIRST))
@@ -65,9 +95,9 @@ class CurrentOrders:
             .selectExpr(*winners.columns, f"{self.revision + 1} AS merged_in", "previous_number")
         )
 
-    def orders(self) -> DataFrame:
+    def orders(self, matching: DataFrame | None = None) -> DataFrame:
         """The orders that are not deleted, in the columns of the order table."""
-        return self._table.read().where("NOT is_deleted").selectExpr(*ORDER_COLUMNS)
+        return self._table.read(matching).where("NOT is_deleted").selectExpr(*ORDER_COLUMNS)
 
     def numbers_changed_since(self, revision: int) -> DataFrame:
         """The numbers that the orders merged after ``revision`` have, or had just before."""
@@ -86,17 +116,10 @@ def order_upsert(
 ) -> DataFrame:
     """Merge inserts, updates and deletes into the stored order table and return its orders.
 
-    A run picks up where the last one in ``output_dir`` ended; a batch applied twice does nothing.
+    A run reads only the files of orders and of the log that are new since the last one in
+    ``output_dir``. A batch applied twice does nothing.
     """
-    bronze = Bronze.at(spark, data_dir)
-    current = CurrentOrders(spark, f"{output_folder(spark, output_dir)}/current_orders")
-    _, pending = concurrently(
-        spark,
-        [
-            lambda: current.start_from(bronze.orders),
-            lambda: current.pending(bronze.changes, batches),
-        ],
-    )
-    for batch in pending:
-        current.merge(batch)
+    current = CurrentOrders(spark, data_dir, f"{output_folder(spark, output_dir)}/current_orders")
+    current.start()
+    current.merge_news(batches)
     return current.orders()

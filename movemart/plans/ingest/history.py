@@ -2,21 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from movemart.operators.joins import spread_join
 from movemart.operators.ordered import following, previous, scan
 from movemart.operators.ranking import top_one
-from movemart.plans.ingest.change_log import (
-    NEWEST_FIRST,
-    fingerprint,
-    logged_versions,
-    pending_batches,
-    table_versions,
-)
+from movemart.plans.ingest.change_log import NEWEST_FIRST, logged_versions, table_versions
 from movemart.sinks.folders import output_folder, stage, staging_area
 from movemart.sinks.table import Table
-from movemart.sources.bronze import Bronze
+from movemart.sources.arrivals import Arrivals
 
-ORDER_TABLE = "order_table"
 DELETED_STATUS = "DELETED"
 
 
@@ -25,38 +17,41 @@ def order_status_history(
 ) -> DataFrame:
     """Keep each order's status as gapless periods, for reports as of any date.
 
-    A later run in ``output_dir`` derives the periods again only for orders with new log entries, so
-    a late edit splits or joins the stored ones. If the order table has changed, it derives all.
+    A later run in ``output_dir`` reads only new files. It adds their statuses to those stored for
+    the same orders and derives these orders' periods again, so a late edit splits or joins them.
     """
-    bronze = Bronze.at(spark, data_dir)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/order_status_history")
-    versions = table_versions(bronze.orders).unionByName(logged_versions(bronze.changes))
-    statuses = fingerprint("order_sfid", "system_updated_ts", "order_status")
-    progress = {ORDER_TABLE: bronze.orders.selectExpr(statuses).first()[0]}
-    pending = pending_batches(bronze.changes, table.progress, batches=1)
-    if pending:
-        progress |= pending[0].fingerprints
+    output_dir = output_folder(spark, output_dir)
+    history = Table(spark, f"{output_dir}/order_status_history")
+    known = Table(spark, f"{output_dir}/order_statuses", lookup_by="order_sfid")
+    orders = Arrivals(spark, data_dir, "bronze_order", history.path)
+    changes = Arrivals(spark, data_dir, "bronze_order_change", history.path)
+    if history.exists and not (orders or changes):
+        return history.read()
 
     with staging_area(spark):
-        if table.progress.get(ORDER_TABLE) != progress[ORDER_TABLE]:
-            table.replace(status_periods(versions), {**table.progress, **progress})
-        elif pending:
-            edited = stage(logged_versions(pending[0].changes).select("order_sfid").distinct())
-            theirs = spread_join(versions, edited, "order_sfid", "left_semi", spread_by="change_id")
-            table.upsert(status_periods(theirs), ["order_sfid"], progress=progress)
-    return table.read()
+        statuses = _statuses(table_versions(orders.rows).unionByName(logged_versions(changes.rows)))
+        if known.exists:
+            statuses = statuses.unionByName(known.read(matching=statuses.select("order_sfid")))
+        per_instant = stage(top_one(statuses, ["order_sfid", "system_updated_ts"], NEWEST_FIRST))
+        known.upsert(per_instant, ["order_sfid"])
+        history.upsert(status_periods(per_instant), ["order_sfid"])
+    orders.acknowledge()
+    changes.acknowledge()
+    return history.read()
 
 
-def status_periods(versions: DataFrame) -> DataFrame:
-    """One row per run of an order's consecutive versions that have the same status."""
-    statuses = versions.dropna(subset=["order_sfid", "system_updated_ts"]).selectExpr(
+def _statuses(versions: DataFrame) -> DataFrame:
+    return versions.dropna(subset=["order_sfid", "system_updated_ts"]).selectExpr(
         "order_sfid",
         "system_updated_ts",
         "change_id",
         f"if(is_deleted, '{DELETED_STATUS}', order_status) AS order_status",
     )
+
+
+def status_periods(per_instant: DataFrame) -> DataFrame:
+    """One row per run of equal statuses, given one status per order and instant."""
     in_time = {"by": ["order_sfid"], "order": ["system_updated_ts"]}
-    per_instant = top_one(statuses, ["order_sfid", "system_updated_ts"], NEWEST_FIRST)
     starts = (
         scan(per_instant.drop("change_id"), **in_time, before=previous("struct(order_status)"))
         .where("before IS NULL OR NOT before.order_status <=> order_status")

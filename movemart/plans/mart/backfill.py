@@ -1,5 +1,6 @@
 """The order mart stored by booking month."""
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -27,30 +28,36 @@ def order_mart_monthly_backfill(
     first_month: date | None = None,
     last_month: date | None = None,
     rebuild: bool = False,
-    months_per_step: int | None = None,
+    months_per_step: int = 1,
 ) -> DataFrame:
     """Store the mart in one folder per booking month, and return totals of all stored months.
 
     The months from ``first_month`` to ``last_month`` are built; without bounds all are, including
     the one of orders without a booking time. Finished months are skipped unless ``rebuild`` is
-    set. By default one pass over the inputs builds them all. With ``months_per_step``, each step
-    reads the inputs again but is published on its own, so that a stop loses only one step.
+    set. Their rows are computed in one pass and kept as a draft; from that they are sorted and
+    published ``months_per_step`` at a time. After a stop, the finished months stay and the others
+    are completed from the draft.
     """
     bronze = Bronze.at(spark, data_dir).check(MART_INPUTS)
     table = Table(spark, f"{output_folder(spark, output_dir)}/order_mart_by_month")
+    draft = Table(spark, f"{table.path}_draft")
+
+    # Both tables note for each month the version of the draft that its rows come from.
+    def unpublished() -> list[str]:
+        return sorted(month for month, _ in draft.progress.items() - table.progress.items())
 
     booked = {row[0] for row in bronze.orders.selectExpr(MONTH_LABEL).distinct().collect()}
-    finished = set(table.version.partitions)
-    pending = sorted(
-        month
-        for month in booked | finished | {UNDATED}
-        if _in_range(month, first_month, last_month) and (rebuild or month not in finished)
-    )
-    steps = [list(step) for step in batched(pending, months_per_step or max(len(pending), 1))]
-    if not steps and not table.exists:
-        steps = [[]]
-    for months in steps:
-        _build_months(bronze, table, months, needs_all_orders=booked <= set(months))
+    computed = {*table.version.partitions, *draft.progress}
+    wanted = {m for m in booked | computed | {UNDATED} if _in_range(m, first_month, last_month)}
+    missing = wanted if rebuild else wanted - computed
+    if missing or not draft.exists:
+        _draft_months(bronze, draft, sorted(missing), needs_all_orders=booked <= missing)
+    for months in batched([month for month in unpublished() if month in wanted], months_per_step):
+        _publish_months(draft, table, months)
+    if not table.exists:
+        _publish_months(draft, table, [])
+    if draft.progress and not unpublished():
+        draft.replace(draft.read().limit(0))
     return monthly_totals(table.read())
 
 
@@ -60,21 +67,27 @@ def _in_range(month: str, first: date | None, last: date | None) -> bool:
     return (first or date.min).replace(day=1) <= date.fromisoformat(month) <= (last or date.max)
 
 
-def _build_months(bronze: Bronze, table: Table, months: list[str], needs_all_orders: bool) -> None:
-    """Replace the months. Their rows draw on orders of other months that share a number."""
+def _draft_months(bronze: Bronze, draft: Table, months: list[str], needs_all_orders: bool) -> None:
+    """Compute the months. Their rows draw on orders of other months that share a number."""
     [label] = named(order_month=MONTH_LABEL)
     with staging_area(bronze.spark):
         if not needs_all_orders:
             numbers = bronze.orders.where(label.isin(months)).select(NUMBER).distinct()
             bronze = inputs_for_numbers(bronze, numbers)
-        rows = (
-            mart_rows(bronze)
-            .where(label.isin(months))
-            .select("*", label)
-            .orderBy("order_month", NUMBER, *ROW_ORDER)
-            .drop("copy")
-        )
-        table.replace_partitions(rows, "order_month", months)
+        rows = mart_rows(bronze).where(label.isin(months)).select("*", label)
+        origins = dict.fromkeys(months, draft.version.number + 1)
+        draft.replace_partitions(rows, "order_month", months, origins)
+
+
+def _publish_months(draft: Table, table: Table, months: Sequence[str]) -> None:
+    rows = (
+        draft.read_partition(*months)
+        .select("*", *named(order_month=MONTH_LABEL))
+        .orderBy("order_month", NUMBER, *ROW_ORDER)
+        .drop("copy")
+    )
+    origins = {month: draft.progress[month] for month in months}
+    table.replace_partitions(rows, "order_month", months, origins)
 
 
 def monthly_totals(mart: DataFrame) -> DataFrame:

@@ -1,17 +1,23 @@
 """Keeping the published mart current as orders are inserted, edited and deleted."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from movemart.functions.columns import union_all
 from movemart.plans.facts.lines import NUMBER
 from movemart.plans.ingest.changes import CurrentOrders
 from movemart.plans.mart.build import build_mart, mart_rows
-from movemart.plans.mart.scope import inputs_for_numbers
+from movemart.plans.mart.scope import inputs_for_numbers, inputs_for_orders
 from movemart.sinks.folders import output_folder, stage, staging_area
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
-from movemart.sources.schemas import MART_INPUTS
+from movemart.sources.schemas import MART_INPUTS, ORDER_COLUMNS
+from movemart.streaming.activity import WORK_LIST
+from movemart.streaming.runner import LAST_BATCH
 
 ORDERS_REVISION = "orders_revision"
+ACTIVITY_BATCH = "activity_batch"
 
 
 def order_mart_refresh(
@@ -21,40 +27,76 @@ def order_mart_refresh(
     batches: int = 2,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Merge the log of order edits into the mart, rebuilding only the numbers it touches.
+    """Merge new orders and order edits into the mart, rebuilding only the numbers they touch.
 
-    The first run in ``output_dir`` builds the whole table. Every run then applies the days of the
-    log that are still pending. Rows of other numbers are not rewritten and keep their
-    ``etl_updated_ts``. New lines or payments of an unedited order wait for a ``rebuild``.
+    The first run in ``output_dir`` builds the whole table. Every run then applies the files of
+    orders and of the log that are still pending. Rows of other numbers are not rewritten and keep
+    their ``etl_updated_ts``. New lines or payments of an unedited order are picked up once
+    ``stream_order_activity`` has run in the same ``output_dir``, or else by a ``rebuild``.
     """
-    bronze = Bronze.at(spark, data_dir).check([*MART_INPUTS, "bronze_order_change"])
     output_dir = output_folder(spark, output_dir)
-    mart = Table(spark, f"{output_dir}/order_mart")
-    current = CurrentOrders(spark, f"{output_dir}/order_mart_orders")
+    # The work list is opened first, so the raw tables hold every row that it speaks of.
+    work_list = Table(spark, f"{output_dir}/{WORK_LIST}")
+    bronze = Bronze.at(spark, data_dir).check(MART_INPUTS)
+    current = CurrentOrders(spark, data_dir, f"{output_dir}/order_mart_orders")
+    mart = _Mart(Table(spark, f"{output_dir}/order_mart"), current, work_list)
 
-    current.start_from(bronze.orders)
-    _catch_up(mart, current, bronze, rebuild)
-    for batch in current.pending(bronze.changes, batches):
-        current.merge(batch)
-        _catch_up(mart, current, bronze)
-    return mart.read()
+    current.start()
+    if rebuild or ORDERS_REVISION not in mart.table.progress:
+        mart.build(bronze)
+    if current.has_news or mart.is_behind:
+        with staging_area(spark):
+            inputs = inputs_for_orders(bronze, mart.orders_at_stake())
+            mart.catch_up(inputs)
+            current.merge_news(batches, after_each=lambda: mart.catch_up(inputs))
+    return mart.table.read()
 
 
-def _catch_up(mart: Table, current: CurrentOrders, bronze: Bronze, rebuild: bool = False) -> None:
-    """Bring the mart to the revision of the stored orders.
+@dataclass
+class _Mart:
+    """The published mart, which records how far it reflects the stored orders and the work list.
 
-    The mart records the revision it reflects, and no merge starts before it has caught up. After a
-    stop it is thus at most one merge behind, and the stored orders say what that merge touched.
+    No merge of orders starts before the mart has caught up. After a stop it is thus at most one
+    merge behind, and the stored orders say what that merge touched.
     """
-    reflected = None if rebuild else mart.progress.get(ORDERS_REVISION)
-    if reflected == current.revision:
-        return
-    progress = {ORDERS_REVISION: current.revision}
-    bronze = bronze.replacing(bronze_order=current.orders())
-    with staging_area(bronze.spark):
-        if reflected is None:
-            mart.replace(build_mart(bronze), progress)
-        else:
-            numbers = stage(current.numbers_changed_since(reflected))
-            rows = mart_rows(inputs_for_numbers(bronze, numbers)).drop("copy")
-            mart.upsert(rows, [NUMBER], retire=numbers, progress=progress)
+
+    table: Table
+    current: CurrentOrders
+    work_list: Table
+
+    @property
+    def is_behind(self) -> bool:
+        return dict(self.table.progress) != self._goal
+
+    def build(self, bronze: Bronze) -> None:
+        with staging_area(bronze.spark):
+            rows = build_mart(bronze.replacing(bronze_order=self.current.orders()))
+            self.table.replace(rows, self._goal)
+
+    def orders_at_stake(self) -> DataFrame:
+        """Every version of an order that this run may need, so the inputs are narrowed once."""
+        versions = stage(self.current.new_versions().select(*ORDER_COLUMNS))
+        replaced = self.current.orders(matching=versions.select("order_sfid"))
+        numbers = union_all(rows.select(NUMBER) for rows in (versions, replaced, self._stale()))
+        return versions.unionByName(self.current.orders(matching=stage(numbers.distinct())))
+
+    def catch_up(self, inputs: Bronze) -> None:
+        if self.is_behind:
+            with staging_area(inputs.spark):
+                numbers = stage(self._stale())
+                orders = self.current.orders(matching=inputs.orders.select("order_sfid"))
+                rows = mart_rows(inputs_for_numbers(inputs.replacing(bronze_order=orders), numbers))
+                self.table.upsert(rows.drop("copy"), [NUMBER], retire=numbers, progress=self._goal)
+
+    @property
+    def _goal(self) -> dict[str, int]:
+        listed = self.work_list.progress.get(LAST_BATCH, -1)
+        return {ORDERS_REVISION: self.current.revision, ACTIVITY_BATCH: listed}
+
+    def _stale(self) -> DataFrame:
+        reflected = self.table.progress
+        numbers = self.current.numbers_changed_since(reflected[ORDERS_REVISION])
+        if not self.work_list.exists:
+            return numbers
+        listed = self.work_list.read().where(f"batch > {reflected.get(ACTIVITY_BATCH, -1)}")
+        return numbers.union(listed.select(NUMBER)).distinct()

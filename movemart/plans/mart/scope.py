@@ -12,11 +12,19 @@ from movemart.sources.bronze import Bronze
 def inputs_for_numbers(bronze: Bronze, numbers: DataFrame) -> Bronze:
     """Inputs from which the mart has exactly the rows of ``numbers``, with their usual values.
 
-    All orders that share one of the numbers are kept. Each large table is then read once, reduced
-    to the rows that lead to those orders, and staged. Staging tells Spark the size of each set of
-    keys, so a small set is broadcast and the large tables are not shuffled.
+    All orders that share one of the numbers are kept.
     """
-    orders = stage(spread_join(bronze.orders, numbers, NUMBER, "left_semi", spread_by="order_sfid"))
+    orders = spread_join(bronze.orders, numbers, NUMBER, "left_semi", spread_by="order_sfid")
+    return inputs_for_orders(bronze, orders)
+
+
+def inputs_for_orders(bronze: Bronze, orders: DataFrame) -> Bronze:
+    """``orders``, and of each large table the rows that lead to them, read once and staged.
+
+    Staging tells Spark the size of each set of keys, so a small set is broadcast and the large
+    tables are not shuffled.
+    """
+    orders = stage(orders)
     lines = _related(bronze.lines, orders.select("order_sfid"))
     slots = _related(bronze.slots, lines.select(LINE_ID), lines.select("order_product_uuid"))
     transactions = _related(
@@ -38,6 +46,10 @@ def _related(table: DataFrame, *key_sets: DataFrame) -> DataFrame:
     """The rows that match any of the one-column ``key_sets``. A small table is left whole."""
     if is_small(table):
         return table
+    if len(key_sets) == 1:
+        [keys] = key_sets
+        found = spread_join(table, keys, keys.columns, "left_semi", spread_by=table.columns[0])
+        return stage(found.select(*table.columns))
     rows = table
     flags = [f"matches_{keys.columns[0]}" for keys in key_sets]
     for keys, flag in zip(key_sets, flags, strict=True):

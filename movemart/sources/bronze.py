@@ -7,60 +7,39 @@ on, in any format.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import cache, lru_cache, partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from movemart.files import last_change
+from movemart.files import data_files
+from movemart.operators.skew import HotKeys
 from movemart.session import concurrently
+from movemart.sources.footers import check_files
 from movemart.sources.schemas import SCHEMAS, check_schema
 
 CATALOG = "catalog:"
-# A stream takes a backlog in pieces, so that a stop does not undo all of it.
-MAX_BATCH_BYTES = 2**40
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one table, after checking its columns."""
+    """Read one table, after checking the columns of each of its files."""
     if data_dir.startswith(CATALOG):
-        return spark.table(_checked_name(spark, data_dir, table)).select(*SCHEMAS[table].names)
-    return spark.read.schema(SCHEMAS[table]).parquet(_checked_path(spark, data_dir, table))
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the files of a table as a stream, oldest first."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    if data_dir.startswith(CATALOG):
-        return reader.table(_checked_name(spark, data_dir, table)).select(*SCHEMAS[table].names)
-    folder, _, name = _checked_path(spark, data_dir, table).rpartition("/")
-    # The file source accepts a single file only when it is named by a glob.
-    return reader.schema(SCHEMAS[table]).parquet(f"{folder}/{{{name}}}")
-
-
-def _checked_name(spark: SparkSession, data_dir: str, table: str) -> str:
-    name = f"{data_dir.removeprefix(CATALOG)}.`{table.removeprefix('bronze_')}`"
-    check_schema(table, spark.table(name).schema)
-    return name
+        rows = spark.table(catalog_name(data_dir, table))
+        check_schema(table, rows.schema, data_dir)
+        return rows.select(*SCHEMAS[table].names)
+    path = table_path(data_dir, table)
+    check_files(spark, table, data_files(spark, path))
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _checked_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The table's path, once its columns are checked. Spark would read a missing one as nulls."""
-    path = f"{data_dir}/{table}.parquet"
-    _check_files(spark, table, path, last_change(spark, path))
-    return path
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a folder."""
+    return f"{data_dir}/{table}.parquet"
 
 
-@lru_cache(maxsize=256)
-def _check_files(spark: SparkSession, table: str, path: str, as_of: tuple[int, int]) -> None:
-    """Reading a stored schema takes a Spark job, so a path is checked again only if it changed."""
-    check_schema(table, spark.read.parquet(path).schema)
+def catalog_name(data_dir: str, table: str) -> str:
+    """What a table is called in a catalog database."""
+    return f"{data_dir.removeprefix(CATALOG)}.`{table.removeprefix('bronze_')}`"
 
 
 def _table_property(table: str) -> property:
@@ -82,10 +61,30 @@ class Bronze:
     markets = _table_property("bronze_market")
     accounts = _table_property("bronze_account")
     changes = _table_property("bronze_order_change")
+    finance_reviews = _table_property("bronze_finance_review")
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self.table = cache(open_table)
+        self._order_keys: HotKeys | None = None
+        self._line_keys: HotKeys | None = None
+
+    @property
+    def order_sample(self) -> DataFrame | HotKeys:
+        """Where joins look for the hot keys of the orders."""
+        return self._order_keys or self.orders.selectExpr("*", "order_code AS order_uuid")
+
+    @property
+    def line_sample(self) -> DataFrame | HotKeys:
+        """Where joins look for the hot keys of the lines."""
+        return self._line_keys or self.lines
+
+    def sampled_once(self, order_keys: Sequence[str], line_keys: Sequence[str]) -> Bronze:
+        """The same set for a job that joins on many keys: one sample per table serves them all."""
+        shared = Bronze(self.spark, self.table)
+        shared._order_keys = HotKeys(shared.order_sample, order_keys)
+        shared._line_keys = HotKeys(shared.line_sample, line_keys)
+        return shared
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Bronze:

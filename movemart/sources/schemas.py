@@ -89,10 +89,15 @@ SCHEMAS = {
     "bronze_order_change": _schema(
         change_id=LongType(), change_op=TEXT, received_ts=TIMESTAMP, **ORDER_COLUMNS
     ),
+    "bronze_finance_review": _schema(
+        finance_review_id=LongType(), confirmation_number=TEXT, reviewed_ts=TIMESTAMP, is_wrong=FLAG
+    ),
 }
 
-# The eleven tables that hold records, as opposed to the log of changes to them.
-RECORD_TABLES = tuple(name for name in SCHEMAS if name != "bronze_order_change")
+# The eleven tables that hold records, as opposed to the changes to them and the checks of them.
+RECORD_TABLES = tuple(
+    name for name in SCHEMAS if name not in ("bronze_order_change", "bronze_finance_review")
+)
 # Addresses affect no figure of the mart.
 MART_INPUTS = tuple(name for name in RECORD_TABLES if not name.endswith("_location"))
 
@@ -101,7 +106,7 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, origin: str) -> None:
     """Raise ``SchemaError`` naming every missing or mistyped column. Extra columns are fine."""
     found_types = {field.name: field.dataType.simpleString() for field in found}
     faults = [
@@ -111,4 +116,4 @@ def check_schema(table: str, found: StructType) -> None:
         if found_types.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
-        raise SchemaError("; ".join(faults))
+        raise SchemaError(f"{'; '.join(faults)} (in {origin})")

@@ -11,8 +11,8 @@ from movemart.operators import skew
 def first_deliveries(stream: DataFrame, key: Sequence[str], sample_from: DataFrame) -> DataFrame:
     """Keep the first row of each ``key``; rows that share one must be copies of each other.
 
-    Spark's streaming deduplication sends all copies of a row to one task. If the stored table
-    ``sample_from`` has hot groups in the key columns that it holds, each task therefore first drops
+    Spark's streaming deduplication sends all copies of a row to one task. If the arriving rows
+    ``sample_from`` have hot groups in the key columns among theirs, each task therefore first drops
     the copies within its own Arrow batches. That step has no state, so it can come and go between
     runs.
     """

@@ -10,11 +10,20 @@ from movemart.plans.facts.lines import HAS_NUMBER, LINE_ID, NUMBER, with_order,
 from movemart.plans.ingest.change_log import IS_DELETE, USABLE_CHANGE
 from movemart.sinks.folders import output_folder
 from movemart.sinks.table import Table
-from movemart.sources.bronze import Bronze, stream_table
+from movemart.sources.arrivals import Arrivals
+from movemart.sources.bronze import Bronze
 from movemart.streaming.deduplicate import first_deliveries
 from movemart.streaming.runner import upsert_stream
 
 SESSION_GAP_MINUTES = 30
+STATE_COLUMNS = (
+    "change_id",
+    "change_op",
+    "order_sfid",
+    "system_updated_ts",
+    NUMBER,
+    "order_status",
+)
 
 
 def stream_order_state(
@@ -24,18 +33,20 @@ def stream_order_state(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track every edited order's latest change and its number of changes. Deleted orders stay."""
+    table = Table(spark, f"{output_folder(spark, output_dir)}/order_state")
+    with Arrivals(spark, data_dir, "bronze_order_change", table.path) as log:
+        changes = log.stream(files_per_batch).where(USABLE_CHANGE).select(*STATE_COLUMNS)
+        state = _order_state(first_deliveries(changes, ["change_id"], log.rows))
+        return upsert_stream(state, table, ["order_sfid"])
+
+
+def _order_state(changes: DataFrame) -> DataFrame:
     latest = (
         "max(struct(system_updated_ts, change_id, confirmation_number, order_status,"
         f" {IS_DELETE} AS is_deleted))"
     )
-    changes = (
-        stream_table(spark, data_dir, "bronze_order_change", files_per_batch)
-        .where(USABLE_CHANGE)
-        .select("change_id", "change_op", "order_sfid", "system_updated_ts", NUMBER, "order_status")
-    )
-    state = (
-        first_deliveries(changes, ["change_id"], Bronze.at(spark, data_dir).changes)
-        .groupBy("order_sfid")
+    return (
+        changes.groupBy("order_sfid")
         .agg(*named(latest=latest, changes="count(*)"))
         .selectExpr(
             "order_sfid",
@@ -47,8 +58,6 @@ def stream_order_state(
             "changes",
         )
     )
-    table = Table(spark, f"{output_folder(spark, output_dir)}/order_state")
-    return upsert_stream(state, table, ["order_sfid"])
 
 
 def stream_market_booking_windows(
@@ -58,14 +67,20 @@ def stream_market_booking_windows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count the lines and workers booked per market in 24-hour windows that start every 6 hours."""
-    lines = (
-        stream_table(spark, data_dir, "bronze_order_product", files_per_batch)
-        .where("created_ts IS NOT NULL AND start_market_code IS NOT NULL")
-        .select(LINE_ID, "start_market_code", "created_ts", "workers")
-    )
-    windows = (
-        first_deliveries(lines, [LINE_ID], Bronze.at(spark, data_dir).lines)
-        .groupBy("start_market_code", *named(span="window(created_ts, '24 hours', '6 hours')"))
+    table = Table(spark, f"{output_folder(spark, output_dir)}/market_booking_windows")
+    with Arrivals(spark, data_dir, "bronze_order_product", table.path) as lines:
+        placed = (
+            lines.stream(files_per_batch)
+            .where("created_ts IS NOT NULL AND start_market_code IS NOT NULL")
+            .select(LINE_ID, "start_market_code", "created_ts", "workers")
+        )
+        windows = _booking_windows(first_deliveries(placed, [LINE_ID], lines.rows))
+        return upsert_stream(windows, table, ["start_market_code", "window_start"])
+
+
+def _booking_windows(lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy("start_market_code", *named(span="window(created_ts, '24 hours', '6 hours')"))
         .agg(*named(line_count="count(*)", workers_booked="coalesce(sum(workers), 0)"))
         .selectExpr(
             "start_market_code",
@@ -75,8 +90,6 @@ def stream_market_booking_windows(
             "workers_booked",
         )
     )
-    table = Table(spark, f"{output_folder(spark, output_dir)}/market_booking_windows")
-    return upsert_stream(windows, table, ["start_market_code", "window_start"])
 
 
 def stream_booked_revenue(
@@ -90,18 +103,11 @@ def stream_booked_revenue(
     A version that lies between two others can never become the first or the last, so the stored
     table, with just those two per order, is all the state there is.
     """
-    bronze = Bronze.at(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "bronze_order_product", files_per_batch)
-    amounts = (
-        with_order(bronze, with_product(bronze, arriving))
-        .where(f"{rules.BOOKED_LINE} AND {HAS_NUMBER}")
-        .selectExpr(NUMBER, f"{VERSION_ORDER} AS version", f"{rules.BOOKED_AMOUNT} AS amount")
-    )
-    table = Table(spark, f"{output_folder(spark, output_dir)}/booked_revenue")
+    table = Table(spark, f"{output_folder(spark, output_dir)}/booked_revenue", lookup_by=NUMBER)
 
     def add_to_stored(arrived: DataFrame) -> DataFrame:
         if table.exists:
-            stored = table.read(matching=arrived.select(NUMBER).distinct())
+            stored = table.read(matching=arrived.select(NUMBER))
             arrived = arrived.union(
                 stored.select(NUMBER, "first_version", "booked_revenue_at_booking")
             ).union(
@@ -111,7 +117,14 @@ def stream_booked_revenue(
             )
         return _first_and_last_version(arrived)
 
-    stored = upsert_stream(amounts, table, [NUMBER], add_to_stored)
+    with Arrivals(spark, data_dir, "bronze_order_product", table.path) as lines:
+        bronze = Bronze.at(spark, data_dir).replacing(bronze_order_product=lines.rows)
+        amounts = (
+            with_order(bronze, with_product(bronze, lines.stream(files_per_batch)))
+            .where(f"{rules.BOOKED_LINE} AND {HAS_NUMBER}")
+            .selectExpr(NUMBER, f"{VERSION_ORDER} AS version", f"{rules.BOOKED_AMOUNT} AS amount")
+        )
+        stored = upsert_stream(amounts, table, [NUMBER], add_to_stored)
     return amounts_as_double(stored.drop("first_version", "last_version"))
 
 
@@ -142,26 +155,29 @@ def stream_order_edit_sessions(
     The stream reports each line and each edit (a distinct ``created_ts``) the first time it sees
     it. These are merged into the order's stored sessions, so a late line can join two of them.
     """
-    lines = stream_table(spark, data_dir, "bronze_order_product", files_per_batch)
-    lines = lines.select(LINE_ID, "order_sfid", "created_ts").dropna()
+    output_dir = output_folder(spark, output_dir)
+    table = Table(spark, f"{output_dir}/order_edit_sessions", lookup_by="order_sfid")
+
+    def add_to_stored(arrived: DataFrame) -> DataFrame:
+        if table.exists:
+            arrived = arrived.unionByName(table.read(matching=arrived.select("order_sfid")))
+        return merge_sessions(
+            arrived, "order_sfid", "session_start", "session_end", SESSION_GAP_MINUTES
+        )
+
+    with Arrivals(spark, data_dir, "bronze_order_product", table.path) as lines:
+        sightings = _first_sightings(lines.stream(files_per_batch), lines.rows)
+        return upsert_stream(sightings, table, ["order_sfid"], add_to_stored)
+
+
+def _first_sightings(stream: DataFrame, sample_from: DataFrame) -> DataFrame:
+    lines = stream.select(LINE_ID, "order_sfid", "created_ts").dropna()
     # Each line is seen twice: as itself and, without its id, as the edit it belongs to.
     sightings = lines.selectExpr(f"* EXCEPT ({LINE_ID})", f"explode(array({LINE_ID}, NULL)) AS id")
-    stored_lines = Bronze.at(spark, data_dir).lines
-    first_sightings = first_deliveries(sightings, sightings.columns, stored_lines).selectExpr(
+    return first_deliveries(sightings, sightings.columns, sample_from).selectExpr(
         "order_sfid",
         "created_ts AS session_start",
         "created_ts AS session_end",
         "if(id IS NULL, 0L, 1L) AS line_count",
         "if(id IS NULL, 1L, 0L) AS edits",
     )
-    table = Table(spark, f"{output_folder(spark, output_dir)}/order_edit_sessions")
-
-    def add_to_stored(arrived: DataFrame) -> DataFrame:
-        if table.exists:
-            stored = table.read(matching=arrived.select("order_sfid").distinct())
-            arrived = arrived.unionByName(stored)
-        return merge_sessions(
-            arrived, "order_sfid", "session_start", "session_end", SESSION_GAP_MINUTES
-        )
-
-    return upsert_stream(first_sightings, table, ["order_sfid"], add_to_stored)

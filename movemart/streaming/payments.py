@@ -8,18 +8,20 @@ from movemart.functions.clock import first_day
 from movemart.functions.columns import amounts_as_double, named
 from movemart.operators.joins import spread_join
 from movemart.operators.rollup import aggregates
-from movemart.operators.skew import stage_unless_small
+from movemart.operators.skew import input_bytes, stage_unless_small
 from movemart.plans.facts.lines import HAS_NUMBER, NUMBER
 from movemart.plans.facts.payments import CUSTOMER_TOTALS, numbers_by_order_uuid
 from movemart.sinks.folders import output_folder
 from movemart.sinks.table import Table
-from movemart.sources.bronze import Bronze, stream_table
+from movemart.sources.arrivals import MAX_BATCH_BYTES, Arrivals
+from movemart.sources.bronze import Bronze
 from movemart.streaming.deduplicate import first_deliveries
 from movemart.streaming.runner import run_available, upsert_stream
 
 USABLE_TRANSACTION = "(amount IS NOT NULL AND coalesce(order_uuid, job_slot_sfid) IS NOT NULL)"
 PAYOUT_DEADLINE = "INTERVAL 168 HOURS"
 SLOT_ID = "job_slot_sfid"
+LANDED_FILE_BYTES = 512 * 1024 * 1024
 
 
 def stream_customer_transactions(
@@ -29,22 +31,21 @@ def stream_customer_transactions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each order's payment, deposit and refund totals current. State is one row per order."""
-    bronze = Bronze.at(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "bronze_transaction", files_per_batch)
-    totals = (
-        spread_join(
-            arriving.where(rules.CUSTOMER_PAYMENT),
-            numbers_by_order_uuid(bronze).where(HAS_NUMBER),
-            "order_uuid",
-            spread_by="transaction_sfid",
-            sample_from=bronze.transactions,
-        )
-        .groupBy(NUMBER)
-        .agg(*aggregates(CUSTOMER_TOTALS))
-        .drop("total_amount_without_refunds")
-    )
     table = Table(spark, f"{output_folder(spark, output_dir)}/customer_totals")
-    return upsert_stream(amounts_as_double(totals), table, [NUMBER])
+    with Arrivals(spark, data_dir, "bronze_transaction", table.path) as transactions:
+        totals = (
+            spread_join(
+                transactions.stream(files_per_batch).where(rules.CUSTOMER_PAYMENT),
+                numbers_by_order_uuid(Bronze.at(spark, data_dir)).where(HAS_NUMBER),
+                "order_uuid",
+                spread_by="transaction_sfid",
+                sample_from=transactions.rows,
+            )
+            .groupBy(NUMBER)
+            .agg(*aggregates(CUSTOMER_TOTALS))
+            .drop("total_amount_without_refunds")
+        )
+        return upsert_stream(amounts_as_double(totals), table, [NUMBER])
 
 
 def stream_transaction_landing(
@@ -56,23 +57,28 @@ def stream_transaction_landing(
     """Land every transaction once, however often it is delivered, in folders by processed month.
 
     Those without an amount, or with neither an order nor a slot, go to a quarantine instead. Both
-    outputs are Spark file sinks, which ``spark.read.parquet`` reads exactly once.
+    outputs are Spark file sinks, which ``spark.read.parquet`` reads exactly once. A batch adds one
+    file to a month, or as many as its size calls for.
     """
     output_dir = output_folder(spark, output_dir)
-    arriving = stream_table(spark, data_dir, "bronze_transaction", files_per_batch)
+    checkpoints = f"{output_dir}/transaction_checkpoints"
+    delivered = Arrivals(spark, data_dir, "bronze_transaction", checkpoints)
+    arriving = delivered.stream(files_per_batch)
     usable = arriving.where(USABLE_TRANSACTION).selectExpr(
         "*", f"{first_day('month', 'processed_ts')} AS processed_month"
     )
-    delivered = Bronze.at(spark, data_dir).transactions
+    files_per_folder = min(input_bytes(delivered.rows), MAX_BATCH_BYTES) // LANDED_FILE_BYTES + 1
 
-    def once_each(rows: DataFrame, name: str) -> DataStreamWriter:
-        writer = first_deliveries(rows, ["transaction_sfid"], delivered).writeStream
+    def once_each(rows: DataFrame, name: str, *folders: str) -> DataStreamWriter:
+        file = named(file=f"pmod(xxhash64(transaction_sfid), {files_per_folder})")
+        rows = first_deliveries(rows, ["transaction_sfid"], delivered.rows)
+        writer = rows.repartition(*folders, *file).writeStream.partitionBy(*folders)
         return writer.format("parquet").option("path", f"{output_dir}/{name}")
 
-    landing = once_each(usable, "landed_transactions").partitionBy("processed_month")
+    landing = once_each(usable, "landed_transactions", "processed_month")
     quarantine = once_each(arriving.where(f"NOT {USABLE_TRANSACTION}"), "quarantined_transactions")
-    checkpoints = f"{output_dir}/transaction_checkpoints"
     run_available(spark, {f"{checkpoints}/landed": landing, f"{checkpoints}/set_aside": quarantine})
+    delivered.acknowledge()
     landed = spark.read.schema(usable.schema).parquet(f"{output_dir}/landed_transactions")
     return amounts_as_double(landed)
 
@@ -90,28 +96,34 @@ def stream_slot_payouts(
     in one table, and the matches of every slot that a batch touches are worked out again.
     """
     output_dir = output_folder(spark, output_dir)
-    shifts = (
-        stream_table(spark, data_dir, "bronze_job_slot", files_per_batch)
-        .where(f"{rules.ASSIGNED_SLOT} AND clock_out_ts IS NOT NULL")
-        .select(SLOT_ID, "clock_out_ts")
-    )
-    payouts = (
-        stream_table(spark, data_dir, "bronze_transaction", files_per_batch)
-        .where(f"{rules.PROCESSED} AND {SLOT_ID} IS NOT NULL")
-        .select(SLOT_ID, "transaction_sfid", "amount", "processed_ts")
-    )
-    log = Table(spark, f"{output_dir}/slot_events")
+    table = Table(spark, f"{output_dir}/slot_payouts")
+    log = Table(spark, f"{output_dir}/slot_events", lookup_by=SLOT_ID)
 
     def rematch(arrived: DataFrame) -> DataFrame:
         events = arrived
         if log.exists:
-            events = arrived.unionByName(log.read(matching=arrived.select(SLOT_ID)))
-        # Keyed by identity, so logging a replayed batch again changes nothing.
-        log.upsert(arrived, [SLOT_ID, "transaction_sfid"])
+            earlier = stage_unless_small(log.read(matching=arrived.select(SLOT_ID)))
+            events = arrived.unionByName(earlier)
+        # Matching ignores repeats, so logging a replayed batch again changes nothing.
+        log.upsert(arrived, key=[])
         return _match_payouts(events)
 
-    events = shifts.unionByName(payouts, allowMissingColumns=True)
-    return upsert_stream(events, Table(spark, f"{output_dir}/slot_payouts"), [SLOT_ID], rematch)
+    with (
+        Arrivals(spark, data_dir, "bronze_job_slot", table.path) as slots,
+        Arrivals(spark, data_dir, "bronze_transaction", table.path) as transactions,
+    ):
+        shifts = (
+            slots.stream(files_per_batch)
+            .where(f"{rules.ASSIGNED_SLOT} AND clock_out_ts IS NOT NULL")
+            .select(SLOT_ID, "clock_out_ts")
+        )
+        payouts = (
+            transactions.stream(files_per_batch)
+            .where(f"{rules.PROCESSED} AND {SLOT_ID} IS NOT NULL")
+            .select(SLOT_ID, "transaction_sfid", "amount", "processed_ts")
+        )
+        events = shifts.unionByName(payouts, allowMissingColumns=True)
+        return upsert_stream(events, table, [SLOT_ID], rematch)
 
 
 def _match_payouts(events: DataFrame) -> DataFrame:

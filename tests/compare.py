@@ -2,11 +2,11 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from movemart.plain_sql import plain_sql
@@ -58,6 +58,17 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def watch_writes(monkeypatch, inspect: Callable[[DataFrame], None]) -> None:
+    """Show every frame that is staged or published to ``inspect`` first."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        inspect(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Hold a result to the statement of that name. A mart's load time is left out."""
     expected = run_sql(data_dir, plain_sql(name))

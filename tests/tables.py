@@ -1,5 +1,6 @@
 """Small raw tables built row by row. All records are made up for the tests."""
 
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -23,6 +24,7 @@ TABLE_NAMES = {
     "markets": "bronze_market",
     "accounts": "bronze_account",
     "changes": "bronze_order_change",
+    "finance_reviews": "bronze_finance_review",
 }
 
 CATALOGUE = [
@@ -121,7 +123,7 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def deliver(data_dir: str, name: str, rows: list[dict]) -> None:
+def deliver(data_dir: str, name: str, rows: list[dict]) -> Path:
     """Add one file to a raw table. Columns that a row lacks are null."""
     schema = to_arrow_schema(SCHEMAS[TABLE_NAMES[name]])
     decimals = [field.name for field in schema if pa.types.is_decimal(field.type)]
@@ -133,3 +135,12 @@ def deliver(data_dir: str, name: str, rows: list[dict]) -> None:
     folder.mkdir(exist_ok=True)
     file = folder / f"part-{len(list(folder.iterdir())):05d}.parquet"
     pq.write_table(pa.Table.from_pylist(typed, schema), file)
+    return file
+
+
+def make_unreadable(data_dir: str, name: str) -> None:
+    """Blank a table's files but keep their length and time, so that reading them again fails."""
+    for file in Path(data_dir, f"{TABLE_NAMES[name]}.parquet").iterdir():
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))

@@ -1,18 +1,42 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and stops."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from movemart.jobs import all_jobs
 from movemart.sinks.table import Table
-from movemart.streaming.orders import stream_order_edit_sessions
-from movemart.streaming.payments import stream_slot_payouts, stream_transaction_landing
+from movemart.sources.schemas import SchemaError
+from movemart.streaming.activity import WORK_LIST, stream_order_activity
+from movemart.streaming.orders import (
+    stream_booked_revenue,
+    stream_market_booking_windows,
+    stream_order_edit_sessions,
+    stream_order_state,
+)
+from movemart.streaming.payments import (
+    stream_customer_transactions,
+    stream_slot_payouts,
+    stream_transaction_landing,
+)
 from movemart.streaming.runner import LAST_BATCH
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy_tables import messy_tables
-from tests.tables import at, deliver, line, slot, transaction
+from tests.tables import (
+    CATALOGUE,
+    at,
+    change,
+    claim,
+    deliver,
+    line,
+    make_unreadable,
+    order,
+    slot,
+    transaction,
+)
 
 # Job: the table it stores and the raw tables it streams.
 STREAMS = {
@@ -22,6 +46,10 @@ STREAMS = {
     "stream_market_booking_windows": ("market_booking_windows", ["lines"]),
     "stream_slot_payouts": ("slot_payouts", ["slots", "transactions"]),
     "stream_order_edit_sessions": ("order_edit_sessions", ["lines"]),
+    "stream_order_activity": (
+        "order_activity",
+        ["lines", "slots", "transactions", "cases", "reviews"],
+    ),
 }
 
 
@@ -109,3 +137,110 @@ def test_a_shift_is_unpaid_until_a_payout_within_the_week_arrives(spark, tables,
     assert rows_of(stream_slot_payouts(spark, data, output_dir), "transaction_sfid") == [(None,)]
     deliver(data, "transactions", [just_in_time])
     assert rows_of(stream_slot_payouts(spark, data, output_dir), "transaction_sfid") == [("due",)]
+
+
+def test_customer_totals_grow_with_each_delivery(spark, tables, output_dir):
+    deposit = transaction("1", 30, order_uuid="code-a", description="Deposit")
+    data = tables(orders=[order("a")], transactions=[deposit])
+    stream_customer_transactions(spark, data, output_dir)
+    others = [("Deposit", 5), ("Refund", -10), ("Refund", None), ("Multiple stops", 99)]
+    earlier = {"order_uuid": "code-a", "processed_ts": at("01-15")}
+    news = [transaction(f"{n}", n, description=text, **earlier) for text, n in others]
+    deliver(data, "transactions", [deposit, *news])
+    totals = stream_customer_transactions(spark, data, output_dir)
+    assert rows_of(totals) == [("MV-a", 55, 65, -10, 1, at("01-15"))]
+
+
+def test_a_late_earlier_version_becomes_the_booking(spark, tables, output_dir):
+    first_seen = line("1", "a", created_ts=at("01-05"))
+    data = tables(orders=[order("a")], products=CATALOGUE, lines=[first_seen])
+    assert rows_of(stream_booked_revenue(spark, data, output_dir)) == [("MV-a", 100, 100)]
+    deliver(data, "lines", [line("2", "a", unitprice=7), first_seen])
+    assert rows_of(stream_booked_revenue(spark, data, output_dir)) == [("MV-a", 7, 200)]
+
+
+def test_of_edits_at_one_instant_the_greater_id_sets_the_state(spark, tables):
+    edits = [change(2, "a", "03-01", "03-01", "DELETE"), change(1, "a", "03-01", "03-09")]
+    data = tables(changes=[*edits, *edits, change(3, "a", "04-01", "04-01", "update")])
+    assert rows_of(stream_order_state(spark, data)) == [("a", 2, at("03-01"), None, None, True, 2)]
+
+
+def test_a_line_on_the_edge_is_in_the_window_that_starts_there(spark, tables):
+    booked = line("1", "a", start_market_code="N", created_ts=at("01-02 06:00"))
+    windows = stream_market_booking_windows(spark, tables(lines=[booked, booked]))
+    starts = ["01-01 12:00", "01-01 18:00", "01-02 00:00", "01-02 06:00"]
+    shown = ("window_start", "line_count", "workers_booked")
+    assert rows_of(windows, *shown) == [(at(start), 1, 0) for start in starts]
+
+
+@pytest.mark.parametrize("name", [*STREAMS, "stream_transaction_landing"])
+def test_a_rerun_opens_no_raw_file_that_it_has_seen(spark_at_scale, tables, output_dir, name):
+    _, streamed = STREAMS.get(name, (None, ["transactions"]))
+    rows = messy_tables(seed=3)
+    data = tables(**rows | {table: rows[table][5:] for table in streamed})
+    all_jobs()[name](spark_at_scale, data, output_dir)
+    for table in streamed:
+        make_unreadable(data, table)
+        deliver(data, table, rows[table][:5])
+    assert_matches_sql(all_jobs()[name](spark_at_scale, data, output_dir), name, tables(**rows))
+
+
+def test_a_new_file_that_lacks_a_column_stops_a_stream(spark, tables, output_dir):
+    data = tables(orders=[order("a")], products=CATALOGUE, lines=[line("1", "a")])
+    stream_booked_revenue(spark, data, output_dir)
+    file = deliver(data, "lines", [line("2", "a")])
+    pq.write_table(pq.read_table(file).drop("unitprice"), file)
+    with pytest.raises(SchemaError, match="bronze_order_product.unitprice is missing"):
+        stream_booked_revenue(spark, data, output_dir)
+    assert Table(spark, f"{output_dir}/booked_revenue").version.number == 1
+
+
+@pytest.mark.parametrize("sink_committed", [False, True])
+def test_landing_restarts_after_a_stop(spark, tables, output_dir, sink_committed):
+    rows = messy_tables(seed=2)["transactions"]
+    data = tables(transactions=rows[::2])
+    deliver(data, "transactions", rows[::3])
+    stream_transaction_landing(spark, data, output_dir, files_per_batch=1)
+    # What a stop during the second batch leaves: its files, but not all records of its commit.
+    logs = ["transaction_checkpoints/landed/commits", "landed_transactions/_spark_metadata"]
+    for log in logs[: 1 if sink_committed else 2]:
+        for record in ("1", ".1.crc"):
+            Path(output_dir, log, record).unlink(missing_ok=True)
+    deliver(data, "transactions", rows)
+    landed = stream_transaction_landing(spark, data, output_dir)
+    assert_matches_sql(landed, "stream_transaction_landing", data)
+
+
+def test_a_small_batch_lands_one_file_per_month(spark, messy_data):
+    landed = stream_transaction_landing(spark, messy_data)
+    folders = [Path(file).parent for file in landed.inputFiles()]
+    assert len(folders) == len(set(folders)) > 1
+
+
+def test_a_third_of_all_payouts_on_one_slot_over_two_batches(spark_at_scale, tables):
+    data = tables(slots=[slot(str(n), "1") for n in range(100)])
+    for batch in "ab":
+        slots = ["0" if n % 3 == 0 else str(n % 100) for n in range(6000)]
+        payouts = [transaction(f"{batch}{n}", 1, job_slot_sfid=s) for n, s in enumerate(slots)]
+        deliver(data, "transactions", payouts)
+    matches = stream_slot_payouts(spark_at_scale, data, files_per_batch=1)
+    assert_matches_sql(matches, "stream_slot_payouts", data)
+
+
+def test_a_payout_and_its_slot_count_once_their_line_arrives(spark, tables, output_dir):
+    by_uuid_only = slot("t", "1", order_product_sfid=None)
+    payouts = [transaction(sfid, 1, job_slot_sfid=sfid) for sfid in "st"]
+    data = tables(orders=[order("a"), order("b")], transactions=payouts, cases=[claim("c", "b")])
+    deliveries = [
+        ("slots", [slot("s", "1"), by_uuid_only]),
+        ("lines", [line("1", "a")]),
+        ("cases", [claim("c", "b")]),
+    ]
+    counts = []
+    for table, rows in deliveries:
+        deliver(data, table, rows)
+        counts.append(rows_of(stream_order_activity(spark, data, output_dir)))
+    assert counts[0] == [("MV-b", 0, 0, 0, 1, 0)]
+    assert counts[1] == counts[2] == [("MV-a", 1, 2, 1, 0, 0), ("MV-b", 0, 0, 0, 1, 0)]
+    work_list = Table(spark, f"{output_dir}/{WORK_LIST}").read()
+    assert rows_of(work_list) == [("MV-a", 1), ("MV-b", 0), ("MV-b", 2)]
