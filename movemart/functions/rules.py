@@ -4,6 +4,8 @@ These are the statuses, product codes, families and descriptions that the bookin
 Text is compared exactly unless a pattern says otherwise, and a condition on a null is not met.
 """
 
+from itertools import product
+
 from movemart.functions.clock import minutes_between
 
 # Orders
@@ -12,8 +14,11 @@ CANCELLED = "order_status = 'CANCELLED'"
 THROUGH_PARTNER = "affiliated_partner_sfid IS NOT NULL"
 
 # The old booking system is recognised loosely for executed revenue, and strictly where its booked
-# revenue is withheld from the mart.
-LEGACY_NUMBER = "confirmation_number RLIKE '(?i)ord'"
+# revenue is withheld from the mart. Unlike a pattern, plain substrings are pushed into the scan.
+_ORD_IN_ANY_CASE = ["".join(letters) for letters in product("oO", "rR", "dD")]
+LEGACY_NUMBER = "({})".format(
+    " OR ".join(f"contains(confirmation_number, '{text}')" for text in _ORD_IN_ANY_CASE)
+)
 BOOKED_REVENUE_WITHHELD = (
     "(startswith(confirmation_number, 'ord') AND length(confirmation_number) > 3)"
 )

@@ -32,36 +32,19 @@ BOOKED_TIMES = {
     "booked_end_time_at_move_start": _of_version("max_by", "end_ts", "is_timed"),
 }
 
+IN_A_VERSION = f"({rules.BOOKED_LINE} OR {rules.TIMED_LINE})"
+VERSION_TOTALS = {
+    "is_booked": f"bool_or({rules.UNQUOTED})",
+    "booked_revenue": f"sum({rules.BOOKED_AMOUNT}) FILTER (WHERE {rules.UNQUOTED})",
+    "is_timed": "min(start_ts) IS NOT NULL",
+    "start_ts": "min(start_ts)",
+    "end_ts": "max(end_ts) FILTER (WHERE start_ts IS NOT NULL)",
+}
+
 
 def booking_versions(lines: DataFrame) -> DataFrame:
     """One row per number and version of the matched ``lines``, with its value and times."""
-    return (
-        lines.where(f"{rules.BOOKED_LINE} OR {rules.TIMED_LINE}")
-        .selectExpr(
-            NUMBER,
-            "created_ts",
-            "start_ts",
-            "end_ts",
-            f"{rules.BOOKED_AMOUNT} AS amount",
-            f"{rules.UNQUOTED} AS is_booked",
-        )
-        .groupBy(NUMBER, "created_ts")
-        .agg(
-            *named(
-                is_booked="bool_or(is_booked)",
-                booked_revenue="sum(amount) FILTER (WHERE is_booked)",
-                is_timed="min(start_ts) IS NOT NULL",
-                start_ts="min(start_ts)",
-                end_ts="max(end_ts) FILTER (WHERE start_ts IS NOT NULL)",
-            )
-        )
-    )
-
-
-def first_and_last_bookings(bronze: Bronze) -> DataFrame:
-    """Per number: the columns of ``BOOKED_REVENUES`` and ``BOOKED_TIMES``, from one pass."""
-    versions = booking_versions(matched_lines(bronze))
-    return versions.groupBy(NUMBER).agg(*named(**BOOKED_REVENUES, **BOOKED_TIMES))
+    return lines.where(IN_A_VERSION).groupBy(NUMBER, "created_ts").agg(*named(**VERSION_TOTALS))
 
 
 def booked_revenue_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ def crews(bronze: Bronze) -> DataFrame:
 
 def crewed_lines(bronze: Bronze) -> DataFrame:
     """The lines that have slots, with the columns of ``crews``."""
-    return spread_join(bronze.lines, crews(bronze), LINE_UUID, spread_by=LINE_ID)
+    return spread_join(
+        bronze.lines, crews(bronze), LINE_UUID, spread_by=LINE_ID, sample_from=bronze.line_sample
+    )
 
 
 def booked_pros(spark: SparkSession, data_dir: str) -> DataFrame:

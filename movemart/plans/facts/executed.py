@@ -43,9 +43,9 @@ _MEASURES = {
 }
 
 
-def revenue_branch(bronze: Bronze, lines: DataFrame, **others: Measure) -> Branch:
-    """The totals of ``lines`` from which ``with_revenues`` works out both rules, and any others."""
-    lines = with_product(bronze, lines).selectExpr(
+def revenue_branch(lines: DataFrame, **others: Measure) -> Branch:
+    """Of ``lines`` with their family: the totals that ``with_revenues`` needs, and any others."""
+    lines = lines.selectExpr(
         "*",
         f"coalesce({rules.FIXED_PRICE}, false) AS is_fixed",
         f"{rules.LIVE} AND {rules.BOOKED_LINE} AS is_priced",
@@ -77,14 +77,13 @@ def with_revenues(totals: DataFrame) -> DataFrame:
 
 def revenues(bronze: Bronze, *alongside: Branch) -> DataFrame:
     """The columns of ``with_revenues`` per number, and any further measures of the same orders."""
-    branch = revenue_branch(bronze, bronze.lines.where(rules.NOT_REMOVED))
+    branch = revenue_branch(with_product(bronze, bronze.lines.where(rules.NOT_REMOVED)))
     return with_revenues(per_number(bronze, branch, *alongside))
 
 
 def billable_package_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours to bill for a completed package: the most that any live line of it was billed."""
-    bronze = Bronze.at(spark, data_dir)
-    bronze = bronze.replacing(bronze_order=bronze.orders.where(rules.COMPLETED))
+    bronze = _with_orders(spark, data_dir, rules.COMPLETED)
     hours = {"billable_duration_calc": Measure("max", "billable_duration")}
     return amounts_as_double(per_number(bronze, Branch(bronze.lines.where(_PACKAGE_WORK), hours)))
 
@@ -110,18 +109,20 @@ def non_packages_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_executed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of each order that falls under the legacy rule."""
-    return amounts_as_double(_revenue(spark, data_dir, "legacy_revenue", "is_legacy"))
+    # Orders of any status stay, since a quote on one of them rules out the whole number.
+    bronze = _with_orders(spark, data_dir, rules.LEGACY_NUMBER)
+    return _revenue(bronze, "legacy_revenue", "is_legacy")
 
 
 def executed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of each order that falls under the standard rule."""
-    return amounts_as_double(_revenue(spark, data_dir, "standard_revenue", "is_standard"))
+    bronze = _with_orders(spark, data_dir, rules.COMPLETED)
+    return _revenue(bronze, "standard_revenue", "is_standard")
 
 
 def executed_revenue_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by both rules together, for every order that falls under either."""
-    either = "is_standard OR is_legacy"
-    return amounts_as_double(_revenue(spark, data_dir, "combined_revenue", either))
+    return _revenue(Bronze.at(spark, data_dir), "combined_revenue", "is_standard OR is_legacy")
 
 
 def executed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +139,11 @@ def executed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _revenue(spark: SparkSession, data_dir: str, amount: str, applies: str) -> DataFrame:
-    covered = revenues(Bronze.at(spark, data_dir)).where(applies)
-    return covered.selectExpr(NUMBER, f"{amount} AS executed_revenue")
+def _with_orders(spark: SparkSession, data_dir: str, condition: str) -> Bronze:
+    bronze = Bronze.at(spark, data_dir)
+    return bronze.replacing(bronze_order=bronze.orders.where(condition))
+
+
+def _revenue(bronze: Bronze, amount: str, applies: str) -> DataFrame:
+    covered = revenues(bronze).where(applies)
+    return amounts_as_double(covered.selectExpr(NUMBER, f"{amount} AS executed_revenue"))

@@ -16,7 +16,7 @@ from movemart.operators.joins import spread_join
 from movemart.operators.ordered import OrderedGroups, nulls_last, running_sum
 from movemart.operators.repeat import repeat_rows
 from movemart.operators.rollup import Branch, roll_up
-from movemart.operators.skew import stage_unless_small
+from movemart.operators.skew import fits_broadcast, stage_unless_small
 from movemart.sinks.table import publish
 from movemart.sources.bronze import Bronze
 
@@ -35,14 +35,33 @@ def with_product(bronze: Bronze, lines: DataFrame) -> DataFrame:
     """Add ``product_name`` and ``family``, null where the catalogue lacks the code."""
     catalogue = bronze.products.selectExpr("product_code", "name AS product_name", "family")
     return spread_join(
-        lines, catalogue, "product_code", "left", spread_by=LINE_ID, sample_from=bronze.lines
+        lines, catalogue, "product_code", "left", spread_by=LINE_ID, sample_from=bronze.line_sample
     )
 
 
+def with_family(bronze: Bronze) -> DataFrame:
+    """All lines, once per listing of their code, with its ``family`` and ``is_first_listing``.
+
+    Measures that do not depend on the catalogue can share this scan by taking first listings only.
+    """
+    listings = (
+        bronze.products.groupBy("product_code")
+        .agg(*named(families="sort_array(collect_list(struct(family)))"))
+        .selectExpr("product_code", "posexplode(families.family) AS (listing, family)")
+    )
+    by_line = {"spread_by": LINE_ID, "sample_from": bronze.line_sample}
+    if fits_broadcast(bronze.products):
+        lines = bronze.lines.join(listings.hint("broadcast"), "product_code", "left")
+    else:
+        lines = spread_join(bronze.lines, listings, "product_code", "left", **by_line)
+    return lines.selectExpr("* EXCEPT (listing)", "coalesce(listing, 0) = 0 AS is_first_listing")
+
+
 def with_order(bronze: Bronze, lines: DataFrame) -> DataFrame:
     """Add the order's header; lines without an order drop out."""
+    headers = order_headers(bronze)
     return spread_join(
-        lines, order_headers(bronze), "order_sfid", spread_by=LINE_ID, sample_from=bronze.lines
+        lines, headers, "order_sfid", spread_by=LINE_ID, sample_from=bronze.line_sample
     )
 
 
@@ -57,7 +76,8 @@ def matched_lines(bronze: Bronze) -> DataFrame:
 
 def per_number(bronze: Bronze, required: Branch, *optional: Branch) -> DataFrame:
     """Measures of rows that carry an ``order_sfid``, pooled per confirmation number."""
-    return roll_up(order_headers(bronze), "order_sfid", NUMBER, required, *optional)
+    headers, sample = order_headers(bronze), bronze.order_sample
+    return roll_up(headers, "order_sfid", NUMBER, required, *optional, sample_from=sample)
 
 
 def order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

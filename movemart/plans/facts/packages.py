@@ -8,22 +8,25 @@ from movemart.operators.ordered import nulls_last
 from movemart.plans.facts.lines import HAS_NUMBER, LINE_ID, NUMBER, matched_lines
 from movemart.sources.bronze import Bronze
 
+# Cancelled lines stay.
+SELLS_PACKAGE = f"({rules.PACKAGE} AND {rules.NOT_REMOVED})"
+ADDED_FIRST = ", ".join([*nulls_last("created_ts"), LINE_ID, *nulls_last("product_name")])
+
 
 def package_lines(bronze: Bronze) -> DataFrame:
-    """Matched lines that sell a package and were not removed. Cancelled ones stay."""
-    return matched_lines(bronze).where(f"{rules.PACKAGE} AND {rules.NOT_REMOVED}")
+    """Matched lines that sell a package and were not removed."""
+    return matched_lines(bronze).where(SELLS_PACKAGE)
 
 
 def first_packages(bronze: Bronze) -> DataFrame:
     """Per number: the package that was added first, and how many package lines there are."""
-    precedence = [*nulls_last("created_ts"), LINE_ID, *nulls_last("product_name")]
     return (
         package_lines(bronze)
         .where(HAS_NUMBER)
         .groupBy(NUMBER)
         .agg(
             *named(
-                earliest=f"min(struct({', '.join(precedence)}, product_code))",
+                earliest=f"min(struct({ADDED_FIRST}, product_code))",
                 package_lines=f"count(DISTINCT {LINE_ID})",
             )
         )

@@ -27,7 +27,8 @@ def numbers_by_order_uuid(bronze: Bronze) -> DataFrame:
 def customer_totals(bronze: Bronze) -> DataFrame:
     """The measures of ``CUSTOMER_TOTALS`` per number that has customer payments."""
     payments = Branch(bronze.transactions.where(rules.CUSTOMER_PAYMENT), CUSTOMER_TOTALS)
-    return roll_up(numbers_by_order_uuid(bronze), "order_uuid", NUMBER, payments)
+    orders = numbers_by_order_uuid(bronze)
+    return roll_up(orders, "order_uuid", NUMBER, payments, sample_from=bronze.order_sample)
 
 
 def with_paid(bronze: Bronze, orders: DataFrame, counted: str) -> DataFrame:

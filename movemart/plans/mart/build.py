@@ -1,6 +1,6 @@
 """The order mart: one wide row of everything known about an order."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 
@@ -11,13 +11,20 @@ from movemart.operators.ranking import top_one
 from movemart.operators.repeat import repeat_rows
 from movemart.operators.rollup import Branch, Measure
 from movemart.operators.skew import fits_broadcast
-from movemart.plans.facts.booking import BOOKED_REVENUES, first_and_last_bookings
+from movemart.plans.facts.booking import BOOKED_REVENUES, BOOKED_TIMES, IN_A_VERSION, VERSION_TOTALS
 from movemart.plans.facts.credits import APPEASEMENTS, PROMOTIONS, damage_columns, incidents
 from movemart.plans.facts.crew import ACTUAL_PROS, ACTUAL_TIMES, BOOKED_PROS, crewed_lines
 from movemart.plans.facts.executed import revenue_branch, with_revenues
-from movemart.plans.facts.lines import HAS_NUMBER, NUMBER, PARTNER, per_number
+from movemart.plans.facts.lines import (
+    HAS_NUMBER,
+    NUMBER,
+    PARTNER,
+    matched_lines,
+    per_number,
+    with_family,
+)
 from movemart.plans.facts.markets import FIRST_AND_LAST_MARKETS, GREATEST_MARKETS
-from movemart.plans.facts.packages import first_packages, package_lines
+from movemart.plans.facts.packages import ADDED_FIRST, SELLS_PACKAGE
 from movemart.plans.facts.payments import customer_totals, worker_pay_branch
 from movemart.plans.facts.reviews import review_totals
 from movemart.sinks.folders import stage
@@ -124,6 +131,16 @@ COLUMN_SOURCES = {
 # Tells apart the rows of one number, so that a sort can divide them among tasks.
 ROW_ORDER = ("order_sfid", "copy")
 
+# The columns on which the mart joins its two central tables.
+ORDER_KEYS = ("order_sfid", "order_uuid", NUMBER, PARTNER)
+LINE_KEYS = (
+    "order_sfid",
+    "order_product_uuid",
+    "product_code",
+    "start_market_code",
+    "end_market_code",
+)
+
 
 def build_mart(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """The mart's rows, sorted by confirmation number."""
@@ -142,13 +159,14 @@ def counted_mart_rows(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS)
     Every fact is reduced to one row per number before it is joined. The joins thus share one
     partitioning, and an order with very many lines weighs no more in them than any other.
     """
+    bronze = bronze.sampled_once(ORDER_KEYS, LINE_KEYS)
     work = Branch(crewed_lines(bronze), ACTUAL_TIMES | ACTUAL_PROS)
     numbers = (
         mart_numbers(bronze, work, worker_pay_branch(bronze), corrections=corrections)
         .join(customer_totals(bronze), NUMBER, "left")
         .join(review_totals(bronze), NUMBER, "left")
     )
-    rows = with_listings(bronze, _orders_with_credits(bronze, corrections), numbers, corrections)
+    rows = with_listings(bronze, _orders_with_credits(bronze, corrections), numbers)
     columns = [f"{COLUMN_SOURCES.get(name, name)} AS {name}" for name in MART_COLUMNS]
     return rows.selectExpr(*columns, "coalesce(package_rows, 1) AS copies")
 
@@ -161,13 +179,16 @@ def mart_numbers(
     Facts are attached by left joins on unique keys, so Spark skips those that a caller never reads.
     """
     markets = FIRST_AND_LAST_MARKETS if corrections.first_and_last_market else GREATEST_MARKETS
-    all_lines = Branch(bronze.lines, markets | BOOKED_PROS | PROMOTIONS)
-    priced_lines = revenue_branch(bronze, bronze.lines, **REQUIRED_LINES)
+    once_per_line = {
+        name: replace(measure, where=f"is_first_listing AND ({measure.where})")
+        for name, measure in (markets | BOOKED_PROS | PROMOTIONS).items()
+    }
+    lines = revenue_branch(with_family(bronze), **once_per_line, **REQUIRED_LINES)
     earned = "is_standard OR is_legacy" if corrections.legacy_only_revenue else "is_standard"
     return (
-        with_revenues(per_number(bronze, all_lines, priced_lines, *alongside))
+        with_revenues(per_number(bronze, lines, *alongside))
         .where(" AND ".join([HAS_NUMBER, *REQUIRED_LINES]))
-        .join(first_and_last_bookings(bronze), NUMBER, "left")
+        .join(_bookings_and_packages(bronze, corrections.one_package), NUMBER, "left")
         .selectExpr(
             f"* EXCEPT ({', '.join(BOOKED_REVENUES)})",
             f"if({earned}, combined_revenue, NULL) AS executed_revenue",
@@ -176,25 +197,20 @@ def mart_numbers(
     )
 
 
-def with_listings(
-    bronze: Bronze,
-    orders: DataFrame,
-    numbers: DataFrame,
-    corrections: Corrections = NO_CORRECTIONS,
-) -> DataFrame:
+def with_listings(bronze: Bronze, orders: DataFrame, numbers: DataFrame) -> DataFrame:
     """Join orders to the facts of their numbers and to everything that can multiply their rows.
 
     These are the partner's and the markets' names, which may be listed twice, and the packages,
     whose equal lines are counted in ``package_rows``.
     """
-    numbers = numbers.join(_packages(bronze, corrections), NUMBER, "left")
+    numbers = numbers.selectExpr("* EXCEPT (packages)", "inline_outer(packages)")
     for end in ("start", "end"):
         code = f"{end}_market_code"
         names = bronze.markets.selectExpr(f"market_code AS {code}", f"name AS {end}_market_name")
         numbers = spread_join(
-            numbers, names, code, "left", spread_by=NUMBER, sample_from=bronze.lines
+            numbers, names, code, "left", spread_by=NUMBER, sample_from=bronze.line_sample
         )
-    by_order = {"spread_by": "order_sfid", "sample_from": bronze.orders.where(HAS_NUMBER)}
+    by_order = {"spread_by": "order_sfid", "sample_from": bronze.order_sample}
     orders = spread_join(orders, _partner_names(bronze), PARTNER, "left", **by_order)
     return spread_join(orders, numbers, NUMBER, **by_order)
 
@@ -208,7 +224,7 @@ def _orders_with_credits(bronze: Bronze, corrections: Corrections) -> DataFrame:
         "order_sfid", *APPEASEMENTS, *damage_columns(corrections.damages_counted_once)
     )
     return spread_join(
-        orders, given_back, "order_sfid", "left", spread_by=NUMBER, sample_from=bronze.orders
+        orders, given_back, "order_sfid", "left", spread_by=NUMBER, sample_from=bronze.order_sample
     )
 
 
@@ -220,13 +236,34 @@ def _partner_names(bronze: Bronze) -> DataFrame:
     return stage(names.join(bronze.orders.select(PARTNER).distinct(), PARTNER, "left_semi"))
 
 
-def _packages(bronze: Bronze, corrections: Corrections) -> DataFrame:
-    if corrections.one_package:
-        return first_packages(bronze).selectExpr(
-            NUMBER, "product_code AS package_code", "name AS package_name", "1L AS package_rows"
-        )
+def _bookings_and_packages(bronze: Bronze, one_package: bool) -> DataFrame:
+    """Per number: its first and last booking, and its ``packages``, at most one per listing.
+
+    Both need each line with its order, so one pass counts a line in either role or in both.
+    """
+    roles = f"stack(2, false, {IN_A_VERSION}, true, {SELLS_PACKAGE}) AS (as_package, applies)"
+    package = "struct(package_code, package_name, {} AS package_rows)"
+    packages = f"collect_list({package.format('line_count')}) FILTER (WHERE as_package)"
+    if one_package:
+        packages = f"array(min_by({package.format('1L')}, added) FILTER (WHERE as_package))"
+    groups = named(
+        version="if(as_package, NULL, created_ts)",
+        package_code="if(as_package, product_code, NULL)",
+        package_name="if(as_package, product_name, NULL)",
+    )
     return (
-        package_lines(bronze)
-        .groupBy(NUMBER, *named(package_code="product_code", package_name="product_name"))
-        .agg(*named(package_rows="count(*)"))
+        matched_lines(bronze)
+        .where(f"{IN_A_VERSION} OR {SELLS_PACKAGE}")
+        .selectExpr("*", roles)
+        .where("applies")
+        .groupBy(NUMBER, "as_package", *groups)
+        .agg(*named(**VERSION_TOTALS, line_count="count(*)", added=f"min(struct({ADDED_FIRST}))"))
+        .selectExpr(
+            "* EXCEPT (is_booked, is_timed)",
+            "version AS created_ts",
+            "is_booked AND NOT as_package AS is_booked",
+            "is_timed AND NOT as_package AS is_timed",
+        )
+        .groupBy(NUMBER)
+        .agg(*named(**BOOKED_REVENUES, **BOOKED_TIMES, packages=packages))
     )
