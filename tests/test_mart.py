@@ -1,5 +1,6 @@
 """Publishing, refreshing and backfilling the mart, including stops and reruns."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -10,12 +11,15 @@ from movemart.plans.mart.backfill import order_mart_monthly_backfill
 from movemart.plans.mart.build import MART_COLUMNS, Corrections, build_mart
 from movemart.plans.mart.publish import order_mart, order_mart_corrected
 from movemart.plans.mart.refresh import order_mart_refresh
+from movemart.plans.mart.star import DIMENSIONS, assert_keys_resolve, order_star_schema
+from movemart.plans.quality.keys import KeyViolation
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
 from movemart.sources.schemas import MART_INPUTS
+from movemart.streaming.activity import stream_order_activity
 from movemart.streaming.orders import stream_booked_revenue
-from tests.compare import assert_matches_sql, rows_of
-from tests.tables import CATALOGUE, Stop, at, change, deliver, line, order
+from tests.compare import assert_matches_sql, rows_of, watch_writes
+from tests.tables import CATALOGUE, Stop, at, change, deliver, line, make_unreadable, order
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -138,3 +142,73 @@ def test_backfill_resumes_and_rebuilds_single_months(spark, shop, output_dir, st
     totals = order_mart_monthly_backfill(spark, shop, output_dir, FEBRUARY, FEBRUARY, rebuild=True)
     assert rows_of(totals) == [(JANUARY, 3, 2, 403.0, None), (FEBRUARY, 1, 1, 13.0, None)]
     assert month_folders()["2024-01-01"] == january
+
+
+def test_a_stopped_backfill_finishes_without_reading_the_lines_again(
+    spark, shop, output_dir, stop_at_commit
+):
+    stop_at_commit("order_mart_by_month", version=2)
+    with pytest.raises(Stop):
+        order_mart_monthly_backfill(spark, shop, output_dir)
+    assert Table(spark, f"{output_dir}/order_mart_by_month").read().count() == 3
+    make_unreadable(shop, "lines")
+    totals = order_mart_monthly_backfill(spark, shop, output_dir)
+    assert rows_of(totals, "mart_rows") == [(1,), (3,)]
+    assert Table(spark, f"{output_dir}/order_mart_by_month_draft").read().isEmpty()
+
+
+def test_refresh_picks_up_late_orders_and_leaves_other_rows_alone(spark, shop, output_dir):
+    deliver(shop, "changes", [change(1, "gone", "03-01", "03-01", "DELETE")])
+    deliver(shop, "lines", [line("6", "gone")])
+    before = rows_of(order_mart_refresh(spark, shop, output_dir))
+    deliver(shop, "orders", [order("new"), order("gone"), order("b")])
+    mart = order_mart_refresh(spark, shop, output_dir)
+    assert_matches_sql(mart, "order_mart_refresh", shop)
+    assert rows_of(mart.where("order_sfid != 'new'")) == before != rows_of(mart)
+
+
+def test_a_refresh_in_several_batches_reads_each_large_table_once(
+    spark_at_scale, shop, output_dir, monkeypatch
+):
+    order_mart_refresh(spark_at_scale, shop, output_dir)
+    edits = [change(n, "c", f"03-0{n}", f"03-0{n}", confirmation_number=f"MV-{n}") for n in (1, 2)]
+    deliver(shop, "changes", edits)
+    files = []
+    watch_writes(monkeypatch, lambda rows: files.extend(rows.inputFiles()))
+    mart = order_mart_refresh(spark_at_scale, shop, output_dir)
+    assert_matches_sql(mart, "order_mart_refresh", shop)
+    read = Counter(Path(file).parent.stem for file in files)
+    large = ["order_product", "job_slot", "transaction", "case", "order_review"]
+    assert [read[f"bronze_{table}"] for table in large] == [1] * 5
+
+
+def test_refresh_takes_orders_with_new_lines_from_the_work_list(spark, shop, output_dir):
+    stream_order_activity(spark, shop, output_dir)
+    [(loaded_at,)] = set(rows_of(order_mart_refresh(spark, shop, output_dir), "etl_updated_ts"))
+    deliver(shop, "lines", [line("6", "c", unitprice=10)])
+    stream_order_activity(spark, shop, output_dir)
+    mart = order_mart_refresh(spark, shop, output_dir)
+    assert_matches_sql(mart, "order_mart_refresh", shop)
+    rows = rows_of(mart, "confirmation_number", "etl_updated_ts")
+    assert {number for number, written in rows if written > loaded_at} == {"MV-b"}
+
+
+def test_dimension_keys_survive_later_loads_and_are_never_reused(spark, tables, output_dir):
+    def load(*orders: dict, **others: list):
+        lines = [line(sfid, sfid, end_market_code="N") for sfid in "ab"]
+        data = tables(orders=list(orders), lines=lines, products=CATALOGUE, **others)
+        return order_star_schema(spark, data, output_dir)
+
+    shown = ("account_key", "partner_key", "start_market_key", "end_market_key", "booked_date_key")
+    first = load(order("a", account_sfid="m", affiliated_partner_sfid="z", created_ts=None))
+    assert rows_of(first, *shown, "move_date_key") == [(1, 2, 0, 1, 0, 20240201)]
+    names = [{"account_sfid": "z", "name": name} for name in ("Zoë", "Zed")]
+    second = load(order("b", account_sfid="z", affiliated_partner_sfid="a"), accounts=names)
+    assert rows_of(second, *shown, "account_name") == [(2, 3, 0, 1, 20240101, "Zed")]
+
+    members = {n: Table(spark, f"{output_dir}/dim_{n}").read() for n in (*DIMENSIONS, "date")}
+    accounts = members["account"]
+    assert rows_of(accounts) == [(0, None, None), (1, "m", None), (2, "z", "Zed"), (3, "a", None)]
+    for broken in (accounts.where("account_key != 3"), accounts.union(accounts)):
+        with pytest.raises(KeyViolation):
+            assert_keys_resolve(second, members | {"account": broken})
