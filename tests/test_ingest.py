@@ -10,6 +10,12 @@ from movemart.plans.ingest.changes import CurrentOrders, order_upsert
 from movemart.plans.ingest.extract import IncompleteExtract, load_order_extract
 from movemart.plans.ingest.history import order_status_history
 from movemart.plans.ingest.load import bronze_load
+from movemart.plans.ingest.purge import (
+    PURGED_TABLES,
+    IncompletePurge,
+    assert_purged,
+    deleted_order_purge,
+)
 from movemart.plans.ingest.quarantine import order_line_quarantine
 from movemart.plans.mart.publish import order_mart
 from movemart.sinks.delimited import read_extract, write_extract
@@ -18,7 +24,19 @@ from movemart.sources.bronze import Bronze, read_table
 from movemart.sources.schemas import ORDER_COLUMNS, SchemaError
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy_tables import messy_tables
-from tests.tables import CATALOGUE, Stop, at, change, deliver, line, order
+from tests.tables import (
+    CATALOGUE,
+    Stop,
+    at,
+    change,
+    claim,
+    deliver,
+    line,
+    make_unreadable,
+    order,
+    slot,
+    transaction,
+)
 
 
 @pytest.mark.parametrize("job", [bronze_load, order_mart])
@@ -84,8 +102,8 @@ def test_replayed_and_stopped_batches_change_nothing(spark, tables, output_dir,
     with pytest.raises(Stop):
         order_upsert(spark, data, output_dir, batches=1)
 
-    current = CurrentOrders(spark, f"{output_dir}/current_orders")
-    [batch] = current.pending(Bronze.at(spark, data).changes, batches=1)
+    current = CurrentOrders(spark, data, f"{output_dir}/current_orders")
+    [batch] = current.pending(batches=1)
     current.merge(batch)
     merged = current.revision
     current.merge(batch)
@@ -152,3 +170,113 @@ def test_a_damaged_or_short_extract_is_not_published(spark, tmp_path, output_dir
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         load_order_extract(spark, str(tmp_path / "damaged.csv"), 1, output_dir)
     assert not Table(spark, output_dir).exists
+
+
+@pytest.mark.parametrize("job", [bronze_load, order_mart])
+@pytest.mark.parametrize("found", ["missing", "double"])
+def test_a_fault_in_the_second_of_three_files_stops_a_job(spark, tables, output_dir, job, found):
+    data = tables(lines=[line("1", "a")])
+    second, _ = (deliver(data, "lines", [line(sfid, "a")]) for sfid in "23")
+    read_table(spark, data, "bronze_order_product")
+    faulty = pq.read_table(second).drop("unitprice")
+    if found == "double":
+        faulty = faulty.append_column("unitprice", [[1.0]])
+    pq.write_table(faulty, second)
+    fault = f"bronze_order_product.unitprice is {found}.*{second.name}"
+    with pytest.raises(SchemaError, match=fault):
+        job(spark, data, output_dir)
+    assert not Path(output_dir).exists()
+
+
+def test_orders_that_arrive_between_runs_are_merged_by_the_same_precedence(
+    spark_at_scale, tables, output_dir
+):
+    edits = [
+        change(1, "deleted", "03-01", "03-01", "DELETE"),
+        change(2, "tied", "01-02", "03-01", order_status="BOOKED"),
+        change(3, "newer", "01-01", "03-01", order_status="BOOKED"),
+    ]
+    data = tables(orders=[order("a")], changes=edits)
+    order_upsert(spark_at_scale, data, output_dir)
+    make_unreadable(data, "orders")
+    make_unreadable(data, "changes")
+    late = [*map(order, ["a", "deleted", "tied", "newer"]), order("b", system_updated_ts=None)]
+    deliver(data, "orders", late)
+    orders = order_upsert(spark_at_scale, data, output_dir)
+    assert rows_of(orders, "order_sfid", "order_status") == [
+        ("a", "COMPLETED"),
+        ("b", "COMPLETED"),
+        ("newer", "COMPLETED"),
+        ("tied", "BOOKED"),
+    ]
+
+
+def test_a_log_of_one_day_is_cut_in_two_and_a_restart_skips_the_applied_batch(
+    spark, tables, output_dir
+):
+    data = tables(changes=[change(n, "a", "03-01", f"03-01 {n:02}:00") for n in (8, 16)])
+    current = CurrentOrders(spark, data, output_dir)
+    current.start()
+    batches = current.pending(batches=2)
+    assert [rows_of(batch.changes, "change_id") for batch in batches] == [[(8,)], [(16,)]]
+    current.merge(batches[0])
+    [left] = CurrentOrders(spark, data, output_dir).pending(batches=2)
+    assert left.name == batches[1].name
+
+
+def test_one_new_order_patches_the_history_without_reading_old_files(spark, tables, output_dir):
+    data = tables(orders=[order("a")], changes=[change(1, "b", "03-01", "03-01", "DELETE")])
+    order_status_history(spark, data, output_dir)
+    make_unreadable(data, "orders")
+    make_unreadable(data, "changes")
+    deliver(data, "orders", [order("b")])
+    history = rows_of(order_status_history(spark, data, output_dir), "order_sfid", "order_status")
+    assert history == [("a", "COMPLETED"), ("b", "COMPLETED"), ("b", "DELETED")]
+    _, patch = Table(spark, f"{output_dir}/order_status_history").current_folders
+    assert set(rows_of(spark.read.parquet(patch), "order_sfid")) == {("b",)}
+
+
+def test_a_purge_follows_every_link_but_spares_what_a_remaining_order_shares(
+    spark, tables, output_dir, stop_at_commit, tmp_path
+):
+    data = tables(
+        orders=[order("a"), order("b", confirmation_number="MV-a")],
+        changes=[
+            change(1, "a", "02-01", "02-01", op=None, confirmation_number="MV-old"),
+            change(2, "a", "03-01", "03-01", "DELETE"),
+            change(3, "b", "01-01", "03-01", "DELETE"),
+        ],
+        lines=[line("1", "a"), line("1", "a"), line("2", "b"), line("3", None)],
+        line_locations=[{"order_product_sfid": sfid} for sfid in ("1", "2", None)],
+        slots=[slot("s", "1"), slot("t", "1", order_product_sfid=None)],
+        transactions=[
+            transaction("pay", 1, job_slot_sfid="s", order_uuid="code-b"),
+            transaction("charge", 1, order_uuid="code-a"),
+            transaction("stays", 1, job_slot_sfid="t"),
+        ],
+        cases=[claim("x", "a")],
+        reviews=[{"review_sfid": code, "order_code": code} for code in ("MV-a", "MV-old")],
+    )
+    stop_at_commit("bronze_job_slot", version=1)
+    with pytest.raises(Stop):
+        deleted_order_purge(spark, data, output_dir)
+    assert rows_of(deleted_order_purge(spark, data, output_dir)) == [
+        ("bronze_case", 1, 1, 0),
+        ("bronze_job_slot", 2, 1, 1),
+        ("bronze_order", 2, 1, 1),
+        ("bronze_order_change", 3, 1, 2),
+        ("bronze_order_product", 4, 2, 2),
+        ("bronze_order_product_location", 3, 1, 2),
+        ("bronze_order_review", 2, 1, 1),
+        ("bronze_transaction", 3, 2, 1),
+    ]
+    deleted = Table(spark, f"{output_dir}/deleted_orders").read()
+    assert rows_of(deleted) == [("a",)]
+    with pytest.raises(IncompletePurge):
+        assert_purged(Bronze.at(spark, data).changes, deleted)
+
+    for name in PURGED_TABLES:
+        [folder] = Table(spark, f"{output_dir}/purged/{name}").current_folders
+        (tmp_path / f"{name}.parquet").symlink_to(folder)
+    assert set(rows_of(deleted_order_purge(spark, str(tmp_path)), "rows_purged")) == {(0,)}
+    assert_matches_sql(order_upsert(spark, str(tmp_path)), "order_upsert", data)
