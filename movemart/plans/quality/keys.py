@@ -1,26 +1,27 @@
 """Keys that come more than once where a join expects them once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from movemart.functions.columns import named, union_all
+from movemart.operators.joins import spread_join
+from movemart.operators.skew import stage_unless_small
 from movemart.plans.quality.checks import KeyCheck, repeats
+from movemart.session import concurrently
 from movemart.sources.bronze import Bronze
 
-# The table and column of each key on which the mart joins, and what tells apart different rows that
-# share a value. Rows that share a record id are copies, so there nothing does.
-_NOTHING = "''"
-_ALL_COLUMNS = "to_json(struct(*))"
+# The table and column of each key on which the mart joins.
 JOIN_KEYS = (
-    ("bronze_order", "order_sfid", _NOTHING),
-    ("bronze_order", "order_code", "order_sfid"),
-    ("bronze_order", "confirmation_number", "order_sfid"),
-    ("bronze_order_product", "order_product_sfid", _NOTHING),
-    ("bronze_order_product", "order_product_uuid", "order_product_sfid"),
-    ("bronze_job_slot", "job_slot_sfid", _NOTHING),
-    ("bronze_product", "product_code", _ALL_COLUMNS),
-    ("bronze_market", "market_code", _ALL_COLUMNS),
-    ("bronze_account", "account_sfid", _ALL_COLUMNS),
+    ("bronze_order", "order_sfid"),
+    ("bronze_order", "order_code"),
+    ("bronze_order", "confirmation_number"),
+    ("bronze_order_product", "order_product_sfid"),
+    ("bronze_order_product", "order_product_uuid"),
+    ("bronze_job_slot", "job_slot_sfid"),
+    ("bronze_product", "product_code"),
+    ("bronze_market", "market_code"),
+    ("bronze_account", "account_sfid"),
 )
 
 # The keys whose repeats are reported with every build of the mart.
@@ -55,27 +56,20 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``distinct_rows`` is 1 where they are mere copies, and more where records really conflict.
     """
-    bronze = Bronze.at(spark, data_dir).check({table for table, _, _ in JOIN_KEYS})
-    values = union_all(
-        bronze.table(table)
-        .where(f"{key} IS NOT NULL")
-        .selectExpr(f"{at} AS checked", f"{key} AS key_value", f"{identity} AS identity")
-        for at, (table, key, identity) in enumerate(JOIN_KEYS)
-    )
-    can_conflict = [at for at, (_, _, identity) in enumerate(JOIN_KEYS) if identity != _NOTHING]
-    labels = ", ".join(f"array('{table}', '{key}')" for table, key, _ in JOIN_KEYS)
+    bronze = Bronze.at(spark, data_dir).check({table for table, _ in JOIN_KEYS})
+    return union_all(concurrently(spark, [partial(_repeats_of, bronze, *key) for key in JOIN_KEYS]))
+
+
+def _repeats_of(bronze: Bronze, table: str, key: str) -> DataFrame:
+    """Find the repeated values from the key alone, and compare whole rows only for those."""
+    rows = bronze.table(table)
+    counts = rows.dropna(subset=key).groupBy(key).count()
+    repeated = stage_unless_small(counts.where("count > 1").select(key))
     return (
-        values.groupBy("checked", "key_value", "identity")
+        spread_join(rows, repeated, key, "left_semi", spread_by=rows.columns)
+        .groupBy(*rows.columns)
         .count()
-        .where(F.expr("count > 1") | F.col("checked").isin(can_conflict))
-        .groupBy("checked", "key_value")
+        .groupBy(*named(key_value=key))
         .agg(*named(row_count="sum(count)", distinct_rows="count(*)"))
-        .where("row_count > 1")
-        .selectExpr(
-            f"array({labels})[checked][0] AS table_name",
-            f"array({labels})[checked][1] AS column_name",
-            "key_value",
-            "row_count",
-            "distinct_rows",
-        )
+        .selectExpr(f"'{table}' AS table_name", f"'{key}' AS column_name", "*")
     )

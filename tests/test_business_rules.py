@@ -2,17 +2,30 @@
 
 import pytest
 
-from movemart.plans.facts.booking import booked_revenue, booked_revenue_info, order_times
-from movemart.plans.facts.credits import damage_info, damage_info_corrected, promo_amount
+from movemart.plans.facts.booking import (
+    booked_revenue,
+    booked_revenue_info,
+    order_times,
+    order_times_info,
+)
+from movemart.plans.facts.credits import (
+    appeasement_info,
+    damage_info,
+    damage_info_corrected,
+    promo_amount,
+)
 from movemart.plans.facts.crew import actual_pros, booked_pros, job_slot_times, order_actual_times
 from movemart.plans.facts.executed import (
+    billable_package_duration,
     executed,
     executed_revenue,
     executed_revenue_coalesced,
     legacy_executed,
+    non_packages_legacy,
 )
-from movemart.plans.facts.lines import product_info
+from movemart.plans.facts.lines import order_lines, product_info
 from movemart.plans.facts.markets import order_markets, order_markets_first_last
+from movemart.plans.facts.packages import package, package_first
 from movemart.plans.facts.payments import customer_transactions, pro_transactions
 from movemart.plans.facts.reviews import order_reviews
 from movemart.plans.quality.mart_audit import dropped_orders, legacy_revenue_audit
@@ -245,3 +258,90 @@ def test_orders_need_a_number_a_booked_line_and_a_timed_line(spark, tables):
         ("c", "no_booked_line"),
         ("d", "no_timed_line"),
     ]
+
+
+def test_package_hours_are_the_most_of_any_live_quoted_line(spark, tables):
+    data = tables(
+        orders=[order("a"), order("b", order_status="Completed")],
+        lines=[
+            line("1", "a", **QUOTED, billable_duration=-1, product_code="UNLISTED"),
+            line("2", "a", **QUOTED, billable_duration=8, order_product_status="CANCELLED"),
+            line("3", "a", billable_duration=9),
+            line("4", "b", **QUOTED, billable_duration=2),
+        ],
+    )
+    assert rows_of(billable_package_duration(spark, data)) == [("MV-a", -1)]
+
+
+def test_legacy_lines_keep_cancelled_ones_and_other_tips(spark, tables):
+    data = tables(
+        products=CATALOGUE,
+        orders=[order("a", confirmation_number="FJoRD-1"), order("b")],
+        lines=[
+            line("cancelled", "a", order_product_status="CANCELLED"),
+            line("lunch", "a", product_code="LUNCH"),
+            line("removed", "a", order_product_status="Removed_by_support"),
+            line("quoted", "a", **QUOTED),
+            *(line(code, "a", product_code=code) for code in ("TIP", "LEGACY_FEE", "PROMOCODE")),
+            line("modern", "b"),
+        ],
+    )
+    kept = rows_of(non_packages_legacy(spark, data), "order_product_uuid")
+    assert kept == [("uuid-cancelled",), ("uuid-lunch",)]
+
+
+def test_times_of_a_version_ignore_tips_and_lines_without_a_start(spark, tables):
+    data = tables(
+        products=CATALOGUE,
+        orders=[order("a")],
+        lines=[
+            line("1", "a", **QUOTED),
+            line("2", "a", start_ts=None, end_ts=at("09-09")),
+            line("3", "a", product_code="TIP", start_ts=at("01-01")),
+            line("4", "a", created_ts=None, end_ts=None),
+        ],
+    )
+    assert rows_of(order_times_info(spark, data)) == [
+        ("MV-a", None, at("02-01 09:00"), None, 2, 1),
+        ("MV-a", at("01-01"), at("02-01 09:00"), at("02-01 12:00"), 1, 2),
+    ]
+
+
+def test_appeasements_count_whatever_their_status_price_or_order(spark, tables):
+    goodwill = {"product_code": "APPEASEMENT", "order_product_status": "REMOVED"}
+    lines = [line("1", "a", **goodwill, unitprice=-5)] * 2
+    lines.append(line("2", None, **goodwill, unitprice=None))
+    assert rows_of(appeasement_info(spark, tables(lines=lines))) == [(None, 1, None), ("a", 2, 10)]
+
+
+def test_only_an_exactly_removed_package_goes_and_the_first_has_the_smallest_id(spark, tables):
+    data = tables(
+        products=CATALOGUE,
+        orders=[order("a")],
+        lines=[
+            line("0", "a", product_code="SMALL", order_product_status="REMOVED"),
+            line("1", "a", product_code="SMALL", created_ts=None),
+            line("2", "a", product_code="LARGE", order_product_status="CANCELLED"),
+            *[line("3", "a", product_code="SMALL", order_product_status="Removed")] * 2,
+        ],
+    )
+    assert rows_of(package(spark, data), "name") == [("Large",), *[("Small",)] * 3]
+    assert rows_of(package_first(spark, data)) == [("MV-a", "LARGE", "Large", 3)]
+
+
+def test_published_lines_need_an_order_but_no_product(spark, tables):
+    by_the_hour = {"pricing_strategy_code": None, "estimated_duration": 2.5}
+    data = tables(
+        products=CATALOGUE,
+        orders=[order("a", confirmation_number=None), order("Ord", affiliated_partner_sfid="p")],
+        lines=[
+            line("1", "a", **by_the_hour, product_code="UNLISTED"),
+            line("2", "Ord", **by_the_hour),
+            line("3", "gone"),
+        ],
+    )
+    shown = ("order_product_sfid", "family", "booked_amount", "is_legacy")
+    assert rows_of(order_lines(spark, data), *shown) == [
+        ("1", None, 250, False),
+        ("2", "Labor", 100, True),
+    ]
