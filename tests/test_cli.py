@@ -1,9 +1,12 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 from movemart.cli import build_parser, main
 from movemart.jobs import all_jobs
+from movemart.sinks.folders import shared_folder
 from movemart.sinks.table import Table
 from tests.compare import assert_matches_sql
 
@@ -24,3 +27,10 @@ def test_both_reports_and_publishing_jobs_leave_a_table(spark, messy_data, outpu
     for name in ("order_reviews", "order_lines"):
         main([name, "--data-dir", messy_data, "--output-dir", output_dir])
         assert_matches_sql(Table(spark, f"{output_dir}/{name}").read(), name, messy_data)
+
+
+def test_a_job_leaves_nothing_staged(spark, messy_data, output_dir):
+    shared = Path(urlparse(shared_folder(spark)).path, "movemart")
+    before = set(shared.glob("*"))
+    main(["account_identity_clusters", "--data-dir", messy_data, "--output-dir", output_dir])
+    assert set(shared.glob("*")) == before
