@@ -19,14 +19,20 @@ from movemart.sinks.folders import stage
 POSTING = ("shingle", "id", "size", "largest_partner", "centrality")
 
 
-def link_crowds(sets: DataFrame, percent: int) -> DataFrame:
+def all_crowd_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Every link among ``sets``. A crowd of near copies has as many as it has pairs."""
+    contested = stage(_contested(_ungrouped(stage(_rare_shingles(sets, percent)))))
+    return verify(_open_pairs(contested, stage(_probes(contested))), sets, percent)
+
+
+def connecting_crowd_links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough links (a, b) among ``sets`` to connect them just as all their links would.
 
     Leaders are tried again for as long as the open pairs outnumber the postings and the last
     round halved them. However that ends, every pair that is still open is verified.
     """
     postings = stage(_rare_shingles(sets, percent))
-    grouped = postings.selectExpr("*", "id AS group", "1L AS group_size")
+    grouped = _ungrouped(postings)
     links, few_enough, open_before = [], postings.count(), math.inf
     while True:
         contested = stage(_contested(grouped))
@@ -62,13 +68,10 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 def _contested(grouped: DataFrame) -> DataFrame:
     """The postings of shingles that several groups have. Those outside the largest are strays."""
+    largest = "max(struct(group_size, group)).group"
     buckets = (
         grouped.groupBy("shingle")
-        .agg(
-            *named(
-                main="max(struct(group_size, group)).group", is_mixed="min(group) < max(group)"
-            )
-        )
+        .agg(*named(main=largest, is_mixed="min(group) < max(group)"))
         .where("is_mixed")
     )
     joined = spread_join(grouped, buckets, "shingle", spread_by="id")
@@ -111,6 +114,10 @@ def _leader_pairs(contested: DataFrame) -> DataFrame:
     return as_pairs(chosen, "id", "other")
 
 
+def _ungrouped(postings: DataFrame) -> DataFrame:
+    return postings.selectExpr("*", "id AS group", "1L AS group_size")
+
+
 def _regrouped(contested: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_components(links).toDF("id", "group")
     groups = spread_join(groups, groups.groupBy("group").count(), "group", spread_by="id")

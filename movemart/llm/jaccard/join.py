@@ -1,14 +1,19 @@
-"""Groups of near-duplicate documents."""
+"""Pairs and groups of near-duplicate documents.
 
-from collections.abc import Iterator
+``docs`` need doc_id and text; other columns are ignored or passed through. No link is missed, and
+every link is verified on the shingles themselves; texts and shingles are told apart by 64-bit
+hashes. A pair exactly at the threshold links. Texts without words, null too, link to nothing.
+"""
+
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart.functions.columns import named
 from movemart.llm.frames import aside_names, restore, set_aside
-from movemart.llm.jaccard.crowds import link_crowds
-from movemart.llm.jaccard.pigeonhole import join_blocks, verify
+from movemart.llm.jaccard.crowds import all_crowd_links, connecting_crowd_links
+from movemart.llm.jaccard.pigeonhole import join_blocks, verify, with_both
 from movemart.llm.jaccard.screen import profile_texts
 from movemart.llm.jaccard.sketches import Similarity
 from movemart.operators.components import connected_components
@@ -19,28 +24,42 @@ from movemart.sinks.folders import stage, stage_result
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every link as ``doc_id``, a greater ``other_id`` and their ``jaccard`` index.
+
+    Documents with equal shingles are paired with the smallest of their ids, which stands for them
+    all in links to other texts. Rows without an id take no part, and no id is paired with itself.
+    Near copies do have a link per pair, so prefer ``group_near_duplicates`` where groups suffice.
+    """
+
+    def join() -> DataFrame:
+        profiles, sets = _sketched(docs.dropna(subset="doc_id"), similarity)
+        firsts = stage(profiles.groupBy("digest").agg(*named(first="min(doc_id)")))
+        copies = spread_join(profiles, firsts, "digest", spread_by="doc_id")
+        links = stage(_links(sets, similarity.percent, all_crowd_links).distinct())
+        return (
+            with_both(links, sets.join(firsts, "digest"), "first")
+            .selectExpr("least(one, two) AS doc_id", "greatest(one, two) AS other_id", "jaccard")
+            .union(copies.selectExpr("first", "doc_id", "1D"))
+            .where("doc_id < other_id")
+        )
+
+    with _releasing_shuffle_files(docs.sparkSession):
+        return stage_result(docs.sparkSession, join)
+
+
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text), the group that chains of links put it in.
+    """For each row, repeated or not, the group that chains of links put it in.
 
     Returns ``doc_id``, the ``text_hash`` that tells rows of one id apart, ``n_shingles``, the
     group's smallest id as ``component_id``, its rows as ``component_size``, and whether the row
-    ``is_first`` in it. No link is missed and every link is verified on the shingles themselves;
-    texts and shingles are told apart by 64-bit hashes. A pair exactly at the threshold links.
-
-    Texts without words, null among them, link to nothing. Every row is returned, repeated or not.
-    A null id sorts last, and other columns are ignored.
+    ``is_first`` in it. A null id sorts last.
     """
-    texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
 
     def group() -> DataFrame:
-        profiles = stage(profile_texts(texts, similarity))
-        # Copies become one set. The ids are staged before anything refers to them.
-        sets = stage(
-            top_one(profiles.where("sketches IS NOT NULL"), ["digest"], "text_hash").selectExpr(
-                "monotonically_increasing_id() AS id", "* EXCEPT (doc_id, text_hash)"
-            )
-        )
-        components = connected_components(_links(sets, similarity.percent)).toDF("id", "component")
+        profiles, sets = _sketched(docs, similarity)
+        links = _links(sets, similarity.percent, connecting_crowd_links)
+        components = connected_components(links).toDF("id", "component")
         return _members(profiles, sets.join(components, "id").select("digest", "component"))
 
     with _releasing_shuffle_files(docs.sparkSession):
@@ -61,7 +80,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return restore(kept, docs)
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The profile of every row, and once each the sets that may have a link."""
+    texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
+    profiles = stage(profile_texts(texts, similarity))
+    sets = top_one(profiles.where("sketches IS NOT NULL"), ["digest"], "text_hash")
+    # The ids are staged before anything refers to them, so a retry cannot mix them up.
+    numbered = "monotonically_increasing_id() AS id", "* EXCEPT (doc_id, text_hash)"
+    return profiles, stage(sets.selectExpr(*numbered))
+
+
+def _links(
+    sets: DataFrame, percent: int, link_crowds: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
     candidates, crowded = join_blocks(sets)
     links, crowded = verify(candidates, sets, percent), stage(crowded)
     return links if crowded.isEmpty() else links.unionByName(link_crowds(crowded, percent))

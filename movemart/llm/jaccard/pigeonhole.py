@@ -54,22 +54,27 @@ def as_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are links. Only those close in Hamming distance get to fetch their sets."""
+    """The pairs that are links, with their ``jaccard`` index.
+
+    Only those whose sketches are close enough in Hamming distance get to fetch their shingles.
+    """
     sketches = "struct(size, band, map_from_arrays(sketches.band, sketches.bits) AS bits)"
     bits = "try_element_at({}.bits, greatest(one.band, two.band))"
     flipped = f"zip_with({bits.format('one')}, {bits.format('two')}, (x, y) -> x ^ y)"
-    close = _with_both(stage(pairs), sets, sketches).where(
+    close = with_both(stage(pairs), sets, sketches).where(
         f"{100 + percent} * {total(flipped, 'bit_count(item)')}"
         f" <= {100 - percent} * (one.size + two.size)"
     )
-    linked = _with_both(stage(close.select("a", "b")), sets, "shingles").where(
-        f"{100 + percent}L * size(array_intersect(one, two))"
-        f" >= {percent}L * (size(one) + size(two))"
+    sizes = "bigint(size(array_intersect(one, two))) AS shared", "size(one) + size(two) AS summed"
+    return (
+        with_both(stage(close.select("a", "b")), sets, "shingles")
+        .selectExpr("a", "b", *sizes)
+        .where(f"100 * shared >= {percent} * (summed - shared)")
+        .selectExpr("a", "b", "shared / (summed - shared) AS jaccard")
     )
-    return linked.select("a", "b")
 
 
-def _with_both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
+def with_both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
     """Add a value of either set as ``one`` and ``two``."""
     values = sets.selectExpr("id", value)
     rows = spread_join(pairs, values.toDF("a", "one"), "a", spread_by="b")

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from movemart.llm.jaccard import crowds
-from movemart.llm.jaccard.join import drop_near_duplicates, group_near_duplicates
+from movemart.llm.jaccard.join import drop_near_duplicates, group_near_duplicates, jaccard_join
 from movemart.llm.jaccard.shingles import shingle_sets
 from movemart.llm.jaccard.sketches import Similarity, band_of
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 
 
@@ -84,6 +84,17 @@ def test_groups_equal_those_of_comparing_all_pairs(request, session, similarity)
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_the_join_has_every_link_between_different_sets_and_one_per_copy(spark):
+    texts, firsts, expected = hard_corpus(), {}, []
+    for doc_id, shingles in enumerate(frozenset(shingles_of(text)) for text in texts):
+        if shingles and firsts.setdefault(shingles, doc_id) != doc_id:
+            expected.append((firsts[shingles], doc_id, 1.0))
+    for (one, a), (two, b) in itertools.combinations(firsts.items(), 2):
+        if 100 * len(one & two) >= 80 * len(one | two):
+            expected.append((a, b, len(one & two) / len(one | two)))
+    assert_same_rows(rows_of(jaccard_join(documents(spark, texts))), expected)
+
+
 def test_two_close_crowds_whose_edits_often_coincide_are_grouped_exactly(spark):
     originals = [prose("crowd", 150), edited(prose("crowd", 150), 5, "second")]
     texts = [edited(originals[n % 2], 1 + n % 5, n) for n in range(1500)]
