@@ -1,13 +1,40 @@
 """Merkle trees over the paragraphs and sections of a text.
 
-Each function takes names of columns and returns a column, so rows, their repeats and all other
-columns stay as they are, and nothing is shuffled.
+Apart from ``locate_edits``, each function takes names of columns and returns a column, so rows,
+their repeats and all other columns stay as they are, and nothing is shuffled.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movemart.llm.expressions import has_word, is_among, let, lines, quoted, total
+from movemart.operators.ranking import top_one
+
+
+def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two versions of a corpus (doc_id, text), shuffling only their trees.
+
+    Each id gets its ``change`` (added, removed, unchanged or edited) and, if both versions have it,
+    their ``likeness`` and the later one's ``changed_sections`` and ``changed_paragraphs``. Of rows
+    that repeat an id, the one with the smallest root counts. Rows without an id are left out.
+    """
+
+    def trees(docs: DataFrame, name: str) -> DataFrame:
+        rows = docs.select("doc_id", merkle_tree("text").alias(name)).dropna(subset="doc_id")
+        return top_one(rows, ["doc_id"], f"{name}.root")
+
+    change = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+        WHEN old.root = new.root THEN 'unchanged' ELSE 'edited' END"""
+    versions = trees(before, "old").join(trees(after, "new"), "doc_id", "full")
+    in_both = F.expr("old IS NOT NULL AND new IS NOT NULL")
+    return versions.select(
+        "doc_id",
+        F.expr(change).alias("change"),
+        *(
+            F.when(in_both, compare("new", "old")).alias(compare.__name__)
+            for compare in (likeness, changed_sections, changed_paragraphs)
+        ),
+    )
 
 
 def merkle_tree(text: str, mean_section_paragraphs: int = 8) -> Column:

@@ -2,10 +2,9 @@
 
 import hashlib
 
-import pyarrow as pa
 import pytest
 
-from movemart.llm.fingerprints import changed_paragraphs, changed_sections, likeness, merkle_tree
+from movemart.llm.fingerprints import locate_edits, merkle_tree
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
@@ -29,13 +28,8 @@ def compare(spark):
     """What differs in a second list of paragraphs from a first."""
 
     def differences(old: list[str], new: list[str]):
-        texts = spark.createDataFrame(pa.table({"one": ["\n".join(old)], "two": ["\n".join(new)]}))
-        trees = texts.withColumns({name: merkle_tree(name) for name in texts.columns})
-        return trees.select(
-            changed_sections("two", "one").alias("sections"),
-            changed_paragraphs("two", "one").alias("paragraphs"),
-            likeness("two", "one").alias("likeness"),
-        ).first()
+        before, after = (documents(spark, ["\n".join(version)]) for version in (old, new))
+        return locate_edits(before, after).collect()[0]
 
     return differences
 
@@ -50,23 +44,32 @@ def test_roots_equal_a_plain_computation_and_tell_texts_apart(spark):
 
 def test_an_insertion_and_an_edit_disturb_only_their_own_branches(compare):
     found = compare(PARAGRAPHS, ["new", *PARAGRAPHS[:120], "changed", *PARAGRAPHS[121:]])
-    assert found.paragraphs == [0, 121]
-    assert 2 <= len(found.sections) <= 4
-    assert all(first <= 1 or first <= 122 and last >= 121 for first, last in found.sections)
+    assert found.changed_paragraphs == [0, 121]
+    assert 2 <= len(found.changed_sections) <= 4
+    for first, last in found.changed_sections:
+        assert first <= 1 or (first <= 122 and last >= 121)
     assert found.likeness == pytest.approx(1 - (4 + 8 + 70) / (399 * 70 + 4 + 8))
 
 
 def test_equal_moved_and_unrelated_paragraphs(compare):
-    assert compare(PARAGRAPHS, PARAGRAPHS) == compare([""], [""]) == ([], [], 1.0)
-    assert compare(["a", "b"], ["c"]) == ([(0, 0)], [0], 0.0)
+    assert compare(PARAGRAPHS, PARAGRAPHS) == compare([""], [""]) == (0, "unchanged", 1.0, [], [])
+    assert compare(["a", "b"], ["c"]) == (0, "edited", 0.0, [(0, 0)], [0])
     moved = compare(PARAGRAPHS, PARAGRAPHS[::-1])
-    assert moved.sections and not moved.paragraphs
+    assert moved.change == "edited" and moved.changed_sections and not moved.changed_paragraphs
 
 
 def test_an_edit_is_located_in_a_very_long_text(compare):
     old = [f"line {n}" for n in range(100_000)]
-    assert compare(old, [*old[:77_777], "edited", *old[77_778:]]).paragraphs == [77_777]
-
-
-def test_an_empty_table(spark):
-    assert rows_of(documents(spark, []).select(merkle_tree("text"))) == []
+    assert compare(old, [*old[:77_777], "edited", *old[77_778:]]).changed_paragraphs == [77_777]
+
+
+def test_versions_with_odd_rows_and_an_empty_table(spark):
+    before = documents(spark, [None, "twice", "twice", "old", "no id"], [1, 2, 2, 3, None])
+    after = with_clashing_columns(documents(spark, ["", "twice", "new"], [1, 2, 4]), "new", "old")
+    assert rows_of(locate_edits(before, after), "doc_id", "change", "likeness") == [
+        (1, "unchanged", 1.0),
+        (2, "unchanged", 1.0),
+        (3, "removed", None),
+        (4, "added", None),
+    ]
+    assert rows_of(locate_edits(before.limit(0), after.limit(0))) == []
