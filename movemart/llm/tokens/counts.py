@@ -1,8 +1,8 @@
 """Token counts that are kept up to date under edits without encoding whole texts again.
 
-``count_tokens`` encodes a corpus once; store its result. When edits arrive, ``attach_edits`` and
-``apply_edits`` give the next version. New columns replace any of the same names, and repeated rows
-are each counted and edited.
+``count_tokens`` encodes a corpus once; store its result. When edits arrive, ``apply_edits`` or
+``apply_edit_log`` gives the next version. New columns replace any of the same names, and repeated
+rows are each counted and edited.
 """
 
 from collections.abc import Iterator
@@ -11,14 +11,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from movemart.functions.columns import named
+from movemart.functions.columns import named, union_all
 from movemart.llm.batches import replace_columns
-from movemart.llm.frames import restore, set_aside
+from movemart.llm.frames import aside_names, restore
 from movemart.llm.tokens.codec import SPLIT_PATTERN, Codec
 from movemart.llm.tokens.segment_tree import Count, SegmentTree
 from movemart.operators.joins import spread_join
+from movemart.operators.ordered import group_total, row_number, scan
+from movemart.sinks.folders import stage
 
 COUNTED = "text string, token_tree struct<chars: array<int>, tokens: array<int>>, n_tokens long"
+EDIT = ("sequence", "start", "end", "replacement")
 
 
 def count_tokens(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -33,21 +36,6 @@ def count_tokens(docs: DataFrame, codec: Codec) -> DataFrame:
     return replace_columns(docs, ["text"], count, COUNTED)
 
 
-def attach_edits(docs: DataFrame, log: DataFrame) -> DataFrame:
-    """Add each document's ``edits`` from a log of (doc_id, sequence, start, end, replacement).
-
-    Edits are ordered by ``sequence``, then by their other fields. One that is logged twice counts
-    once, and one without a document is ignored. A document's edits become one value, as its text
-    is, so apply a long history in several ranges of ``sequence``.
-    """
-    edit = "struct(sequence, start, end, replacement)"
-    edits = log.dropna(subset="doc_id").groupBy("doc_id")
-    edits = edits.agg(*named(edits=f"sort_array(collect_set({edit}))"))
-    rows = set_aside(docs, doc_id="doc_id", salt="xxhash64(text)")
-    joined = spread_join(rows, edits, "doc_id", "left", spread_by="salt")
-    return restore(joined, docs, edits="edits")
-
-
 def apply_edits(counted: DataFrame, codec: Codec) -> DataFrame:
     """Use up the column ``edits``, bringing ``text``, ``token_tree`` and ``n_tokens`` up to date.
 
@@ -67,6 +55,41 @@ def apply_edits(counted: DataFrame, codec: Codec) -> DataFrame:
     return replace_columns(counted, reads, edit, f"{COUNTED}, reencoded_chars long")
 
 
+def apply_edit_log(
+    counted: DataFrame, log: DataFrame, codec: Codec, edits_per_pass: int = 10_000
+) -> DataFrame:
+    """Do as ``apply_edits`` with a log of (doc_id, sequence, start, end, replacement).
+
+    Edits are ordered by ``sequence``, then by their other fields, nulls first. One that is logged
+    twice counts once, and one without a document is ignored. A document with more than
+    ``edits_per_pass`` takes them in several passes, so that they never have to fit one task.
+    """
+    entries = log.select("doc_id", *EDIT).dropna(subset="doc_id").distinct()
+    bundles = stage(
+        scan(entries, ["doc_id"], EDIT, turn=row_number(), turns=group_total())
+        .groupBy("doc_id", *named(bundle=f"(turn - 1) DIV {edits_per_pass}"))
+        .agg(
+            *named(
+                edits=f"sort_array(collect_list(struct({', '.join(EDIT)})))",
+                has_more="max(turn) < max(turns)",
+            )
+        )
+    )
+    own = {name: name for name in ("doc_id", "text", "token_tree")}
+    others = counted.drop(*own)
+    rows, finished = counted.select(*named(**aside_names(others), **own, encoded="0L")), []
+    [last] = bundles.selectExpr("coalesce(max(bundle), 0)").first()
+    for number in range(last + 1):
+        edits = bundles.where(f"bundle = {number}").drop("bundle")
+        edited = apply_edits(spread_join(rows, edits, "doc_id", "left", spread_by="text"), codec)
+        edited = edited.selectExpr("* EXCEPT (encoded)", "encoded + reencoded_chars AS encoded")
+        edited = stage(edited) if number < last else edited
+        finished.append(edited.where("has_more IS NOT TRUE"))
+        rows = edited.where("has_more").drop("has_more")
+    results = own | {"n_tokens": "n_tokens", "reencoded_chars": "encoded"}
+    return restore(union_all(finished), others, **results)
+
+
 def _edited(text: str | None, stored: dict | None, edits: list | None, count: Count) -> tuple:
     if stored and stored["chars"][1] == len(text or ""):
         tree, encoded = SegmentTree(**stored), 0

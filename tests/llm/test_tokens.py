@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from movemart.llm.queries import RANKS_FILE, read_documents, token_checksums
 from movemart.llm.tokens import segment_tree
 from movemart.llm.tokens.codec import SPLIT_PATTERN, Codec
-from movemart.llm.tokens.counts import apply_edits, attach_edits, count_tokens
+from movemart.llm.tokens.counts import apply_edit_log, count_tokens
 from movemart.llm.tokens.encoding import decode_ids, encode_texts
 from movemart.llm.tokens.rank_queue import RankQueue
 from movemart.llm.tokens.segment_tree import SegmentTree
@@ -139,7 +139,8 @@ def test_edits_of_a_long_text_encode_only_their_surroundings(codec, expected_ids
     assert tree.total == len(expected_ids(text))
 
 
-def test_a_log_of_odd_edits_updates_stored_counts(spark_at_scale, codec, expected_ids):
+@pytest.mark.parametrize("per_pass", [1, 100])
+def test_a_log_of_odd_edits_updates_stored_counts(spark_at_scale, codec, expected_ids, per_pass):
     texts = ["hello world", "hello world", None, None, "untouched", "gone", "word " * 200_000]
     docs = documents(spark_at_scale, texts, [1, 1, 2, 3, None, 5, 6])
     stored = stage(count_tokens(with_clashing_columns(docs, "n_tokens", "edits"), codec))
@@ -154,8 +155,9 @@ def test_a_log_of_odd_edits_updates_stored_counts(spark_at_scale, codec, expecte
         (None, 1, 0, 1, "lost"),
         (9, 1, 0, 1, "lost"),
     ]
-    with_edits = attach_edits(stored, spark_at_scale.createDataFrame(log, EDIT_LOG))
-    rows = rows_of(apply_edits(with_edits, codec), "doc_id", "text", "n_tokens", "reencoded_chars")
+    updated = apply_edit_log(stored, spark_at_scale.createDataFrame(log, EDIT_LOG), codec, per_pass)
+    assert set(updated.columns) == {*stored.columns, "reencoded_chars"}
+    rows = rows_of(updated, "doc_id", "text", "n_tokens", "reencoded_chars")
     long = "word " * 100_000 + "x" + "word " * 100_000
     expected = ["untouched", *["Byehello world!"] * 2, "new", None, "", long]
     assert [row[1] for row in rows] == expected
