@@ -21,6 +21,7 @@ from movemart.sinks.folders import fresh_folder
 
 SLICE_BYTES = 2 * 1024 * 1024
 SLICE_ROWS = 4096
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def replace_columns(
@@ -45,7 +46,7 @@ def replace_columns(
                 passed = part.drop_columns(reads).columns
                 yield pa.record_batch([*passed, *results], [*aside, *added.names])
 
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType([*rows.drop(*reads).schema, *added])
     return rows.mapInArrow(run, schema).toDF(*others.columns, *added.names)
 
@@ -61,7 +62,7 @@ def map_stream(
         for chunk in _chunks(convert(_rows(batches))):
             yield pa.record_batch(_as_arrays(chunk, in_arrow), in_arrow.names)
 
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -99,6 +100,13 @@ def _as_arrays(rows: Iterable[tuple], schema: pa.Schema) -> list[pa.Array]:
 
 
 @cache
+def _prepare(spark: SparkSession) -> None:
+    """Once per session. A batch is held several times outside the heap, so small ones are best."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library when it runs from a checkout rather than an archive."""
     package = Path(__file__).parents[1]
