@@ -3,6 +3,7 @@
 import base64
 import struct
 from collections.abc import Callable, Iterable, Mapping
+from itertools import cycle
 from typing import Self
 
 import regex
@@ -24,7 +25,7 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.pattern = pattern
-        self._ranks = dict(ranks)
+        self.ranks = dict(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
         self._queue = RankQueue(max(self._tokens) + 1)
@@ -38,7 +39,7 @@ class Codec:
 
     def __reduce__(self) -> tuple:
         """Send only the vocabulary to other processes."""
-        return type(self), (self._ranks, self.pattern)
+        return type(self), (self.ranks, self.pattern)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers. No token is special."""
@@ -57,7 +58,7 @@ class Codec:
 
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode()
-        ids = [self._ranks[piece]] if piece in self._ranks else self._merge(piece)
+        ids = [self.ranks[piece]] if piece in self.ranks else self._merge(piece)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _merge(self, piece: bytes) -> list[int]:
@@ -66,7 +67,7 @@ class Codec:
         The parts are a linked list of their start positions. A merge changes the pairs on both
         sides; their old queue entries stay, and are skipped when their rank no longer matches.
         """
-        rank_of, push, size = self._ranks.get, self._queue.push, len(piece)
+        rank_of, push, size = self.ranks.get, self._queue.push, len(piece)
         before, after = list(range(-1, size)), list(range(1, size + 1))
         pair_ranks: list[int | None] = [None] * size
         for start in range(size - 1):
@@ -97,15 +98,21 @@ class Codec:
 
 
 class _Memo(dict):
-    """Results for short pre-tokens. It starts afresh when full, so a hit needs no bookkeeping."""
+    """Results for short pre-tokens, kept so that a hit needs no bookkeeping.
+
+    Frequent pre-tokens are met early, so when it is full the newest entries go. Now and then all
+    go, in case the corpus has turned to other words.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
+        self._evictions = cycle([MAX_REMEMBERED // 20] * 199 + [MAX_REMEMBERED])
 
     def __missing__(self, piece: str) -> bytes:
         result = self._compute(piece)
         if len(piece) <= MAX_REMEMBERED_CHARS:
             if len(self) >= MAX_REMEMBERED:
-                self.clear()
+                for _ in range(next(self._evictions)):
+                    self.popitem()
             self[piece] = result
         return result
