@@ -8,13 +8,13 @@ rows are each counted and edited.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from movemart.functions.columns import named, union_all
 from movemart.llm.batches import replace_columns
 from movemart.llm.frames import aside_names, restore
-from movemart.llm.tokens.codec import SPLIT_PATTERN, Codec
+from movemart.llm.tokens.codec import Codec
+from movemart.llm.tokens.counter import RunCounter
 from movemart.llm.tokens.segment_tree import Count, SegmentTree
 from movemart.operators.joins import spread_join
 from movemart.operators.ordered import group_total, row_number, scan
@@ -26,11 +26,11 @@ EDIT = ("sequence", "start", "end", "replacement")
 
 def count_tokens(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add the ``token_tree`` and ``n_tokens`` of each ``text``. A null text has no tokens."""
-    shared = _broadcast(docs, codec)
+    counter = docs.sparkSession.sparkContext.broadcast(RunCounter(codec))
 
     def count(texts: pa.Array) -> Iterator[tuple]:
         for text in texts.to_pylist():
-            tree = SegmentTree.of(text or "", shared.value.count)
+            tree = SegmentTree.of(text or "", counter.value)
             yield text, vars(tree), tree.total
 
     return replace_columns(docs, ["text"], count, COUNTED)
@@ -45,11 +45,11 @@ def apply_edits(counted: DataFrame, codec: Codec) -> DataFrame:
     that is edited starts empty. A tree that is null or of another length than its text is built
     anew. ``reencoded_chars`` says how much was encoded.
     """
-    shared = _broadcast(counted, codec)
+    counter = counted.sparkSession.sparkContext.broadcast(RunCounter(codec))
 
     def edit(*columns: pa.Array) -> Iterator[tuple]:
         for row in zip(*(column.to_pylist() for column in columns), strict=True):
-            yield _edited(*row, shared.value.count)
+            yield _edited(*row, counter.value)
 
     reads = ["text", "token_tree", "edits"]
     return replace_columns(counted, reads, edit, f"{COUNTED}, reencoded_chars long")
@@ -102,9 +102,3 @@ def _edited(text: str | None, stored: dict | None, edits: list | None, count: Co
         encoded += tree.replace(text, start, end, replacement, count)
         text = text[:start] + replacement + text[end:]
     return text, vars(tree), tree.total, encoded
-
-
-def _broadcast(docs: DataFrame, codec: Codec) -> Broadcast:
-    if codec.pattern != SPLIT_PATTERN:
-        raise ValueError("The trees' leaves are cut to suit the default split pattern only.")
-    return docs.sparkSession.sparkContext.broadcast(codec)
