@@ -6,11 +6,12 @@ from movemart.functions.columns import named
 from movemart.llm.expressions import has_word, words
 from movemart.llm.frames import restore, set_aside
 from movemart.operators.joins import spread_join
-from movemart.operators.ordered import OrderedGroups, running_sum
 from movemart.sinks.folders import stage, stage_result
 
 # As a struct, a null source still equals itself in a join.
 SOURCE_KEY = "struct(string(source) AS name)"
+# A document's place in the random order of its source, which is cut into blocks.
+TURN = "struct(pmod(draw, blocks) AS block, draw)"
 
 
 def plan_repetitions(
@@ -47,7 +48,7 @@ def plan_repetitions(
     def plan_sources() -> DataFrame:
         draws = stage(rows.groupBy("origin", "draw").agg(*named(size="sum(size)")))
         sources = stage(_weighted_sources(draws, weights))
-        return _with_last_draw(draws, _targets(sources, budget_share, max_epochs))
+        return _with_cutoff(draws, _targets(sources, budget_share, max_epochs))
 
     plans = stage_result(docs.sparkSession, plan_sources)
     return restore(
@@ -56,7 +57,7 @@ def plan_repetitions(
         size="size",
         source_size="source_size",
         target="target",
-        repetitions="if(is_usable, whole_epochs + if(draw <= last_draw, 1, 0), 0)",
+        repetitions=f"if(is_usable, whole_epochs + if({TURN} < cutoff, 1, 0), 0)",
     )
 
 
@@ -74,7 +75,8 @@ def _weighted_sources(draws: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy(*named(origin=SOURCE_KEY))
         .agg(*named(weight="sum(CAST(weight AS DECIMAL(28, 12)))"))
     )
-    sizes = draws.groupBy("origin").agg(*named(source_size="sum(size)"))
+    totals = named(source_size="sum(size)", blocks="ceil(sqrt(count(*)))")
+    sizes = draws.groupBy("origin").agg(*totals)
     return sizes.join(weights, "origin", "left").fillna({"weight": 0})
 
 
@@ -101,18 +103,31 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: float) -> Data
     return sources.selectExpr(
         "origin",
         "source_size",
+        "blocks",
         f"least({level}D * weight, {cap}) AS target",
         "coalesce(floor(try_divide(target, source_size)), 0) AS whole_epochs",
     )
 
 
-def _with_last_draw(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add the greatest draw that the source's fractional epoch takes, or null."""
-    in_order = OrderedGroups(draws, ["origin"], ["draw"]).scan(draws, reached=running_sum("size"))
-    last_draws = (
-        spread_join(in_order, targets, "origin", spread_by="draw", sample_from=draws)
-        .where("reached - size / 2 < target - whole_epochs * source_size")
-        .groupBy("origin")
-        .agg(*named(last_draw="max(draw)"))
+def _with_cutoff(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the ``cutoff``: the turn before which the fractional epoch takes every document.
+
+    A running sum over a source's blocks finds the block where its words are reached, and one within
+    that block the document. Of ``n`` documents, each window thus sees about the square root of n.
+    """
+    turns = spread_join(draws, targets, "origin", spread_by="draw").selectExpr(
+        "origin", "size", "target - whole_epochs * source_size AS wanted", f"inline(array({TURN}))"
     )
-    return targets.join(last_draws, "origin", "left")
+    blocks = turns.groupBy("origin", "wanted", "block").agg(*named(size="sum(size)"))
+    last_blocks = stage(_crossing(blocks, "block").select("origin", "block", "wanted"))
+    last = _crossing(turns.drop("wanted").join(last_blocks, ["origin", "block"]), "draw")
+    # The document that crosses the target is taken if that comes nearer to it.
+    cutoff = "struct(block, try_add(draw, int(2 * wanted > size)) AS draw) AS cutoff"
+    return targets.join(last.selectExpr("origin", cutoff), "origin", "left")
+
+
+def _crossing(rows: DataFrame, order: str) -> DataFrame:
+    """Per source, the row at which the sizes pass ``wanted``, with what is still wanted there."""
+    before = f"sum(size) OVER (PARTITION BY origin ORDER BY {order}) - size"
+    remaining = rows.selectExpr("* EXCEPT (wanted)", f"wanted - ({before}) AS wanted")
+    return remaining.where("wanted >= 0 AND wanted < size")
