@@ -12,6 +12,7 @@ from movemart.plain_sql import plain_sql
 from movemart.plans.models.anomalies import AMOUNTS, transaction_anomalies
 from movemart.plans.models.forecast import market_demand_forecast
 from movemart.plans.models.hours import billable_hours_model, line_features, predict_hours
+from movemart.plans.models.review_yield import anomaly_review_yield
 from movemart.plans.models.risk import (
     booking_features,
     cancellation_risk,
@@ -179,6 +180,24 @@ def test_planted_anomalies_rank_first(spark_at_scale, tables):
     assert ranked.refunded["123"] == 1500
 
 
+def test_each_checked_number_counts_once_with_its_latest_decided_verdict(spark, tables):
+    verdicts = [("a", True), ("a", False), ("b", True), ("c", False), ("d", True), ("d", None)]
+    data = tables(
+        orders=[order(sfid) for sfid in "abcde"],
+        transactions=[transaction("odd", -9, order_uuid="code-d", description="Refund")],
+        finance_reviews=[
+            {"finance_review_id": n, "confirmation_number": f"MV-{sfid}", "is_wrong": is_wrong}
+            for n, (sfid, is_wrong) in enumerate([*verdicts, ("unknown", True)])
+        ],
+    )
+    assert rows_of(anomaly_review_yield(spark, data, bands=4)) == [
+        (1, 1, 1, 1, 0.5),
+        (2, 1, 0, 0, 0.5),
+        (3, 1, 1, 1, 1),
+        (4, 1, 0, 0, 1),
+    ]
+
+
 def test_anomaly_scores_equal_brute_force(spark_at_scale, messy_data):
     def rounded(value: float) -> float:
         return math.copysign(math.floor(abs(value) + 0.5), value)
@@ -211,6 +230,7 @@ def test_anomaly_scores_equal_brute_force(spark_at_scale, messy_data):
         account_segments,
         market_demand_forecast,
         transaction_anomalies,
+        anomaly_review_yield,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_data, job):
