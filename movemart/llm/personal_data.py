@@ -44,10 +44,12 @@ SEEDS = {
     "phone": Recogniser(r"\+[0-9][\x20().0-9-]+[0-9]", f"size({DIGITS}) BETWEEN 8 AND 15", "+"),
 }
 # What might be an identifier: a number in groups, or a token with a digit or an at sign.
+TOKEN_START = r"(?<![\p{L}\w][.@%+-]?)"
+GROUPED_NUMBER = r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){5,}+"
+UP_TO_A_DIGIT = r"(?:[\p{L}_][.%+-]?)*+(?:[0-9]|@[\p{L}\w])"
+REST_OF_TOKEN = r"(?:[.@%+-]?[\p{L}\w])*+"
 CANDIDATES = Recogniser(
-    r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){5,}+(?:[.@%+-]?[\p{L}\w])*+"
-    r"|@?[\p{L}\w](?:[.@%+-]?[\p{L}\w])*+",
-    "length(value) >= 6 AND value RLIKE '[0-9@]'",
+    f"{TOKEN_START}(?:{GROUPED_NUMBER}|{UP_TO_A_DIGIT}){REST_OF_TOKEN}", "length(value) >= 6"
 )
 
 
@@ -101,16 +103,13 @@ def _mentions() -> str:
 def _recognised(kind: str, recogniser: Recogniser) -> str:
     """The matches that pass the check. Positions are summed from the matches and their gaps."""
     pattern, sign = recogniser.pattern, literal(recogniser.sign)
-    before = "concat_ws('', get(gaps, at - 2), get(found, at - 2), get(gaps, at - 1), "
-    before += "get(found, at - 1), gaps[at])"
-    after = "concat_ws('', gaps[at + 1], get(found, at + 1), get(gaps, at + 2), "
-    after += "get(found, at + 2), get(gaps, at + 3))"
+    patterns = _patterns(before="gaps[at]", after="gaps[at + 1]")
     located = let(
         gaps=f"split(text, {literal(pattern)})",
         ends=running("transform(found, (value, at) -> length(gaps[at]) + length(value))"),
         result=f"""transform(passing, at -> struct(
             ends[at] - length(found[at]) AS start, ends[at] AS end, {kind} AS kind,
-            xxhash64(found[at]) AS identifier, {_patterns(before, after)} AS patterns))""",
+            xxhash64(found[at]) AS identifier, {patterns} AS patterns))""",
     )
     return let(
         found=f"if(contains(text, {sign}), {matches('text', pattern)}, array())",
