@@ -10,7 +10,7 @@ from movemart.functions.clock import first_day
 from movemart.functions.columns import amounts_as_double, named
 from movemart.plans.facts.lines import NUMBER
 from movemart.plans.mart.build import ROW_ORDER, mart_rows
-from movemart.plans.mart.scope import inputs_for_numbers
+from movemart.plans.mart.scope import inputs_for_orders, with_numbers
 from movemart.sinks.folders import output_folder, staging_area
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
@@ -73,7 +73,7 @@ def _draft_months(bronze: Bronze, draft: Table, months: list[str], needs_all_ord
     with staging_area(bronze.spark):
         if not needs_all_orders:
             numbers = bronze.orders.where(label.isin(months)).select(NUMBER).distinct()
-            bronze = inputs_for_numbers(bronze, numbers)
+            bronze = inputs_for_orders(bronze, with_numbers(bronze.orders, numbers))
         rows = mart_rows(bronze).where(label.isin(months)).select("*", label)
         origins = dict.fromkeys(months, draft.version.number + 1)
         draft.replace_partitions(rows, "order_month", months, origins)

@@ -8,7 +8,7 @@ from movemart.functions.columns import union_all
 from movemart.plans.facts.lines import NUMBER
 from movemart.plans.ingest.changes import CurrentOrders
 from movemart.plans.mart.build import build_mart, mart_rows
-from movemart.plans.mart.scope import inputs_for_numbers, inputs_for_orders
+from movemart.plans.mart.scope import inputs_for_orders, with_numbers
 from movemart.sinks.folders import output_folder, stage, staging_area
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
@@ -84,9 +84,10 @@ class _Mart:
         if self.is_behind:
             with staging_area(inputs.spark):
                 numbers = stage(self._stale())
-                orders = self.current.orders(matching=inputs.orders.select("order_sfid"))
-                rows = mart_rows(inputs_for_numbers(inputs.replacing(bronze_order=orders), numbers))
-                self.table.upsert(rows.drop("copy"), [NUMBER], retire=numbers, progress=self._goal)
+                ids = with_numbers(inputs.orders, numbers).select("order_sfid")
+                orders = with_numbers(self.current.orders(matching=ids), numbers)
+                rows = mart_rows(inputs.replacing(bronze_order=stage(orders))).drop("copy")
+                self.table.upsert(rows, [NUMBER], retire=numbers, progress=self._goal)
 
     @property
     def _goal(self) -> dict[str, int]:

@@ -9,13 +9,9 @@ from movemart.sinks.folders import stage
 from movemart.sources.bronze import Bronze
 
 
-def inputs_for_numbers(bronze: Bronze, numbers: DataFrame) -> Bronze:
-    """Inputs from which the mart has exactly the rows of ``numbers``, with their usual values.
-
-    All orders that share one of the numbers are kept.
-    """
-    orders = spread_join(bronze.orders, numbers, NUMBER, "left_semi", spread_by="order_sfid")
-    return inputs_for_orders(bronze, orders)
+def with_numbers(orders: DataFrame, numbers: DataFrame) -> DataFrame:
+    """All orders that share one of the ``numbers``, which is what their mart rows draw on."""
+    return spread_join(orders, numbers, NUMBER, "left_semi", spread_by="order_sfid")
 
 
 def inputs_for_orders(bronze: Bronze, orders: DataFrame) -> Bronze:

@@ -6,7 +6,8 @@ members AS (
         SELECT DISTINCT
             unnest(['market', 'market', 'account', 'account', 'package']) AS dimension,
             unnest([
-                start_market_code, end_market_code, account_sfid, affiliated_partner_sfid, package_code
+                start_market_code, end_market_code, account_sfid, affiliated_partner_sfid,
+                package_code
             ]) AS code
         FROM mart
     )
