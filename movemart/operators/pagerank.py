@@ -10,7 +10,7 @@ from movemart.operators.skew import HotKeys
 from movemart.sinks.folders import stage, stage_result
 
 # Steps that run as one plan before the shares are staged and tested for convergence.
-STEPS_PER_STAGE = 8
+STEPS_PER_STAGE = 5
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -56,19 +56,22 @@ def _shares(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: float
         greatest_error = 2 * (change or 0) / total * damping / (1 - damping)
         if greatest_error <= tolerance or not stages_left:
             return ranks.selectExpr("node", f"share / {total}D AS share")
+        # As a column rather than a constant, so that every stage runs the same generated code.
+        ranks = ranks.selectExpr("node", "share", f"{(total - damping * movable) / size}D AS jump")
         for _ in range(STEPS_PER_STAGE):
-            ranks = _step(moves, hot, ranks, jump=(total - damping * movable) / size)
+            ranks = _step(moves, hot, ranks)
         ranks, stages_left = stage(ranks), stages_left - 1
 
 
-def _step(moves: DataFrame, hot: HotKeys, ranks: DataFrame, jump: float) -> DataFrame:
-    sources = ranks.selectExpr("node AS source", "share")
+def _step(moves: DataFrame, hot: HotKeys, ranks: DataFrame) -> DataFrame:
+    sources = ranks.selectExpr("node AS source", "share", "jump")
     return (
         spread_join(moves, sources, "source", spread_by="target", sample_from=hot)
         .groupBy(*named(node="target"))
         .agg(
             *named(
-                share=f"sum(share * chance) + {jump}D",
+                share="sum(share * chance) + max(jump)",
+                jump="max(jump)",
                 previous="max(share) FILTER (WHERE can_leave IS NOT NULL)",
                 can_leave="max(can_leave)",
             )
