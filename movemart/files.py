@@ -1,10 +1,14 @@
 """Small operations on whatever file system a location's scheme names."""
 
+import re
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers pass over.
+NOT_DATA = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
+
 
 class DataFile(NamedTuple):
     """One state of one file."""
@@ -43,8 +47,7 @@ def data_files(spark: SparkSession, location: str) -> list[DataFile]:
     found = []
     for status in filesystem.listStatus(path):
         entry = status.getPath().toString()
-        name = entry.rpartition("/")[2]
-        if name.startswith(("_", ".")) and "=" not in name or name.endswith("._COPYING_"):
+        if NOT_DATA.fullmatch(entry.rpartition("/")[2]):
             continue
         if status.isDirectory():
             found += data_files(spark, entry)

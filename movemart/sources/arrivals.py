@@ -14,6 +14,8 @@ from movemart.sources.schemas import SCHEMAS
 
 # A stream takes a backlog in pieces, so that a stop does not undo all of it.
 MAX_BATCH_BYTES = 2**40
+# By default a stream ignores a file that is dated a week before the newest one.
+ANY_AGE = "36500d"
 
 
 class Arrivals:
@@ -56,7 +58,8 @@ class Arrivals:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, oldest file first. Its checkpoint says where it starts."""
-        reader, schema = self._spark.readStream, SCHEMAS[self._table]
+        schema = SCHEMAS[self._table]
+        reader = self._spark.readStream.option("maxFileAge", ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:

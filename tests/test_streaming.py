@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and stops."""
 
+import os
 import random
 from pathlib import Path
 
@@ -185,6 +186,13 @@ def test_a_rerun_opens_no_raw_file_that_it_has_seen(spark_at_scale, tables, outp
     assert_matches_sql(all_jobs()[name](spark_at_scale, data, output_dir), name, tables(**rows))
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tables, output_dir):
+    data = tables(changes=[change(1, "a", "03-01", "03-01")])
+    stream_order_state(spark, data, output_dir)
+    os.utime(deliver(data, "changes", [change(2, "b", "03-01", "03-01")]), (10**9, 10**9))
+    assert stream_order_state(spark, data, output_dir).count() == 2
+
+
 def test_a_new_file_that_lacks_a_column_stops_a_stream(spark, tables, output_dir):
     data = tables(orders=[order("a")], products=CATALOGUE, lines=[line("1", "a")])
     stream_booked_revenue(spark, data, output_dir)
