@@ -2,10 +2,12 @@
 
 import base64
 import struct
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from itertools import cycle
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 import regex
 
 from movemart.llm.tokens.rank_queue import RankQueue
@@ -26,9 +28,10 @@ class Codec:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.pattern = pattern
         self.ranks = dict(ranks)
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._split = regex.compile(pattern).findall
-        self._queue = RankQueue(max(self._tokens) + 1)
+        self._queue = RankQueue(len(self._tokens))
         self._encoded = _Memo(self._encode_piece)
 
     @classmethod
@@ -49,12 +52,14 @@ class Codec:
         """The number of the text's tokens."""
         return len(self.encode(text)) // ID_BYTES
 
-    def decode(self, ids: Iterable[int]) -> bytes | None:
+    def decode(self, ids: np.ndarray | pa.Array | list[int]) -> bytes | None:
         """The bytes that the ids stand for, or None if the vocabulary lacks one of them."""
         try:
-            return b"".join(map(self._tokens.__getitem__, ids))
-        except KeyError:
+            tokens = self._tokens.take(pa.array(ids, pa.int64()))
+        except IndexError:
             return None
+        _, _, joined = tokens.buffers()
+        return None if tokens.null_count else joined.to_pybytes()[: tokens.total_values_length]
 
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode()

@@ -36,8 +36,8 @@ def decode_ids(docs: DataFrame, codec: Codec) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def decode(id_lists: pa.Array) -> Iterator[tuple]:
-        for ids in id_lists.to_numpy(zero_copy_only=False):
-            yield (None if ids is None else shared.value.decode(ids.tolist()),)
+        for ids in id_lists:
+            yield (shared.value.decode(ids.values) if ids.is_valid else None,)
 
     return replace_columns(docs, ["token_ids"], decode, "decoded binary")
 
@@ -52,7 +52,7 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
 
     def both_ways(texts: pa.Array) -> Iterator[tuple]:
         for ids in _encoded(shared.value, texts):
-            yield ids, shared.value.decode(ids.tolist()), hashlib.sha256(ids).hexdigest()
+            yield ids, shared.value.decode(ids), hashlib.sha256(ids).hexdigest()
 
     returns = "token_ids array<int>, decoded binary, ids_sha256 string"
     return replace_columns(docs, ["text"], both_ways, returns)
