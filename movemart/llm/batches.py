@@ -31,13 +31,17 @@ def replace_columns(
 
     ``compute`` takes one Arrow array per column read and yields a tuple per row. It sees about
     ``SLICE_BYTES`` of the first column at a time, or one row if that is longer. Other columns pass
-    through, unless a result has their name.
+    through, unless a result has their name. Bytes of a text that are not UTF-8 arrive as U+FFFD.
     """
     added = StructType.fromDDL(returns)
     added_in_arrow = to_arrow_schema(added)
     others = rows.drop(*reads, *added.names)
     aside = aside_names(others)
-    rows = rows.select(*named(**aside), *reads)
+    inputs = {
+        name: f"make_valid_utf8({name})" if kind == "string" else name
+        for name, kind in rows.select(*reads).dtypes
+    }
+    rows = rows.select(*named(**aside, **inputs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,13 +2,16 @@ WITH RECURSIVE texts AS (
     SELECT
         doc_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            ),
             '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents
 ),
 words AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT
+        doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
 ),
 shingles AS (
@@ -20,7 +23,9 @@ shingles AS (
     QUALIFY place <= greatest(n_words - 4, 1)
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ),
 sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
 links AS (

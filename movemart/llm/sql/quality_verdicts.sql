@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    SELECT
+        doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
 words AS (

@@ -97,7 +97,7 @@ def judge_urls(pages: DataFrame, rules: RuleTrie, *, default: Verdict = "allow")
     """
     trie = pages.sparkSession.sparkContext.broadcast(rules)
 
-    def judge(paths: pa.Array, hosts: pa.Array) -> Iterator[tuple]:
+    def look_up(paths: pa.Array, hosts: pa.Array) -> Iterator[tuple]:
         for host, path in zip(hosts.to_pylist(), paths.to_pylist(), strict=True):
             if rule := trie.value.longest_match(host, path):
                 yield host, path, rule.host + rule.path, rule.verdict
@@ -110,7 +110,6 @@ def judge_urls(pages: DataFrame, rules: RuleTrie, *, default: Verdict = "allow")
         host=f"translate({part.format(1)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')",
         path=part.format(2),
     )
-    judged = replace_columns(
-        rows, ["path", "host"], judge, "host string, path string, rule string, verdict string"
-    )
+    returns = "host string, path string, rule string, verdict string"
+    judged = replace_columns(rows, ["path", "host"], look_up, returns)
     return restore(judged, pages, host="host", path="path", rule="rule", verdict="verdict")

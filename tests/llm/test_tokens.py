@@ -108,6 +108,12 @@ def test_odd_rows_survive_encoding_and_decoding(spark, codec):
     assert rows_of(encode_texts(docs.limit(0), codec)) == []
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_the_replacement_character(spark, codec):
+    # Text deliberately corrupted for the test.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert rows_of(decode_ids(encode_texts(docs, codec), codec)) == [("a\ufffdb".encode(),)]
+
+
 def test_unknown_ids_decode_to_null_and_a_partial_vocabulary_is_refused(spark, codec):
     lists = [(0, None), (1, [-1]), (2, [10**6]), (3, [64, None]), (4, [64]), (5, [])]
     rows = spark.createDataFrame(lists, "n int, token_ids array<int>").coalesce(1)
