@@ -35,8 +35,11 @@ def plans_of(spark_at_scale, sample_data, monkeypatch):
 
 
 @pytest.mark.parametrize("query", WITHOUT_PYTHON)
-def test_no_python_no_cross_join_and_no_forced_broadcast(plans_of, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|Broadcast", plans_of(query))
+def test_no_python_no_cross_join_and_no_unbounded_broadcast(plans_of, query):
+    plans = plans_of(query)
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+    # Numbering the sources broadcasts one summary row per block, and the blocks are bounded.
+    assert plans.count("BroadcastExchange") == (1 if query is queries.source_mix else 0)
 
 
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.token_checksums])
