@@ -71,13 +71,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that repeat both id and text are one document, of which one row is kept.
     """
-    firsts = group_near_duplicates(docs, similarity).where("is_first")
-    rows = set_aside(docs, document="struct(doc_id AS doc_id, xxhash64(text) AS text_hash)")
+    groups = group_near_duplicates(docs, similarity)
+    firsts = groups.where("is_first").selectExpr("struct(doc_id, text_hash) AS document")
+    # With keys of exactly one type, the window and the join share one shuffle of the texts.
+    [(_, key_type)] = firsts.dtypes
+    rows = set_aside(docs, document=f"CAST(struct(doc_id, xxhash64(text)) AS {key_type})")
     content = ", ".join(f"string({column})" for column in aside_names(docs))
-    kept = top_one(rows, ["document"], f"xxhash64({content})").join(
-        firsts.selectExpr("struct(doc_id, text_hash) AS document"), "document", "left_semi"
-    )
-    return restore(kept, docs)
+    once_each = top_one(rows, ["document"], f"xxhash64({content})")
+    return restore(once_each.join(firsts, "document", "left_semi"), docs)
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
