@@ -8,9 +8,12 @@ from typing import Literal
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from movemart.functions.columns import named
 from movemart.llm.batches import replace_columns
 from movemart.llm.expressions import literal
-from movemart.llm.frames import restore, set_aside
+from movemart.llm.frames import aside_names, restore, set_aside
+from movemart.operators.joins import spread_join
+from movemart.sinks.folders import stage, stage_result
 
 Verdict = Literal["allow", "block"]
 
@@ -18,6 +21,9 @@ HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # The trie is broadcast and lives in every Python worker, at some 50 bytes per character.
 MAX_RULE_CHARS = 4_000_000
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+ADDRESS = ("host", "path")
+HOST_LABELS = "size(split(host, '[.]'))"
+MALFORMED = "A rule needs allow or block, a host, and a path from '/': {}"
 
 
 @dataclass(frozen=True, slots=True)
@@ -30,7 +36,7 @@ class Rule:
 
     def __post_init__(self) -> None:
         if self.verdict not in ("allow", "block") or not self.host or self.path[:1] not in "/":
-            raise ValueError(f"A rule needs allow or block, a host, and a path from '/': {self}")
+            raise ValueError(MALFORMED.format(self))
 
 
 @dataclass(slots=True)
@@ -53,7 +59,10 @@ class RuleTrie:
         for rule in rules:
             chars += len(rule.host) + len(rule.path)
             if chars > max_chars:
-                raise ValueError(f"The rules exceed {max_chars} characters, too many to broadcast.")
+                raise ValueError(
+                    f"Rules of over {max_chars} characters are too many to broadcast;"
+                    " give them to judge_urls_by_table."
+                )
             self._add(rule)
 
     def _add(self, rule: Rule) -> None:
@@ -89,27 +98,96 @@ def _longest_path(node: _Node | None, segments: list[str]) -> Rule | None:
 def judge_urls(pages: DataFrame, rules: RuleTrie, *, default: Verdict = "allow") -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the winning ``rule`` and its ``verdict``.
 
-    The host is all between the first ``://`` and the path, with A to Z in lower case; the path
-    stops before the query or fragment. Both are empty if the URL is null or has no ``://``. Where
-    no rule fits, ``rule`` is null and the verdict is ``default``. If the same rule both allows and
-    blocks, it blocks. Rows are judged one by one without a shuffle, and the four columns replace
-    any of the same names.
+    The host is all between the first ``://`` and the path, with A to Z in lower case, as in the
+    rule; the path stops before the query or fragment. Both are empty if the URL is null or has no
+    ``://``. Where no rule fits, ``rule`` is null and the verdict is ``default``. If the same rule
+    both allows and blocks, it blocks. Rows are judged one by one without a shuffle, and the four
+    columns replace any of the same names.
     """
     trie = pages.sparkSession.sparkContext.broadcast(rules)
 
     def look_up(paths: pa.Array, hosts: pa.Array) -> Iterator[tuple]:
         for host, path in zip(hosts.to_pylist(), paths.to_pylist(), strict=True):
             if rule := trie.value.longest_match(host, path):
-                yield host, path, rule.host + rule.path, rule.verdict
+                yield host, path, host[-len(rule.host) :] + rule.path, rule.verdict
             else:
                 yield host, path, None, default
 
-    part = f"regexp_extract(coalesce(url, ''), {literal(HOST_AND_PATH)}, {{}})"
-    rows = set_aside(
-        pages,
-        host=f"translate({part.format(1)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')",
-        path=part.format(2),
-    )
     returns = "host string, path string, rule string, verdict string"
-    judged = replace_columns(rows, ["path", "host"], look_up, returns)
+    judged = replace_columns(_with_address(pages), ["path", "host"], look_up, returns)
     return restore(judged, pages, host="host", path="path", rule="rule", verdict="verdict")
+
+
+def judge_urls_by_table(
+    pages: DataFrame,
+    rules: DataFrame,
+    *,
+    default: Verdict = "allow",
+    max_chars: int = MAX_RULE_CHARS,
+) -> DataFrame:
+    """Do as ``judge_urls`` with a table of rules (verdict, host, path) of any size.
+
+    The rules are measured first. Up to ``max_chars`` they are broadcast as a trie; beyond that the
+    same matches are found by joins. A null path is empty, and a malformed rule is an error.
+    """
+    rules = rules.select("verdict", *named(host=_lower_ascii("host"), path="coalesce(path, '')"))
+    is_sound = "verdict IN ('allow', 'block') AND host != '' AND left(path, 1) IN ('', '/')"
+    chars, most_labels, malformed = rules.selectExpr(
+        "coalesce(sum(length(host || path)), 0)",
+        f"max({HOST_LABELS})",
+        f"max(if({is_sound}, NULL, struct(verdict, host, path)))",
+    ).first()
+    if malformed:
+        raise ValueError(MALFORMED.format(malformed))
+    if chars <= max_chars:
+        trie = RuleTrie((Rule(*row) for row in rules.collect()), max_chars)
+        return judge_urls(pages, trie, default=default)
+
+    rows = _with_address(pages)
+    winners = stage_result(pages.sparkSession, lambda: _winners(rows, rules, most_labels))
+    content = [f"string({column})" for column in aside_names(pages)]
+    return restore(
+        spread_join(rows, winners, ADDRESS, "left", spread_by=content),
+        pages,
+        host="host",
+        path="path",
+        rule="winner.rule",
+        verdict=f"coalesce(winner.verdict, {literal(default)})",
+    )
+
+
+def _winners(rows: DataFrame, rules: DataFrame, most_labels: int) -> DataFrame:
+    """The longest fitting rule of each address that has one.
+
+    An address looks up its host's domains, and in each only those prefixes of its path that are as
+    long as some rule there. It thus never meets all the rules of a domain, however many they are.
+    """
+    rules = stage(
+        rules.groupBy(*named(domain="host", prefix="path")).agg(
+            *named(verdict="if(any(verdict = 'block'), 'block', 'allow')")
+        )
+    )
+    lengths = rules.groupBy("domain").agg(*named(lengths="collect_set(length(prefix))"))
+    domains = f"""transform(sequence(1, least({HOST_LABELS}, {most_labels})),
+        labels -> substring_index(host, '.', -labels))"""
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    addresses = stage(rows.select(*ADDRESS).distinct())
+    in_domains = addresses.selectExpr("*", f"explode({domains}) AS domain")
+    probes = stage(
+        spread_join(in_domains, lengths, "domain", spread_by=ADDRESS).selectExpr(
+            *ADDRESS, "domain", f"explode({prefixes}) AS prefix"
+        )
+    )
+    longest = """max_by(struct(domain || prefix AS rule, verdict),
+        struct(length(domain), length(prefix)))"""
+    fitting = spread_join(probes, rules, ["domain", "prefix"], spread_by=ADDRESS)
+    return fitting.groupBy(*ADDRESS).agg(*named(winner=longest))
+
+
+def _with_address(pages: DataFrame) -> DataFrame:
+    part = f"regexp_extract(coalesce(url, ''), {literal(HOST_AND_PATH)}, {{}})"
+    return set_aside(pages, host=_lower_ascii(part.format(1)), path=part.format(2))
+
+
+def _lower_ascii(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

@@ -1,17 +1,22 @@
 """URL rules. All addresses are made up for the tests."""
 
+import random
+from dataclasses import astuple
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from movemart.llm.queries import URL_RULES
-from movemart.llm.url_filter import Rule, RuleTrie, judge_urls
-from tests.compare import in_order, rows_of
+from movemart.llm.url_filter import MAX_RULE_CHARS, Rule, RuleTrie, judge_urls, judge_urls_by_table
+from movemart.sinks.folders import stage
+from tests.compare import in_order, largest_task_share, rows_of
 from tests.llm.corpus import with_clashing_columns
 
 HOSTS = st.text("ab.", min_size=1, max_size=5)
 PATHS = st.just("") | st.text("xy/", max_size=4).map("/{}".format)
 RULES = st.builds(Rule, st.sampled_from(["allow", "block"]), HOSTS, PATHS)
+RULE_TABLE = "verdict string, host string, path string"
 
 
 @given(st.lists(RULES, max_size=60), st.lists(st.tuples(HOSTS, PATHS), min_size=20))
@@ -46,6 +51,45 @@ def test_hand_worked_and_odd_urls(spark):
     assert set(rows_of(judged, "`a.b c`", "_aside_0")) == {("theirs", "theirs")}
     assert rows_of(judge_urls(pages.limit(0), RuleTrie([]))) == []
 
+    rules = with_clashing_columns(spark.createDataFrame(map(astuple, URL_RULES), RULE_TABLE))
+    for max_chars in (MAX_RULE_CHARS, 0):
+        by_table = judge_urls_by_table(pages, rules, default="block", max_chars=max_chars)
+        assert by_table.columns == judged.columns and rows_of(by_table) == rows_of(judged)
+    assert rows_of(judge_urls_by_table(pages.limit(0), rules, max_chars=0)) == []
+    assert set(rows_of(judge_urls_by_table(pages, rules.limit(0)), "rule")) == {(None,)}
+
+
+def test_rules_too_many_to_broadcast_give_the_matches_of_the_trie(spark_at_scale):
+    dice = random.Random(1)
+
+    def address(longest: int) -> tuple[str, str]:
+        host = "".join(dice.choices("aB.", k=dice.randint(1, longest)))
+        return host, f"/{''.join(dice.choices('xé/', k=longest))}"[: dice.randint(0, longest)]
+
+    rules = [Rule(dice.choice(["allow", "block"]), *address(4)) for _ in range(150)]
+    urls = [("http://{}{}".format(*address(6)),) for _ in range(3000)]
+    pages = spark_at_scale.createDataFrame(urls, "url string")
+    table = spark_at_scale.createDataFrame(map(astuple, rules), RULE_TABLE)
+    expected = rows_of(judge_urls(pages, RuleTrie(rules)))
+    assert rows_of(judge_urls_by_table(pages, table, max_chars=0)) == expected
+    assert len({rule for *_, rule, _ in expected}) > 50
+
+
+def test_an_address_with_half_of_all_pages_is_divided_among_tasks(cluster):
+    urls = "'http://example.org/es/' || if(id % 2 = 0, 0, id) AS url"
+    pages = stage(cluster.range(8000).selectExpr("id AS page_id", urls))
+    rules = cluster.createDataFrame([("block", "org", None)], RULE_TABLE)
+    judged = judge_urls_by_table(pages, rules, max_chars=0)
+    assert largest_task_share(judged) < 0.25
+    assert rows_of(judged, "rule", "verdict") == [("org", "block")] * 8000
+
+
+@pytest.mark.parametrize("rule", [(None, "org", "/"), ("block", None, "/"), ("block", "a", "x")])
+def test_a_table_with_a_malformed_rule_is_refused(spark, rule):
+    pages = spark.createDataFrame([], "url string")
+    with pytest.raises(ValueError, match="path from"):
+        judge_urls_by_table(pages, spark.createDataFrame([rule], RULE_TABLE), max_chars=0)
+
 
 def test_malformed_rules_and_too_many_are_refused():
     with pytest.raises(ValueError, match="path from"):
