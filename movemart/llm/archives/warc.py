@@ -2,9 +2,10 @@
 
 import gzip
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,31 +31,38 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD = f"""path string, error string, {", ".join(f"{column} string" for column in FIELDS)},
     payload_digest string, http_headers binary, payload binary"""
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+FILE_BYTES = 64 * 1024 * 1024
+# Spark's sink limits a file by its rows, so each row carries this fraction of a file's bytes.
+ROWS_PER_FILE = 64
 
 
-def write_warc(records: DataFrame, folder: str, *, compression_level: int = 1) -> None:
-    """Write one ``.warc.gz`` file per partition into a new folder.
+def write_warc(
+    records: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES, compression_level: int = 1
+) -> None:
+    """Write ``.warc.gz`` files into a new folder.
+
+    A file ends with its partition or with the record that takes it to ``file_bytes``, so that a
+    reader can hold it however large the partitions are.
 
     Each file begins with a warcinfo record. Null fields are left out, a null payload is empty, and
     a null date is the time of writing. The bytes go through Spark's text sink, so they reach any
     file system and a task that is run again leaves no second copy. That sink ends every row with
     a separator, for which the zero byte at the end of a gzip member serves.
     """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be positive.")
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def member(record: dict) -> tuple[bytes]:
-        packed = gzip.compress(_serialise(record, now), compression_level, mtime=0)
-        return ((packed if packed.endswith(b"\0") else packed + EMPTY_MEMBER)[:-1],)
+    def pack(record: dict) -> bytes:
+        return gzip.compress(_serialise(record, now), compression_level, mtime=0)
 
-    def members(rows: Iterator[dict]) -> Iterator[tuple]:
-        for number, record in enumerate(rows):
-            if number == 0:
-                yield member(_file_description())
-            yield member(record)
+    def sink_rows(rows: Iterator[dict]) -> Iterator[tuple]:
+        for members in _file_parts(rows, pack, file_bytes):
+            yield ((members if members.endswith(b"\0") else members + EMPTY_MEMBER)[:-1],)
 
     records = records.select(*FIELDS, "payload_digest", "http_headers", "payload")
-    packed = map_stream(records, members, "member binary")
-    packed.selectExpr("string(member)").write.text(folder, compression="none", lineSep="\0")
+    writer = map_stream(records, sink_rows, "members binary").selectExpr("string(members)").write
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder, compression="none", lineSep="\0")
     _name_as_archives(records.sparkSession, folder)
 
 
@@ -78,6 +86,29 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return map_stream(archives.select("path", "content"), parse, RECORD)
 
 
+def _file_parts(
+    records: Iterator[dict], pack: Callable[[dict], bytes], file_bytes: int
+) -> Iterator[bytes]:
+    """Runs of gzip members, of which every ``ROWS_PER_FILE`` make up a file.
+
+    Where large records fill a file in fewer runs, empty members stand for the rest.
+    """
+    for first in records:
+        run = [pack(_file_description())]
+        written, runs = len(run[0]), 0
+        for record in chain([first], records):
+            run.append(pack(record))
+            written += len(run[-1])
+            if written * ROWS_PER_FILE >= (runs + 1) * file_bytes:
+                yield b"".join(run)
+                run, runs = [], runs + 1
+            if written >= file_bytes:
+                yield from [EMPTY_MEMBER] * (ROWS_PER_FILE - runs)
+                break
+        if run:
+            yield b"".join(run)
+
+
 def _file_description() -> dict:
     return {
         "record_type": "warcinfo",

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import uuid
 import zlib
 from pathlib import Path
@@ -89,6 +90,21 @@ def test_each_record_is_a_gzip_member_of_its_own_however_long(convert, output_di
         assert header.endswith(b"Content-Length: %d" % (len(rest) - 4))
 
 
+@pytest.mark.parametrize("payload_bytes", [20, 9_000, 150_000])
+def test_one_partition_is_cut_into_files_of_bounded_size(spark, output_dir, payload_bytes):
+    count = 600_000 // (payload_bytes + 400)
+    payloads = [random.Random(n).randbytes(payload_bytes) for n in range(count)]
+    captures = read_arc(arc_files(spark, b"".join(record("a:1", block) for block in payloads)))
+    write_warc(to_warc_records(captures).repartition(1), output_dir, file_bytes=100_000)
+    archives = list(Path(output_dir).glob("*.warc.gz"))
+    _, *full = sorted(file.stat().st_size for file in archives)
+    assert full and all(100_000 <= size < 102_500 + payload_bytes for size in full)
+    for members in map(gzip_members, archives):
+        assert [at for at, own in enumerate(members) if b"WARC-Type: warcinfo" in own] == [0]
+    responses = read_warc(spark, output_dir).where("NOT record_type <=> 'warcinfo'")
+    assert rows_of(responses, "payload", "error") == [(block, None) for block in sorted(payloads)]
+
+
 def test_later_captures_of_a_payload_revisit_the_earliest(convert):
     records = convert(
         record("a:late", HTTP + b"same", date="19990101") + record("a:tiny", HTTP + b"x"),
