@@ -7,16 +7,19 @@ their repeats and all other columns stay as they are, and nothing is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from movemart.llm.expressions import has_word, is_among, let, lines, quoted, total
+from movemart.llm.expressions import has_word, is_among, let, lines, literal, quoted, running, total
 from movemart.operators.ranking import top_one
 
+SENTENCE_END = "(?<=[.!?] |[。！？])"
+
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two versions of a corpus (doc_id, text), shuffling only their trees.
 
     Each id gets its ``change`` (added, removed, unchanged or edited) and, if both versions have it,
-    their ``likeness`` and the later one's ``changed_sections`` and ``changed_paragraphs``. Of rows
-    that repeat an id, the one with the smallest root counts. Rows without an id are left out.
+    their ``likeness`` and the later one's ``changed_sections``, ``changed_paragraphs`` and
+    ``changed_spans``. Of rows that repeat an id, the one with the smallest root counts. Rows
+    without an id are left out.
     """
 
     def trees(docs: DataFrame, name: str) -> DataFrame:
@@ -32,7 +35,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         F.expr(change).alias("change"),
         *(
             F.when(in_both, compare("new", "old")).alias(compare.__name__)
-            for compare in (likeness, changed_sections, changed_paragraphs)
+            for compare in (likeness, changed_sections, changed_paragraphs, changed_spans)
         ),
     )
 
@@ -44,7 +47,12 @@ def merkle_tree(text: str, mean_section_paragraphs: int = 8) -> Column:
     and its ``chars``. A section ends at a blank line, or at a paragraph chosen by its hash, so an
     insertion does not shift the sections after it. Hashes are SHA-256 in hex, with a different
     prefix on each level. Roots are equal exactly if the texts are; null is the empty text.
+
+    To narrow an edit down within a paragraph, a leaf also lists a 64-bit ``hash`` and the ``chars``
+    of its ``sentences``. The last of them includes the line end.
     """
+    sentences = rf"""transform(split(paragraph || '\n', {literal(SENTENCE_END)}),
+        sentence -> struct(xxhash64(sentence) AS hash, length(sentence) AS chars))"""
     drawn = "bigint(conv(left(leaves[at].hash, 8), 16, 10))"
     ends_section = f"""at = size(leaves) - 1 OR NOT {has_word("paragraphs[at]")}
         OR {drawn} % {mean_section_paragraphs} = 0"""
@@ -58,7 +66,7 @@ def merkle_tree(text: str, mean_section_paragraphs: int = 8) -> Column:
             paragraphs=lines(quoted(text)),
             leaves=f"""transform(paragraphs, (paragraph, at) -> struct(
                 {_hash("paragraph", "paragraph")} AS hash,
-                at AS number, length(paragraph) AS chars))""",
+                at AS number, length(paragraph) AS chars, {sentences} AS sentences))""",
             ends=f"filter(leaves.number, at -> {ends_section})",
             sections=f"transform(ends, (last, at) -> {section})",
             result=f"struct({_hash('root', 'sections.hash')} AS root, sections AS sections)",
@@ -78,14 +86,27 @@ def changed_paragraphs(tree: str, other: str) -> Column:
     return _of_pair(tree, other, f"{_own_paragraphs('one', 'two')}.number")
 
 
+def changed_spans(tree: str, other: str) -> Column:
+    """Each sentence that ``other`` lacks, as a ``start`` and exclusive ``end`` in code points."""
+    spans = let(
+        sentences=_sentences("one"),
+        ends=running("sentences.chars"),
+        lacking=f"sort_array({_own_sentences('one', 'two')}.hash)",
+        result=f"""array_compact(transform(sentences, (sentence, at) ->
+            if({is_among("sentence.hash", "lacking")}, struct(ends[at] - sentence.chars AS start,
+                ends[at] - int(at = size(ends) - 1) AS end), NULL)))""",
+    )
+    return _of_pair(tree, other, f"if(one.root = two.root, array(), {spans})")
+
+
 def likeness(tree: str, other: str) -> Column:
-    """The share of both texts' characters, line ends included, in paragraphs that both have.
+    """The share of both texts' characters, line ends included, in sentences that both have.
 
-    It is 1 for equal texts, 0 if they share no paragraph, and null if a tree is null.
+    It is 1 for equal texts, 0 if they share no sentence, and null if a tree is null.
     """
     every = "flatten(concat(one.sections.paragraphs, two.sections.paragraphs))"
-    differing = f"concat({_own_paragraphs('one', 'two')}, {_own_paragraphs('two', 'one')})"
-    share = f"1 - {total(differing, 'item.chars + 1')} / {total(every, 'item.chars + 1')}"
+    differing = f"concat({_own_sentences('one', 'two')}, {_own_sentences('two', 'one')})"
+    share = f"1 - {total(differing, 'item.chars')} / {total(every, 'item.chars + 1')}"
     return _of_pair(tree, other, f"if(one.root = two.root, 1D, {share})")
 
 
@@ -108,6 +129,14 @@ def _own_paragraphs(tree: str, other: str) -> str:
     return _without(suspects, f"flatten({other}.sections.paragraphs)")
 
 
+def _own_sentences(tree: str, other: str) -> str:
+    return _without(f"flatten({_own_paragraphs(tree, other)}.sentences)", _sentences(other))
+
+
+def _sentences(tree: str) -> str:
+    return f"flatten(flatten({tree}.sections.paragraphs).sentences)"
+
+
 def _without(nodes: str, others: str) -> str:
     return let(
         known=f"sort_array({others}.hash)",

@@ -52,17 +52,32 @@ def test_an_insertion_and_an_edit_disturb_only_their_own_branches(compare):
 
 
 def test_equal_moved_and_unrelated_paragraphs(compare):
-    assert compare(PARAGRAPHS, PARAGRAPHS) == compare([""], [""]) == (0, "unchanged", 1.0, [], [])
-    assert compare(["a", "b"], ["c"]) == (0, "edited", 0.0, [(0, 0)], [0])
+    unchanged = (0, "unchanged", 1.0, [], [], [])
+    assert compare(PARAGRAPHS, PARAGRAPHS) == compare([""], [""]) == unchanged
+    assert compare(["a", "b"], ["c"]) == (0, "edited", 0.0, [(0, 0)], [0], [(0, 1)])
     moved = compare(PARAGRAPHS, PARAGRAPHS[::-1])
     assert moved.change == "edited" and moved.changed_sections and not moved.changed_paragraphs
 
 
+def test_edits_within_paragraphs_are_narrowed_down_to_their_sentences(compare):
+    old = ["Title", "One 🚚. Two is 2.5! Three?", "引越し。荷物。"]
+    new = ["Title", "One 🚚. Two is 2.6! Three?", "引越し。家具。", "End"]
+    found, text = compare(old, new), "\n".join(new)
+    assert found.changed_paragraphs == [1, 2, 3]
+    assert [text[slice(*span)] for span in found.changed_spans] == ["Two is 2.6! ", "家具。", "End"]
+    assert found.likeness == pytest.approx(1 - (2 * 12 + 2 * 3 + 4) / (40 + 44))
+
+
 def test_an_edit_is_located_in_a_very_long_text(compare):
     old = [f"line {n}" for n in range(100_000)]
     assert compare(old, [*old[:77_777], "edited", *old[77_778:]]).changed_paragraphs == [77_777]
 
 
+def test_an_edit_is_located_in_a_very_long_paragraph(compare):
+    old = "".join(f"No {n:05}. " for n in range(100_000))
+    assert compare([old], [old.replace("77777", "other")]).changed_spans == [(777_770, 777_780)]
+
+
 def test_versions_with_odd_rows_and_an_empty_table(spark):
     before = documents(spark, [None, "twice", "twice", "old", "no id"], [1, 2, 2, 3, None])
     after = with_clashing_columns(documents(spark, ["", "twice", "new"], [1, 2, 4]), "new", "old")
