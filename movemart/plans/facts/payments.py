@@ -48,12 +48,17 @@ def with_paid(bronze: Bronze, orders: DataFrame, counted: str) -> DataFrame:
 def worker_pay_branch(bronze: Bronze) -> Branch:
     """Processed payouts traced through their slot and its ``order_product_sfid`` to an order.
 
-    A slot has about one payout, so aggregating before these joins would save nothing. Left as they
-    are, both can be split by adaptive execution whichever side turns out to be skewed.
+    Payouts are summed before each join, in the shuffle that the join needs anyway. A slot with very
+    many payouts, or a line with very many slots, thus leaves every task as a single row.
     """
+    summed = named(amount="sum(amount)")
     payouts = (
         bronze.transactions.where(rules.PROCESSED)
+        .groupBy("job_slot_sfid")
+        .agg(*summed)
         .join(bronze.slots.select("job_slot_sfid", LINE_ID), "job_slot_sfid")
+        .groupBy(LINE_ID)
+        .agg(*summed)
         .join(bronze.lines.select(LINE_ID, "order_sfid"), LINE_ID)
     )
     return Branch(payouts, {"pro_payment_total": Measure("sum", "amount")})

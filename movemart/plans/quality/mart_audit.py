@@ -96,7 +96,9 @@ def transaction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Bronze.at(spark, data_dir)
     order_ids = bronze.orders.select("order_sfid")
     lines = spread_join(bronze.lines, order_ids, "order_sfid", "left_semi", spread_by=LINE_ID)
-    ordered_slots = bronze.slots.join(lines.select(LINE_ID), LINE_ID, "left_semi")
+    ordered_slots = spread_join(
+        bronze.slots, lines.select(LINE_ID), LINE_ID, "left_semi", spread_by="job_slot_sfid"
+    )
     transactions = bronze.transactions.selectExpr(
         "transaction_sfid",
         "order_uuid",
