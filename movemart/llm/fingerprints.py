@@ -7,10 +7,12 @@ their repeats and all other columns stay as they are, and nothing is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from movemart.llm.expressions import has_word, is_among, let, lines, literal, quoted, running, total
+from movemart.llm.expressions import has_word, is_among, let, lines, quoted, running, total
 from movemart.operators.ranking import top_one
 
-SENTENCE_END = "(?<=[.!?] |[。！？])"
+SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
+# Up to this many hashes, Spark's own scan of an array beats a binary search written in SQL.
+MAX_SCANNED = 512
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -51,8 +53,6 @@ def merkle_tree(text: str, mean_section_paragraphs: int = 8) -> Column:
     To narrow an edit down within a paragraph, a leaf also lists a 64-bit ``hash`` and the ``chars``
     of its ``sentences``. The last of them includes the line end.
     """
-    sentences = rf"""transform(split(paragraph || '\n', {literal(SENTENCE_END)}),
-        sentence -> struct(xxhash64(sentence) AS hash, length(sentence) AS chars))"""
     drawn = "bigint(conv(left(leaves[at].hash, 8), 16, 10))"
     ends_section = f"""at = size(leaves) - 1 OR NOT {has_word("paragraphs[at]")}
         OR {drawn} % {mean_section_paragraphs} = 0"""
@@ -66,7 +66,8 @@ def merkle_tree(text: str, mean_section_paragraphs: int = 8) -> Column:
             paragraphs=lines(quoted(text)),
             leaves=f"""transform(paragraphs, (paragraph, at) -> struct(
                 {_hash("paragraph", "paragraph")} AS hash,
-                at AS number, length(paragraph) AS chars, {sentences} AS sentences))""",
+                at AS number, length(paragraph) AS chars,
+                {_cut_sentences("paragraph")} AS sentences))""",
             ends=f"filter(leaves.number, at -> {ends_section})",
             sections=f"transform(ends, (last, at) -> {section})",
             result=f"struct({_hash('root', 'sections.hash')} AS root, sections AS sections)",
@@ -114,6 +115,16 @@ def _hash(level: str, content: str) -> str:
     return f"sha2(concat_ws(':', '{level}', {content}), 256)"
 
 
+def _cut_sentences(paragraph: str) -> str:
+    for end in SENTENCE_ENDS:
+        paragraph = rf"replace({paragraph}, '{end}', '{end}\n')"
+    return let(
+        pieces=lines(paragraph),
+        result="""transform(pieces, (piece, place) -> struct(
+            xxhash64(piece) AS hash, length(piece) + int(place = size(pieces) - 1) AS chars))""",
+    )
+
+
 def _of_pair(tree: str, other: str, result: str) -> Column:
     pair = f"array({quoted(tree)}), array({quoted(other)})"
     return F.expr(f"zip_with({pair}, (one, two) -> {result})[0]")
@@ -138,7 +149,10 @@ def _sentences(tree: str) -> str:
 
 
 def _without(nodes: str, others: str) -> str:
+    is_shared = f"""if(size(shared) <= {MAX_SCANNED},
+        array_contains(shared, node.hash), {is_among("node.hash", "shared")})"""
     return let(
-        known=f"sort_array({others}.hash)",
-        result=f"filter({nodes}, node -> NOT {is_among('node.hash', 'known')})",
+        nodes=nodes,
+        shared=f"sort_array(array_intersect(nodes.hash, {others}.hash))",
+        result=f"if(size(shared) = 0, nodes, filter(nodes, node -> NOT {is_shared}))",
     )
