@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from movemart.jobs import Job, all_jobs
@@ -12,16 +12,20 @@ from movemart.session import build_session
 from movemart.sinks.folders import staging_area
 from movemart.sinks.table import publish
 
+DATA_DIR_HELP = "folder of the inputs; for the raw order tables also catalog:DB"
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, program: str = "movemart"
+) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="movemart", description="Run one order mart job.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--data-dir", required=True, help="raw tables: folder or catalog:DB")
+        command.add_argument("--data-dir", required=True, help=DATA_DIR_HELP)
         command.add_argument("--output-dir", required=True, help="folder to publish tables in")
         _add_options(command, job)
     return parser
@@ -40,11 +44,19 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, type=parse, default=parameter.default)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job. One that publishes nothing itself has its result published under its name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    program: str = "movemart",
+) -> None:
+    """Run one of ``jobs``, by default those around the order mart.
+
+    A job that publishes nothing itself has its result published under its name.
+    """
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name = options.pop("job")
-    job = all_jobs()[name]
+    job = jobs[name]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("movemart").setLevel(logging.INFO)
     spark = build_session()
