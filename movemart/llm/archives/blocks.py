@@ -6,6 +6,7 @@ import hashlib
 import io
 import re
 import zlib
+from collections.abc import Iterable
 from typing import BinaryIO
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -21,6 +22,27 @@ def open_archive(content: bytes | None) -> BinaryIO:
     return gzip.GzipFile(fileobj=stream) if (content or b"").startswith(GZIP_MAGIC) else stream
 
 
+def open_pieces(pieces: Iterable[bytes], separator: bytes) -> BinaryIO:
+    """What ``separator.join(pieces)`` would give, as a stream that holds one piece at a time."""
+    parts = (separator + piece if at else piece for at, piece in enumerate(pieces))
+    return io.BufferedReader(_Concatenation(parts))
+
+
+class _Concatenation(io.RawIOBase):
+    def __init__(self, parts: Iterable[bytes]):
+        self._parts = filter(None, parts)
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if filled := self._current.readinto(buffer):
+            return filled
+        self._current = io.BytesIO(next(self._parts, b""))
+        return self._current.readinto(buffer)
+
+
 def read_block(stream: BinaryIO, length: int) -> bytes:
     """Exactly the declared number of bytes."""
     if not 0 <= length <= MAX_BLOCK_BYTES:

@@ -5,13 +5,21 @@ import uuid
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart import files
-from movemart.llm.archives.blocks import READ_ERRORS, digest, open_archive, read_block, split_http
+from movemart.llm.archives.blocks import (
+    READ_ERRORS,
+    digest,
+    open_archive,
+    open_pieces,
+    read_block,
+    split_http,
+)
 from movemart.llm.batches import map_stream
 from movemart.session import concurrently
 
@@ -30,6 +38,7 @@ FIELDS = {
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = f"""path string, error string, {", ".join(f"{column} string" for column in FIELDS)},
     payload_digest string, http_headers binary, payload binary"""
+RECORD_START = b"WARC/"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 FILE_BYTES = 64 * 1024 * 1024
 # Spark's sink limits a file by its rows, so each row carries this fraction of a file's bytes.
@@ -72,20 +81,36 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     A record has its file's ``path``, the ``FIELDS``, a bare ``payload_digest``, ``http_headers``
     and ``payload``. ``error`` is set if its block does not match its SHA-1 digest. Where a file is
     cut short or malformed, its last row has only the path and an error.
+
+    A task holds a whole file. For files of more than a few hundred megabytes use ``stream_warc``.
     """
 
     def parse(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
-            try:
-                for record in _records(open_archive(row["content"])):
-                    yield row["path"], *record
-            except READ_ERRORS as error:
-                yield row["path"], str(error), *[None] * (len(FIELDS) + 3)
+            yield from _rows_of_file(row["path"], open_archive(row["content"]))
 
     archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return map_stream(archives.select("path", "content"), parse, RECORD)
 
 
+def stream_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_warc`` for ``.warc.gz`` files of any size, a few megabytes at a time.
+
+    Spark's text source inflates each file in one task and cuts it wherever a record could start.
+    The task joins the pieces again and goes by the declared lengths, so a payload may hold
+    anything. Malformed records give rows with an error, but damaged compression fails the job.
+    """
+
+    def parse(rows: Iterator[dict]) -> Iterator[tuple]:
+        for path, of_file in groupby(rows, itemgetter("path")):
+            pieces = map(itemgetter("piece"), of_file)
+            yield from _rows_of_file(path, open_pieces(pieces, RECORD_START))
+
+    cut = spark.read.text(folder, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc.gz")
+    plain_path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+    return map_stream(cut.selectExpr(plain_path, "binary(value) AS piece"), parse, RECORD)
+
+
 def _file_parts(
     records: Iterator[dict], pack: Callable[[dict], bytes], file_bytes: int
 ) -> Iterator[bytes]:
@@ -141,11 +166,19 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
     concurrently(spark, [partial(rename, part) for part in parts])
 
 
+def _rows_of_file(path: str, stream: BinaryIO) -> Iterator[tuple]:
+    try:
+        for record in _records(stream):
+            yield path, *record
+    except READ_ERRORS as error:
+        yield path, str(error), *[None] * (len(FIELDS) + 3)
+
+
 def _records(stream: BinaryIO) -> Iterator[tuple]:
     for line in stream:
         if not line.strip():
             continue
-        if not line.startswith(b"WARC/"):
+        if not line.startswith(RECORD_START):
             raise ValueError("not the start of a record")
         fields = _header(stream)
         block = read_block(stream, int(fields.get("content-length", -1)))
