@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from movemart.functions.columns import named
 from movemart.llm.expressions import count_up_to, let, literal, matches, running, total
+from movemart.llm.frames import aside_names, restore, set_aside
 from movemart.operators.joins import spread_join
 from movemart.sinks.folders import stage, stage_result
 
 CONTEXT_CHARS = 48
+CHUNK_CHARS = 1024
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
 DIGITS = matches("value", "[0-9]")
 LUHN_SUM = total(
@@ -86,6 +88,51 @@ def find_personal_data(
     return stage_result(docs.sparkSession, find)
 
 
+def mask_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
+    """Replace in each ``text`` what ``find_personal_data`` finds by its kind, as in ``[EMAIL]``.
+
+    Spans that overlap become one mask, named after the first. Every row is returned, with the
+    number of its spans as ``n_spans`` in place of any column of that name. A null text stays null.
+    Spans meet their rows by a digest of the text, so ids may be null, repeated or absent.
+    """
+    rows = set_aside(docs, text="text", digest="sha2(coalesce(text, ''), 256)")
+
+    def find() -> DataFrame:
+        found = find_personal_data(rows.selectExpr("digest AS doc_id", "text"), **settings)
+        return found.where("size(spans) > 0").distinct().toDF("digest", "spans")
+
+    spans = stage_result(docs.sparkSession, find)
+    content = [f"string({column})" for column in aside_names(docs)]
+    return restore(
+        spread_join(rows, spans, "digest", "left", spread_by=content),
+        docs,
+        text=f"if(spans IS NULL, text, {_masked()})",
+        n_spans="if(spans IS NULL, 0L, size(spans))",
+    )
+
+
+def _masked() -> str:
+    """The ``text`` with a mask for its ``spans``.
+
+    Spark counts code points from the start for every substring. Taking them from chunks keeps a
+    long text with many spans linear.
+    """
+
+    def stretch(start: str, end: str) -> str:
+        first, last = f"{start} DIV {CHUNK_CHARS}", f"{end} DIV {CHUNK_CHARS}"
+        around = f"array_join(slice(chunks, {first} + 1, {last} - {first} + 1), '')"
+        return f"substr({around}, {start} % {CHUNK_CHARS} + 1, {end} - {start})"
+
+    reached = "coalesce(get(reaches, at - 1), 0)"
+    return let(
+        chunks=matches("text", f"(?s).{{1,{CHUNK_CHARS}}}+"),
+        reaches=running("spans.end", "greatest({}, {})"),
+        parts=f"""transform(spans, (span, at) -> if(span.start < {reached}, '',
+            {stretch(reached, "span.start")} || '[' || upper(span.kind) || ']'))""",
+        result=f"array_join(parts, '') || {stretch('array_max(reaches)', 'length(text)')}",
+    )
+
+
 def _mentions() -> str:
     """The seeds of ``text`` and, with a null kind, the candidates that overlap none of them."""
     seeds = ", ".join(_recognised(literal(kind), seed) for kind, seed in SEEDS.items())
