@@ -4,13 +4,19 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from movemart.llm.archives.arc import read_arc
+from movemart.llm.archives.convert import to_warc_records
+from movemart.llm.archives.warc import stream_warc, write_warc
+from movemart.llm.fingerprints import merkle_tree
 from movemart.llm.jaccard.join import group_near_duplicates
 from movemart.llm.line_dedup import drop_boilerplate
 from movemart.llm.mixing import plan_repetitions
-from movemart.llm.personal_data import SEEDS, find_personal_data
+from movemart.llm.personal_data import SEEDS, find_personal_data, mask_personal_data
 from movemart.llm.quality import MEASURES, judge_quality
 from movemart.llm.tokens.codec import Codec
+from movemart.llm.tokens.counts import count_tokens
 from movemart.llm.tokens.encoding import load_codec, round_trip
 from movemart.llm.url_filter import Rule, RuleTrie, judge_urls
 from movemart.operators.ordered import nulls_last, row_number, scan
@@ -61,6 +67,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle tree, and its root as the fingerprint."""
+    trees = read_documents(spark, data_dir).select("doc_id", merkle_tree("text").alias("tree"))
+    return trees.selectExpr("doc_id", "tree.root AS fingerprint", "tree")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data, with counts and a checksum of the validated spans."""
 
@@ -80,6 +92,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def masked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with masks in place of their personal data."""
+    masked = mask_personal_data(read_documents(spark, data_dir))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def converted_archives(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Convert the ARC files in a folder to WARC files in the new folder ``output_dir/warc``.
+
+    Returns the headers of the records, as read back from those files.
+    """
+    folder = f"{output_dir}/warc"
+    archives = spark.read.load(data_dir, "binaryFile", pathGlobFilter="*.{arc,arc.gz}")
+    write_warc(to_warc_records(read_arc(archives)), folder)
+    return stream_warc(spark, folder).drop("http_headers", "payload")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     pages = read_pages(spark, data_dir).select("page_id", "url")
@@ -100,6 +129,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents with their number of tokens, and the trees that keep it current under edits."""
+    return count_tokens(read_documents(spark, data_dir), standard_codec(spark, tokenizer_dir))
+
+
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, with checksums of them and of what they decode to."""
     codec = standard_codec(docs.sparkSession, tokenizer_dir)
