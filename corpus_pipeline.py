@@ -3,6 +3,8 @@
 Every stage takes the session, the documents that the stage before kept, and the data folder. All
 but the last return ``DOCUMENT_COLUMNS``, whatever other columns they were given, and an empty
 table gives an empty table. A null id, language or source is carried along like any other value.
+
+From the command line: ``python corpus_pipeline.py training_corpus --data-dir DIR --output-dir DIR``
 """
 
 from collections.abc import Callable
@@ -10,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from movemart.cli import main
 from movemart.llm.expressions import has_word
 from movemart.llm.jaccard.join import drop_near_duplicates
 from movemart.llm.line_dedup import drop_boilerplate
@@ -76,3 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(*DOCUMENT_COLUMNS[:-1], "bigint(length(text)) AS n_chars")
+
+
+if __name__ == "__main__":
+    main(jobs={"training_corpus": run}, program="corpus_pipeline.py")
