@@ -11,8 +11,9 @@ from movemart.llm.archives.blocks import READ_ERRORS, digest, open_archive, read
 from movemart.llm.batches import map_stream
 
 # A header line per version. Version 2 adds result code, checksum, location, offset and file name.
-# Old crawlers left spaces in URLs, so the URL is whatever precedes the fixed fields.
-COMMON_FIELDS = r"(?P<url>.+) (?P<ip>\S+) (?P<date>[0-9]{8,14}) (?P<type>\S+)"
+# Old crawlers left spaces in URLs, so the URL is whatever precedes the fixed fields. They also
+# copied content types as servers sent them: blank, or with parameters after "; ".
+COMMON_FIELDS = r"(?P<url>.+) (?P<ip>\S+) (?P<date>[0-9]{8,14}) (?P<type>(?:\S+; )*\S*)"
 HEADER_LINES = {
     1: re.compile(rf"{COMMON_FIELDS} (?P<length>[0-9]+)", re.ASCII),
     2: re.compile(rf"{COMMON_FIELDS} \S+ \S+ \S+ \S+ \S+ (?P<length>[0-9]+)", re.ASCII),
@@ -83,7 +84,8 @@ def _version(version_block: bytes) -> int:
 
 
 def _capture(path: str | None, offset: int, header: re.Match, block: bytes) -> Capture:
-    url, ip_address, date, content_type = header.group("url", "ip", "date", "type")
+    url, ip_address, date = header.group("url", "ip", "date")
+    content_type = header["type"] or None
     try:
         moment = datetime.fromisoformat(f"{date[:8]}T{date[8:]:0<6}").replace(tzinfo=UTC)
     except ValueError:

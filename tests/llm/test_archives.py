@@ -78,6 +78,16 @@ def test_payloads_of_both_versions_come_back_byte_for_byte(convert, version, pac
         assert uuid.UUID(row.record_id.strip("<>")).version == 8
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_content_type_may_be_blank_or_have_parameters(spark, version):
+    types = [b"text/html; charset=latin1; level=1", b"text/html;", b""]
+    records = [record("a:1", LOOKALIKE, version).replace(b"text/plain", kind) for kind in types]
+    captures = read_arc(arc_files(spark, file_header(version) + b"".join(records))).collect()
+    assert [(row.error, row.url, row.content_type, row.payload) for row in captures] == [
+        (None, "a:1", kind.decode() or None, LOOKALIKE) for kind in types
+    ]
+
+
 def test_each_record_is_a_gzip_member_of_its_own_however_long(convert, output_dir):
     payload = b"x" * (2**24 + 5)
     records = convert(file_header() + record("a:1", payload) + record("a:2", b"short"))
