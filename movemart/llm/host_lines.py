@@ -25,8 +25,7 @@ def split_off_common_lines(
     """
     if not 0 < max_share <= 1:
         raise ValueError("The share of a host's documents must be above 0 and at most 1.")
-    # As a struct, a null host still equals itself in a join.
-    rows = set_aside(docs, host=f"struct({quoted(host)} AS name)", doc_id="doc_id", text="text")
+    rows = _with_host(docs, host)
     common = stage_result(
         docs.sparkSession, lambda: _common_hashes(rows, line_hash, max_documents, max_share)
     )
@@ -41,6 +40,53 @@ def split_off_common_lines(
     return with_fields(joined, divided)
 
 
+def locate_frequent_lines(
+    docs: DataFrame, host: str, line_hash: str, max_documents: int, measures: str
+) -> DataFrame:
+    """Set ``docs`` aside and list in ``frequent_at`` the places, from 0, of their frequent lines.
+
+    A line is frequent if more than ``max_documents`` documents of the host have it, whatever share
+    of the host they are. ``line_hash`` and copies are treated as in ``split_off_common_lines``.
+
+    A host may have any number of such lines, so they are matched by a salted join on host and hash
+    and gathered per document. The fields of the struct ``measures`` are added before that result
+    meets the documents, so texts are shuffled only if the caller goes on to use them.
+    """
+    digest = "unhex(sha2(coalesce(text, ''), 256)) AS digest"
+    rows = _with_host(docs, host).selectExpr("*", digest)
+    places = stage_result(
+        docs.sparkSession, lambda: _frequent_places(rows, line_hash, max_documents)
+    )
+    measured, keys = with_fields(rows, measures), ["host", "digest"]
+    joined = spread_join(measured, places, keys, "left", spread_by="doc_id", sample_from=rows)
+    return joined.selectExpr("*", "coalesce(places, array()) AS frequent_at")
+
+
+def _with_host(docs: DataFrame, host: str) -> DataFrame:
+    # As a struct, a null host still equals itself in a join.
+    return set_aside(docs, host=f"struct({quoted(host)} AS name)", doc_id="doc_id", text="text")
+
+
+def _frequent_places(rows: DataFrame, line_hash: str, max_documents: int) -> DataFrame:
+    hashes = f"transform({lines('text')}, line -> {line_hash}) AS hashes"
+    occurrences = (
+        stage(rows.selectExpr("host", "doc_id", "digest", hashes))
+        .selectExpr("host", "doc_id", "digest", "posexplode(hashes) AS (place, hash)")
+        .where("hash IS NOT NULL")
+    )
+    frequent = stage(
+        occurrences.groupBy("host", "hash")
+        .agg(*named(documents="count(DISTINCT xxhash64(digest))"))
+        .where(f"documents > {max_documents}")
+        .select("host", "hash")
+    )
+    return (
+        spread_join(occurrences, frequent, ["host", "hash"], spread_by=["doc_id", "digest"])
+        .groupBy("host", "digest")
+        .agg(*named(places="sort_array(collect_set(place))"))
+    )
+
+
 def _common_hashes(
     rows: DataFrame, line_hash: str, max_documents: int, max_share: float
 ) -> DataFrame:

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from movemart.llm.expressions import has_word, let, lines, literal, matches, total, words
+from movemart.llm.expressions import has_word, is_among, let, lines, literal, matches, total, words
 from movemart.llm.frames import restore, with_fields
-from movemart.llm.host_lines import split_off_common_lines
+from movemart.llm.host_lines import locate_frequent_lines
 
 SYMBOL = "[#*$%&|<>]"
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
@@ -20,9 +20,8 @@ class QualityRules:
     min_words: int = 20
     window_words: int = 8
     max_repeated_percent: int = 30
-    # A line is removed if it is above both of these within its host.
+    # A line is removed if more documents of its host have it, however large the host is.
     max_line_documents: int = 5
-    max_line_share: float = 0.05
     max_removed_percent: int = 50
 
 
@@ -44,14 +43,17 @@ def judge_quality(
     - ``n_repeat_words``: words within a window of words that occurs more than once.
 
     A null text stays null and has no words. Documents without a host form one host. Equal texts,
-    and so repeated rows, count as one document of their host.
+    and so repeated rows, count as one document of their host. Near copies count one each, so a
+    group of more than ``max_line_documents`` on one host loses the lines that it shares.
     """
     letters = f"regexp_replace(lower(line), {literal(NOT_LETTERS)}, '')"
     line_hash = let(letters=letters, result="if(letters = '', NULL, xxhash64(letters))")
-    rows = split_off_common_lines(
-        docs, host, line_hash, rules.max_line_documents, rules.max_line_share
+    rows = locate_frequent_lines(
+        docs, host, line_hash, rules.max_line_documents, _measures(rules.window_words)
     )
-    rows = with_fields(rows, _measures(rules.window_words)).selectExpr(
+    own_lines = f"filter({lines('text')}, (line, at) -> NOT {is_among('at', 'frequent_at')})"
+    removed = f"struct({total('frequent_at', 'line_sizes[item]')} AS n_removed_words)"
+    rows = with_fields(rows, removed).selectExpr(
         "*",
         f"""n_words < {rules.min_words}
             OR 100 * n_repeat_words > {rules.max_repeated_percent} * n_words AS base_failed""",
@@ -61,9 +63,9 @@ def judge_quality(
     return restore(
         rows,
         docs,
-        text=r"if(text IS NULL, NULL, array_join(own_lines, '\n'))",
+        text=rf"if(size(frequent_at) = 0, text, array_join({own_lines}, '\n'))",
         **{measure: measure for measure in MEASURES},
-        n_removed_lines="bigint(size(common_lines))",
+        n_removed_lines="bigint(size(frequent_at))",
         n_removed_words="n_removed_words",
         base_failed="base_failed",
         depleted="depleted",
@@ -73,7 +75,8 @@ def judge_quality(
 
 def _measures(window_words: int) -> str:
     return let(
-        all_words=words("text"),
+        line_words=f"transform({lines('text')}, line -> {words('line')})",
+        all_words="flatten(line_words)",
         worded_lines=f"filter({lines('text')}, line -> {has_word('line')})",
         result=f"""struct(
             bigint(size(all_words)) AS n_words,
@@ -81,7 +84,7 @@ def _measures(window_words: int) -> str:
             bigint(size({matches("coalesce(text, '')", SYMBOL)})) AS n_symbols,
             bigint(size(worded_lines) - size(array_distinct(worded_lines))) AS n_dup_lines,
             {_repeated_words("all_words", window_words)} AS n_repeat_words,
-            {total("common_lines", f"size({words('item')})")} AS n_removed_words)""",
+            transform(line_words, own -> size(own)) AS line_sizes)""",
     )
 
 

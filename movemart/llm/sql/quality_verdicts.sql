@@ -28,8 +28,7 @@ lines AS (
         len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
         regexp_replace(lower(line), '[^\p{L}\p{M}]+', '', 'g') AS letters,
         count(DISTINCT content) OVER (PARTITION BY source, letters) AS holders,
-        count(DISTINCT content) OVER (PARTITION BY source) AS host_documents,
-        letters != '' AND holders > 5 AND holders / host_documents > 0.05 AS is_removed
+        letters != '' AND holders > 5 AS is_removed
     FROM $document_lines
 ),
 line_counts AS (

@@ -6,7 +6,7 @@ from movemart.llm.line_dedup import drop_boilerplate
 from movemart.llm.quality import MEASURES, judge_quality
 from movemart.sinks.folders import stage
 from tests.compare import largest_task_share, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 OPERATORS = [drop_boilerplate, judge_quality]
 
@@ -57,6 +57,24 @@ def test_a_document_exactly_at_each_limit_is_kept(spark):
     assert (judged[-1].text, judged[-1].n_removed_words) == (prose(13, 99), 27)
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_a_line_above_the_document_limit_goes_however_large_its_host(request, session):
+    template, notice = prose("template", 40), prose("notice", 4)
+    body, ending = f"{prose('first', 40)}\n{prose('second', 40)}", prose("ending", 40)
+    near_copies = [f"{body}\n{edited(ending, 2, n)}" for n in range(5)] * 4
+    near_copies += [edited(prose("paragraph", 200), 4, n) for n in range(30)]
+    # Each text, what is left of it and whether it is kept. The template is on 3% of the host.
+    cases = [(text, text, True) for text in [*near_copies, *(prose(n, 25) for n in range(930))]]
+    cases += [(f"{template}\n{prose(n, 25)}", prose(n, 25), False) for n in range(1000, 1015)]
+    cases += [(f"{prose(n, 50)}\n{template}", prose(n, 50), True) for n in range(1015, 1030)]
+    cases += [(f"{notice}\n{prose(-n, 25)}\n{notice}", prose(-n, 25), True) for n in range(1, 7)]
+    hosts = ["hot"] * len(cases) + ["other"]
+    cases += [(cases[-1][0], cases[-1][0], True)]
+    docs = documents(request.getfixturevalue(session), [case[0] for case in cases], sources=hosts)
+    judged = rows_of(judge_quality(stage(docs)), "doc_id", "text", "kept")
+    assert judged == [(n, left, kept) for n, (_, left, kept) in enumerate(cases)]
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_odd_rows_keep_their_texts_and_other_columns(spark, operator):
     docs = documents(spark, ODD_TEXTS * 2, [None, *range(9)] * 2, [None, "web"] * 10)
