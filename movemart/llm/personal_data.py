@@ -1,6 +1,7 @@
 """Personal data: validated seeds, and further identifiers bootstrapped from their contexts."""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from movemart.sinks.folders import stage, stage_result
 
 CONTEXT_CHARS = 48
 CHUNK_CHARS = 1024
+CHUNKS = matches("text", f"(?s).{{1,{CHUNK_CHARS}}}+")
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
 DIGITS = matches("value", "[0-9]")
 LUHN_SUM = total(
@@ -56,7 +58,7 @@ CANDIDATES = Recogniser(
 
 
 def find_personal_data(
-    docs: DataFrame, *, min_confidence: float = 0.6, doubt: float = 3, max_rounds: int = 4
+    docs: DataFrame, *, min_confidence: float = 0.6, doubt: float = 3, max_rounds: int | None = None
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text), its ``doc_id`` and ``spans`` in order of position.
 
@@ -68,7 +70,8 @@ def find_personal_data(
     number of all its identifiers plus ``doubt``. Patterns that reach ``min_confidence`` hand their
     kind and confidence to their unknown identifiers, which vote in the next round and are marked
     wherever they occur. An identifier counts once per pattern, so copies of a page add nothing.
-    Of equally confident kinds, the last in the alphabet wins.
+    Of equally confident kinds, the last in the alphabet wins. This goes on until nothing new is
+    discovered, unless the caller sets ``max_rounds``.
 
     A null or empty text has no spans. Rows with a null or repeated id are kept apart, and other
     columns are ignored. Texts are read once and never shuffled.
@@ -111,25 +114,26 @@ def mask_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
     )
 
 
-def _masked() -> str:
-    """The ``text`` with a mask for its ``spans``.
+def _stretch(start: str, end: str) -> str:
+    """The text between two positions, taken from its ``chunks``.
 
     Spark counts code points from the start for every substring. Taking them from chunks keeps a
     long text with many spans linear.
     """
+    first, last = f"{start} DIV {CHUNK_CHARS}", f"{end} DIV {CHUNK_CHARS}"
+    around = f"array_join(slice(chunks, {first} + 1, {last} - {first} + 1), '')"
+    return f"substr({around}, {start} % {CHUNK_CHARS} + 1, {end} - {start})"
 
-    def stretch(start: str, end: str) -> str:
-        first, last = f"{start} DIV {CHUNK_CHARS}", f"{end} DIV {CHUNK_CHARS}"
-        around = f"array_join(slice(chunks, {first} + 1, {last} - {first} + 1), '')"
-        return f"substr({around}, {start} % {CHUNK_CHARS} + 1, {end} - {start})"
 
+def _masked() -> str:
+    """The ``text`` with a mask for its ``spans``."""
     reached = "coalesce(get(reaches, at - 1), 0)"
     return let(
-        chunks=matches("text", f"(?s).{{1,{CHUNK_CHARS}}}+"),
+        chunks=CHUNKS,
         reaches=running("spans.end", "greatest({}, {})"),
         parts=f"""transform(spans, (span, at) -> if(span.start < {reached}, '',
-            {stretch(reached, "span.start")} || '[' || upper(span.kind) || ']'))""",
-        result=f"array_join(parts, '') || {stretch('array_max(reaches)', 'length(text)')}",
+            {_stretch(reached, "span.start")} || '[' || upper(span.kind) || ']'))""",
+        result=f"array_join(parts, '') || {_stretch('array_max(reaches)', 'length(text)')}",
     )
 
 
@@ -141,8 +145,12 @@ def _mentions() -> str:
         seeds=f"sort_array(concat({seeds}))",
         starts="seeds.start",
         reaches=running("seeds.end", "greatest({}, {})"),
-        result=f"""concat(seeds, filter({_recognised("string(NULL)", CANDIDATES)},
+        located=f"""concat(seeds, filter({_recognised("string(NULL)", CANDIDATES)},
             candidate -> coalesce({reach_before}, 0) <= candidate.start))""",
+        chunks=f"if(size(located) = 0, array(), {CHUNKS})",
+        result=f"""transform(located, one -> struct(
+            one.start AS start, one.end AS end, one.kind AS kind, one.identifier AS identifier,
+            {_patterns("one.start", "one.end")} AS patterns))""",
     )
     return f"if(text RLIKE '[0-9@]', {mentions}, array())"
 
@@ -150,13 +158,12 @@ def _mentions() -> str:
 def _recognised(kind: str, recogniser: Recogniser) -> str:
     """The matches that pass the check. Positions are summed from the matches and their gaps."""
     pattern, sign = recogniser.pattern, literal(recogniser.sign)
-    patterns = _patterns(before="gaps[at]", after="gaps[at + 1]")
     located = let(
         gaps=f"split(text, {literal(pattern)})",
         ends=running("transform(found, (value, at) -> length(gaps[at]) + length(value))"),
         result=f"""transform(passing, at -> struct(
             ends[at] - length(found[at]) AS start, ends[at] AS end, {kind} AS kind,
-            xxhash64(found[at]) AS identifier, {patterns} AS patterns))""",
+            xxhash64(found[at]) AS identifier))""",
     )
     return let(
         found=f"if(contains(text, {sign}), {matches('text', pattern)}, array())",
@@ -165,10 +172,15 @@ def _recognised(kind: str, recogniser: Recogniser) -> str:
     )
 
 
-def _patterns(before: str, after: str) -> str:
-    """Hashes of up to two neighbouring words on the same line, with the identifier's place."""
-    before = rf"substring_index(right({before}, {CONTEXT_CHARS}), '\n', -1)"
-    after = rf"substring_index(left({after}, {CONTEXT_CHARS}), '\n', 1)"
+def _patterns(start: str, end: str) -> str:
+    """Hashes of up to two neighbouring words on the same line, with the identifier's place.
+
+    They are read from the text by position, so they do not depend on what else a pattern matches.
+    """
+    before = _stretch(f"greatest({start} - {CONTEXT_CHARS}, 0)", start)
+    after = _stretch(end, f"({end} + {CONTEXT_CHARS})")
+    before = rf"substring_index({before}, '\n', -1)"
+    after = rf"substring_index({after}, '\n', 1)"
     return let(
         back=f"reverse({matches(f'lower({before})', r'\p{L}+')})",
         ahead=matches(f"lower({after})", r"\p{L}+"),
@@ -181,14 +193,14 @@ def _patterns(before: str, after: str) -> str:
 
 
 def _bootstrap(
-    mentions: DataFrame, min_confidence: float, doubt: float, max_rounds: int
+    mentions: DataFrame, min_confidence: float, doubt: float, max_rounds: int | None
 ) -> DataFrame:
     """Every identifier that is a seed or was reached from one, with its kind and confidence."""
     edges = stage(mentions.selectExpr("identifier", "explode(patterns) AS pattern").distinct())
     degrees = edges.groupBy("pattern").agg(*named(identifiers="count(*)"))
     seeds = mentions.where("kind IS NOT NULL").selectExpr("*", "1D AS confidence")
     known = stage(_best_kind(seeds))
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         confident = (
             spread_join(edges, known, "identifier", spread_by="pattern")
             .groupBy("pattern", "kind")
