@@ -85,13 +85,15 @@ def _money_per_order(bronze: Bronze) -> DataFrame:
         .groupBy("order_sfid")
         .agg(*named(credited="-sum(unitprice)"))
     )
-    pay = (
-        worker_pay_branch(bronze)
-        .rows.select(LINE_ID, "transaction_sfid", "order_sfid", "amount")
-        .distinct()
-        .groupBy("order_sfid")
-        .agg(*named(worker_pay="sum(amount)"))
+    # Payouts are summed on their way to the order, so repeats have to go before that.
+    payouts = bronze.transactions.drop("order_uuid", "description")
+    once_each = bronze.replacing(
+        bronze_transaction=payouts.distinct(),
+        bronze_job_slot=bronze.slots.select("job_slot_sfid", LINE_ID).distinct(),
+        bronze_order_product=bronze.lines.select(LINE_ID, "order_sfid").distinct(),
     )
+    traced = worker_pay_branch(once_each).rows
+    pay = traced.groupBy("order_sfid").agg(*named(worker_pay="sum(amount)"))
     orders = bronze.orders.select("order_sfid", "order_code", NUMBER, "order_status")
     return (
         spread_join(orders, customer_money, "order_code", "left", spread_by="order_sfid")

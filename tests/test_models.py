@@ -180,6 +180,19 @@ def test_planted_anomalies_rank_first(spark_at_scale, tables):
     assert ranked.refunded["123"] == 1500
 
 
+def test_worker_pay_counts_repeated_rows_once_and_equal_payouts_each(spark, tables):
+    payouts = [transaction(sfid, 30, job_slot_sfid=sfid[0]) for sfid in ("s1", "s2", "t1", "t2")]
+    pending = transaction("u", 7, job_slot_sfid="s", processed_ts=None)
+    data = tables(
+        orders=[order("a"), order("a"), order("b")],
+        lines=[line("1", "a")] * 2,
+        slots=[slot("s", "1"), slot("t", "1")] * 2,
+        transactions=[*payouts, *payouts, pending],
+    )
+    ranked = transaction_anomalies(spark, data)
+    assert rows_of(ranked, "order_sfid", "worker_pay") == [("a", 120.0), ("b", 0.0)]
+
+
 def test_each_checked_number_counts_once_with_its_latest_decided_verdict(spark, tables):
     verdicts = [("a", True), ("a", False), ("b", True), ("c", False), ("d", True), ("d", None)]
     data = tables(
