@@ -211,6 +211,23 @@ def test_each_checked_number_counts_once_with_its_latest_decided_verdict(spark,
     ]
 
 
+def test_review_yield_finds_an_overpaid_crew_first(spark, tables):
+    pay = {"a": 10, "b": 10, "c": 10, "d": 900}
+    charges = [transaction(f"charge-{sfid}", 100, order_uuid=f"code-{sfid}") for sfid in pay]
+    data = tables(
+        orders=[order(sfid) for sfid in pay],
+        lines=[line(sfid, sfid) for sfid in pay],
+        slots=[slot(sfid, sfid) for sfid in pay],
+        transactions=charges + [transaction(sfid, pay[sfid], job_slot_sfid=sfid) for sfid in pay],
+        finance_reviews=[
+            {"finance_review_id": n, "confirmation_number": f"MV-{sfid}", "is_wrong": sfid == "d"}
+            for n, sfid in enumerate(pay)
+        ],
+    )
+    found = rows_of(anomaly_review_yield(spark, data, bands=2))
+    assert found == [(1, 2, 1, 0.5, 1), (2, 2, 0, 0, 1)]
+
+
 def test_anomaly_scores_equal_brute_force(spark_at_scale, messy_data):
     def rounded(value: float) -> float:
         return math.copysign(math.floor(abs(value) + 0.5), value)
