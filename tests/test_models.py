@@ -228,6 +228,12 @@ def test_review_yield_finds_an_overpaid_crew_first(spark, tables):
     assert found == [(1, 2, 1, 0.5, 1), (2, 2, 0, 0, 1)]
 
 
+def test_anomaly_amounts_of_the_sample_equal_their_sql(spark, sample_data):
+    data = sample_data("0.01")
+    amounts = rows_of(transaction_anomalies(spark, data), "order_sfid", "order_status", *AMOUNTS)
+    assert_same_rows(amounts, run_sql(data, plain_sql("money_per_order")).fetchall())
+
+
 def test_anomaly_scores_equal_brute_force(spark_at_scale, messy_data):
     def rounded(value: float) -> float:
         return math.copysign(math.floor(abs(value) + 0.5), value)
