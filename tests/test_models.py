@@ -234,6 +234,17 @@ def test_anomaly_amounts_of_the_sample_equal_their_sql(spark, sample_data):
     assert_same_rows(amounts, run_sql(data, plain_sql("money_per_order")).fetchall())
 
 
+def test_review_yield_of_the_sample_covers_every_checked_number(spark, sample_data):
+    data = sample_data("0.01")
+    decided = """SELECT count(DISTINCT confirmation_number)
+        FROM bronze_finance_review JOIN bronze_order USING (confirmation_number)
+        WHERE is_wrong IS NOT NULL"""
+    bands = anomaly_review_yield(spark, data).toPandas().sort_values("band")
+    assert list(bands.band) == list(range(1, 11))
+    assert [(bands.checked.sum(),)] == run_sql(data, decided).fetchall()
+    assert list(bands.share_found) == list(bands.wrong.cumsum() / bands.wrong.sum())
+
+
 def test_anomaly_scores_equal_brute_force(spark_at_scale, messy_data):
     def rounded(value: float) -> float:
         return math.copysign(math.floor(abs(value) + 0.5), value)
