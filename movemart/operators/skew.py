@@ -60,13 +60,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the frame's whole input is within the broadcast threshold, and so fits any task."""
-    return input_bytes(rows) <= _broadcast_threshold(rows)
+    return input_bytes(rows) <= broadcast_threshold(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the frame's size is within the broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(rows)
+    return int(estimate) <= broadcast_threshold(rows)
 
 
 def stage_unless_small(rows: DataFrame) -> DataFrame:
@@ -154,5 +154,6 @@ def _sample_fraction(rows: DataFrame) -> float:
     return min(1.0, min(wanted, MAX_SAMPLE_BYTES) / max(size, 1))
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The most bytes that the frame's session broadcasts of its own accord; negative for none."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

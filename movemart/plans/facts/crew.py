@@ -12,6 +12,7 @@ from movemart.operators.joins import spread_join
 from movemart.operators.ordered import OrderedGroups, running_sum
 from movemart.operators.repeat import repeat_rows
 from movemart.operators.rollup import Branch, Measure
+from movemart.operators.sieve import sift
 from movemart.operators.skew import stage_unless_small
 from movemart.plans.facts.lines import LINE_ID, NUMBER, per_number, with_order
 from movemart.sources.bronze import Bronze
@@ -64,8 +65,9 @@ def crews(bronze: Bronze) -> DataFrame:
 
 def crewed_lines(bronze: Bronze) -> DataFrame:
     """The lines that have slots, with the columns of ``crews``."""
+    lines = sift(bronze.lines, bronze.slots.select(LINE_UUID))
     return spread_join(
-        bronze.lines, crews(bronze), LINE_UUID, spread_by=LINE_ID, sample_from=bronze.line_sample
+        lines, crews(bronze), LINE_UUID, spread_by=LINE_ID, sample_from=bronze.line_sample
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart.operators.ranking import top_one
+from movemart.operators.sieve import drop_repeats
 from movemart.operators.skew import stage_unless_small
 from movemart.plans.ingest.change_log import (
     NEWEST_FIRST,
@@ -44,8 +45,9 @@ class CurrentOrders:
         """Store the order table as the starting point, unless an earlier run has done so."""
         if not self._table.exists:
             bookkeeping = ["0 AS merged_in", "CAST(NULL AS STRING) AS previous_number"]
-            orders = table_versions(self._new_orders.rows.distinct())
-            self._table.replace(orders.selectExpr("*", *bookkeeping))
+            with staging_area(self._table.spark):
+                orders = table_versions(drop_repeats(self._new_orders.rows, ["order_sfid"]))
+                self._table.replace(orders.selectExpr("*", *bookkeeping))
             self._new_orders.acknowledge()
 
     @property

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from movemart.operators.joins import flag_matches, spread_join
-from movemart.operators.skew import is_small
+from movemart.operators.sieve import Sieve
+from movemart.operators.skew import fits_broadcast, is_small
 from movemart.plans.facts.lines import LINE_ID, NUMBER
 from movemart.sinks.folders import stage
 from movemart.sources.bronze import Bronze
@@ -17,8 +18,8 @@ def with_numbers(orders: DataFrame, numbers: DataFrame) -> DataFrame:
 def inputs_for_orders(bronze: Bronze, orders: DataFrame) -> Bronze:
     """``orders``, and of each large table the rows that lead to them, read once and staged.
 
-    Staging tells Spark the size of each set of keys, so a small set is broadcast and the large
-    tables are not shuffled.
+    The large tables are not shuffled: a small set of keys is broadcast, and a larger one as a
+    sieve. The few unrelated rows that pass a sieve find no order in the joins of the mart.
     """
     orders = stage(orders)
     lines = _related(bronze.lines, orders.select("order_sfid"))
@@ -39,17 +40,16 @@ def inputs_for_orders(bronze: Bronze, orders: DataFrame) -> Bronze:
 
 
 def _related(table: DataFrame, *key_sets: DataFrame) -> DataFrame:
-    """The rows that match any of the one-column ``key_sets``. A small table is left whole."""
+    """The rows that may match any of the one-column ``key_sets``. A small table is left whole."""
     if is_small(table):
         return table
-    if len(key_sets) == 1:
-        [keys] = key_sets
-        found = spread_join(table, keys, keys.columns, "left_semi", spread_by=table.columns[0])
-        return stage(found.select(*table.columns))
     rows = table
     flags = [f"matches_{keys.columns[0]}" for keys in key_sets]
     for keys, flag in zip(key_sets, flags, strict=True):
-        rows = flag_matches(
-            rows, keys, keys.columns[0], flag, spread_by=table.columns[0], sample_from=table
-        )
+        if not fits_broadcast(keys) and (sieve := Sieve(keys.dropna())).is_selective:
+            rows = sieve.flag(rows, keys.columns, flag)
+        else:
+            rows = flag_matches(
+                rows, keys, keys.columns[0], flag, spread_by=table.columns[0], sample_from=table
+            )
     return stage(rows.where(" OR ".join(flags)).selectExpr(*table.columns))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from movemart import files
 from movemart.functions.columns import named, union_all
 from movemart.operators.joins import spread_join
+from movemart.operators.sieve import sift
 from movemart.operators.skew import input_bytes
 from movemart.sinks import buckets
 from movemart.sinks.folders import output_folder
@@ -198,7 +199,7 @@ class Table:
         rows, spreading = stored, {"spread_by": self._schema.names, "sample_from": stored}
         if matching is not None:
             keys = matching.distinct()
-            rows = spread_join(rows, keys, keys.columns, "left_semi", **spreading)
+            rows = spread_join(sift(rows, matching), keys, keys.columns, "left_semi", **spreading)
         if self.version.key and len(layers) > 1:
             newest = stored.where("_layer > 0").groupBy("_key").agg(*named(_newest="max(_layer)"))
             rows = spread_join(rows, newest, "_key", "left", **spreading)

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -69,6 +70,27 @@ def watch_writes(monkeypatch, inspect: Callable[[DataFrame], None]) -> None:
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
 
 
+def watch_shuffles(monkeypatch) -> Counter:
+    """Per column, the rows that written frames shuffle. Adaptive execution must be off."""
+    shuffled, counting = Counter(), Lock()
+
+    def count(plan) -> None:
+        if plan.nodeName() == "Exchange":
+            rows = plan.metrics().apply("shuffleRecordsWritten").value()
+            shuffled.update(dict.fromkeys(plan.schema().fieldNames(), rows))
+        for at in range(plan.children().size()):
+            count(plan.children().apply(at))
+
+    def run(rows: DataFrame) -> None:
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        with counting:
+            count(execution.executedPlan())
+
+    watch_writes(monkeypatch, run)
+    return shuffled
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Hold a result to the statement of that name. A mart's load time is left out."""
     expected = run_sql(data_dir, plain_sql(name))
