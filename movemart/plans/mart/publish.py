@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart.operators.ranking import top_one
-from movemart.plans.facts.lines import NUMBER
+from movemart.operators.sieve import drop_repeats
+from movemart.plans.facts.lines import LINE_ID, NUMBER
 from movemart.plans.mart.build import ALL_CORRECTIONS, build_mart
 from movemart.plans.quality.checks import run_checks
 from movemart.plans.quality.keys import assert_unique, repeated_key_checks
@@ -65,17 +66,23 @@ def order_mart_corrected(
 def without_repeats(bronze: Bronze) -> Bronze:
     """The mart's inputs with each record once and one listing per product, market and account.
 
-    Orders and lines feed many facts, so they are cleaned once and staged.
+    The four large tables each feed several facts, so their repeats are found once for all of them.
     """
-    orders, lines = concurrently(
-        bronze.spark, [partial(stage, rows.distinct()) for rows in (bronze.orders, bronze.lines)]
+    orders, lines, slots, transactions = concurrently(
+        bronze.spark,
+        [
+            partial(drop_repeats, bronze.orders, ["order_sfid"]),
+            partial(drop_repeats, bronze.lines, [LINE_ID]),
+            partial(drop_repeats, bronze.slots, ["job_slot_sfid"], whole_rows=False),
+            partial(drop_repeats, bronze.transactions, ["transaction_sfid"], whole_rows=False),
+        ],
     )
     by_name = "name NULLS LAST"
     return bronze.replacing(
         bronze_order=orders,
         bronze_order_product=lines,
-        bronze_job_slot=bronze.slots.dropDuplicates(["job_slot_sfid"]),
-        bronze_transaction=bronze.transactions.dropDuplicates(["transaction_sfid"]),
+        bronze_job_slot=slots,
+        bronze_transaction=transactions,
         bronze_case=bronze.cases.distinct(),
         bronze_order_review=bronze.reviews.distinct(),
         bronze_product=stage(

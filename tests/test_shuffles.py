@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from movemart.operators import sieve
 from movemart.plans.facts.crew import actual_pros
+from movemart.plans.mart.impact import mart_correction_impact
+from movemart.plans.mart.publish import without_repeats
 from movemart.plans.mart.scope import inputs_for_orders
 from movemart.sinks.folders import stage
 from movemart.sinks.table import Table
@@ -73,3 +75,20 @@ def test_a_lookup_shuffles_little_more_than_it_finds(sifting, output_dir, monkey
     assert rows_of(stage(table.read(matching=keys))) == expected
     assert 0 < shuffled["v"] < 1000
     assert rows_of(table.read(matching=keys.selectExpr("int(id) AS id"))) == expected
+
+
+@pytest.mark.parametrize("most_keys", [sieve.MAX_KEYS_PER_WORD, 0])
+def test_dropping_repeats_equals_distinct(cluster, monkeypatch, most_keys):
+    monkeypatch.setattr(sieve, "MAX_KEYS_PER_WORD", most_keys)
+    rows = cluster.range(3000).selectExpr("if(id < 9, NULL, id % 2500) AS k", "id % 3 = 0 AS v")
+    assert rows_of(sieve.drop_repeats(rows, ["k"])) == rows_of(rows.distinct())
+    one_per_key = sieve.drop_repeats(rows, ["k"], whole_rows=False)
+    assert rows_of(one_per_key, "k") == rows_of(rows.select("k").distinct())
+
+
+def test_corrections_compare_only_the_rows_whose_id_repeats(cluster, books, monkeypatch):
+    shuffled = watch_shuffles(monkeypatch)
+    without_repeats(Bronze.at(cluster, books))
+    assert 0 < shuffled["billable_duration"] < 100
+    assert_matches_sql(mart_correction_impact(cluster, books), "mart_correction_impact", books)
+    assert 0 < shuffled["transaction_sfid"] < 100
