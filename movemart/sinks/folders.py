@@ -39,14 +39,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_folder(spark, "output")
 
 
-def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, read_with: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Write rows to the shared folder and read them back, by default in their own session.
 
     That cuts their lineage in a way that survives the loss of executors, and tells Spark their
     real size. Outside a ``staging_area`` the files stay, since a lazy result may still read them.
     """
     spark = read_with or rows.sparkSession
-    return _store(spark, rows, _staging_folder(spark))
+    return _store(spark, rows, _staging_folder(spark), compression)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -61,8 +63,10 @@ def _staging_folder(spark: SparkSession) -> str:
     return f"{area}/{uuid.uuid4().hex}" if area else fresh_folder(spark, "stage")
 
 
-def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _store(
+    spark: SparkSession, rows: DataFrame, folder: str, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -44,13 +44,20 @@ class Table:
     midway therefore leaves the previous table intact, and readers never see half a write. A job
     can store its ``progress`` in the same record, so data and bookkeeping cannot disagree.
     A table has one writer at a time. One that is searched by the column ``lookup_by`` is stored in
-    buckets of it.
+    buckets of it. ``compression`` names a Parquet codec to use instead of the session's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lookup_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        lookup_by: str | None = None,
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.lookup_by = lookup_by
+        self.compression = compression
         self.version = self._latest_version()
         self._buckets = dict(self.version.buckets)
 
@@ -228,7 +235,8 @@ class Table:
         if self.lookup_by and not partition_by and (count := buckets.bucket_count(rows)) > 1:
             rows, partition_by = buckets.with_bucket(rows, self.lookup_by, count), buckets.BUCKET
             self._buckets[folder] = count
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        path = f"{self.path}/{folder}"
+        rows.write.parquet(path, partitionBy=partition_by, compression=self.compression)
         return folder
 
     def _commit(self, version: Version) -> None:

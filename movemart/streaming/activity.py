@@ -1,11 +1,13 @@
 """Tracing arriving records to the orders that they concern."""
 
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from movemart.functions.columns import named, union_all
 from movemart.operators.joins import spread_join
+from movemart.operators.sieve import drop_repeats, sift
 from movemart.plans.facts.lines import HAS_NUMBER, NUMBER
 from movemart.sinks.folders import output_folder, stage
 from movemart.sinks.table import Table
@@ -25,6 +27,10 @@ KINDS = {
 }
 ORDER_TARGETS = {"order": "order_sfid", "code": "order_code", "number": NUMBER}
 RECORD = ("kind", "id")
+# Nearly all that is stored here are ids and uuids, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
+_stage = partial(stage, compression=COMPRESSION)
 
 
 def stream_order_activity(
@@ -65,35 +71,39 @@ class _Tracer:
 
     The log has three sorts of row, all looked up by ``target``: a record that refers to it, a
     number that it leads to, and, for the target ``counted:<kind>:<id>``, a number under which that
-    record is counted. Rows carry their batch, so a replayed batch sees the log as it first did.
+    record is counted. A line needs no row of the last sort, as it counts wherever its id leads.
+    Rows carry their batch, so a replayed batch sees the log as it first did.
     """
 
     def __init__(self, orders: DataFrame, output_dir: str):
-        spark = orders.sparkSession
-        self.counts = Table(spark, f"{output_dir}/order_activity", lookup_by=NUMBER)
-        self._log = Table(spark, f"{output_dir}/order_activity_log", lookup_by="target")
-        self._work_list = Table(spark, f"{output_dir}/{WORK_LIST}")
+        table = partial(Table, orders.sparkSession, compression=COMPRESSION)
+        self.counts = table(f"{output_dir}/order_activity", lookup_by=NUMBER)
+        self._log = table(f"{output_dir}/order_activity_log", lookup_by="target")
+        self._work_list = table(f"{output_dir}/{WORK_LIST}")
         self._order_links = orders.where(HAS_NUMBER).selectExpr(_as_targets(ORDER_TARGETS), NUMBER)
 
     def add_batch(self, arrived: DataFrame) -> DataFrame:
         """Log a batch of references and list its numbers; return the counts that have changed."""
-        arrived = stage(arrived.distinct())
+        arrived = drop_repeats(arrived, ["id", "target"])
         is_slot, is_payout = "kind = 'slot'", "startswith(target, 'slot:')"
         waits = f"({is_slot} OR {is_payout})"
-        direct = stage(_linked(arrived.where(f"NOT {waits}"), self._order_links))
-        line_links = direct.where("kind = 'line'").selectExpr(
-            _as_targets({"line": "id", "uuid": "uuid"}), NUMBER
-        )
-        slots = self._follow(arrived.where(is_slot), line_links)
+        direct = _stage(_linked(arrived.where(f"NOT {waits}"), self._order_links).drop("target"))
+        lines = drop_repeats(direct.where("kind = 'line'").drop("uuid"), ["id"])
+        uuid_links = direct.selectExpr(_as_targets({"uuid": "uuid"}), NUMBER)
+        line_links = lines.selectExpr(_as_targets({"line": "id"}), NUMBER)
         # Pay follows a slot's line id only, not its uuid.
-        slot_links = slots.where("startswith(target, 'line:')").selectExpr(
-            _as_targets({"slot": "id"}), NUMBER
+        slots = _stage(
+            self._follow(arrived.where(is_slot), line_links.unionByName(uuid_links))
+            .groupBy(*RECORD, NUMBER)
+            .agg(*named(by_line_id="bool_or(startswith(target, 'line:'))"))
         )
+        slot_links = slots.where("by_line_id").selectExpr(_as_targets({"slot": "id"}), NUMBER)
         payouts = self._follow(arrived.where(is_payout), slot_links)
+        others = direct.where("kind != 'line'").drop("uuid").unionByName(payouts.drop("target"))
 
-        concerned = union_all(rows.select(*RECORD, NUMBER) for rows in (direct, slots, payouts))
+        concerned = union_all([lines, slots.drop("by_line_id"), _stage(others.distinct())])
         uncounted = self._uncounted(concerned)
-        links = union_all([line_links, slot_links, uncounted.select("target", NUMBER)])
+        links = union_all([uuid_links, slot_links, uncounted.select("target", NUMBER)])
         waiting = arrived.where(waits).select("target", *RECORD)
         self._append(self._log, waiting.unionByName(links, allowMissingColumns=True))
         self._append(self._work_list, concerned.select(NUMBER).distinct())
@@ -114,19 +124,21 @@ class _Tracer:
     def _follow(self, references: DataFrame, links: DataFrame) -> DataFrame:
         """Join new references with all links, and new links with the references that wait."""
         references = references.select("target", *RECORD)
+        wanted = sift(links, references.select("target"))
         if not self._log.exists:
-            return stage(_linked(references, links))
-        earlier = stage(self._logged(references.unionByName(links, allowMissingColumns=True)))
-        all_links = links.unionByName(earlier.where(HAS_NUMBER).select("target", NUMBER))
+            return _linked(references, wanted)
+        earlier = _stage(self._logged(references.unionByName(links, allowMissingColumns=True)))
+        all_links = wanted.unionByName(earlier.where(HAS_NUMBER).select("target", NUMBER))
         waiting = earlier.where("id IS NOT NULL").select("target", *RECORD)
-        return stage(_linked(references, all_links).unionByName(_linked(waiting, links)))
+        awaited = sift(links, waiting.select("target"))
+        return _linked(references, all_links).unionByName(_linked(waiting, awaited))
 
     def _uncounted(self, concerned: DataFrame) -> DataFrame:
-        mark = "concat_ws(':', 'counted', kind, id) AS target"
-        marks = stage(concerned.selectExpr("kind", mark, NUMBER).distinct())
+        mark = "concat_ws(':', if(kind = 'line', NULL, 'counted'), kind, id) AS target"
+        marks = concerned.selectExpr("kind", mark, NUMBER)
         if not self._log.exists:
             return marks
-        return stage(marks.join(self._logged(marks), ["target", NUMBER], "left_anti"))
+        return _stage(marks.join(self._logged(marks), ["target", NUMBER], "left_anti"))
 
     def _raised_counts(self, uncounted: DataFrame) -> DataFrame:
         ones = {f"{kind}_count": f"bigint(kind = '{kind}')" for kind in KINDS}

@@ -84,7 +84,7 @@ def upsert_stream(
             batch.write.format("noop").mode("append").save()
             return
         with staging_area(spark):
-            rows = merge(stage(batch, read_with=spark)) if merge else batch
+            rows = merge(stage(batch, spark, table.compression)) if merge else batch
             table.upsert(rows, key, progress={LAST_BATCH: number})
 
     # PySpark sets up its callbacks on first use, which is not safe from two threads at once.

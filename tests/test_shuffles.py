@@ -11,8 +11,9 @@ from movemart.plans.mart.scope import inputs_for_orders
 from movemart.sinks.folders import stage
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
+from movemart.streaming.activity import stream_order_activity
 from tests.compare import assert_matches_sql, rows_of, watch_shuffles
-from tests.tables import CATALOGUE, line, order, slot, transaction, write_tables
+from tests.tables import CATALOGUE, deliver, line, order, slot, transaction, write_tables
 
 ORDERS, LINES = 500, 4000
 
@@ -92,3 +93,18 @@ def test_corrections_compare_only_the_rows_whose_id_repeats(cluster, books, monk
     assert 0 < shuffled["billable_duration"] < 100
     assert_matches_sql(mart_correction_impact(cluster, books), "mart_correction_impact", books)
     assert 0 < shuffled["transaction_sfid"] < 100
+
+
+def test_activity_logs_a_line_twice_and_counts_it_once(sifting, tables, output_dir):
+    ids = [str(n) for n in range(600)]
+    lines = [line(sfid, "ab"[int(sfid) % 2]) for sfid in ids]
+    data = tables(orders=[order("a"), order("b")], lines=lines[:300] * 2)
+    stream_order_activity(sifting, data, output_dir)
+    assert Table(sifting, f"{output_dir}/order_activity_log").read().count() == 2 * 300
+
+    deliver(data, "slots", [slot(sfid, sfid) for sfid in ids[::3]] * 2)
+    deliver(data, "transactions", [transaction(sfid, 5, job_slot_sfid=sfid) for sfid in ids] * 2)
+    stream_order_activity(sifting, data, output_dir)
+    deliver(data, "lines", lines)
+    counts = rows_of(stream_order_activity(sifting, data, output_dir))
+    assert counts == [("MV-a", 300, 100, 100, 0, 0), ("MV-b", 300, 100, 100, 0, 0)]
