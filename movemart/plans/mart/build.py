@@ -17,6 +17,7 @@ from movemart.plans.facts.crew import ACTUAL_PROS, ACTUAL_TIMES, BOOKED_PROS, cr
 from movemart.plans.facts.executed import revenue_branch, with_revenues
 from movemart.plans.facts.lines import (
     HAS_NUMBER,
+    LINE_ID,
     NUMBER,
     PARTNER,
     matched_lines,
@@ -150,6 +151,8 @@ def build_mart(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> Dat
 def mart_rows(bronze: Bronze, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """The mart's rows, unsorted, with ``copy``, which numbers the rows of equal package lines."""
     counted = amounts_as_double(counted_mart_rows(bronze, corrections))
+    if corrections.one_package:
+        return counted.withColumnRenamed("copies", "copy")
     return repeat_rows(counted, "copies", "copy", spread_by=["order_sfid"]).drop("copies")
 
 
@@ -218,14 +221,16 @@ def with_listings(bronze: Bronze, orders: DataFrame, numbers: DataFrame) -> Data
 def _orders_with_credits(bronze: Bronze, corrections: Corrections) -> DataFrame:
     """Order rows with the two facts that belong to the order's id rather than to its number."""
     orders = bronze.orders.where(HAS_NUMBER)
-    if corrections.one_order_per_number:
-        orders = top_one(orders, [NUMBER], "system_updated_ts DESC NULLS LAST, order_sfid")
     given_back = incidents(bronze, f"{rules.SETTLEMENT} OR {rules.APPEASEMENT}").select(
         "order_sfid", *APPEASEMENTS, *damage_columns(corrections.damages_counted_once)
     )
-    return spread_join(
+    orders = spread_join(
         orders, given_back, "order_sfid", "left", spread_by=NUMBER, sample_from=bronze.order_sample
     )
+    if corrections.one_order_per_number:
+        # Choosing last leaves the orders partitioned by number for the join with their facts.
+        return top_one(orders, [NUMBER], "system_updated_ts DESC NULLS LAST, order_sfid")
+    return orders
 
 
 def _partner_names(bronze: Bronze) -> DataFrame:
@@ -244,23 +249,28 @@ def _bookings_and_packages(bronze: Bronze, one_package: bool) -> DataFrame:
     roles = f"stack(2, false, {IN_A_VERSION}, true, {SELLS_PACKAGE}) AS (as_package, applies)"
     package = "struct(package_code, package_name, {} AS package_rows)"
     packages = f"collect_list({package.format('line_count')}) FILTER (WHERE as_package)"
+    groups = {
+        "version": "if(as_package, NULL, created_ts)",
+        "package_code": "if(as_package, product_code, NULL)",
+        "package_name": "if(as_package, product_name, NULL)",
+    }
     if one_package:
-        packages = f"array(min_by({package.format('1L')}, added) FILTER (WHERE as_package))"
-    groups = named(
-        version="if(as_package, NULL, created_ts)",
-        package_code="if(as_package, product_code, NULL)",
-        package_name="if(as_package, product_name, NULL)",
-    )
+        # Package lines stay apart until the second step. Picking the first of them in this one
+        # would make Spark sort all lines instead of summing them in a hash table.
+        groups |= {"version": "created_ts", LINE_ID: f"if(as_package, {LINE_ID}, NULL)"}
+        first = f"min_by({package.format('1L')}, struct({ADDED_FIRST}))"
+        packages = f"array({first} FILTER (WHERE as_package))"
     return (
         matched_lines(bronze)
         .where(f"{IN_A_VERSION} OR {SELLS_PACKAGE}")
         .selectExpr("*", roles)
         .where("applies")
-        .groupBy(NUMBER, "as_package", *groups)
-        .agg(*named(**VERSION_TOTALS, line_count="count(*)", added=f"min(struct({ADDED_FIRST}))"))
+        .groupBy(NUMBER, "as_package", *named(**groups))
+        .agg(*named(**VERSION_TOTALS, line_count="count(*)"))
         .selectExpr(
             "* EXCEPT (is_booked, is_timed)",
             "version AS created_ts",
+            "package_name AS product_name",
             "is_booked AND NOT as_package AS is_booked",
             "is_timed AND NOT as_package AS is_timed",
         )

@@ -61,7 +61,9 @@ def order_star_schema(
     facts = Table(spark, f"{output_dir}/fact_order")
     tables = {name: Table(spark, f"{output_dir}/dim_{name}") for name in (*DIMENSIONS, "date")}
     with staging_area(spark):
-        mart = stage(mart_rows(without_repeats(bronze), ALL_CORRECTIONS).drop("copy"))
+        mart = mart_rows(without_repeats(bronze), ALL_CORRECTIONS).drop("copy")
+        # Spark neither computes nor shuffles the columns that no table of the star holds.
+        mart = stage(mart.select(NUMBER, *CODES.values(), *DATE_ROLES.values(), *_carried(mart)))
         loads = [partial(_extend, tables[name], name, mart, bronze) for name in DIMENSIONS]
         concurrently(spark, [*loads, partial(_extend_dates, tables["date"], mart)])
         members = {name: table.read() for name, table in tables.items()}
@@ -130,11 +132,16 @@ def _facts(mart: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
         NUMBER,
         *(f"coalesce({key}, 0) AS {key}" for key in CODES),
         *(f"{_date_key(date_of(time))} AS {key}" for key, time in DATE_ROLES.items()),
-        "order_status",
-        *(field.name for field in mart.schema if isinstance(field.dataType, NumericType)),
+        *_carried(mart),
     )
 
 
+def _carried(mart: DataFrame) -> list[str]:
+    """The columns that go into the facts as they are: the status, and all amounts and counts."""
+    figures = [field.name for field in mart.schema if isinstance(field.dataType, NumericType)]
+    return ["order_status", *figures]
+
+
 def _with_codes(facts: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
     rows, hot = facts, HotKeys(facts, list(CODES))
     for name, dimension in DIMENSIONS.items():

@@ -8,6 +8,7 @@ from movemart.plans.facts.crew import actual_pros
 from movemart.plans.mart.impact import mart_correction_impact
 from movemart.plans.mart.publish import without_repeats
 from movemart.plans.mart.scope import inputs_for_orders
+from movemart.plans.mart.star import order_star_schema
 from movemart.sinks.folders import stage
 from movemart.sinks.table import Table
 from movemart.sources.bronze import Bronze
@@ -108,3 +109,10 @@ def test_activity_logs_a_line_twice_and_counts_it_once(sifting, tables, output_d
     deliver(data, "lines", lines)
     counts = rows_of(stream_order_activity(sifting, data, output_dir))
     assert counts == [("MV-a", 300, 100, 100, 0, 0), ("MV-b", 300, 100, 100, 0, 0)]
+
+
+def test_the_star_shuffles_no_column_that_it_does_not_hold(cluster, books, monkeypatch):
+    shuffled = watch_shuffles(monkeypatch)
+    assert_matches_sql(order_star_schema(cluster, books), "order_star_schema", books)
+    assert shuffled["cancellation_reason"] < ORDERS / 10
+    assert shuffled["actual_start_time_ts"] == shuffled["_run"] == 0
