@@ -228,6 +228,29 @@ def test_review_yield_finds_an_overpaid_crew_first(spark, tables):
     assert found == [(1, 2, 1, 0.5, 1), (2, 2, 0, 0, 1)]
 
 
+def test_review_yield_of_large_inputs_gives_exact_bands(spark_at_scale, tables):
+    # Made-up books: every tenth crew is overpaid, and finance also rejects the last order.
+    pay = {f"{n:03d}": 900 if n % 10 == 0 else 10 for n in range(200)}
+    wrong = {sfid for sfid in pay if pay[sfid] == 900} | {"199"}
+    charges = [transaction(f"charge-{sfid}", 100, order_uuid=f"code-{sfid}") for sfid in pay]
+    checks = [
+        {"finance_review_id": n, "confirmation_number": f"MV-{sfid}", "is_wrong": sfid in wrong}
+        for n, sfid in enumerate(pay)
+    ]
+    data = tables(
+        orders=[order(sfid) for sfid in pay],
+        lines=[line(sfid, sfid) for sfid in pay],
+        slots=[slot(sfid, sfid) for sfid in pay],
+        transactions=charges + [transaction(sfid, pay[sfid], job_slot_sfid=sfid) for sfid in pay],
+        finance_reviews=[*checks, *checks, {"finance_review_id": 200, "is_wrong": True}],
+    )
+    assert rows_of(anomaly_review_yield(spark_at_scale, data)) == [
+        (1, 20, 20, 1, 20 / 21),
+        *((band, 20, 0, 0, 20 / 21) for band in range(2, 10)),
+        (10, 20, 1, 1 / 20, 1),
+    ]
+
+
 def test_anomaly_amounts_of_the_sample_equal_their_sql(spark, sample_data):
     data = sample_data("0.01")
     amounts = rows_of(transaction_anomalies(spark, data), "order_sfid", "order_status", *AMOUNTS)
